@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celltide.operators.layout import cached, literal_rows
-from celltide.plans.calendar import END, START, merge_batch, screen_batch, type_feed
+from celltide.plans.calendar import END, FEED_DATE, START, merge_batches, screen_batches, type_feed
 from celltide.schemas import CALENDAR, REFUSED_EVENTS
 from celltide.sinks.messages import MessageSink, archive_day, as_messages
 from celltide.storage.scratch import materialize_and_measure
@@ -38,13 +38,13 @@ def ingest_event_day(feed: DataFrame, warehouse: Warehouse, day: date, sink: Mes
     """The daily events job: type the day's batch, archive and publish it, and merge it."""
     batch = typed_batch(feed, day)
     publish_batch(batch, warehouse, day, sink)
-    merge_into_calendar(batch, warehouse, day)
+    merge_into_calendar(batch, warehouse)
 
 
 def publish_feed(feed: DataFrame, warehouse: Warehouse, sink: MessageSink) -> None:
     """Archive and publish every batch of the feed, oldest first."""
     with cached(feed):
-        for day in feed_dates(feed):
+        for (day,) in sorted(feed.select(FEED_DATE).distinct().collect()):
             publish_batch(typed_batch(feed, day), warehouse, day, sink)
 
 
@@ -54,12 +54,8 @@ def insert_drill(warehouse: Warehouse, drill: Drill, now: datetime) -> None:
     warehouse.table(CALENDAR).append(literal_rows(warehouse.spark, CALENDAR.schema, [row]))
 
 
-def feed_dates(feed: DataFrame) -> list[date]:
-    return sorted(row.feed_date for row in feed.select("feed_date").distinct().collect())
-
-
 def typed_batch(feed: DataFrame, day: date) -> DataFrame:
-    return type_feed(feed.where(F.col("feed_date") == day))
+    return type_feed(feed.where(F.col(FEED_DATE) == day))
 
 
 def publish_batch(batch: DataFrame, warehouse: Warehouse, day: date, sink: MessageSink) -> None:
@@ -69,12 +65,15 @@ def publish_batch(batch: DataFrame, warehouse: Warehouse, day: date, sink: Messa
     sink(as_messages(events), day.isoformat())
 
 
-def merge_into_calendar(batch: DataFrame, warehouse: Warehouse, day: date) -> None:
-    """Upsert a typed batch by event id. Refused rows are kept in the ``refused_events`` table."""
-    screened, refused = materialize_and_measure(screen_batch(batch), "batch", F.count("refusal"))
+def merge_into_calendar(typed: DataFrame, warehouse: Warehouse) -> None:
+    """Upsert typed batches by event id. Refused rows are kept in the ``refused_events`` table."""
+    screened, found = materialize_and_measure(
+        screen_batches(typed), "batches", days=F.collect_set(FEED_DATE), refused=F.count("refusal")
+    )
     refusals = warehouse.table(REFUSED_EVENTS).create()
-    refusals.overwrite_partitions(F.col("feed_date") == day, screened.where(F.isnotnull("refusal")))
-    if refused:
-        logger.warning("Refused %d event rows of %s, listed in %s", refused, day, refusals.location)
+    refused = screened.where(F.isnotnull("refusal"))
+    refusals.overwrite_partitions(F.col(FEED_DATE).isin(found.days), refused)
+    if found.refused:
+        logger.warning("Refused %d event rows, listed in %s", found.refused, refusals.name)
     calendar = warehouse.table(CALENDAR).create()
-    calendar.replace(merge_batch(calendar.read(), screened))
+    calendar.replace(merge_batches(calendar.read(), screened))

@@ -29,7 +29,7 @@ def load_calendar(files: DataFrame, warehouse: Warehouse) -> None:
     report = warehouse.table(UNREADABLE_FILES)
     report.replace(unreadable_json_files(files))
     if skipped := report.read().count():
-        logger.warning("Skipped %d unreadable event files, listed in %s", skipped, report.location)
+        logger.warning("Skipped %d unreadable event files, listed in %s", skipped, report.name)
 
 
 def derive_neighbor_lists(

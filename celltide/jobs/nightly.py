@@ -19,7 +19,7 @@ from celltide.plans.network import Network
 from celltide.schemas import CALENDAR, CELL, EVENT_FEATURES, EVENT_FEED, HISTORY, KPI_WINDOWS
 from celltide.session import run_side_by_side
 from celltide.sinks.messages import MessageSink
-from celltide.storage.warehouse import Warehouse
+from celltide.storage.warehouse import Tables, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -28,7 +28,7 @@ RETRY_DELAY_SECONDS = 30.0
 
 
 def run_night(
-    source: Warehouse,
+    source: Tables,
     warehouse: Warehouse,
     day: date,
     sink: MessageSink,

@@ -36,10 +36,10 @@ def with_component(nodes: DataFrame, edges: DataFrame, scope: Sequence[str] = ()
     node = [*scope, "node"]
     merges = []
     for attempt in count():
-        edges, remaining = materialize_and_measure(
-            both_directions(edges, scope), "edges", F.count("*")
+        edges, left = materialize_and_measure(
+            both_directions(edges, scope), "edges", edges=F.count("*")
         )
-        if not remaining:
+        if not left.edges:
             break
         lowest = F.min(F.least(_hashed("node", attempt), _hashed("other", attempt)))
         merged_into = edges.groupBy(node).agg(lowest["node"].alias("component"))
@@ -86,9 +86,10 @@ def nearest_source(sources: DataFrame, edges: DataFrame) -> DataFrame:
         for _ in range(HOPS_PER_PASS):
             known = _advance(known, links, depth)
             depth += 1
-        known, on_rim = materialize_and_measure(known, "hops", F.count_if(F.col("hops") == depth))
+        on_rim = F.count_if(F.col("hops") == depth)
+        known, reached = materialize_and_measure(known, "hops", on_rim=on_rim)
         found.append(known.where(F.col("hops") >= first_new))
-        if not on_rim:
+        if not reached.on_rim:
             return reduce(DataFrame.unionByName, found)
         known = known.where(F.col("hops") >= depth - 1)
 

@@ -37,6 +37,11 @@ def literal_rows(
     return spark.range(0, 1, 1, 1).select(F.inline(F.array(*structs)))
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty."""
+    return literal_rows(spark, schema, [{}]).limit(0)
+
+
 def evaluate_once(rows: DataFrame, **expressions: Column) -> DataFrame:
     """Add columns that are costly to compute, such as parsed text.
 

@@ -36,12 +36,12 @@ def nearest_neighbors(points: DataFrame, count: int, leaf_points: int = LEAF_POI
     listed = count + 1
     targets = top_per_key(points, _PLACE, ["point"], listed, "_nth")
     targets = materialize(targets.withColumns(unit_vector(*_PLACE)), "targets")
-    cubes, crowded_level = materialize_and_measure(
+    cubes, crowded = materialize_and_measure(
         _cube_summaries(targets),
         "cubes",
-        F.max(F.when(F.col("_points") > leaf_points, F.col("_level"))),
+        level=F.max(F.when(F.col("_points") > leaf_points, F.col("_level"))),
     )
-    leaf_level = min((crowded_level or 0) + 1, _DEEPEST_LEVEL)
+    leaf_level = min((crowded.level or 0) + 1, _DEEPEST_LEVEL)
 
     searches = targets.where(F.col("_nth") == 1).select(*_PLACE, *_AXES, _cube(0).alias("_cube"))
     for level in range(1, leaf_level + 1):

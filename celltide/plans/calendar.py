@@ -20,6 +20,7 @@ START = "event_start_ts"
 END = "event_end_ts"
 ATTENDANCE = "expected_attendance"
 SURGE = "surge_multiplier_estimate"
+FEED_DATE = "feed_date"
 
 # What a revision may change. Venue, name and category stay as first announced.
 REVISABLE = (ATTENDANCE, START, END, SURGE)
@@ -41,23 +42,33 @@ def type_feed(feed: DataFrame) -> DataFrame:
     )
 
 
-def screen_batch(batch: DataFrame) -> DataFrame:
-    """The distinct rows of one typed batch, with a ``refusal`` for those that cannot be merged.
+def screen_batches(typed: DataFrame) -> DataFrame:
+    """The distinct rows of each typed batch, with a ``refusal`` for those that cannot be merged.
 
     When a batch disagrees with itself about an event, no version is preferred: all are refused.
     """
-    distinct = batch.distinct()
-    versions = distinct.groupBy(EVENT).agg(F.count("*").alias("versions"))
+    distinct, key = typed.distinct(), [FEED_DATE, EVENT]
+    versions = distinct.groupBy(key).agg(F.count("*").alias("versions"))
     disputed = versions.where(F.col("versions") > 1)
     refusal = first_broken_rule(
         {"no_event_id": F.isnull(EVENT), "conflicting_rows": F.isnotnull("versions")}
     )
-    return distinct.join(disputed, EVENT, "left").withColumn("refusal", refusal).drop("versions")
+    return distinct.join(disputed, key, "left").withColumn("refusal", refusal).drop("versions")
 
 
-def merge_batch(calendar: DataFrame, screened: DataFrame) -> DataFrame:
-    """The calendar with the accepted revisions applied and the accepted new events added."""
-    return merge_rows(calendar, screened.where(F.isnull("refusal")), EVENT, REVISABLE)
+def merge_batches(calendar: DataFrame, screened: DataFrame) -> DataFrame:
+    """The calendar after applying the accepted rows of each batch, oldest batch first.
+
+    An event is announced by its first row and revised by every later one. Its rows therefore
+    fold into one change, and a backlog of any length costs a single pass over the calendar.
+    """
+    pick = {name: F.max_by if name in REVISABLE else F.min_by for name in calendar.columns}
+    changes = (
+        screened.where(F.isnull("refusal"))
+        .groupBy(EVENT)
+        .agg(*(pick[name](name, FEED_DATE).alias(name) for name in pick if name != EVENT))
+    )
+    return merge_rows(calendar, changes, EVENT, REVISABLE)
 
 
 def under_way(calendar: DataFrame, now: datetime) -> DataFrame:

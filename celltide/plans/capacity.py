@@ -36,7 +36,8 @@ def busy_hours(history: DataFrame, topology: DataFrame) -> DataFrame:
     busiest = top_per_key(hours, [CELL, "busy_date"], [F.desc("busy_load"), "busy_hour"], 1, "rank")
     rated = topology.select(CELL, "max_dl_capacity_mbps")
     share = F.try_divide("busy_throughput_mbps", "max_dl_capacity_mbps").alias("capacity_share")
-    return join_dimension(busiest, rated, [CELL], "left", salt_by=None).select(*hours.columns, share)
+    with_rating = join_dimension(busiest, rated, [CELL], "left", salt_by=None)
+    return with_rating.select(*hours.columns, share)
 
 
 def radio_quality(records: DataFrame, topology: DataFrame) -> DataFrame:

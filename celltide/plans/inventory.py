@@ -50,7 +50,7 @@ def venues(topology: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def unmatched_cells(history: DataFrame, topology: DataFrame) -> DataFrame:
-    """``orphan`` cells that report but are not in the inventory, and ``silent`` ones, the reverse."""
+    """``orphan`` cells, which report but are not listed, and ``silent`` ones, the reverse."""
     reporting = history.where(F.isnotnull(CELL)).groupBy(CELL).agg(*_sightings("history_rows"))
     listed = topology.select(CELL, "market", F.lit(True).alias("listed"))
     finding = F.when(F.isnull("listed"), "orphan").when(F.isnull("history_rows"), "silent")

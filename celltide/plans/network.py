@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from celltide.operators.joins import join_dimension
 from celltide.schemas import CALENDAR, CELL, NEIGHBORS, TIME, TOPOLOGY
-from celltide.storage.warehouse import Warehouse
+from celltide.storage.warehouse import Tables
 
 VENUE = "venue_id"
 
@@ -21,8 +21,8 @@ class Network:
     calendar: DataFrame
 
     @classmethod
-    def read(cls, warehouse: Warehouse) -> "Network":
-        return cls(*map(warehouse.read, (TOPOLOGY, NEIGHBORS, CALENDAR)))
+    def read(cls, tables: Tables) -> "Network":
+        return cls(*map(tables.read, (TOPOLOGY, NEIGHBORS, CALENDAR)))
 
 
 def with_topology(

@@ -1,6 +1,7 @@
-"""Every job and report as one call on a folder of tables: ``query(spark, data_dir)``.
+"""Every job and report as one call: ``query(spark, source)``.
 
-The folder is only read. A query that stands for a job runs that job into a new warehouse in the
-shared scratch space and returns what it stored there, which makes it a safe trial run. Where plain
-SQL can say what a query returns, ``sql/`` holds that statement for DuckDB under the query's name.
+``source`` is a folder of Parquet tables or the name of a warehouse, and is only read. A query that
+stands for a job runs that job into a new warehouse in the shared scratch space and returns what it
+stored there, which makes it a safe trial run. Where plain SQL can say what a query returns,
+``sql/`` holds that statement for DuckDB under the query's name.
 """

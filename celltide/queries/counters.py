@@ -24,61 +24,61 @@ from celltide.sinks.csv_files import export_monthly_csv
 from celltide.sources.counter_xml import parse_counter_files
 from celltide.sources.files import read_csv
 from celltide.storage.scratch import scratch_folder
-from celltide.storage.warehouse import Warehouse
+from celltide.storage.warehouse import Tables, Warehouse, open_tables
 
 
-def curate_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+def curate_counters(spark: SparkSession, source: str) -> DataFrame:
     """The records of the raw XML files that pass validation, as stored in the fact table."""
-    return _curated(Warehouse(spark, data_dir)).read(HISTORY).drop("load_ts")
+    return _curated(open_tables(spark, source)).read(HISTORY).drop("load_ts")
 
 
-def quarantine_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_counters(spark: SparkSession, source: str) -> DataFrame:
     """The records of the raw XML files that break a quality rule, each with the first reason."""
-    return _curated(Warehouse(spark, data_dir)).read(QUARANTINE)
+    return _curated(open_tables(spark, source)).read(QUARANTINE)
 
 
-def rebuild_from_raw_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+def rebuild_from_raw_counters(spark: SparkSession, source: str) -> DataFrame:
     """What a rebuild of the fact table and the feature store holds per cell and date."""
-    data, warehouse = Warehouse(spark, data_dir), Warehouse.scratch(spark)
+    data, warehouse = open_tables(spark, source), Warehouse.scratch(spark)
     rebuild(counter_files(data), Network.read(data), warehouse)
     return rebuild_summary(warehouse)
 
 
-def counter_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def counter_quality_report(spark: SparkSession, source: str) -> DataFrame:
     """Raw records per day and market by validation outcome."""
-    data = Warehouse(spark, data_dir)
+    data = open_tables(spark, source)
     records = parse_counter_files(counter_files(data))
     return feed_audits.quality_scorecard(records, data.read(TOPOLOGY))
 
 
-def counter_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def counter_file_audit(spark: SparkSession, source: str) -> DataFrame:
     """Size, records and time range of each raw file, and whether it is cut short or a copy."""
-    return feed_audits.file_audit(counter_files(Warehouse(spark, data_dir)))
+    return feed_audits.file_audit(counter_files(open_tables(spark, source)))
 
 
-def radio_quality_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
+def radio_quality_by_band(spark: SparkSession, source: str) -> DataFrame:
     """Voice sessions, handover success and signal quality per market and band, by saturation."""
-    data = Warehouse(spark, data_dir)
+    data = open_tables(spark, source)
     return capacity.radio_quality(parse_counter_files(counter_files(data)), data.read(TOPOLOGY))
 
 
-def export_counter_xml(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def export_counter_xml(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:
     """The manifest of an export of the fact table as one gzip XML file per cell and month."""
-    history = Warehouse(spark, data_dir).read(HISTORY)
+    history = open_tables(spark, source).read(HISTORY)
     return export_counter_files(history, folder or scratch_folder(spark, "counter-export"))
 
 
 def export_core_probes_monthly(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, source: str, folder: str | None = None
 ) -> DataFrame:
     """The core-network probes as they read back from an export into monthly gzip CSV folders."""
     folder = folder or scratch_folder(spark, "probe-export")
-    probes = Warehouse(spark, data_dir).read(CORE_PROBES)
+    probes = open_tables(spark, source).read(CORE_PROBES)
     export_monthly_csv(probes, read_text(F.col(TIME), TIMESTAMP), folder)
     return read_csv(spark, folder, extend(CORE_PROBES.schema, month=STRING))
 
 
-def _curated(data: Warehouse) -> Warehouse:
+def _curated(data: Tables) -> Warehouse:
     warehouse = Warehouse.scratch(data.spark)
     curate_files(counter_files(data), data.read(TOPOLOGY), warehouse)
     return warehouse

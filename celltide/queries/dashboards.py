@@ -13,57 +13,57 @@ from celltide.queries.defaults import RUN_DATE
 from celltide.queries.inputs import working_copy
 from celltide.schemas import CALENDAR, HISTORY, KPI_WINDOWS, TOPOLOGY
 from celltide.sinks.messages import folder_sink
-from celltide.storage.warehouse import Warehouse
+from celltide.storage.warehouse import Warehouse, open_tables
 
 
-def daily_kpi_windows(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
+def daily_kpi_windows(spark: SparkSession, source: str, day: date = RUN_DATE) -> DataFrame:
     """The five-minute KPIs per cell and market that the nightly job stores for one day."""
     warehouse = Warehouse.scratch(spark)
-    add_kpi_day(Warehouse(spark, data_dir).read(HISTORY), warehouse, day)
+    add_kpi_day(open_tables(spark, source).read(HISTORY), warehouse, day)
     return warehouse.read_or_empty(KPI_WINDOWS).drop("window_date", "run_date")
 
 
-def nightly_run(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
+def nightly_run(spark: SparkSession, source: str, day: date = RUN_DATE) -> DataFrame:
     """Per cell, what the event, feature and KPI jobs of one night produce together."""
-    data = Warehouse(spark, data_dir)
+    data = open_tables(spark, source)
     warehouse = working_copy(data, CALENDAR)
     run_night(data, warehouse, day, folder_sink(warehouse.path(OUTBOX_FOLDER)))
     return night_summary(warehouse, day)
 
 
-def top_kpi_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_kpi_windows(spark: SparkSession, source: str) -> DataFrame:
     """The ten busiest and the ten most recent five-minute windows of the whole history."""
-    return dashboards.top_windows(kpi_windows(Warehouse(spark, data_dir).read(HISTORY)))
+    return dashboards.top_windows(kpi_windows(open_tables(spark, source).read(HISTORY)))
 
 
-def late_kpi_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_kpi_restatement(spark: SparkSession, source: str) -> DataFrame:
     """The KPI windows that the nightly run got wrong because rows were loaded after it."""
-    return dashboards.restated_windows(Warehouse(spark, data_dir).read(HISTORY))
+    return dashboards.restated_windows(open_tables(spark, source).read(HISTORY))
 
 
-def network_kpi_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def network_kpi_rollup(spark: SparkSession, source: str) -> DataFrame:
     """Daily load, availability, outages and saturation by site, cluster, market and network."""
-    data = Warehouse(spark, data_dir)
+    data = open_tables(spark, source)
     return dashboards.network_rollup(data.read(HISTORY), data.read(TOPOLOGY))
 
 
-def approx_load_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_load_percentiles(spark: SparkSession, source: str) -> DataFrame:
     """Approximate median, 95th and 99th percentile of load per market and day."""
-    return dashboards.load_percentiles(Warehouse(spark, data_dir).read(HISTORY))
+    return dashboards.load_percentiles(open_tables(spark, source).read(HISTORY))
 
 
-def approx_saturated_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate numbers of reporting, saturated and failed cells per market, daily and overall."""
-    return dashboards.distinct_cell_estimates(Warehouse(spark, data_dir).read(HISTORY))
+def approx_saturated_cells(spark: SparkSession, source: str) -> DataFrame:
+    """Approximate counts of reporting, saturated and failed cells per market, daily and overall."""
+    return dashboards.distinct_cell_estimates(open_tables(spark, source).read(HISTORY))
 
 
-def cell_busy_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def cell_busy_hour(spark: SparkSession, source: str) -> DataFrame:
     """Each cell's busiest hour of each day, and the share of its rated throughput used then."""
-    data = Warehouse(spark, data_dir)
+    data = open_tables(spark, source)
     return capacity.busy_hours(data.read(HISTORY), data.read(TOPOLOGY))
 
 
-def expected_load_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
+def expected_load_deviation(spark: SparkSession, source: str) -> DataFrame:
     """Each measurement's load as a multiple of the load planned for its place and time."""
-    data = Warehouse(spark, data_dir)
+    data = open_tables(spark, source)
     return capacity.deviation_from_plan(data.read(HISTORY), data.read(TOPOLOGY))

@@ -13,30 +13,30 @@ from celltide.queries.inputs import working_copy
 from celltide.schemas import CALENDAR, EVENT_FEED, EXPORT_FILES, HISTORY, TOPOLOGY
 from celltide.sinks.messages import JSON_OPTIONS, folder_sink, read_sent
 from celltide.sources.files import in_folders
-from celltide.storage.warehouse import Warehouse
+from celltide.storage.warehouse import Warehouse, open_tables
 
 
-def load_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_events(spark: SparkSession, source: str) -> DataFrame:
     """The typed calendar, loaded from its JSON exports."""
     warehouse = Warehouse.scratch(spark)
-    load_calendar(in_folders(Warehouse(spark, data_dir).read(EXPORT_FILES), "events"), warehouse)
+    load_calendar(in_folders(open_tables(spark, source).read(EXPORT_FILES), "events"), warehouse)
     return warehouse.read(CALENDAR)
 
 
-def events_daily_upsert(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
+def events_daily_upsert(spark: SparkSession, source: str, day: date = RUN_DATE) -> DataFrame:
     """The calendar after one day's batch has been archived, published and merged into it."""
-    data = Warehouse(spark, data_dir)
+    data = open_tables(spark, source)
     warehouse = working_copy(data, CALENDAR)
     outbox = folder_sink(warehouse.path(OUTBOX_FOLDER))
     ingest_event_day(data.read(EVENT_FEED), warehouse, day, outbox)
     return warehouse.read(CALENDAR)
 
 
-def events_publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def events_publish_messages(spark: SparkSession, source: str) -> DataFrame:
     """The message published for each feed row, as a consumer reads it, and its archive folder."""
     warehouse = Warehouse.scratch(spark)
     outbox = warehouse.path(OUTBOX_FOLDER)
-    publish_feed(Warehouse(spark, data_dir).read(EVENT_FEED), warehouse, folder_sink(outbox))
+    publish_feed(open_tables(spark, source).read(EVENT_FEED), warehouse, folder_sink(outbox))
     event = F.from_json("message", CALENDAR.schema, JSON_OPTIONS)
     archive_folder = F.translate("batch", "-", "/").alias("archive_folder")
     received = read_sent(spark, outbox).withColumn("event", event)
@@ -44,45 +44,45 @@ def events_publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inject_event(
-    spark: SparkSession, data_dir: str, now: datetime = NOW, drill: Drill | None = None
+    spark: SparkSession, source: str, now: datetime = NOW, drill: Drill | None = None
 ) -> DataFrame:
     """The calendar with one drill event added that is under way at ``now``."""
-    warehouse = working_copy(Warehouse(spark, data_dir), CALENDAR)
+    warehouse = working_copy(open_tables(spark, source), CALENDAR)
     insert_drill(warehouse, drill or Drill(), now)
     return warehouse.read(CALENDAR)
 
 
-def event_category_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_category_profile(spark: SparkSession, source: str) -> DataFrame:
     """Number, mean attendance and mean surge of the events in each category."""
-    return calendar.category_profile(Warehouse(spark, data_dir).read(CALENDAR))
+    return calendar.category_profile(open_tables(spark, source).read(CALENDAR))
 
 
-def active_events_now(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+def active_events_now(spark: SparkSession, source: str, now: datetime = NOW) -> DataFrame:
     """The events under way at ``now``, and how many cells serve each one's venue."""
-    data = Warehouse(spark, data_dir)
+    data = open_tables(spark, source)
     return calendar.active_events(data.read(CALENDAR), data.read(TOPOLOGY), now)
 
 
-def overlapping_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def overlapping_events(spark: SparkSession, source: str) -> DataFrame:
     """Pairs of events that are booked at one venue at the same time."""
-    return calendar.overlaps(Warehouse(spark, data_dir).read(CALENDAR))
+    return calendar.overlaps(open_tables(spark, source).read(CALENDAR))
 
 
-def zero_surge_probe(spark: SparkSession, data_dir: str) -> DataFrame:
+def zero_surge_probe(spark: SparkSession, source: str) -> DataFrame:
     """Feature rows with an impossible surge multiplier of zero, traced to their event."""
-    return event_effects.zero_surge_rows(*_measurements_and_events(spark, data_dir))
+    return event_effects.zero_surge_rows(*_measurements_and_events(spark, source))
 
 
-def event_load_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_load_impact(spark: SparkSession, source: str) -> DataFrame:
     """Each event's estimated surge beside the surge observed against the day before."""
-    return event_effects.load_impact(*_measurements_and_events(spark, data_dir))
+    return event_effects.load_impact(*_measurements_and_events(spark, source))
 
 
-def event_aligned_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_aligned_load_profile(spark: SparkSession, source: str) -> DataFrame:
     """Venue traffic by event category and by the hour before or after the start."""
-    return event_effects.aligned_load_profile(*_measurements_and_events(spark, data_dir))
+    return event_effects.aligned_load_profile(*_measurements_and_events(spark, source))
 
 
-def _measurements_and_events(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    data = Warehouse(spark, data_dir)
+def _measurements_and_events(spark: SparkSession, source: str) -> list[DataFrame]:
+    data = open_tables(spark, source)
     return [data.read(HISTORY), data.read(TOPOLOGY), data.read(CALENDAR)]

@@ -13,51 +13,51 @@ from celltide.plans.history import columns_through, filed_on, on_air
 from celltide.plans.network import Network
 from celltide.queries.defaults import MARKET, RUN_DATE
 from celltide.schemas import CALENDAR, CELL, FEATURES, HISTORY, LOAD, TIME, TOPOLOGY
-from celltide.storage.warehouse import Warehouse
+from celltide.storage.warehouse import Warehouse, open_tables
 
 
-def feature_store_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_store_build(spark: SparkSession, source: str) -> DataFrame:
     """The whole feature store: clock, lag, rolling, neighbor and next-event features."""
-    data, warehouse = Warehouse(spark, data_dir), Warehouse.scratch(spark)
+    data, warehouse = open_tables(spark, source), Warehouse.scratch(spark)
     build_feature_store(data.read(HISTORY), Network.read(data), warehouse)
     return warehouse.read(FEATURES)
 
 
 def feature_store_daily_increment(
-    spark: SparkSession, data_dir: str, day: date = RUN_DATE
+    spark: SparkSession, source: str, day: date = RUN_DATE
 ) -> DataFrame:
     """The feature rows that the nightly job adds for one day, from an eight-day look-back."""
-    data, warehouse = Warehouse(spark, data_dir), Warehouse.scratch(spark)
+    data, warehouse = open_tables(spark, source), Warehouse.scratch(spark)
     add_feature_day(data.read(HISTORY), Network.read(data), warehouse, day)
     return filed_on(warehouse.read(FEATURES), day)
 
 
-def feature_store_event_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_store_event_backfill(spark: SparkSession, source: str) -> DataFrame:
     """A stored table of loads after the active-event columns have been backfilled in place."""
-    data = Warehouse(spark, data_dir)
+    data = open_tables(spark, source)
     warehouse = _stored_by_market(on_air(data.read(HISTORY)).select(CELL, TIME, "market", LOAD))
     backfill_events(data.read(TOPOLOGY), data.read(CALENDAR), warehouse)
     return warehouse.read(FEATURES)
 
 
 def market_feature_extract(
-    spark: SparkSession, data_dir: str, market: str = MARKET, tier: str = features.CONFIDENCE_TIER
+    spark: SparkSession, source: str, market: str = MARKET, tier: str = features.CONFIDENCE_TIER
 ) -> DataFrame:
     """One market's lag and rolling features, read from a feature table stored by market."""
-    rows = columns_through(on_air(Warehouse(spark, data_dir).read(HISTORY)), LOAD)
+    rows = columns_through(on_air(open_tables(spark, source).read(HISTORY)), LOAD)
     lagged = features.with_load_history(rows)
     tiered = lagged.withColumn("confidence_tier", F.lit(features.CONFIDENCE_TIER))
     return market_extract(_stored_by_market(tiered).read(FEATURES), market, tier)
 
 
-def time_true_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_true_lags(spark: SparkSession, source: str) -> DataFrame:
     """Each cell's load per quarter hour, with its load exactly 15 minutes to 7 days earlier."""
-    return features.elapsed_time_lags(Warehouse(spark, data_dir).read(HISTORY))
+    return features.elapsed_time_lags(open_tables(spark, source).read(HISTORY))
 
 
-def time_true_rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_true_rolling_stats(spark: SparkSession, source: str) -> DataFrame:
     """Mean and deviation of each cell's load over the past hour and day of elapsed time."""
-    return features.elapsed_time_stats(Warehouse(spark, data_dir).read(HISTORY))
+    return features.elapsed_time_stats(open_tables(spark, source).read(HISTORY))
 
 
 def _stored_by_market(rows: DataFrame) -> Warehouse:

@@ -21,27 +21,27 @@ from celltide.schemas import (
     STRICT_HISTORY,
     TOPOLOGY,
 )
-from celltide.storage.warehouse import Warehouse
+from celltide.storage.warehouse import Warehouse, open_tables
 
 
 def compact_history_layout(
-    spark: SparkSession, data_dir: str, rows_per_file: int = maintenance.ROWS_PER_FILE
+    spark: SparkSession, source: str, rows_per_file: int = maintenance.ROWS_PER_FILE
 ) -> DataFrame:
     """Rows, cells and files per partition after compacting the fact table by date and market."""
-    history = Warehouse(spark, data_dir).read(HISTORY)
+    history = open_tables(spark, source).read(HISTORY)
     return maintenance.compact_history(history, Warehouse.scratch(spark), rows_per_file)
 
 
-def history_keep_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_keep_latest(spark: SparkSession, source: str) -> DataFrame:
     """The fact table with only the latest stored version of each cell and time."""
     warehouse = Warehouse.scratch(spark)
-    maintenance.keep_latest(Warehouse(spark, data_dir).read(HISTORY), warehouse)
+    maintenance.keep_latest(open_tables(spark, source).read(HISTORY), warehouse)
     return warehouse.read(LATEST_HISTORY)
 
 
-def merge_feed_into_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_feed_into_history(spark: SparkSession, source: str) -> DataFrame:
     """The fact table after upserting the JSON feed, each row marked kept, updated or inserted."""
-    data = Warehouse(spark, data_dir)
+    data = open_tables(spark, source)
     warehouse = working_copy(data, HISTORY)
     actions = maintenance.merge_corrections(spread(data.read(JSON_MESSAGES)), warehouse)
     marked = warehouse.read(HISTORY).join(actions, GRAIN, "left").fillna({"merge_action": "kept"})
@@ -49,14 +49,14 @@ def merge_feed_into_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def relax_curated_constraints(
-    spark: SparkSession, data_dir: str, relaxed: Sequence[str] = RELAXED_COLUMNS
+    spark: SparkSession, source: str, relaxed: Sequence[str] = RELAXED_COLUMNS
 ) -> DataFrame:
     """Per column of a strict fact table: its rule before and after relaxing, and what got in."""
     table = Warehouse.scratch(spark).table(STRICT_HISTORY).create()
     before = table.describe().selectExpr("column_name", "ordinal", "required AS required_before")
     table.relax(relaxed)
     after = table.describe().selectExpr("column_name", "required AS required_after")
-    refused = maintenance.offer_rows(table, Warehouse(spark, data_dir).read(HISTORY))
+    refused = maintenance.offer_rows(table, open_tables(spark, source).read(HISTORY))
     stored_counts = null_profile(table.read()).toDF("column_name", "stored_values", "stored_nulls")
     refused_counts = null_profile(refused).selectExpr("column_name", "nulls AS refused_nulls")
     return (
@@ -66,29 +66,29 @@ def relax_curated_constraints(
     )
 
 
-def mask_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def mask_user_counts(spark: SparkSession, source: str) -> DataFrame:
     """The fact table as it may be published, with device counts at the nearest ten."""
-    return mask_device_counts(Warehouse(spark, data_dir).read(HISTORY))
+    return mask_device_counts(open_tables(spark, source).read(HISTORY))
 
 
-def status_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_rule_comparison(spark: SparkSession, source: str) -> DataFrame:
     """Outage and saturation counts per market and day under each of the three definitions."""
-    return rule_comparison(Warehouse(spark, data_dir).read(HISTORY))
+    return rule_comparison(open_tables(spark, source).read(HISTORY))
 
 
 def dense_reporting_grid(
-    spark: SparkSession, data_dir: str, first: datetime = FIRST_SLOT, last: datetime = LAST_SLOT
+    spark: SparkSession, source: str, first: datetime = FIRST_SLOT, last: datetime = LAST_SLOT
 ) -> DataFrame:
     """One row per inventory cell and quarter hour, whether or not the cell reported."""
-    data = Warehouse(spark, data_dir)
+    data = open_tables(spark, source)
     return coverage.reporting_grid(data.read(HISTORY), data.read(TOPOLOGY), first, last)
 
 
-def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def reporting_gaps(spark: SparkSession, source: str) -> DataFrame:
     """The stretches in which a cell sent nothing."""
-    return coverage.gaps(Warehouse(spark, data_dir).read(HISTORY))
+    return coverage.gaps(open_tables(spark, source).read(HISTORY))
 
 
-def outage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def outage_episodes(spark: SparkSession, source: str) -> DataFrame:
     """When each cell went down and when it was next seen working."""
-    return coverage.outages(Warehouse(spark, data_dir).read(HISTORY))
+    return coverage.outages(open_tables(spark, source).read(HISTORY))

@@ -5,19 +5,19 @@ from pyspark.sql import DataFrame
 from celltide.operators.layout import spread
 from celltide.schemas import COUNTER_FILES, TOWER_MESSAGES, TableSpec
 from celltide.sources.tower_csv import parse_timed_readings
-from celltide.storage.warehouse import Warehouse
+from celltide.storage.warehouse import Tables, Warehouse
 
 
-def counter_files(data: Warehouse) -> DataFrame:
+def counter_files(data: Tables) -> DataFrame:
     return spread(data.read(COUNTER_FILES))
 
 
-def timed_readings(data: Warehouse) -> DataFrame:
+def timed_readings(data: Tables) -> DataFrame:
     """The recorded tower readings that have a time, with their ``arrived_at``."""
     return parse_timed_readings(spread(data.read(TOWER_MESSAGES)), keep=["arrived_at"])
 
 
-def working_copy(data: Warehouse, spec: TableSpec) -> Warehouse:
+def working_copy(data: Tables, spec: TableSpec) -> Warehouse:
     """A scratch warehouse that holds a copy of one table, for a job that changes it in place."""
     warehouse = Warehouse.scratch(data.spark)
     warehouse.table(spec).replace(data.read(spec))

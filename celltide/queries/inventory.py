@@ -10,56 +10,56 @@ from celltide.plans.neighbors import LINK
 from celltide.schemas import CALENDAR, CELL, EXPORT_FILES, HISTORY, NEIGHBORS, TOPOLOGY, TableSpec
 from celltide.sources.exports import infer_csv_types
 from celltide.sources.files import in_folders
-from celltide.storage.warehouse import Warehouse
+from celltide.storage.warehouse import Tables, Warehouse, open_tables
 
 
-def load_topology(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_topology(spark: SparkSession, source: str) -> DataFrame:
     """The typed cell inventory, loaded from its CSV exports."""
-    return _load_csv(Warehouse(spark, data_dir), "topology", TOPOLOGY)
+    return _load_csv(open_tables(spark, source), "topology", TOPOLOGY)
 
 
-def load_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_neighbors(spark: SparkSession, source: str) -> DataFrame:
     """The directed neighbor lists, loaded from their CSV exports exactly as they are listed."""
-    return _load_csv(Warehouse(spark, data_dir), "neighbors", NEIGHBORS)
+    return _load_csv(open_tables(spark, source), "neighbors", NEIGHBORS)
 
 
-def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_schema_inference(spark: SparkSession, source: str) -> DataFrame:
     """The type that each exported CSV column would get, and the values that decide it."""
-    files = Warehouse(spark, data_dir).read(EXPORT_FILES)
+    files = open_tables(spark, source).read(EXPORT_FILES)
     return infer_csv_types(in_folders(files, "topology", "neighbors"))
 
 
-def load_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_check_report(spark: SparkSession, source: str) -> DataFrame:
     """Rows, missing keys and repeated keys of the inventory, calendar and fact tables."""
-    data = Warehouse(spark, data_dir)
+    data = open_tables(spark, source)
     keys = ((TOPOLOGY, [CELL]), (NEIGHBORS, LINK), (CALENDAR, [EVENT]), (HISTORY, GRAIN))
     return inventory.key_report({spec.name: (data.read(spec), key) for spec, key in keys})
 
 
-def topology_market_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def topology_market_profile(spark: SparkSession, source: str) -> DataFrame:
     """Sectors, sites, venue cells and technologies per market."""
-    return inventory.market_profile(Warehouse(spark, data_dir).read(TOPOLOGY))
+    return inventory.market_profile(open_tables(spark, source).read(TOPOLOGY))
 
 
-def venue_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+def venue_directory(spark: SparkSession, source: str) -> DataFrame:
     """The venues that the network serves, with their cells, capacity and booked events."""
-    data = Warehouse(spark, data_dir)
+    data = open_tables(spark, source)
     return inventory.venues(data.read(TOPOLOGY), data.read(CALENDAR))
 
 
-def orphan_and_silent_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_and_silent_cells(spark: SparkSession, source: str) -> DataFrame:
     """Cells that report without being in the inventory, and listed cells that never report."""
-    data = Warehouse(spark, data_dir)
+    data = open_tables(spark, source)
     return inventory.unmatched_cells(data.read(HISTORY), data.read(TOPOLOGY))
 
 
-def topology_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def topology_drift_audit(spark: SparkSession, source: str) -> DataFrame:
     """Stored controllers, markets and technologies that disagree with the inventory."""
-    data = Warehouse(spark, data_dir)
+    data = open_tables(spark, source)
     return inventory.attribute_drift(data.read(HISTORY), data.read(TOPOLOGY))
 
 
-def _load_csv(data: Warehouse, folder: str, spec: TableSpec) -> DataFrame:
+def _load_csv(data: Tables, folder: str, spec: TableSpec) -> DataFrame:
     warehouse = Warehouse.scratch(data.spark)
     load_csv_table(in_folders(data.read(EXPORT_FILES), folder), warehouse, spec)
     return warehouse.read(spec)

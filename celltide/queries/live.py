@@ -11,47 +11,47 @@ from celltide.plans.windows import ended_by, live_windows
 from celltide.queries.defaults import NOW, OPERATIONS_ZONE, STADIUM_CELL
 from celltide.queries.inputs import timed_readings
 from celltide.schemas import CALENDAR, HISTORY, LIVE_WINDOWS, SCORE_REQUESTS, TOPOLOGY
-from celltide.storage.warehouse import Warehouse
+from celltide.storage.warehouse import Warehouse, open_tables
 
 
 def latest_live_windows(
-    spark: SparkSession, data_dir: str, now: datetime = NOW, zone: str = OPERATIONS_ZONE
+    spark: SparkSession, source: str, now: datetime = NOW, zone: str = OPERATIONS_ZONE
 ) -> DataFrame:
     """Every cell's three most recent live windows, with their start in local time."""
-    windows = live_windows(timed_readings(Warehouse(spark, data_dir)))
+    windows = live_windows(timed_readings(open_tables(spark, source)))
     return operations.latest_windows(windows, now, zone)
 
 
-def live_event_report(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+def live_event_report(spark: SparkSession, source: str, now: datetime = NOW) -> DataFrame:
     """The five newest, most loaded live windows at venues with an event under way."""
-    data = Warehouse(spark, data_dir)
+    data = open_tables(spark, source)
     windows = live_windows(timed_readings(data))
     return operations.event_report(windows, data.read(TOPOLOGY), data.read(CALENDAR), now)
 
 
-def request_context_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_context_lookup(spark: SparkSession, source: str) -> DataFrame:
     """Each scoring request with its cell's latest window and active event as of that moment."""
-    data = Warehouse(spark, data_dir)
+    data = open_tables(spark, source)
     requests, windows = data.read(SCORE_REQUESTS), live_windows(timed_readings(data))
     return operations.request_context(requests, windows, data.read(TOPOLOGY), data.read(CALENDAR))
 
 
 def live_windows_override(
-    spark: SparkSession, data_dir: str, now: datetime = NOW, cell_id: str = STADIUM_CELL
+    spark: SparkSession, source: str, now: datetime = NOW, cell_id: str = STADIUM_CELL
 ) -> DataFrame:
     """The live table after one cell's windows have been replaced by a hand-made spike."""
     warehouse = Warehouse.scratch(spark)
-    windows = live_windows(timed_readings(Warehouse(spark, data_dir)))
+    windows = live_windows(timed_readings(open_tables(spark, source)))
     warehouse.table(LIVE_WINDOWS).replace(ended_by(windows, now))
     override_live_cell(warehouse, cell_id, now)
     return warehouse.read(LIVE_WINDOWS).drop("readings", "window_date")
 
 
-def rolling_windows_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_windows_replay(spark: SparkSession, source: str) -> DataFrame:
     """The speed layer's sliding windows, recomputed from the fact table."""
-    return live_windows(Warehouse(spark, data_dir).read(HISTORY)).drop("window_date")
+    return live_windows(open_tables(spark, source).read(HISTORY)).drop("window_date")
 
 
-def late_reading_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_reading_audit(spark: SparkSession, source: str) -> DataFrame:
     """Per cell, the readings that the live windows lose at one and at ten minutes of lateness."""
-    return lateness_audit(timed_readings(Warehouse(spark, data_dir)))
+    return lateness_audit(timed_readings(open_tables(spark, source)))

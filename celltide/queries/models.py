@@ -26,73 +26,73 @@ from celltide.schemas import (
     TOWER_MESSAGES,
     UPLINK,
 )
-from celltide.storage.warehouse import Warehouse
+from celltide.storage.warehouse import Tables, Warehouse, open_tables
 from celltide.streaming.replay import replay
 from celltide.streaming.runner import StreamRunner, await_all
 from celltide.streaming.scoring import start_meltdown_scoring
 
 
-def peak_uplink_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def peak_uplink_cells(spark: SparkSession, source: str) -> DataFrame:
     """The ten cells with the highest uplink peak, where impossible telemetry shows first."""
-    return datasets.uplink_peaks(on_air(Warehouse(spark, data_dir).read(HISTORY)))
+    return datasets.uplink_peaks(on_air(open_tables(spark, source).read(HISTORY)))
 
 
-def sampled_row_estimate(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+def sampled_row_estimate(spark: SparkSession, source: str, seed: int = SEED) -> DataFrame:
     """The size of the feature store, estimated from a two-stage sample."""
-    history = with_stored_row_id(Warehouse(spark, data_dir).read(HISTORY))
+    history = with_stored_row_id(open_tables(spark, source).read(HISTORY))
     return datasets.estimate_size(on_air(history), seed)
 
 
-def event_stratified_sample(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+def event_stratified_sample(spark: SparkSession, source: str, seed: int = SEED) -> DataFrame:
     """A training sample with all event traffic and a tenth of normal traffic."""
-    data = Warehouse(spark, data_dir)
+    data = open_tables(spark, source)
     rows = on_air(with_stored_row_id(data.read(HISTORY)))
     flagged = with_active_events(rows, data.read(TOPOLOGY), data.read(CALENDAR))
     drawn = datasets.keep_event_traffic(flagged, seed)
     return drawn.select(CELL, TIME, "market", LOAD, UPLINK, "load_ts", "active_event_flag")
 
 
-def warmup_and_time_split(spark: SparkSession, data_dir: str, split: TimeSplit = SPLIT) -> DataFrame:
+def warmup_and_time_split(spark: SparkSession, source: str, split: TimeSplit = SPLIT) -> DataFrame:
     """Each cell's rows after its first week, assigned by time to training, validation or test."""
-    rows = columns_through(on_air(Warehouse(spark, data_dir).read(HISTORY)), LOAD)
+    rows = columns_through(on_air(open_tables(spark, source).read(HISTORY)), LOAD)
     numbered = with_load_history(rows, lags=(), rolling={}, position=POSITION)
     assigned = datasets.split_after_warmup(numbered, split)
     return assigned.select(CELL, POSITION, TIME, LOAD, "split_name")
 
 
-def naive_forecast_mape(spark: SparkSession, data_dir: str) -> DataFrame:
+def naive_forecast_mape(spark: SparkSession, source: str) -> DataFrame:
     """The error of repeating an earlier load as the forecast, per market and lag."""
-    return baselines.naive_errors(Warehouse(spark, data_dir).read(HISTORY))
+    return baselines.naive_errors(open_tables(spark, source).read(HISTORY))
 
 
-def saturation_score_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+def saturation_score_auc(spark: SparkSession, source: str) -> DataFrame:
     """The exact area under the ROC curve of earlier load as a warning of saturation."""
-    return baselines.early_warning_auc(Warehouse(spark, data_dir).read(HISTORY))
+    return baselines.early_warning_auc(open_tables(spark, source).read(HISTORY))
 
 
-def meltdown_training_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+def meltdown_training_frame(spark: SparkSession, source: str) -> DataFrame:
     """The recorded examples of normal traffic for the meltdown classifier."""
-    return _normal_examples(Warehouse(spark, data_dir)).drop(ROW_ID)
+    return _normal_examples(open_tables(spark, source)).drop(ROW_ID)
 
 
-def meltdown_classifier_train(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+def meltdown_classifier_train(spark: SparkSession, source: str, seed: int = SEED) -> DataFrame:
     """The meltdown classifier's training pool, scored by the model fitted on it and saved."""
-    normal = _normal_examples(Warehouse(spark, data_dir))
+    normal = _normal_examples(open_tables(spark, source))
     return meltdown.train(normal, Warehouse.scratch(spark), seed)
 
 
-def meltdown_score_latest(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+def meltdown_score_latest(spark: SparkSession, source: str, now: datetime = NOW) -> DataFrame:
     """The alert table: each cell's latest live window under a freshly trained and saved model."""
-    data = Warehouse(spark, data_dir)
+    data = open_tables(spark, source)
     warehouse = _with_meltdown_model(data)
     topology, calendar = data.read(TOPOLOGY), data.read(CALENDAR)
     meltdown.score_latest(timed_readings(data), topology, calendar, warehouse, now)
     return warehouse.read(MELTDOWN_ALERTS)
 
 
-def stream_meltdown_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_meltdown_scoring(spark: SparkSession, source: str) -> DataFrame:
     """Every live window as scored by the stream, under a freshly trained and saved model."""
-    data = Warehouse(spark, data_dir)
+    data = open_tables(spark, source)
     runner = StreamRunner(_with_meltdown_model(data), drain=True)
     messages = replay(data, TOWER_MESSAGES)
     await_all(start_meltdown_scoring(runner, messages, data.read(TOPOLOGY), data.read(CALENDAR)))
@@ -100,32 +100,32 @@ def stream_meltdown_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saturation_classifier_train(
-    spark: SparkSession, data_dir: str, held_out_from: datetime = SPLIT.validation_from
+    spark: SparkSession, source: str, held_out_from: datetime = SPLIT.validation_from
 ) -> DataFrame:
     """The held-out chance of each cell being saturated in its next quarter hour."""
-    data, warehouse = Warehouse(spark, data_dir), Warehouse.scratch(spark)
+    data, warehouse = open_tables(spark, source), Warehouse.scratch(spark)
     return saturation.train(data.read(HISTORY), Network.read(data), warehouse, held_out_from)
 
 
-def load_forecast_tuned(spark: SparkSession, data_dir: str, split: TimeSplit = SPLIT) -> DataFrame:
+def load_forecast_tuned(spark: SparkSession, source: str, split: TimeSplit = SPLIT) -> DataFrame:
     """Test-period forecasts of the load model that won a search over ten settings."""
-    data = Warehouse(spark, data_dir)
+    data = open_tables(spark, source)
     examples = forecast.examples(data.read(HISTORY), Network.read(data), split)
     return forecast.train(examples, Warehouse.scratch(spark))
 
 
 def per_cell_load_forecast(
-    spark: SparkSession, data_dir: str, forecast_from: datetime = SPLIT.test_from
+    spark: SparkSession, source: str, forecast_from: datetime = SPLIT.test_from
 ) -> DataFrame:
     """Next-quarter-hour load forecasts from a separate model for every cell."""
-    return per_cell.forecast_cells(Warehouse(spark, data_dir).read(HISTORY), forecast_from)
+    return per_cell.forecast_cells(open_tables(spark, source).read(HISTORY), forecast_from)
 
 
-def _normal_examples(data: Warehouse) -> DataFrame:
+def _normal_examples(data: Tables) -> DataFrame:
     return meltdown.normal_examples(data.read(HISTORY), data.read(TOPOLOGY), data.read(CALENDAR))
 
 
-def _with_meltdown_model(data: Warehouse) -> Warehouse:
+def _with_meltdown_model(data: Tables) -> Warehouse:
     warehouse = Warehouse.scratch(data.spark)
     meltdown.train(_normal_examples(data), warehouse)
     return warehouse

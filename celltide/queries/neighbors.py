@@ -6,48 +6,48 @@ from celltide.jobs.loads import derive_neighbor_lists
 from celltide.plans import neighbors
 from celltide.schemas import HISTORY, NEIGHBORS, TOPOLOGY
 from celltide.storage.scratch import scratch_folder
-from celltide.storage.warehouse import Warehouse
+from celltide.storage.warehouse import open_tables
 
 
 def nearest_neighbor_edges(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, source: str, folder: str | None = None
 ) -> DataFrame:
     """Each cell's six nearest cells by great-circle distance, also exported as neighbor lists."""
-    topology = Warehouse(spark, data_dir).read(TOPOLOGY)
+    topology = open_tables(spark, source).read(TOPOLOGY)
     return derive_neighbor_lists(topology, folder or scratch_folder(spark, "neighbor-export"))
 
 
-def neighbor_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def neighbor_list_audit(spark: SparkSession, source: str) -> DataFrame:
     """Each listed link: repeated or not, to itself, to an unknown cell, one-way, and how long."""
-    data = Warehouse(spark, data_dir)
+    data = open_tables(spark, source)
     return neighbors.link_audit(data.read(NEIGHBORS), data.read(TOPOLOGY))
 
 
-def neighbor_graph_islands(spark: SparkSession, data_dir: str) -> DataFrame:
+def neighbor_graph_islands(spark: SparkSession, source: str) -> DataFrame:
     """The groups of cells between which no chain of handovers exists."""
-    data = Warehouse(spark, data_dir)
+    data = open_tables(spark, source)
     return neighbors.islands(data.read(TOPOLOGY), data.read(NEIGHBORS))
 
 
-def venue_hop_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+def venue_hop_distance(spark: SparkSession, source: str) -> DataFrame:
     """Every cell's nearest venue, counted in neighbor links."""
-    data = Warehouse(spark, data_dir)
+    data = open_tables(spark, source)
     return neighbors.hops_to_venue(data.read(TOPOLOGY), data.read(NEIGHBORS))
 
 
-def congestion_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def congestion_clusters(spark: SparkSession, source: str) -> DataFrame:
     """Connected areas of cells that are saturated in the same quarter hour."""
-    data = Warehouse(spark, data_dir)
+    data = open_tables(spark, source)
     return neighbors.congestion_areas(data.read(HISTORY), data.read(NEIGHBORS))
 
 
-def offload_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def offload_candidates(spark: SparkSession, source: str) -> DataFrame:
     """For every saturated cell and quarter hour, the neighbor best placed to take its traffic."""
-    data = Warehouse(spark, data_dir)
+    data = open_tables(spark, source)
     return neighbors.offload_options(data.read(HISTORY), data.read(NEIGHBORS))
 
 
-def neighbor_load_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def neighbor_load_correlation(spark: SparkSession, source: str) -> DataFrame:
     """How well each neighbor's load a quarter hour earlier tracks a cell's load."""
-    data = Warehouse(spark, data_dir)
+    data = open_tables(spark, source)
     return neighbors.lagged_correlation(data.read(HISTORY), data.read(NEIGHBORS))

@@ -25,38 +25,38 @@ from celltide.schemas import (
     TOPOLOGY,
     TOWER_MESSAGES,
 )
-from celltide.storage.warehouse import Warehouse
+from celltide.storage.warehouse import Warehouse, open_tables
 from celltide.streaming import alerts, events, ingest, windows
 from celltide.streaming.replay import replay, replay_with_pause
 from celltide.streaming.runner import StreamRunner, await_all
 
 
-def json_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def json_stream_ingest(spark: SparkSession, source: str) -> DataFrame:
     """The fact rows that the stream of JSON messages leaves."""
-    data, runner = _setup(spark, data_dir)
+    data, runner = _setup(spark, source)
     await_all(ingest.start_json_ingest(runner, replay(data, JSON_MESSAGES)))
     return runner.warehouse.read(HISTORY).drop("load_ts")
 
 
-def tower_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def tower_stream_ingest(spark: SparkSession, source: str) -> DataFrame:
     """The fact rows that the stream of tower readings leaves, enriched and flagged."""
-    data, runner = _setup(spark, data_dir)
+    data, runner = _setup(spark, source)
     await_all(ingest.start_tower_archive(runner, replay(data, TOWER_MESSAGES), data.read(TOPOLOGY)))
     return runner.warehouse.read(HISTORY).drop("load_ts")
 
 
-def tower_stream_rolling_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def tower_stream_rolling_windows(spark: SparkSession, source: str) -> DataFrame:
     """The sliding 15-minute windows that the stream of tower readings closes."""
-    data, runner = _setup(spark, data_dir)
+    data, runner = _setup(spark, source)
     await_all(windows.start_live_windows(runner, replay(data, TOWER_MESSAGES)))
     return runner.warehouse.read(LIVE_WINDOWS).drop("readings", "window_date")
 
 
 def speed_layer_restart(
-    spark: SparkSession, data_dir: str, pause: datetime = TOWER_PAUSE
+    spark: SparkSession, source: str, pause: datetime = TOWER_PAUSE
 ) -> DataFrame:
     """Each closed window's counted and archived readings after a stop and restart at ``pause``."""
-    data, runner = _setup(spark, data_dir)
+    data, runner = _setup(spark, source)
     for messages in replay_with_pause(data.read(TOWER_MESSAGES), pause):
         windows.run_speed_layer(runner, messages, data.read(TOPOLOGY))
     key = [CELL, "window_start", "window_end"]
@@ -67,9 +67,9 @@ def speed_layer_restart(
     )
 
 
-def stream_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rejects(spark: SparkSession, source: str) -> DataFrame:
     """What neither ingest stream can parse, with its origin and the reason."""
-    data, runner = _setup(spark, data_dir)
+    data, runner = _setup(spark, source)
     await_all(
         ingest.start_json_rejects(runner, replay(data, JSON_MESSAGES)),
         ingest.start_tower_rejects(runner, replay(data, TOWER_MESSAGES)),
@@ -77,52 +77,52 @@ def stream_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return runner.warehouse.read(REJECTS)
 
 
-def stream_dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_readings(spark: SparkSession, source: str) -> DataFrame:
     """The tower readings with replays dropped in the stream."""
-    data, runner = _setup(spark, data_dir)
+    data, runner = _setup(spark, source)
     await_all(ingest.start_reading_dedup(runner, replay(data, TOWER_MESSAGES)))
     return runner.warehouse.read(DISTINCT_READINGS).drop(DAY_FILED)
 
 
-def stream_kpi_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_kpi_windows(spark: SparkSession, source: str) -> DataFrame:
     """The five-minute KPI windows that the stream of JSON messages closes."""
-    data, runner = _setup(spark, data_dir)
+    data, runner = _setup(spark, source)
     await_all(windows.start_kpi_windows(runner, replay(data, JSON_MESSAGES)))
     return runner.warehouse.read(KPI_WINDOWS).drop("window_date", "run_date")
 
 
-def stream_alert_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_alert_transitions(spark: SparkSession, source: str) -> DataFrame:
     """Every time that a cell's uplink raised an alert or recovered."""
-    data, runner = _setup(spark, data_dir)
+    data, runner = _setup(spark, source)
     await_all(alerts.start_uplink_alerts(runner, replay(data, TOWER_MESSAGES)))
     return runner.warehouse.read(ALERT_TRANSITIONS)
 
 
-def stream_event_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_event_load(spark: SparkSession, source: str) -> DataFrame:
     """Five-minute load figures of each running event, kept current by the stream."""
-    data, runner = _setup(spark, data_dir)
+    data, runner = _setup(spark, source)
     messages = replay(data, TOWER_MESSAGES)
     await_all(events.start_event_load(runner, messages, data.read(TOPOLOGY), data.read(CALENDAR)))
     return runner.warehouse.read(EVENT_LOAD).drop("window_date")
 
 
-def events_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def events_stream_upsert(spark: SparkSession, source: str) -> DataFrame:
     """The calendar after catching up on all daily batches of the event feed."""
-    data = Warehouse(spark, data_dir)
+    data = open_tables(spark, source)
     runner = StreamRunner(working_copy(data, CALENDAR), drain=True)
     await_all(events.start_calendar_updates(runner, replay(data, EVENT_FEED)))
     return runner.warehouse.read(CALENDAR)
 
 
 def counter_files_incremental_load(
-    spark: SparkSession, data_dir: str, pause: datetime = COUNTER_PAUSE
+    spark: SparkSession, source: str, pause: datetime = COUNTER_PAUSE
 ) -> DataFrame:
     """The ledger of counter files curated as they land, with a stop and restart at ``pause``."""
-    data, runner = _setup(spark, data_dir)
+    data, runner = _setup(spark, source)
     for files in replay_with_pause(data.read(COUNTER_FILES), pause):
         await_all(ingest.start_counter_load(runner, files, data.read(TOPOLOGY)))
     return runner.warehouse.read(FILE_LEDGER)
 
 
-def _setup(spark: SparkSession, data_dir: str) -> tuple[Warehouse, StreamRunner]:
-    return Warehouse(spark, data_dir), StreamRunner(Warehouse.scratch(spark), drain=True)
+def _setup(spark: SparkSession, source: str) -> tuple[Warehouse, StreamRunner]:
+    return open_tables(spark, source), StreamRunner(Warehouse.scratch(spark), drain=True)

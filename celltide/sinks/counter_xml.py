@@ -46,7 +46,7 @@ def export_counter_files(measurements: DataFrame, folder: str) -> DataFrame:
         F.min(TIME).alias("first_time"),
         F.max(TIME).alias("last_time"),
     )
-    manifest, total = materialize_and_measure(manifest, "manifest", F.sum("record_count"))
+    manifest, total = materialize_and_measure(manifest, "manifest", records=F.sum("record_count"))
 
     cell = _escape(F.col(CELL))
     counters = F.concat_ws(" ", *(_counter_text(rows, name) for name in COUNTERS.names))
@@ -58,7 +58,7 @@ def export_counter_files(measurements: DataFrame, folder: str) -> DataFrame:
         .unionByName(_lines(manifest, F.lit(_BEYOND_ANY_TIME), F.lit(_TAIL)))
     )
     write_gzip_files(lines, folder)
-    logger.info("Exported %d records to %s", total or 0, folder)
+    logger.info("Exported %d records to %s", total.records or 0, folder)
     return manifest
 
 

@@ -37,7 +37,7 @@ def folder_sink(folder: str) -> MessageSink:
 def read_sent(spark: SparkSession, folder: str) -> DataFrame:
     """Each ``message`` that a :func:`folder_sink` has received, with its ``batch`` name."""
     schema = "message string, batch string"
-    if not Folder(spark, folder).exists(""):
+    if not Folder(spark, folder).exists():
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).text(folder)
 

@@ -1 +1 @@
-"""Parquet tables and scratch space on any file system that Spark can reach."""
+"""Catalog tables and scratch space, on any file system that Spark can reach."""

@@ -1,6 +1,5 @@
-"""The few file operations that tables need, through the session's Hadoop file system."""
+"""The few file operations that Spark has no statement for, through its Hadoop file system."""
 
-import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
@@ -12,61 +11,36 @@ class Folder:
     def __init__(self, spark: SparkSession, location: str):
         self.location = location.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path("").getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def __truediv__(self, name: str) -> str:
-        return f"{self.location}/{name}"
+        self._files = self._path().getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self) -> str:
         """The absolute location with its scheme, such as ``hdfs://host/data``."""
-        return self._files.makeQualified(self._path("")).toString()
+        return self._files.makeQualified(self._path()).toString()
 
     def absolute_path(self) -> str:
         """The absolute location without scheme and host."""
-        return self._files.makeQualified(self._path("")).toUri().getPath()
+        return self._files.makeQualified(self._path()).toUri().getPath()
 
-    def exists(self, name: str) -> bool:
+    def exists(self, name: str = "") -> bool:
         return self._files.exists(self._path(name))
 
-    def make(self, name: str) -> None:
-        self._files.mkdirs(self._path(name))
-
-    def files(self, name: str) -> Iterator[str]:
-        """Files at any depth below ``name``, relative to it, without those Spark hides."""
-        for status in self._files.listStatus(self._path(name)):
-            child = status.getPath().getName()
-            if child.startswith(("_", ".")):
+    def files(self, below: str = "") -> Iterator[str]:
+        """The files at any depth, without those that Spark's readers ignore."""
+        for status in self._files.listStatus(self._path(below)):
+            name = status.getPath().getName()
+            if name.startswith(("_", ".")):
                 continue
             if status.isDirectory():
-                yield from (f"{child}/{below}" for below in self.files(f"{name}/{child}"))
+                yield from self.files(f"{below}{name}/")
             else:
-                yield child
-
-    def read_text(self, name: str) -> str:
-        stream = self._files.open(self._path(name))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def write_text(self, name: str, text: str) -> None:
-        """Create a small file, which appears whole or not at all."""
-        draft = f"_draft-{uuid.uuid4().hex}"
-        stream = self._files.create(self._path(draft), False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        self.move(draft, name)
+                yield f"{below}{name}"
 
-    def move(self, name: str, new_name: str) -> None:
-        """Give a file a name that is not yet taken."""
-        target = self._path(new_name)
-        if self._files.exists(target):
-            raise FileExistsError(self / new_name)
-        self._files.mkdirs(target.getParent())
-        if not self._files.rename(self._path(name), target):
-            raise OSError(f"could not move {self / name} to {self / new_name}")
+    def move(self, name: str, target: "Folder") -> None:
+        """Move a file to the same name in ``target``."""
+        destination = target._path(name)
+        self._files.mkdirs(destination.getParent())
+        if not self._files.rename(self._path(name), destination):
+            raise OSError(f"could not move {name} from {self.location} to {target.location}")
 
-    def _path(self, name: str):
-        return self._hadoop_path(self / name)
+    def _path(self, name: str = ""):
+        return self._hadoop_path(f"{self.location}/{name}")

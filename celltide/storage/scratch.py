@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,9 +39,10 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def materialize_and_measure(
-    rows: DataFrame, purpose: str, measure: Column
-) -> tuple[DataFrame, int]:
-    """Like :func:`materialize`, also returning one aggregate taken while the rows are written."""
+    rows: DataFrame, purpose: str, **measures: Column
+) -> tuple[DataFrame, Row]:
+    """Like :func:`materialize`, also returning aggregates taken while the rows are written."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("measure")), purpose)
-    return stored, observation.get["measure"]
+    named = (measure.alias(name) for name, measure in measures.items())
+    stored = materialize(rows.observe(observation, *named), purpose)
+    return stored, Row(**observation.get)

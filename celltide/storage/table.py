@@ -1,26 +1,23 @@
-"""A partitioned Parquet table that jobs can safely rerun against.
+"""A partitioned Parquet table in the session's catalog, which jobs can safely rerun against.
 
-A table is a folder::
+Parquet tables have no ``MERGE``, ``DELETE`` or ``REPLACE``, so these are written here as joins,
+partition overwrites and a rename. Tables are external: dropping or replacing one leaves its files
+to the storage's retention policy, and readers that are still busy with them can finish.
 
-    definitions/000003.json   columns, partitioning and data folder; the highest number counts
-    data-<id>/                plain Hive-partitioned Parquet
-    loads/<load id>/          staging area and receipt of each named append
-
-Replacing a table fills a new data folder and then points a new definition at it, so a failed job
-leaves the old table readable. Superseded data folders are left to the storage retention policy.
-Named appends may run side by side; any other change expects to be the table's only writer.
+Named appends may run side by side. Any other change expects to be the only writer of the
+partitions that it touches.
 """
 
 import json
 import logging
+import posixpath
 import uuid
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Collection, Iterable, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from celltide.operators.layout import conform, literal_rows, size_files
 from celltide.operators.quality import all_present, insist
@@ -29,51 +26,57 @@ from celltide.storage.filesystem import Folder
 
 logger = logging.getLogger(__name__)
 
-# Spark files empty text under the same partition folder as null, so it is stored under this name.
+# The catalog moves partition columns to the end and forgets NOT NULL on Parquet tables, so the
+# declared order and rules are kept as table properties.
+_ORDER = "celltide.columnOrder"
+_REQUIRED = "celltide.requiredColumns"
+
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# Spark files empty text under the same partition as null, so it is stored under this name.
 _EMPTY_TEXT = "__EMPTY_TEXT__"
+
 _DESCRIPTION = columns(
     column_name=STRING, ordinal=INT, data_type=STRING, required=BOOLEAN, is_partition=BOOLEAN
 )
 
 
-class MissingTableError(LookupError):
-    """The table was never created, or has been dropped."""
-
-
-@dataclass(frozen=True)
-class _Definition:
-    spec: TableSpec
-    data: str
-
-
 class Table:
     """One table of a warehouse. ``declared`` applies whenever it is created or replaced."""
 
-    def __init__(self, spark: SparkSession, root: str, declared: TableSpec):
+    def __init__(self, spark: SparkSession, database: str, root: str, declared: TableSpec):
         self.spark = spark
         self.declared = declared
-        self._folder = Folder(spark, f"{root}/{declared.name}")
+        self.name = f"{database}.{declared.name}"
+        self._home = f"{root}/{declared.name}"
+        self._draft = f"{self.name}__draft"
+        self._previous = f"{self.name}__previous"
 
     # Reading
 
     def exists(self) -> bool:
-        return self._find() is not None
+        return self.spark.catalog.tableExists(self.name)
 
     @property
     def spec(self) -> TableSpec:
-        """Columns, rules and partitioning as stored now."""
-        return self._current().spec
+        """Columns, rules and partitioning as the catalog has them now."""
+        details, stored = self._details(), self.spark.table(self.name).schema
+        properties = details.get("table_properties", {})
+        order = dict.fromkeys([*properties.get(_ORDER, "").split(), *stored.names])
+        schema = StructType([stored[name] for name in order])
+        spec = TableSpec(self.declared.name, schema, tuple(details.get("partition_columns", ())))
+        return spec.requiring(properties.get(_REQUIRED, "").split())
 
     @property
     def location(self) -> str:
         """The folder that holds the current Parquet files."""
-        return self._folder / self._current().data
+        return self._details()["location"]
 
     def read(self) -> DataFrame:
-        current = self._current()
-        stored = self.spark.read.schema(current.spec.schema).parquet(self._folder / current.data)
-        ordered = stored.select(*current.spec.schema.names)
-        return _swap_partition_text(ordered, current.spec, _EMPTY_TEXT, "")
+        """The current rows, including those that other sessions and streams have just written."""
+        self.spark.catalog.refreshTable(self.name)
+        spec = self.spec
+        ordered = self.spark.table(self.name).select(spec.schema.names)
+        return _swap_partition_text(ordered, spec, _EMPTY_TEXT, "")
 
     def describe(self) -> DataFrame:
         """One row per column: its position, its type and whether it needs a value."""
@@ -94,79 +97,93 @@ class Table:
 
     def create(self) -> "Table":
         """Create the table if it is missing, and add declared columns that it lacks."""
-        current = self._find()
-        if current is None:
-            self._publish(self._fresh(self.declared))
+        if not self.recover():
+            self._create(self.name, self.declared)
             return self
-        stored = current.spec.schema
-        added = [field for field in self.declared.schema if field.name not in stored.names]
-        if added:
-            wider = replace(current.spec, schema=StructType([*stored.fields, *added]))
-            self._publish(replace(current, spec=wider.requiring(current.spec.required)))
+        stored = self.spark.table(self.name).columns
+        if added := [field for field in self.declared.schema if field.name not in stored]:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({_column_list(added)})")
         return self
 
+    def recover(self) -> bool:
+        """Undo a replacement that was stopped half way. Returns whether the table now exists."""
+        if not self.exists() and self.spark.catalog.tableExists(self._previous):
+            self.spark.sql(f"ALTER TABLE {self._previous} RENAME TO {self.name}")
+        return self.exists()
+
     def truncate(self) -> None:
-        self._publish(self._fresh(self.spec))
+        """Remove all rows, keeping the columns, rules and partitioning."""
+        self._swap_in(self.spec, None)
 
     def drop(self) -> None:
-        if self.exists():
-            self._publish(None)
+        for name in (self._previous, self.name):
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
     def relax(self, names: Iterable[str]) -> list[str]:
         """Allow nulls in the named columns from now on. Returns the names that are no column."""
-        current, names = self._current(), list(names)
-        unknown = [name for name in names if name not in current.spec.schema.names]
+        spec, names = self.spec, list(names)
+        unknown = [name for name in names if name not in spec.schema.names]
         for name in unknown:
-            logger.warning("Cannot relax %s.%s: no such column", self.declared.name, name)
-        relaxed = current.spec.requiring(set(current.spec.required) - set(names))
-        self._publish(replace(current, spec=relaxed))
+            logger.warning("Cannot relax %s.%s: no such column", spec.name, name)
+        required = " ".join(name for name in spec.required if name not in names)
+        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{_REQUIRED}' = ?)", [required])
         return unknown
 
     # Changing rows
 
     def replace(self, rows: DataFrame, rows_per_file: int | None = None) -> None:
-        """Create or replace the whole table. ``rows`` may be read from the table itself."""
-        fresh = self._fresh(self.declared)
-        _writer(rows, fresh.spec, rows_per_file).mode("append").parquet(self._folder / fresh.data)
-        self._publish(fresh)
+        """Create or replace the whole table. ``rows`` may be read from the table itself.
+
+        They fill a second table, which takes over the name only once it is complete.
+        """
+        self._swap_in(self.declared, _prepare(rows, self.declared, rows_per_file))
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Add rows. With a ``load_id`` they are added once, however often the call is repeated.
 
-        A named load is written to its staging folder first and then moved into the table file by
-        file. A repeat skips the write and moves whatever an interrupted attempt left behind.
+        A named load is written to a staging folder and then moved in, as Hive's ``LOAD DATA``
+        does. A repeat skips the write and moves whatever an interrupted attempt left behind.
         """
-        current = self._current()
+        spec = self.spec
         if load_id is None:
-            _writer(rows, current.spec).mode("append").parquet(self._folder / current.data)
+            _insert(_prepare(rows, spec), self.name)
             return
-        staging = f"loads/{load_id}"
-        if not self.has_load(load_id):
-            attempt = uuid.uuid4().hex
-            _writer(rows, current.spec).parquet(self._folder / f"{staging}/{attempt}")
-            self._folder.write_text(f"{staging}/receipt", attempt)
-        staged = f"{staging}/{self._folder.read_text(f'{staging}/receipt')}"
-        for name in self._folder.files(staged):
-            self._folder.move(f"{staged}/{name}", f"{current.data}/{name}")
-
-    def has_load(self, load_id: str) -> bool:
-        """Whether the rows of a named load have been written, so that a repeat won't read them."""
-        return self._folder.exists(f"loads/{load_id}/receipt")
+        staging = Folder(self.spark, f"{self._home}/loads/{load_id}")
+        if not staging.exists("_SUCCESS"):
+            (
+                _prepare(rows, spec)
+                .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+                .option("partitionOverwriteMode", "static")
+                .parquet(staging.location, "overwrite", spec.partition_by)
+            )
+        if files := list(staging.files()):
+            self._add_partitions(spec, {posixpath.dirname(name) for name in files})
+            data = Folder(self.spark, self.location)
+            for name in files:
+                staging.move(name, data)
+            self.spark.catalog.refreshTable(self.name)
 
     def overwrite_partitions(self, scope: Column, rows: DataFrame) -> None:
         """Make ``rows`` the content of the partitions that ``scope`` selects.
 
         ``scope`` is a condition on partition columns, and every row must satisfy it.
         """
-        current = self._current()
-        old_files = self._one_file_per_partition(scope, current)
-        rows = insist(rows, scope, f"a row lies outside the replaced part of {current.spec.name}")
-        writer = _writer(rows, current.spec).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self._folder / current.data)
+        spec = self.spec
+        partition = F.struct(*spec.partition_by)
+        stored = _swap_partition_text(self.read().where(scope), spec, "", _EMPTY_TEXT)
+        before = {row[0] for row in stored.select(partition).distinct().collect()}
+
+        rows = insist(rows, scope, f"a row lies outside the replaced part of {spec.name}")
+        written = Observation()
+        observed = _prepare(rows, spec).observe(written, F.collect_set(partition).alias("to"))
+        _insert(observed, self.name, overwrite=True)
+
         # Spark leaves a partition alone when it gets no new row, so those are emptied one by one.
-        for name in filter(self._folder.exists, old_files):
-            nothing = self.read().drop(*current.spec.partition_by).limit(0)
-            nothing.write.mode("overwrite").parquet(self._folder / name.rpartition("/")[0])
+        nulls = ", ".join("NULL" for name in spec.schema.names if name not in spec.partition_by)
+        for emptied in before.difference(written.get["to"]):
+            which, values = _partition_clauses(spec, [emptied])
+            statement = f"INSERT OVERWRITE {self.name} {which} SELECT {nulls} WHERE false"
+            self.spark.sql(statement, values)
 
     def delete_where(self, condition: Column) -> None:
         """Remove the rows for which ``condition`` is true, rewriting only their partitions."""
@@ -177,7 +194,7 @@ class Table:
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Replace all stored rows that share a key with ``rows``, and add the rest of ``rows``.
 
-        Only partitions that lose or gain a row are rewritten.
+        Only the top-level partitions, such as dates, that lose or gain a row are rewritten.
         """
         spec, stored, key = self.spec, self.read(), list(key)
         touched = rows = conform(rows, spec.schema)
@@ -187,13 +204,6 @@ class Table:
         kept = stored.where(scope).join(rows.select(key), key, "left_anti")
         self._rewrite(scope, kept.unionByName(rows))
 
-    def _rewrite(self, scope: Column, rows: DataFrame) -> None:
-        spec = self.spec
-        if spec.partition_by:
-            self.overwrite_partitions(scope, rows)
-        else:
-            Table(self.spark, self._folder.location.rpartition("/")[0], spec).replace(rows)
-
     def _scope_of(self, rows: DataFrame) -> Column:
         """A condition that selects the top-level partitions in which ``rows`` lie."""
         partition_by = self.spec.partition_by
@@ -204,56 +214,86 @@ class Table:
         scope = leading.isin(sorted(values - {None}))
         return scope | leading.isNull() if None in values else scope
 
-    def _one_file_per_partition(self, scope: Column, current: _Definition) -> list[str]:
-        located = self.read().where(scope).withColumn("_file", F.col("_metadata.file_path"))
-        files = located.groupBy(*current.spec.partition_by).agg(F.first("_file").alias("_file"))
-        paths = (unquote(row["_file"]) for row in files.collect())
-        return [path[path.index(current.data) :] for path in paths]
-
-    # Definitions
-
-    def _fresh(self, spec: TableSpec) -> _Definition:
-        definition = _Definition(spec, f"data-{uuid.uuid4().hex}")
-        self._folder.make(definition.data)
-        return definition
-
-    def _latest_number(self) -> int:
-        if not self._folder.exists("definitions"):
-            return 0
-        names = self._folder.files("definitions")
-        return max((int(name.removesuffix(".json")) for name in names), default=0)
-
-    def _find(self) -> _Definition | None:
-        number = self._latest_number()
-        saved = number and json.loads(self._folder.read_text(f"definitions/{number:06d}.json"))
-        if not saved:
-            return None
-        schema, partition_by = StructType.fromJson(saved["schema"]), tuple(saved["partition_by"])
-        return _Definition(TableSpec(self.declared.name, schema, partition_by), saved["data"])
-
-    def _current(self) -> _Definition:
-        current = self._find()
-        if current is None:
-            raise MissingTableError(f"no table at {self._folder.location}")
-        return current
-
-    def _publish(self, definition: _Definition | None) -> None:
-        saved = definition and {
-            "schema": definition.spec.schema.jsonValue(),
-            "partition_by": definition.spec.partition_by,
-            "data": definition.data,
-        }
-        name = f"definitions/{self._latest_number() + 1:06d}.json"
-        self._folder.write_text(name, json.dumps(saved))
-
-
-def _writer(rows: DataFrame, spec: TableSpec, rows_per_file: int | None = None) -> DataFrameWriter:
-    rows = conform(rows, spec.schema)
+    def _rewrite(self, scope: Column, rows: DataFrame) -> None:
+        spec = self.spec
+        if spec.partition_by:
+            self.overwrite_partitions(scope, rows)
+        else:
+            self._swap_in(spec, _prepare(rows, spec))
+
+    # Catalog statements
+
+    def _details(self) -> dict:
+        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").collect()[0][0])
+
+    def _create(self, name: str, spec: TableSpec) -> None:
+        partition_by = ", ".join(spec.partition_by)
+        self.spark.sql(
+            f"""
+            CREATE TABLE {name} ({_column_list(spec.schema)})
+            USING parquet OPTIONS (partitionOverwriteMode 'dynamic')
+            {f"PARTITIONED BY ({partition_by})" if partition_by else ""}
+            LOCATION :location
+            TBLPROPERTIES ('{_ORDER}' = :names, '{_REQUIRED}' = :required)
+            """,
+            {
+                "location": f"{self._home}/data-{uuid.uuid4().hex}",
+                "names": " ".join(spec.schema.names),
+                "required": " ".join(spec.required),
+            },
+        )
+
+    def _swap_in(self, spec: TableSpec, prepared: DataFrame | None) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self._draft}")
+        self._create(self._draft, spec)
+        if prepared is not None:
+            _insert(prepared, self._draft)
+        if self.exists():
+            self.spark.sql(f"DROP TABLE IF EXISTS {self._previous}")
+            self.spark.sql(f"ALTER TABLE {self.name} RENAME TO {self._previous}")
+        self.spark.sql(f"ALTER TABLE {self._draft} RENAME TO {self.name}")
+
+    def _add_partitions(self, spec: TableSpec, folders: Collection[str]) -> None:
+        if spec.partition_by:
+            which, values = _partition_clauses(spec, map(_partition_values, folders))
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {which}", values)
+
+
+def _column_list(fields: Iterable[StructField]) -> str:
+    return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in fields)
+
+
+def _partition_values(folder: str) -> list[str | None]:
+    """The values that a folder such as ``day=2025-11-04/market=North`` stands for."""
+    texts = (part.partition("=")[2] for part in folder.split("/"))
+    return [None if text == _NULL_FOLDER else unquote(text) for text in texts]
+
+
+def _partition_clauses(spec: TableSpec, partitions: Iterable[Sequence]) -> tuple[str, dict]:
+    """SQL that names the partitions through parameter markers, and the values of the markers."""
+    clauses, values = [], {}
+    for number, partition in enumerate(partitions):
+        markers = {name: f"{name}_{number}" for name in spec.partition_by}
+        clauses.append(", ".join(f"{name} = :{marker}" for name, marker in markers.items()))
+        values.update(zip(markers.values(), partition, strict=True))
+    return " ".join(f"PARTITION ({clause})" for clause in clauses), values
+
+
+def _prepare(rows: DataFrame, spec: TableSpec, rows_per_file: int | None = None) -> DataFrame:
+    """Rows as the catalog expects them, checked against the rules and arranged into few files."""
+    data_fields = [field for field in spec.schema if field.name not in spec.partition_by]
+    rows = conform(rows, StructType(data_fields + [spec.schema[n] for n in spec.partition_by]))
     if spec.required:
         complaint = f"{spec.name} requires a value in each of {', '.join(spec.required)}"
         rows = insist(rows, all_present(*spec.required), complaint)
     rows = _swap_partition_text(rows, spec, "", _EMPTY_TEXT)
-    return size_files(rows, spec.partition_by, rows_per_file).write.partitionBy(*spec.partition_by)
+    return size_files(rows, spec.partition_by, rows_per_file)
+
+
+def _insert(prepared: DataFrame, name: str, overwrite: bool = False) -> None:
+    # A stream writes through a session of its own, which may still know a replaced table.
+    prepared.sparkSession.catalog.refreshTable(name)
+    prepared.write.insertInto(name, overwrite)
 
 
 def _swap_partition_text(rows: DataFrame, spec: TableSpec, old: str, new: str) -> DataFrame:

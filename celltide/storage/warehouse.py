@@ -1,42 +1,90 @@
-"""A folder of tables, with the models and stream progress that belong to them."""
+"""Where tables live: a warehouse that jobs write to, or an extract that is only read."""
+
+import re
+import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from celltide.operators.layout import no_rows
 from celltide.schemas import TableSpec
+from celltide.sources.streams import stream_parquet
 from celltide.storage.filesystem import Folder
 from celltide.storage.scratch import scratch_folder
 from celltide.storage.table import Table
 
+_DATABASE_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
+
 
 class Warehouse:
-    """Tables under one root folder.
+    """A database of the session's catalog, with the models and stream progress that belong to it.
 
-    Jobs write ``<root>/<name>/``. A plain ``<root>/<name>.parquet`` delivered by another system
-    can be read as well, so the same reports run on a warehouse and on an extract of it.
+    The database is created if it is missing, at ``location`` or else in Spark's warehouse folder.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, database: str, location: str | None = None):
+        if not _DATABASE_NAME.fullmatch(database):
+            raise ValueError(f"{database!r} is not a plain database name")
         self.spark = spark
-        self.root = str(root).rstrip("/")
+        self.database = database
+        if location is None:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        else:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION ?", [str(location)])
+        self.root = unquote(spark.catalog.getDatabase(database).locationUri).rstrip("/")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """A new, empty warehouse in the cluster's shared scratch space."""
-        return cls(spark, scratch_folder(spark, "warehouse"))
+        """A new, empty warehouse in the cluster's shared scratch space, for a trial run."""
+        return cls(spark, f"trial_{uuid.uuid4().hex}", scratch_folder(spark, "warehouse"))
 
     def table(self, spec: TableSpec) -> Table:
-        return Table(self.spark, self.root, spec)
+        return Table(self.spark, self.database, self.root, spec)
+
+    def has(self, spec: TableSpec) -> bool:
+        return self.table(spec).exists()
 
     def read(self, spec: TableSpec) -> DataFrame:
-        if Folder(self.spark, self.root).exists(spec.name):
-            return self.table(spec).read()
-        return self.spark.read.schema(spec.schema).parquet(self.path(f"{spec.name}.parquet"))
+        return self.table(spec).read()
 
     def read_or_empty(self, spec: TableSpec) -> DataFrame:
         """A table that jobs write, with no rows if none has written to it yet."""
-        table = self.table(spec)
-        return table.read() if table.exists() else self.spark.createDataFrame([], spec.schema)
+        return self.read(spec) if self.has(spec) else no_rows(self.spark, spec.schema)
+
+    def stream(self, spec: TableSpec) -> DataFrame:
+        """A table that is only ever appended to, as a stream from its first row."""
+        return self.spark.readStream.table(self.table(spec).name).select(spec.schema.names)
 
     def path(self, *parts: str) -> str:
         """A location inside the warehouse for something other than a table."""
         return "/".join([self.root, *parts])
+
+
+class Extract:
+    """A folder with one ``<name>.parquet`` file or folder per table, as others deliver them."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = str(folder).rstrip("/")
+
+    def has(self, spec: TableSpec) -> bool:
+        return Folder(self.spark, self._path(spec)).exists()
+
+    def read(self, spec: TableSpec) -> DataFrame:
+        return self.spark.read.schema(spec.schema).parquet(self._path(spec))
+
+    def stream(self, spec: TableSpec) -> DataFrame:
+        return stream_parquet(self.spark, self._path(spec), spec.schema)
+
+    def _path(self, spec: TableSpec) -> str:
+        return f"{self.folder}/{spec.name}.parquet"
+
+
+Tables = Warehouse | Extract
+
+
+def open_tables(spark: SparkSession, source: str) -> Tables:
+    """The warehouse of that name if the catalog has one, or else the extract in that folder."""
+    source = str(source)
+    is_database = _DATABASE_NAME.fullmatch(source) and spark.catalog.databaseExists(source)
+    return Warehouse(spark, source) if is_database else Extract(spark, source)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from celltide.operators.layout import cached
+from celltide.operators.layout import cached, no_rows
 from celltide.operators.ordered import with_preceding, with_running
 from celltide.schemas import ALERT_TRANSITIONS, CELL, LONG, STRING, TIME, TIMESTAMP, UPLINK, columns
 from celltide.sources.tower_csv import parse_timed_readings
@@ -35,23 +35,29 @@ def start_uplink_alerts(
     """
     if clear_at >= raise_at:
         raise ValueError("an alert must clear below the uplink that raises it")
+    name = "uplink_alerts"
     table = runner.warehouse.table(ALERT_TRANSITIONS).create()
 
-    def store(batch: MicroBatch) -> None:
+    def state_folder(batch_number: int) -> str:
         # Two folders take turns, so a repeated micro-batch still finds the state it started from.
-        before, after = (f"cells/{number % 2}" for number in (batch.number, batch.number + 1))
-        batch.progress.make(before)
-        state = batch.rows.sparkSession.read.schema(_STATE).parquet(batch.progress / before)
+        return f"{runner.progress_folder(name)}/cells/{batch_number % 2}"
+
+    def store(batch: MicroBatch) -> None:
+        spark = batch.rows.sparkSession
+        if batch.number:
+            state = spark.read.schema(_STATE).parquet(state_folder(batch.number))
+        else:
+            state = no_rows(spark, _STATE)
         with (
             cached(_unseen(batch.rows, state)) as unseen,
             cached(_transitions(unseen, raise_at, clear_at)) as transitions,
         ):
             table.append(transitions, batch.load_id)
             advanced = _advance(state, unseen, transitions)
-            advanced.write.mode("overwrite").parquet(batch.progress / after)
+            advanced.write.mode("overwrite").parquet(state_folder(batch.number + 1))
 
     readings = parse_timed_readings(messages).select(CELL, TIME, UPLINK).dropna()
-    return runner.start("uplink_alerts", readings, store)
+    return runner.start(name, readings, store)
 
 
 def _unseen(readings: DataFrame, state: DataFrame) -> DataFrame:

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from celltide.jobs.events import feed_dates, merge_into_calendar, typed_batch
+from celltide.jobs.events import merge_into_calendar
 from celltide.operators.layout import cached
-from celltide.plans.calendar import EVENT, event_intervals
+from celltide.plans.calendar import EVENT, event_intervals, type_feed
 from celltide.plans.network import with_venue
 from celltide.plans.windows import KPI_LATENESS, KPI_WINDOW, aggregate_windows, in_windows
 from celltide.schemas import DEVICES, EVENT_LOAD, TIME, UPLINK
@@ -47,16 +47,11 @@ def start_event_load(
 def start_calendar_updates(runner: StreamRunner, feed: DataFrame) -> StreamingQuery:
     """Merge the daily batches of the event feed into the calendar as they land, oldest first.
 
-    A batch has to land whole. A backlog arrives as one micro-batch, so each merged date is noted
-    and a restart goes on with the first date that is not.
+    A batch has to land whole. Merging it again changes nothing, so after a stop the unfinished
+    micro-batch is simply repeated.
     """
-
-    def store(batch: MicroBatch) -> None:
-        with cached(batch.rows) as arrived:
-            for day in feed_dates(arrived):
-                receipt = f"merged/{batch.number}/{day}"
-                if not batch.progress.exists(receipt):
-                    merge_into_calendar(typed_batch(arrived, day), runner.warehouse, day)
-                    batch.progress.write_text(receipt, "")
-
-    return runner.start("calendar_updates", feed, store)
+    return runner.start(
+        "calendar_updates",
+        type_feed(feed),
+        lambda batch: merge_into_calendar(batch.rows, runner.warehouse),
+    )

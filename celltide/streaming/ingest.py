@@ -81,7 +81,9 @@ def start_reading_dedup(
     return runner.append("reading_dedup", distinct, DISTINCT_READINGS)
 
 
-def start_counter_load(runner: StreamRunner, files: DataFrame, topology: DataFrame) -> StreamingQuery:
+def start_counter_load(
+    runner: StreamRunner, files: DataFrame, topology: DataFrame
+) -> StreamingQuery:
     """Curate each counter file once as it lands, and note it in the ledger with this run's number.
 
     The ledger is written last, so a file that is listed there is fully in both tables.

@@ -11,13 +11,12 @@ from celltide.operators.layout import spread
 from celltide.schemas import TableSpec
 from celltide.sources.streams import stream_parquet
 from celltide.storage.scratch import scratch_folder
-from celltide.storage.warehouse import Warehouse
+from celltide.storage.warehouse import Tables
 
 
-def replay(source: Warehouse, spec: TableSpec) -> DataFrame:
-    """A recorded ``<name>.parquet`` as a stream in which everything is present from the start."""
-    stream = stream_parquet(source.spark, source.path(f"{spec.name}.parquet"), spec.schema)
-    return spread(stream, size_like=source.read(spec))
+def replay(source: Tables, spec: TableSpec) -> DataFrame:
+    """A recorded table as a stream in which everything is present from the start."""
+    return spread(source.stream(spec), size_like=source.read(spec))
 
 
 def replay_with_pause(recorded: DataFrame, pause: datetime) -> Iterator[DataFrame]:

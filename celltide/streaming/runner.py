@@ -1,6 +1,5 @@
 """Starting streams so that they resume where they stopped and store each row once."""
 
-import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -8,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from celltide.schemas import TableSpec
-from celltide.storage.filesystem import Folder
 from celltide.storage.warehouse import Warehouse
 
 TRIGGER_SECONDS = 30
@@ -17,16 +15,11 @@ _POLL_SECONDS = 0.1
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """One micro-batch. After a failure it comes again with the same rows, number and ``load_id``."""
+    """One micro-batch. After a failure it comes again with the same rows, number and load id."""
 
     rows: DataFrame
     number: int
-    progress: Folder
-
-    @property
-    def load_id(self) -> str:
-        stream_id = json.loads(self.progress.read_text("metadata"))["id"]
-        return f"{stream_id}/{self.number}"
+    load_id: str
 
 
 @dataclass(frozen=True)
@@ -41,17 +34,26 @@ class StreamRunner:
     trigger_seconds: int = TRIGGER_SECONDS
     drain: bool = False
 
+    def progress_folder(self, name: str) -> str:
+        """Where a stream keeps its offsets and state."""
+        return self.warehouse.path("stream_progress", name)
+
     def start(
         self, name: str, rows: DataFrame, store: Callable[[MicroBatch], None], mode: str = "append"
     ) -> StreamingQuery:
         """Hand each micro-batch to ``store``, which must be safe to repeat."""
-        progress = Folder(self.warehouse.spark, self.warehouse.path("stream_progress", name))
+
+        def handle(batch: DataFrame, number: int) -> None:
+            # The id is kept with the progress, so a stream that starts afresh gets a new one.
+            stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            store(MicroBatch(batch, number, f"{name}-{stream_id}/{number}"))
+
         periodic = {"processingTime": f"{self.trigger_seconds} seconds"}
         return (
             rows.writeStream.outputMode(mode)
-            .option("checkpointLocation", progress.location)
+            .option("checkpointLocation", self.progress_folder(name))
             .trigger(**({"availableNow": True} if self.drain else periodic))
-            .foreachBatch(lambda batch, number: store(MicroBatch(batch, number, progress)))
+            .foreachBatch(handle)
             .start()
         )
 
