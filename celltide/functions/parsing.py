@@ -1,4 +1,4 @@
-"""Strict reading of values from raw text and JSON: what is unreadable becomes null.
+"""Strict reading of values from raw text: what is unreadable becomes null.
 
 Spark's casts alone are too forgiving for counters. They trim blanks and accept ``nan``, ``1d`` or
 a bare year, which would let damaged values through as measurements.
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from celltide.functions.numeric import finite
-from celltide.schemas import BOOLEAN, DATE, DOUBLE, FLOAT, INT, LONG, STRING, TIMESTAMP
+from celltide.schemas import DATE, DOUBLE, FLOAT, INT, LONG, STRING, TIMESTAMP
 
 _WHOLE = r"[+-]?[0-9]+"
 _NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]+)?"
@@ -24,8 +24,6 @@ _SHAPES = {
     TIMESTAMP: _TIME,
 }
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
 
 def looks_like(text: Column, kind: DataType) -> Column:
     """Whether all of ``text`` has the shape of a number, date or time of that type."""
@@ -40,32 +38,6 @@ def read_text(text: Column, kind: DataType) -> Column:
     return F.when(looks_like(text, kind), finite(value) if kind in (FLOAT, DOUBLE) else value)
 
 
-def read_variant(value: Column, kind: DataType) -> Column:
-    """A JSON value as ``kind``; null if it is of another JSON type or unreadable."""
-    json_type = F.schema_of_variant(value)
-    if kind in (FLOAT, DOUBLE):
-        is_number = json_type.rlike("^(BIGINT|DECIMAL|DOUBLE)")
-        return F.when(is_number, finite(value.try_cast(DOUBLE).cast(kind)))
-    if kind in (INT, LONG):
-        return F.when(json_type == "BIGINT", value.try_cast(kind))
-    if kind == BOOLEAN:
-        return F.when(json_type == "BOOLEAN", value.try_cast(kind))
-    text = value.try_cast(STRING)
-    return F.when(json_type == "STRING", text if kind == STRING else read_text(text, kind))
-
-
-def is_json(text: Column, opening: str) -> Column:
-    """Whether ``text`` is exactly one well-formed JSON value that starts with ``opening``.
-
-    Spark's JSON functions stop after the first value and ignore what trails it. Embedding the
-    text before a field that holds its own length makes the parser account for all of it.
-    """
-    length = F.octet_length(text)
-    embedded = F.concat(F.lit('{"body":'), text, F.lit(',"length":'), length, F.lit("}"))
-    reached_end = F.from_json(embedded, "length int", STRICT_JSON)["length"] == length
-    return F.coalesce(text.rlike(rf"\A\s*\{opening}") & reached_end, F.lit(False))
-
-
 def split_lines(text: Column) -> Column:
     """The lines of ``text`` without their LF or CRLF endings."""
     return F.split(text, r"\r?\n")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from celltide.jobs.events import ingest_event_day
 from celltide.jobs.features import add_feature_day
 from celltide.jobs.kpis import add_kpi_day
-from celltide.plans.features import NO_EVENT_AHEAD
+from celltide.plans.event_effects import NO_EVENT_AHEAD
 from celltide.plans.history import filed_on
 from celltide.plans.network import Network
 from celltide.schemas import CALENDAR, CELL, EVENT_FEATURES, EVENT_FEED, HISTORY, KPI_WINDOWS

@@ -5,6 +5,8 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from celltide.operators.quality import all_present
+
 SALTS = 32
 
 
@@ -40,9 +42,14 @@ def join_dimension(
     """
     if fits_broadcast(dimension):
         dimension = F.broadcast(dimension)
-    elif salt_by is not None:
-        facts = facts.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(SALTS)))
-        dimension = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    elif salt_by or how == "left":
+        salts = SALTS if salt_by else 1
+        salt = F.pmod(F.hash(salt_by), F.lit(salts)) if salt_by else F.lit(0)
+        if how == "left":
+            # Facts without a key match nothing, so they may go to any task.
+            salt = F.when(all_present(*key), salt).otherwise(F.hash(*facts.columns))
+        facts = facts.withColumn("_salt", salt)
+        dimension = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
         key = [*key, "_salt"]
 
     theirs = {name: f"_dimension_{name}" for name in key}

@@ -8,7 +8,7 @@ Keys must not be null.
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from celltide.storage.scratch import materialize
@@ -31,31 +31,34 @@ def heavy_keys(rows: DataFrame, key: str) -> list:
     By the second condition there are fewer of them than twice the number of partitions.
     """
     shares = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    large = rows.groupBy(key).count().where(F.col("count") > block_rows(rows))
+    overall = Observation()
+    counts = rows.groupBy(key).count().observe(overall, F.sum("count").alias("rows"))
+    large = counts.where(F.col("count") > block_rows(rows))
     largest = large.orderBy(F.desc("count")).limit(shares).collect()
-    if not largest:
-        return []
-    total = rows.count()
-    return [value for value, count in largest if count * shares > total]
+    return [value for value, count in largest if count * shares > overall.get["rows"]]
 
 
 def with_preceding(
     rows: DataFrame,
     key: str,
     order_by: Ordering,
-    columns: Callable[[WindowSpec], Mapping[str, Column]],
+    add_columns: Callable[[DataFrame, WindowSpec], DataFrame],
     reach: int,
     position: str | None = None,
 ) -> DataFrame:
-    """Add window ``columns`` that look at most ``reach`` rows back, such as lags.
+    """Add window columns that look at most ``reach`` rows back, such as lags.
 
-    ``position`` names an extra column for the row's place within its key, from 1.
+    ``add_columns`` is given the rows and the window to use. ``position`` names an extra column for
+    the row's place within its key, from 1.
     """
+
+    def over(rows: DataFrame, window: WindowSpec, *known_place: str) -> DataFrame:
+        place = F.coalesce(*known_place, F.row_number().over(window)).cast("long")
+        return add_columns(rows.withColumn(position, place) if position else rows, window)
+
     heavy = heavy_keys(rows, key)
     if not heavy:
-        window = Window.partitionBy(key).orderBy(*order_by)
-        numbered = {position: F.row_number().over(window).cast("long")} if position else {}
-        return rows.withColumns({**columns(window), **numbered})
+        return over(rows, Window.partitionBy(key).orderBy(*order_by))
 
     is_heavy = F.col(key).isin(heavy)
     size = max(block_rows(rows), reach)
@@ -64,12 +67,10 @@ def with_preceding(
     overlapping = _with_positions(rows.where(is_heavy), key, order_by).withColumn(
         "_block", F.explode(F.sequence(own_block, last_block_in_reach))
     )
-    window = Window.partitionBy(key, "_block").orderBy(*order_by, "_position")
-    place = F.coalesce("_position", F.row_number().over(window))
+    blocks = rows.where(~is_heavy).unionByName(overlapping, allowMissingColumns=True)
+    window = Window.partitionBy(key, "_block").orderBy("_position", *order_by)
     return (
-        rows.where(~is_heavy)
-        .unionByName(overlapping, allowMissingColumns=True)
-        .withColumns({**columns(window), **({position: place} if position else {})})
+        over(blocks, window, "_position")
         .where(F.col("_block").eqNullSafe(own_block))
         .drop("_block", "_position")
     )

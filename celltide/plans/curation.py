@@ -63,7 +63,7 @@ def file_outcomes(files: DataFrame, validated: DataFrame) -> DataFrame:
         F.count_if(~passed).alias("quarantined_rows"),
         F.count_if(passed & F.isnull("inventory_cell_id")).alias("unknown_cell_rows"),
     )
-    return files.select("file_path").join(counts, "file_path", "left").fillna(0)
+    return files.select("file_path").distinct().join(counts, "file_path", "left").fillna(0)
 
 
 def curate_readings(readings: DataFrame, topology: DataFrame) -> DataFrame:

@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from celltide.functions.clock import DAY, HOUR, add_seconds, microsecond
 from celltide.functions.radio import SATURATED_LOAD
-from celltide.operators.asof import asof_join
+from celltide.operators.asof import with_next_mark
 from celltide.operators.quality import all_present
 from celltide.plans.calendar import ATTENDANCE, END, EVENT, START, SURGE, bookings, event_intervals
 from celltide.plans.history import on_air
 from celltide.plans.network import VENUE, with_venue
 from celltide.schemas import CELL, DEVICES, LOAD, TIME, UPLINK
 
+NO_EVENT_AHEAD = -1.0
+
 
 def with_active_events(
     rows: DataFrame, topology: DataFrame, calendar: DataFrame, time: str = TIME
@@ -33,24 +35,18 @@ def with_active_events(
     return annotated.withColumns(filled).drop(VENUE)
 
 
-def hours_to_next_event(rows: DataFrame, topology: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Per distinct cell and time of ``rows`` with a later event at its venue: the hours to go.
+def with_hours_to_next_event(
+    rows: DataFrame, topology: DataFrame, calendar: DataFrame
+) -> DataFrame:
+    """Add the hours until the next event starts at each row's venue, or -1 if none is ahead.
 
     Both times are cut to whole seconds first.
     """
-    moments = with_venue(rows.select(CELL, TIME), topology).distinct()
-    starts = calendar.select(VENUE, F.unix_timestamp(START).alias("start_second")).distinct()
-    upcoming = asof_join(
-        moments.withColumn("second", F.unix_timestamp(TIME)),
-        starts,
-        VENUE,
-        "second",
-        "start_second",
-        forward=True,
-        strict=True,
-    )
-    hours = (F.col("start_second") - F.col("second")) / HOUR
-    return upcoming.select(CELL, TIME, hours.alias("hours_to_next_event")).dropna()
+    located = with_venue(rows, topology, "left").withColumn("second", F.unix_timestamp(TIME))
+    starts = calendar.select(VENUE, F.unix_timestamp(START).alias("start_second"))
+    hours = F.coalesce((F.col("start_second") - F.col("second")) / HOUR, F.lit(NO_EVENT_AHEAD))
+    upcoming = with_next_mark(located, starts, VENUE, "second", "start_second")
+    return upcoming.select(*rows.columns, hours.alias("hours_to_next_event"))
 
 
 def zero_surge_rows(history: DataFrame, topology: DataFrame, calendar: DataFrame) -> DataFrame:

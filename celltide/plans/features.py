@@ -4,17 +4,18 @@ Every feature looks strictly backwards, except for the event calendar, which is
 """
 
 from collections.abc import Mapping, Sequence
-from datetime import date
+from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from celltide.functions.clock import DAY, HOUR, QUARTER_HOUR, hour_angle, weekday_angle
+from celltide.functions.clock import DAY, HOUR, QUARTER_HOUR, hour_angle, moment, weekday_angle
 from celltide.functions.numeric import denoise
-from celltide.operators.joins import join_dimension
+from celltide.operators.joins import fits_broadcast, join_dimension
 from celltide.operators.ordered import with_preceding
+from celltide.operators.rolling import with_rolling_stats
 from celltide.operators.timeseries import trailing_stats
-from celltide.plans.event_effects import hours_to_next_event, with_active_events
+from celltide.plans.event_effects import with_active_events, with_hours_to_next_event
 from celltide.plans.history import (
     GRAIN,
     SLOT_LOAD,
@@ -25,7 +26,7 @@ from celltide.plans.history import (
     slot_start,
 )
 from celltide.plans.network import Network
-from celltide.schemas import CELL, DAY_FILED, LOAD, NEIGHBOR, TIME
+from celltide.schemas import CELL, LOAD, NEIGHBOR, TIME
 
 # At one row per quarter hour these reach back 15 minutes, 1 hour, 2 hours, a day and a week.
 LAG_ROWS = (1, 4, 8, 96, 672)
@@ -33,22 +34,42 @@ ROLLING_ROWS = {"1hr": 4, "24hr": 96}
 LAG_SECONDS = {"15m": QUARTER_HOUR, "1h": HOUR, "2h": 2 * HOUR, "24h": DAY, "7d": 7 * DAY}
 ROLLING_SECONDS = {"1hr": HOUR, "24hr": DAY}
 LOOK_BACK_DAYS = 8
-NO_EVENT_AHEAD = -1.0
 CONFIDENCE_TIER = "HIGH"
 
 
-def build_features(history: DataFrame, network: Network, position: str | None = None) -> DataFrame:
-    """One feature row per measurement on air. ``position`` also numbers each cell's rows."""
-    return _features(on_air(history), F.lit(True), network, position)
+def build_features(
+    history: DataFrame,
+    network: Network,
+    position: str | None = None,
+    since: datetime | None = None,
+) -> DataFrame:
+    """One feature row per measurement on air. ``position`` also numbers each cell's rows.
+
+    Measurements before ``since`` only serve as the past of the later ones.
+    """
+    lagged = with_load_history(on_air(history), position=position, since=since)
+    around = neighbor_load(
+        lagged,
+        network.neighbors,
+        TIME,
+        "prb_lag_1",
+        mean="neighbor_avg_prb_util_t1",
+        peak="neighbor_max_prb_util_t1",
+    )
+    features = lagged.join(around, GRAIN, "left")
+    return with_hours_to_next_event(features, network.topology, network.calendar).withColumns(
+        {**clock_features(), "confidence_tier": F.lit(CONFIDENCE_TIER)}
+    )
 
 
 def build_day_features(
     history: DataFrame, network: Network, day: date, look_back_days: int = LOOK_BACK_DAYS
 ) -> DataFrame:
     """The feature rows of one day, active events included, from a limited look-back."""
-    recent = on_air(filed_on(history, day, look_back_days))
-    features = _features(recent, F.col(DAY_FILED) == day, network)
-    return with_active_events(features, network.topology, network.calendar)
+    # A row's time need not lie on the day under which it is filed.
+    (first_time,) = on_air(filed_on(history, day)).agg(F.min(TIME)).first()
+    features = build_features(filed_on(history, day, look_back_days), network, since=first_time)
+    return with_active_events(filed_on(features, day), network.topology, network.calendar)
 
 
 def clock_features(time: Column | str = TIME) -> dict[str, Column]:
@@ -66,44 +87,53 @@ def with_load_history(
     lags: Sequence[int] = LAG_ROWS,
     rolling: Mapping[str, int] = ROLLING_ROWS,
     position: str | None = None,
+    since: datetime | None = None,
 ) -> DataFrame:
     """Add the load of earlier rows of the same cell, and its mean and deviation over them.
 
-    Rows of equal time are ordered by their other columns, so reruns give the same features.
+    Rows of equal time are ordered by their other columns, so reruns give the same features. With
+    ``since``, only the rows from that time on are returned.
     """
+    longest_frame = max(rolling.values(), default=0)
 
-    def columns(window: WindowSpec) -> dict[str, Column]:
-        added = {f"prb_lag_{count}": F.lag(LOAD, count).over(window) for count in lags}
-        for name, count in rolling.items():
-            before = window.rowsBetween(-count, -1)
-            added[f"prb_roll_mean_{name}"] = F.avg(LOAD).over(before)
-            added[f"prb_roll_std_{name}"] = F.stddev_samp(LOAD).over(before)
-        return added
+    def add_columns(ordered: DataFrame, window: WindowSpec) -> DataFrame:
+        lagged = ordered.withColumns({f"prb_lag_{n}": F.lag(LOAD, n).over(window) for n in lags})
+        if since:
+            # Frames are the costly part, so rows that are in no wanted row's frame go first.
+            last_reader = F.lead(TIME, longest_frame).over(window)
+            lagged = lagged.withColumn("_idle", last_reader < moment(since))
+            lagged = lagged.where("_idle IS NOT TRUE").drop("_idle")
+        return with_rolling_stats(lagged, window, LOAD, "prb_roll", rolling)
 
     order_by = [TIME, *(name for name in rows.columns if name not in GRAIN)]
-    reach = max([0, *lags, *rolling.values()])
-    result = with_preceding(rows, CELL, order_by, columns, reach, position)
-    statistics = [name for name in result.columns if name.startswith("prb_roll_")]
-    return result.withColumns({name: denoise(F.col(name)) for name in statistics})
+    reach = max([longest_frame, *lags])
+    result = with_preceding(rows, CELL, order_by, add_columns, reach, position)
+    return result.where(F.col(TIME) >= moment(since)) if since else result
 
 
 def neighbor_load(
     rows: DataFrame, neighbors: DataFrame, time: str, value: str, mean: str, peak: str
 ) -> DataFrame:
-    """Per cell and ``time``: the ``mean`` and ``peak`` of ``value`` over its listed neighbors.
+    """The ``mean`` and ``peak`` of ``value`` over listed neighbors, to be joined back to ``rows``.
 
-    Rows are summed up per cell and time before they fan out to the cells that list them.
+    Rows are summed up per cell and ``time`` before they fan out to the cells that list them.
     """
-    own = (
-        rows.where(F.isnotnull(value))
-        .groupBy(F.col(CELL).alias(NEIGHBOR), time)
-        .agg(F.sum(value).alias("total"), F.count("*").alias("n"), F.max(value).alias("peak"))
+    own = rows.groupBy(F.col(CELL).alias(NEIGHBOR), time).agg(
+        F.sum(value).alias("total"), F.count(value).alias("n"), F.max(value).alias("peak")
     )
-    links = neighbors.dropna().distinct()
+    links, has_reader = neighbors.dropna().distinct(), None
+    if fits_broadcast(links):
+        # Then a time has few enough cells for one task, where the copies are summed up without
+        # another shuffle. A cell that reports alone at an odd time needs no copies at all.
+        own = own.withColumn("cells", F.count("*").over(Window.partitionBy(time)))
+        has_reader = (F.col("cells") > 1) | (F.col(CELL) == F.col(NEIGHBOR))
     return (
-        join_dimension(own, links, [NEIGHBOR], salt_by=time)
+        join_dimension(own, links, [NEIGHBOR], salt_by=time, condition=has_reader)
         .groupBy(CELL, time)
-        .agg(denoise(F.sum("total") / F.sum("n")).alias(mean), F.max("peak").alias(peak))
+        .agg(
+            denoise(F.try_divide(F.sum("total"), F.sum("n"))).alias(mean),
+            F.max("peak").alias(peak),
+        )
     )
 
 
@@ -116,30 +146,3 @@ def elapsed_time_lags(history: DataFrame, lags: Mapping[str, int] = LAG_SECONDS)
 def elapsed_time_stats(history: DataFrame, spans: Mapping[str, int] = ROLLING_SECONDS) -> DataFrame:
     """Rolling load statistics per cell and time over spans of the clock rather than of rows."""
     return trailing_stats(on_air(history), CELL, TIME, LOAD, spans)
-
-
-def _features(
-    rows: DataFrame, wanted: Column, network: Network, position: str | None = None
-) -> DataFrame:
-    """Features of the ``wanted`` rows; the others only serve as their past and their neighbors.
-
-    Neighbor and event features are worked out on narrow rows per cell and time, so that the wide
-    rows are shuffled once for both.
-    """
-    lagged = with_load_history(rows, position=position)
-    around = neighbor_load(
-        lagged,
-        network.neighbors,
-        TIME,
-        "prb_lag_1",
-        mean="neighbor_avg_prb_util_t1",
-        peak="neighbor_max_prb_util_t1",
-    )
-    ahead = hours_to_next_event(rows.where(wanted), network.topology, network.calendar)
-    return (
-        lagged.where(wanted)
-        .join(around, GRAIN, "left")
-        .join(ahead, GRAIN, "left")
-        .fillna({"hours_to_next_event": NO_EVENT_AHEAD})
-        .withColumns({**clock_features(), "confidence_tier": F.lit(CONFIDENCE_TIER)})
-    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celltide.functions.clock import to_local
-from celltide.operators.asof import asof_join
+from celltide.operators.asof import with_latest_row
 from celltide.operators.joins import join_dimension
 from celltide.operators.ranking import top, top_per_key
 from celltide.plans.calendar import ATTENDANCE, SURGE, event_intervals, under_way
@@ -57,8 +57,7 @@ def request_context(
     """Each request with its cell's latest finished window and strongest event at that moment."""
     asked = "requested_at"
     state = windows.select(CELL, "window_end", "window_start", *ROLLING_MEANS)
-    with_state = asof_join(requests.where(F.isnotnull(CELL)), state, CELL, asked, "window_end")
-    with_state = with_state.unionByName(requests.where(F.isnull(CELL)), allowMissingColumns=True)
+    with_state = with_latest_row(requests, state, CELL, asked, "window_end")
 
     strongest_first = F.struct(F.isnull(SURGE), -F.col(SURGE), F.isnull("event_name"), "event_name")
     with_event = event_intervals(calendar).annotate(

@@ -40,7 +40,8 @@ def export_counter_files(measurements: DataFrame, folder: str) -> DataFrame:
 
     Rows without a cell or a time are left out. Returns the manifest, with one row per file.
     """
-    rows = measurements.where(all_present(CELL, TIME)).withColumn("month", month_label(F.col(TIME)))
+    month = F.trunc(F.col(TIME).cast("date"), "month")
+    rows = measurements.where(all_present(CELL, TIME)).withColumn("month", month)
     manifest = rows.groupBy(CELL, "month").agg(
         F.count("*").alias("record_count"),
         F.min(TIME).alias("first_time"),
@@ -48,26 +49,28 @@ def export_counter_files(measurements: DataFrame, folder: str) -> DataFrame:
     )
     manifest, total = materialize_and_measure(manifest, "manifest", records=F.sum("record_count"))
 
-    cell = _escape(F.col(CELL))
+    position, cell = F.col("position"), _escape(F.col(CELL))
     counters = F.concat_ws(" ", *(_counter_text(rows, name) for name in COUNTERS.names))
-    head = _fill(_HEAD, cell, iso_text(F.col("last_time")))
-    record = _fill(_RECORD, cell, counters, iso_text(F.col(TIME)))
-    lines = (
-        _lines(rows, epoch_micros(F.col(TIME)), record)
-        .unionByName(_lines(manifest, F.lit(-_BEYOND_ANY_TIME), head))
-        .unionByName(_lines(manifest, F.lit(_BEYOND_ANY_TIME), F.lit(_TAIL)))
+    text = (
+        F.when(position == -_BEYOND_ANY_TIME, _fill(_HEAD, cell, iso_text(F.col("last_time"))))
+        .when(position == _BEYOND_ANY_TIME, _TAIL)
+        .otherwise(_fill(_RECORD, cell, counters, iso_text(F.col(TIME))))
     )
-    write_gzip_files(lines, folder)
+    head_and_tail = F.explode(F.lit([-_BEYOND_ANY_TIME, _BEYOND_ANY_TIME]))
+    lines = rows.withColumn("position", epoch_micros(F.col(TIME))).unionByName(
+        manifest.withColumn("position", head_and_tail), allowMissingColumns=True
+    )
+    write_gzip_files(lines, folder, [CELL, "month"], _file_path(), "position", text)
     logger.info("Exported %d records to %s", total.records or 0, folder)
-    return manifest
+    return manifest.withColumn("month", month_label(F.col("month")))
 
 
-def _lines(rows: DataFrame, position: Column, text: Column) -> DataFrame:
+def _file_path() -> Column:
     # Escaping keeps any cell id inside its folder, and keeps Spark from taking it for hidden.
     name = F.replace(F.url_encode(CELL), F.lit("."), F.lit("%2E"))
     name = F.replace(name, F.lit("_"), F.lit("%5F"))
-    path = _fill("%s/%s-%s.xml.gz", F.col("month"), name, F.col("month"))
-    return rows.select(path.alias("path"), position.alias("position"), text.alias("text"))
+    month = month_label(F.col("month"))
+    return _fill("%s/%s-%s.xml.gz", month, name, month)
 
 
 def _fill(template: str, *values: Column) -> Column:

@@ -1,8 +1,8 @@
 """Writing text into gzip files with given names, however unevenly it is spread over them.
 
-Gzip members may be concatenated. So the lines of all files are range-sorted and compressed across
-the cluster, and the one task that owns a file only strings finished members together. No task
-ever holds more than one Arrow batch.
+Gzip members may be concatenated. So the rows of all files are range-sorted, turned into text and
+compressed across the cluster, and the one task that owns a file only strings finished members
+together. No task ever holds more than one Arrow batch.
 """
 
 import gzip
@@ -13,43 +13,55 @@ from itertools import groupby
 from operator import itemgetter
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from celltide.schemas import BINARY, LONG, extend
 from celltide.storage.filesystem import Folder
 
+COMPRESSION_LEVEL = 3
 
-def write_gzip_files(lines: DataFrame, folder: str) -> None:
-    """Write each ``text`` to the file ``path`` below ``folder``, ordered by ``position`` (a long).
 
-    A file appears whole or not at all and replaces one of the same name, so tasks may be retried.
+def write_gzip_files(
+    rows: DataFrame, folder: str, key: list[str], path: Column, position: str, text: Column
+) -> None:
+    """Write one file per ``key`` with the ``text`` of its rows, ordered by the long ``position``.
+
+    ``path`` derives the file's name below ``folder`` from the key. A file appears whole or not at
+    all and replaces one of the same name, so tasks may be retried.
     """
-    # Arrow calls the S3 scheme by its plain name.
-    uri = quote(Folder(lines.sparkSession, folder).qualified(), safe=":/@").replace("s3a:", "s3:", 1)
+    location = Folder(rows.sparkSession, folder).qualified()
+    uri = quote(location, safe=":/@").replace("s3a://", "s3://", 1)  # Arrow's name for the scheme.
 
     # Both functions are nested so that they reach the executors without this package.
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in filter(len, batches):
+            ends = np.unique(np.concatenate([pc.run_end_encode(batch[k]).run_ends for k in key]))
+            starts = np.append(0, ends[:-1])
+            runs = pa.ListArray.from_arrays(np.append(0, ends), batch["text"].cast(pa.string()))
             members = [
+                gzip.compress(run.as_buffer(), COMPRESSION_LEVEL, mtime=0)
+                for run in pc.binary_join(runs, "")
+            ]
+            yield pa.record_batch(
                 {
-                    "path": path,
-                    "first": run["position"].iloc[0],
-                    "last": run["position"].iloc[-1],
-                    "member": gzip.compress("".join(run["text"]).encode(), 6, mtime=0),
+                    **{name: batch[name].take(starts) for name in key},
+                    "first": batch[position].take(starts),
+                    "last": batch[position].take(ends - 1),
+                    "member": members,
                 }
-                for path, run in batch.to_pandas().groupby("path", sort=False)
-            ]
-            if members:
-                yield pa.RecordBatch.from_pylist(members)
+            )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(uri)
         members = (row for batch in batches for row in batch.to_pylist())
-        for path, parts in groupby(members, itemgetter("path")):
-            target = posixpath.join(root, path)
-            draft = posixpath.join(posixpath.dirname(target), f"_draft-{uuid.uuid4().hex}")
+        for name, parts in groupby(members, itemgetter("path")):
+            target = posixpath.join(root, name)
+            draft = posixpath.join(posixpath.dirname(target), f".draft-{uuid.uuid4().hex}")
             files.create_dir(posixpath.dirname(target))
             with files.open_output_stream(draft, compression=None) as stream:
                 for part in parts:
@@ -58,11 +70,12 @@ def write_gzip_files(lines: DataFrame, folder: str) -> None:
         yield from ()
 
     (
-        lines.select("path", "position", "text", F.spark_partition_id().alias("_source"))
-        .repartitionByRange("path", "position", "_source")
-        .sortWithinPartitions("path", "position")
-        .drop("_source")
-        .mapInArrow(compress, "path string, first long, last long, member binary")
+        rows.withColumn("_source", F.spark_partition_id())
+        .repartitionByRange(*key, position, "_source")
+        .sortWithinPartitions(*key, position)
+        .select(*key, position, text.alias("text"))
+        .mapInArrow(compress, extend(rows.select(key).schema, first=LONG, last=LONG, member=BINARY))
+        .withColumn("path", path)
         .repartition("path")
         .sortWithinPartitions("path", "first", "last")
         .mapInArrow(write, "path string")

@@ -20,20 +20,23 @@ CELL_MARKER = "CellID="
 # This feed carries the time of a record in its suspectFlag element.
 _RECORD_SCHEMA = "_measObjLdn string, measResults string, suspectFlag string"
 _OPENING = "<measValue"
+_CLOSING = r"</measValue\s*>"
+# The patterns below match from just after the opening, which the text is cut at.
 _ATTRIBUTES = r"""(?:\s++[^\s=<>/]++\s*+=\s*+(?:"[^<"]*+"|'[^<']*+'))*+\s*+"""
-_CONTENT = r"(?:[^<]++|<(?!/?measValue[\s/>]))*+"
-_RECORD = rf"{_OPENING}{_ATTRIBUTES}(?:/>|>{_CONTENT}</measValue\s*>)"
+_RECORD = rf"(?s)\A{_ATTRIBUTES}(?:/>|>.*?{_CLOSING})"
 # A record in the usual layout and without entities, which needs no XML parser.
 _PLAIN_RECORD = (
-    r'\A<measValue measObjLdn="[^"&>\s]*+">\s*+'
-    r"<measResults>[^<>&\r]*+</measResults>\s*+"
-    r"<suspectFlag>[^<>&\r]*+</suspectFlag>\s*+</measValue>\z"
+    r'\A measObjLdn="[\w=]*+">\s*+'
+    r"<measResults>[-0-9. NIL]*+</measResults>\s*+"
+    rf"<suspectFlag>[-0-9T:. ]*+</suspectFlag>\s*+{_CLOSING}"
 )
 
 
-def read_counter_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_counter_folder(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     """The XML files below ``folder`` in pieces of one record, so that no file is held whole."""
-    pieces = read_text_files(spark, folder, FILE_PATTERN, wholetext="false", lineSep=_OPENING)
+    pieces = read_text_files(
+        spark, folder, FILE_PATTERN, streaming=streaming, wholetext="false", lineSep=_OPENING
+    )
     return pieces.withColumn("file_text", F.concat(F.lit(_OPENING), "file_text"))
 
 
@@ -43,9 +46,11 @@ def parse_counter_files(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame
     The cell id is null without the naming attribute, and empty if that lacks the cell marker.
     ``keep`` names columns of ``files`` to carry along.
     """
-    elements = F.explode(F.regexp_extract_all("file_text", F.lit(_RECORD), 0))
-    records = evaluate_once(files.select(*keep, elements.alias("xml")), record=_parse(F.col("xml")))
-    records = evaluate_once(records.drop("xml"), tokens=F.split("record.measResults", " "))
+    pieces = files.select(*keep, F.posexplode(F.split("file_text", _OPENING)).alias("nth", "piece"))
+    parsed = evaluate_once(pieces.where(F.col("nth") > 0), record=_parse(F.col("piece")))
+    records = evaluate_once(
+        parsed.where(F.isnotnull("record")), tokens=F.split("record.measResults", " ")
+    )
     return records.select(
         *keep,
         F.regexp_extract("record._measObjLdn", f"(?s){CELL_MARKER}(.*)", 1).alias(CELL),
@@ -62,14 +67,17 @@ def is_complete_document(text: Column) -> Column:
     return text.rlike(r"</measCollecFile>\s*+\z")
 
 
-def _parse(xml: Column) -> Column:
-    def between(opening: str, closing: str) -> Column:
-        return F.substring_index(F.substring_index(xml, opening, -1), closing, 1)
+def _parse(piece: Column) -> Column:
+    """The record that a piece of text starts with, or null if it is not complete."""
+
+    def part(delimiter: str, number: int, after: str) -> Column:
+        return F.substring_index(F.substring_index(piece, delimiter, number), after, -1)
 
     plain = F.struct(
-        F.substring_index(F.substring_index(xml, '"', 2), '"', -1).alias("_measObjLdn"),
-        between("<measResults>", "<").alias("measResults"),
-        between("<suspectFlag>", "<").alias("suspectFlag"),
+        part('"', 2, after='"').alias("_measObjLdn"),
+        part("</", 1, after=">").alias("measResults"),
+        part("</", 2, after=">").alias("suspectFlag"),
     )
+    xml = F.concat(F.lit(_OPENING), F.regexp_extract(piece, _RECORD, 0))
     parsed = F.from_xml(xml, _RECORD_SCHEMA, {"ignoreSurroundingSpaces": "false"})
-    return F.when(xml.rlike(_PLAIN_RECORD), plain).otherwise(parsed)
+    return F.when(piece.rlike(_PLAIN_RECORD), plain).when(piece.rlike(_RECORD), parsed)

@@ -4,14 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from celltide.functions.parsing import (
-    is_json,
-    looks_like,
-    read_text,
-    read_variant,
-    split_csv,
-    split_lines,
-)
+from celltide.functions.parsing import looks_like, read_text, split_csv, split_lines
+from celltide.functions.strict_json import element_fields, parse_array, parsed_array, read_field
 from celltide.operators.layout import evaluate_once
 from celltide.schemas import DOUBLE, INT, STRING
 
@@ -67,33 +61,26 @@ def parse_json_files(files: DataFrame, schema: StructType) -> DataFrame:
 
     Numbers may be quoted. Missing and unreadable fields are null, and other fields are ignored.
     """
-    elements = files.where(_is_json_array()).select(
-        F.explode(F.from_json(_text(), "array<string>")).alias("element"),
-    )
-    as_variants = ", ".join(f"{name} variant" for name in schema.names)
+    elements = _with_elements(files).select(F.explode("elements").alias("element"))
     objects = evaluate_once(
-        elements.where(F.col("element").startswith("{")), object=F.from_json("element", as_variants)
+        elements.where(F.col("element").startswith("{")),
+        fields=element_fields(F.col("element"), schema.names),
     )
-
-    def value(field: StructField) -> Column:
-        found = F.col("object")[field.name]
-        quoted = read_text(read_variant(found, STRING), field.dataType)
-        return F.coalesce(read_variant(found, field.dataType), quoted).alias(field.name)
-
-    return objects.select(*map(value, schema))
+    return objects.select(*(read_field(F.col("fields"), f, quoted_numbers=True) for f in schema))
 
 
 def unreadable_json_files(files: DataFrame) -> DataFrame:
     """The paths of the files from which :func:`parse_json_files` can take nothing."""
-    return files.where(~_is_json_array()).select("file_path")
+    return _with_elements(files).where(F.isnull("elements")).select("file_path")
 
 
 def _text() -> Column:
-    return F.ltrim("file_text", F.lit(_BYTE_ORDER_MARK))
+    return F.regexp_replace("file_text", rf"\A{_BYTE_ORDER_MARK}", "")
 
 
-def _is_json_array() -> Column:
-    return is_json(_text(), "[")
+def _with_elements(files: DataFrame) -> DataFrame:
+    parsed = evaluate_once(files, parsed=parse_array(_text()))
+    return parsed.withColumn("elements", parsed_array(F.col("parsed")))
 
 
 def _csv_lines(files: DataFrame) -> DataFrame:

@@ -2,42 +2,35 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from celltide.functions.parsing import is_json, payload_text, read_variant
+from celltide.functions.parsing import payload_text
+from celltide.functions.strict_json import parse_object, parsed_object, read_field
 from celltide.operators.layout import evaluate_once
+from celltide.operators.quality import first_broken_rule
 from celltide.schemas import MEASUREMENT
 
 
-def parse_json_records(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One measurement per message whose payload is a well-formed JSON object.
+def screen_json_messages(messages: DataFrame) -> DataFrame:
+    """Each message as a measurement, or else with the ``reason`` why not and its ``raw_text``.
 
-    A field that is missing, unreadable or of the wrong JSON type is null, and the others stay.
-    ``keep`` names columns of ``messages`` to carry along.
+    A payload must be one well-formed JSON object. A field that is missing, unreadable or of the
+    wrong JSON type is null, and the others stay.
     """
-    as_variants = ", ".join(f"{name} variant" for name in MEASUREMENT.names)
-    records = evaluate_once(
-        messages.where(_is_record()),
-        record=F.from_json(payload_text(F.col("payload")), as_variants),
-    )
-    return records.select(
-        *keep,
-        *(read_variant(F.col("record")[f.name], f.dataType).alias(f.name) for f in MEASUREMENT),
-    )
-
-
-def rejected_json_messages(messages: DataFrame) -> DataFrame:
-    """The messages that :func:`parse_json_records` leaves out, each with the reason."""
-    text = F.nullif(payload_text(F.col("payload")), F.lit(""))
-    return messages.where(~_is_record()).select(
+    payload, record = F.col("payload"), parsed_object(F.col("parsed"))
+    parsed = parse_object(F.try_validate_utf8(payload.cast("string")), MEASUREMENT.names)
+    is_empty = F.coalesce(F.length(payload) == 0, F.lit(True))
+    return evaluate_once(messages, parsed=parsed).select(
         "message_id",
-        F.lit(0).alias("line_number"),
-        F.when(text.isNull(), "empty").otherwise("not_json_object").alias("reason"),
-        text.alias("raw_text"),
+        "arrived_at",
+        *(read_field(record, field) for field in MEASUREMENT),
+        first_broken_rule({"empty": is_empty, "not_json_object": record.isNull()}).alias("reason"),
+        F.when(record.isNull() & ~is_empty, payload_text(payload)).alias("raw_text"),
     )
 
 
-def _is_record() -> Column:
-    text = F.col("payload").cast("string")
-    return is_json(F.when(F.is_valid_utf8(text), text), "{")
+def parse_json_records(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The measurements among the messages. ``keep`` names message columns to carry along."""
+    accepted = screen_json_messages(messages).where(F.isnull("reason"))
+    return accepted.select(*keep, *MEASUREMENT.names)

@@ -5,7 +5,7 @@ worked through with joins and windows. A stateful Python function would take all
 busiest cell through one task.
 """
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -76,8 +76,9 @@ def _transitions(unseen: DataFrame, raise_at: float, clear_at: float) -> DataFra
     high = F.col("uplink") >= raise_at
     decisive = unseen.where(high | (F.col("uplink") <= clear_at))
 
-    def previous(window: WindowSpec) -> dict[str, Column]:
-        return {"was_high": F.coalesce(F.lag(high).over(window), F.col("earlier") % 2 == 1)}
+    def previous(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        on_alert = F.col("earlier") % 2 == 1
+        return rows.withColumn("was_high", F.coalesce(F.lag(high).over(window), on_alert))
 
     flips = with_preceding(decisive, CELL, [TIME], previous, 1).where(high != F.col("was_high"))
     transitions = F.col("earlier") + F.col("flips")

@@ -19,7 +19,7 @@ from celltide.schemas import (
     TOWER_MESSAGES,
 )
 from celltide.sources.counter_xml import parse_counter_files
-from celltide.sources.json_records import parse_json_records, rejected_json_messages
+from celltide.sources.json_records import screen_json_messages
 from celltide.sources.tower_csv import parse_readings, parse_timed_readings, rejected_tower_lines
 from celltide.streaming.runner import MicroBatch, StreamRunner
 
@@ -32,12 +32,12 @@ def start_json_ingest(runner: StreamRunner, messages: DataFrame) -> StreamingQue
     rejects = runner.warehouse.table(REJECTS).create()
 
     def store(batch: MicroBatch) -> None:
-        with cached(batch.rows) as arrived:
-            records = parse_json_records(arrived).withColumn("load_ts", utc_now())
+        with cached(batch.rows) as screened:
+            records = screened.where(F.isnull("reason")).withColumn("load_ts", utc_now())
             history.append(records, batch.load_id)
-            rejects.append(_json_rejects(arrived), batch.load_id)
+            rejects.append(_json_rejects(screened), batch.load_id)
 
-    return runner.start("json_ingest", messages, store)
+    return runner.start("json_ingest", screen_json_messages(messages), store)
 
 
 def start_tower_archive(
@@ -54,7 +54,7 @@ def start_tower_archive(
 
 def start_json_rejects(runner: StreamRunner, messages: DataFrame) -> StreamingQuery:
     """Keep only the rejects of a JSON feed that is not being ingested, which does this itself."""
-    return runner.append("json_rejects", _json_rejects(messages), REJECTS)
+    return runner.append("json_rejects", _json_rejects(screen_json_messages(messages)), REJECTS)
 
 
 def start_tower_rejects(runner: StreamRunner, messages: DataFrame) -> StreamingQuery:
@@ -101,5 +101,6 @@ def start_counter_load(
     return runner.start("counter_load", files, store)
 
 
-def _json_rejects(messages: DataFrame) -> DataFrame:
-    return rejected_json_messages(messages).withColumn("source_name", F.lit(JSON_MESSAGES.name))
+def _json_rejects(screened: DataFrame) -> DataFrame:
+    origin = {"source_name": F.lit(JSON_MESSAGES.name), "line_number": F.lit(0)}
+    return screened.where(F.isnotnull("reason")).withColumns(origin)
