@@ -36,8 +36,15 @@ def add_seconds(time: Column, seconds: Column | int) -> Column:
     return time + F.lit(seconds).cast("interval second")
 
 
+def epoch_seconds(time: Column | str) -> Column:
+    """Seconds since 1970, rounded down. ``unix_timestamp`` alone rounds earlier times up."""
+    time = F.col(time) if isinstance(time, str) else time
+    almost_a_second = F.expr("INTERVAL '0.999999' SECOND")
+    return F.unix_timestamp(F.when(time < moment(_EPOCH), time - almost_a_second).otherwise(time))
+
+
 def from_epoch_seconds(seconds: Column) -> Column:
-    """The inverse of ``unix_timestamp``."""
+    """The inverse of :func:`epoch_seconds`."""
     return add_seconds(moment(_EPOCH), seconds)
 
 
@@ -48,7 +55,7 @@ def epoch_micros(time: Column) -> Column:
 
 def period_index(time: Column | str, seconds: Column | int) -> Column:
     """Number of the clock-aligned period of the given length that holds ``time``."""
-    return F.floor(F.unix_timestamp(time) / seconds)
+    return F.floor(epoch_seconds(time) / seconds)
 
 
 def period_start(index: Column, seconds: int) -> Column:
@@ -63,7 +70,7 @@ def floor_time(time: Column | str, seconds: int) -> Column:
 
 def to_instant(time: Column | str) -> Column:
     """The whole second of ``time`` as the zoned type that watermarks require."""
-    return F.timestamp_seconds(F.unix_timestamp(time))
+    return F.timestamp_seconds(epoch_seconds(time))
 
 
 def from_instant(instant: Column | str) -> Column:

@@ -10,10 +10,15 @@ from celltide.sources.counter_xml import parse_counter_files
 from celltide.storage.warehouse import Warehouse
 
 
-def curate_files(files: DataFrame, topology: DataFrame, warehouse: Warehouse) -> None:
-    """Parse the files once and append every record to exactly one of the two tables."""
+def curate_files(
+    files: DataFrame, topology: DataFrame, warehouse: Warehouse, load_id: str | None = None
+) -> None:
+    """Parse the files once and append every record to exactly one of the two tables.
+
+    With a ``load_id`` the job may be repeated without adding any record twice.
+    """
     with cached(validate_records(parse_counter_files(files), topology)) as records:
-        store_records(records, warehouse)
+        store_records(records, warehouse, load_id)
 
 
 def store_records(validated: DataFrame, warehouse: Warehouse, load_id: str | None = None) -> None:

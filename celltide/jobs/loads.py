@@ -8,15 +8,25 @@ from celltide.operators.layout import spread
 from celltide.plans.neighbors import LINK, NEIGHBORS_PER_CELL, nearest_cells
 from celltide.schemas import CALENDAR, UNREADABLE_FILES, TableSpec
 from celltide.sinks.csv_files import export_csv
-from celltide.sources.exports import parse_csv_files, parse_json_files, unreadable_json_files
+from celltide.sources.exports import (
+    parse_csv_files,
+    parse_json_files,
+    read_csv_folder,
+    unreadable_json_files,
+)
 from celltide.storage.scratch import materialize
 from celltide.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 
+def load_csv_folder(folder: str, warehouse: Warehouse, spec: TableSpec) -> None:
+    """Create or replace a table, such as the topology, from a folder of CSV exports."""
+    warehouse.table(spec).replace(read_csv_folder(warehouse.spark, folder, spec.schema))
+
+
 def load_csv_table(files: DataFrame, warehouse: Warehouse, spec: TableSpec) -> None:
-    """Create or replace a table, such as the topology, with the content of its CSV exports."""
+    """Like :func:`load_csv_folder`, for exports that have been packed into a table of files."""
     warehouse.table(spec).replace(parse_csv_files(spread(files), spec.schema))
 
 

@@ -1,15 +1,16 @@
 """Repairs and corrections to stored tables."""
 
 from collections.abc import Mapping
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celltide.operators.layout import literal_rows
 from celltide.operators.quality import all_present
-from celltide.plans.history import GRAIN, latest_records, latest_versions
-from celltide.schemas import CELL, DEVICES, HISTORY, LATEST_HISTORY, LIVE_WINDOWS
+from celltide.plans.history import GRAIN, filed_on, latest_records, latest_versions
+from celltide.plans.windows import live_windows
+from celltide.schemas import CELL, DAY_FILED, DEVICES, HISTORY, LATEST_HISTORY, LIVE_WINDOWS
 from celltide.sources.json_records import parse_json_records
 from celltide.storage.scratch import materialize
 from celltide.storage.table import Table
@@ -42,6 +43,20 @@ def compact_history(
     )
 
 
+def compact_day(warehouse: Warehouse, day: date, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Merge the small files that the streams left in one day of the fact table.
+
+    No stream may be appending to that day meanwhile.
+    """
+    table = warehouse.table(HISTORY)
+    table.overwrite_partitions(F.col(DAY_FILED) == day, filed_on(table.read(), day), rows_per_file)
+
+
+def refill_live_windows(history: DataFrame, warehouse: Warehouse) -> None:
+    """Replace the live table with the windows of the fact table, late readings included."""
+    warehouse.table(LIVE_WINDOWS).replace(live_windows(history))
+
+
 def keep_latest(history: DataFrame, warehouse: Warehouse) -> None:
     """Store a copy of the fact table with one row per cell and time, as ``pm_history_latest``."""
     warehouse.table(LATEST_HISTORY).replace(latest_versions(history))

@@ -10,7 +10,7 @@ from celltide.schemas import CELL, DAY_FILED, FEATURES, HISTORY, QUARANTINE
 from celltide.storage.warehouse import Warehouse
 
 
-def rebuild(files: DataFrame, network: Network, warehouse: Warehouse) -> None:
+def rebuild_from_files(files: DataFrame, network: Network, warehouse: Warehouse) -> None:
     """Start from empty tables, curate all files, build the feature store and backfill events."""
     for spec in (HISTORY, QUARANTINE):
         warehouse.table(spec).create().truncate()

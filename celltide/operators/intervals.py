@@ -118,6 +118,6 @@ class Intervals:
             materialize(spans, "intervals"),
             [self.key, "_hour"],
             how,
-            salt_by=None,
+            salt_by=time,
             condition=(F.col("_from") <= at) & (at < F.col("_until")),
         ).drop("_until")

@@ -1,13 +1,17 @@
 """Joining many rows to a smaller table whose size is not known in advance."""
 
+import math
 import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from celltide.operators.quality import all_present
+from celltide.operators.skew import heavy_keys, shuffle_partitions
 
-SALTS = 32
+# Parts land on tasks at random, so it takes many small ones to fill the tasks evenly.
+PARTS_PER_TASK = 32
+# The heavy keys of a stream are not known in advance, so all its keys are cut.
+STREAM_COPIES = 32
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -33,23 +37,19 @@ def join_dimension(
 ) -> DataFrame:
     """Inner or left join on ``key`` that stays balanced when one key holds most of ``facts``.
 
-    A dimension of checked size is broadcast and ``facts`` are not shuffled at all. A larger one
-    is copied once per salt, and each key's facts are dealt out over the copies by ``salt_by``.
-    Pass ``None`` where the key itself already splits hot groups. ``facts`` may be a stream.
+    A dimension of checked size is broadcast and ``facts`` are not shuffled at all. Of a larger
+    one, the rows of heavy keys are copied, and their facts are dealt out over the copies by
+    ``salt_by``. Pass ``None`` where no key can be heavy. ``facts`` may be a stream.
 
     The size check trusts file statistics, so a dimension that comes out of a join or an explode
     should be materialized first.
     """
     if fits_broadcast(dimension):
         dimension = F.broadcast(dimension)
-    elif salt_by or how == "left":
-        salts = SALTS if salt_by else 1
-        salt = F.pmod(F.hash(salt_by), F.lit(salts)) if salt_by else F.lit(0)
-        if how == "left":
-            # Facts without a key match nothing, so they may go to any task.
-            salt = F.when(all_present(*key), salt).otherwise(F.hash(*facts.columns))
-        facts = facts.withColumn("_salt", salt)
-        dimension = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    elif salt_by and (copies := _copies(facts, key)) is not None:
+        # The source partition also splits a flood of identical rows.
+        facts = facts.withColumn("_salt", F.pmod(F.hash(salt_by, F.spark_partition_id()), copies))
+        dimension = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
         key = [*key, "_salt"]
 
     theirs = {name: f"_dimension_{name}" for name in key}
@@ -58,3 +58,17 @@ def join_dimension(
         conditions.append(condition)
     joined = facts.join(dimension.withColumnsRenamed(theirs), conditions, how)
     return joined.drop("_salt", *theirs.values())
+
+
+def _copies(facts: DataFrame, key: list[str]) -> Column | None:
+    """Into how many parts each key's facts are cut, in proportion to them; None if none is cut."""
+    if facts.isStreaming:
+        return F.lit(STREAM_COPIES)
+    identity = F.xxhash64(*key)
+    heavy = heavy_keys(facts, identity)
+    if not heavy:
+        return None
+    parts = PARTS_PER_TASK * shuffle_partitions(facts)
+    counts = [math.ceil(share * parts) for share in heavy.values()]
+    by_key = F.map_from_arrays(F.lit(list(heavy)), F.lit(counts))
+    return F.when(identity.isin(*heavy), by_key[identity]).otherwise(1)

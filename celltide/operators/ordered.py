@@ -8,36 +8,16 @@ Keys must not be null.
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from celltide.operators.skew import block_rows, heavy_keys
 from celltide.storage.scratch import materialize
 
-BLOCK_ROWS_SETTING = "spark.celltide.blockRows"
-DEFAULT_BLOCK_ROWS = 100_000
-
 Ordering = Sequence[Column | str]
 Aggregate = Callable[[str], Column]
 
 
-def block_rows(rows: DataFrame) -> int:
-    """How many rows of one key are always fine for a single task."""
-    return int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
-
-
-def heavy_keys(rows: DataFrame, key: str) -> list:
-    """Keys with more rows than one block, and more than half an average shuffle partition.
-
-    By the second condition there are fewer of them than twice the number of partitions.
-    """
-    shares = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    overall = Observation()
-    counts = rows.groupBy(key).count().observe(overall, F.sum("count").alias("rows"))
-    large = counts.where(F.col("count") > block_rows(rows))
-    largest = large.orderBy(F.desc("count")).limit(shares).collect()
-    return [value for value, count in largest if count * shares > overall.get["rows"]]
-
-
 def with_preceding(
     rows: DataFrame,
     key: str,
@@ -60,7 +40,7 @@ def with_preceding(
     if not heavy:
         return over(rows, Window.partitionBy(key).orderBy(*order_by))
 
-    is_heavy = F.col(key).isin(heavy)
+    is_heavy = F.col(key).isin(*heavy)
     size = max(block_rows(rows), reach)
     own_block = F.floor(F.col("_position") / size)
     last_block_in_reach = F.floor((F.col("_position") + reach) / size)
@@ -93,7 +73,7 @@ def with_running(
     if not heavy:
         return rows.withColumns(over(Window.partitionBy(key).orderBy(*order_by)))
 
-    is_heavy = F.col(key).isin(heavy)
+    is_heavy = F.col(key).isin(*heavy)
     ranges = _sorted_ranges(rows.where(is_heavy), key, order_by).drop("_serial")
     # One extra row in front of each range stands in for all ranges before it.
     stand_ins = (

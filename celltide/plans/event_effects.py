@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from celltide.functions.clock import DAY, HOUR, add_seconds, microsecond
+from celltide.functions.clock import DAY, HOUR, add_seconds, epoch_seconds, microsecond
 from celltide.functions.radio import SATURATED_LOAD
 from celltide.operators.asof import with_next_mark
 from celltide.operators.quality import all_present
 from celltide.plans.calendar import ATTENDANCE, END, EVENT, START, SURGE, bookings, event_intervals
 from celltide.plans.history import on_air
-from celltide.plans.network import VENUE, with_venue
+from celltide.plans.network import VENUE, by_venue, with_venue
 from celltide.schemas import CELL, DEVICES, LOAD, TIME, UPLINK
 
 NO_EVENT_AHEAD = -1.0
@@ -20,19 +20,21 @@ def with_active_events(
 ) -> DataFrame:
     """Add or refresh the flag, greatest surge and total attendance of the events under way.
 
-    Without an event they are 0, 1 and 0. ``rows`` may be a stream and are never multiplied.
+    Without an event they are 0, 1 and 0. Overlapping events never multiply rows.
     """
     features = {
         "active_event_flag": (F.max(F.lit(1)), 0),
         "active_surge_multiplier": (F.max(SURGE).cast("double"), 1.0),
         "active_attendance": (F.sum(ATTENDANCE), 0),
     }
-    located = with_venue(rows.drop(*features), topology, "left", time)
-    annotated = event_intervals(calendar.distinct()).annotate(
-        located, time, **{name: aggregate for name, (aggregate, _) in features.items()}
-    )
-    filled = {name: F.coalesce(name, F.lit(idle)) for name, (_, idle) in features.items()}
-    return annotated.withColumns(filled).drop(VENUE)
+    aggregates = {name: aggregate for name, (aggregate, _) in features.items()}
+
+    def look_up(located: DataFrame) -> DataFrame:
+        return event_intervals(calendar.distinct()).annotate(located, time, **aggregates)
+
+    rows = rows.drop(*features)
+    filled = (F.coalesce(name, F.lit(idle)).alias(name) for name, (_, idle) in features.items())
+    return by_venue(rows, topology, calendar, time, look_up).select(*rows.columns, *filled)
 
 
 def with_hours_to_next_event(
@@ -42,10 +44,14 @@ def with_hours_to_next_event(
 
     Both times are cut to whole seconds first.
     """
-    located = with_venue(rows, topology, "left").withColumn("second", F.unix_timestamp(TIME))
-    starts = calendar.select(VENUE, F.unix_timestamp(START).alias("start_second"))
+    starts = calendar.select(VENUE, epoch_seconds(START).alias("start_second"))
+
+    def look_up(located: DataFrame) -> DataFrame:
+        timed = located.withColumn("second", epoch_seconds(TIME))
+        return with_next_mark(timed, starts, VENUE, "second", "start_second")
+
     hours = F.coalesce((F.col("start_second") - F.col("second")) / HOUR, F.lit(NO_EVENT_AHEAD))
-    upcoming = with_next_mark(located, starts, VENUE, "second", "start_second")
+    upcoming = by_venue(rows, topology, calendar, TIME, look_up)
     return upcoming.select(*rows.columns, hours.alias("hours_to_next_event"))
 
 

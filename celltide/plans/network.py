@@ -1,12 +1,14 @@
 """The tables that describe the network, and how measurements are tied to them."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from celltide.operators.joins import join_dimension
+from celltide.operators.joins import fits_broadcast, join_dimension
 from celltide.schemas import CALENDAR, CELL, NEIGHBORS, TIME, TOPOLOGY
+from celltide.storage.scratch import materialize
 from celltide.storage.warehouse import Tables
 
 VENUE = "venue_id"
@@ -37,5 +39,27 @@ def with_venue(
     rows: DataFrame, topology: DataFrame, how: str = "inner", time: str = TIME
 ) -> DataFrame:
     """Add the ``venue_id`` that each row's cell serves; by default other rows are left out."""
-    venue_cells = topology.select(CELL, F.col("special_venue_id").alias(VENUE))
-    return join_dimension(rows, venue_cells.where(F.isnotnull(VENUE)), [CELL], how, salt_by=time)
+    return join_dimension(rows, _venue_cells(topology), [CELL], how, salt_by=time)
+
+
+def by_venue(
+    rows: DataFrame,
+    topology: DataFrame,
+    calendar: DataFrame,
+    time: str,
+    look_up: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """``rows`` with the columns that ``look_up`` finds in the calendar by ``venue_id`` and time.
+
+    Small tables are looked up in passing. With large ones every step is a shuffle, so only the
+    distinct times of venue cells take those steps, and the wide rows are joined to them once.
+    """
+    if fits_broadcast(_venue_cells(topology)) and fits_broadcast(calendar):
+        return look_up(with_venue(rows, topology, "left", time)).drop(VENUE)
+    moments = with_venue(rows.select(CELL, time), topology, time=time).distinct()
+    found = look_up(materialize(moments, "venue-moments")).drop(VENUE)
+    return rows.join(found, [CELL, time], "left")
+
+
+def _venue_cells(topology: DataFrame) -> DataFrame:
+    return topology.select(CELL, F.col("special_venue_id").alias(VENUE)).where(F.isnotnull(VENUE))

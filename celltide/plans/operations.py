@@ -1,6 +1,7 @@
 """What the operations centre asks of the live windows."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from celltide.operators.asof import with_latest_row
 from celltide.operators.joins import join_dimension
 from celltide.operators.ranking import top, top_per_key
 from celltide.plans.calendar import ATTENDANCE, SURGE, event_intervals, under_way
-from celltide.plans.network import VENUE, with_venue
+from celltide.plans.network import VENUE, by_venue
 from celltide.plans.windows import ROLLING_DEVICES, ROLLING_MEANS, ROLLING_UPLINK, ended_by
 from celltide.schemas import CELL
 
@@ -56,13 +57,10 @@ def request_context(
 ) -> DataFrame:
     """Each request with its cell's latest finished window and strongest event at that moment."""
     asked = "requested_at"
-    state = windows.select(CELL, "window_end", "window_start", *ROLLING_MEANS)
-    with_state = with_latest_row(requests, state, CELL, asked, "window_end")
-
     strongest_first = F.struct(F.isnull(SURGE), -F.col(SURGE), F.isnull("event_name"), "event_name")
-    with_event = event_intervals(calendar).annotate(
-        with_venue(with_state, topology, "left", asked),
-        asked,
-        event=F.min_by(F.struct("event_name", SURGE), strongest_first),
-    )
-    return with_event.select(*requests.columns, "window_start", *ROLLING_MEANS, "event.*")
+    strongest = F.min_by(F.struct("event_name", SURGE), strongest_first)
+    look_up = partial(event_intervals(calendar).annotate, time=asked, event=strongest)
+    with_event = by_venue(requests, topology, calendar, asked, look_up)
+    state = windows.select(CELL, "window_end", "window_start", *ROLLING_MEANS)
+    with_state = with_latest_row(with_event, state, CELL, asked, "window_end")
+    return with_state.select(*requests.columns, "window_start", *ROLLING_MEANS, "event.*")

@@ -5,3 +5,44 @@ stands for a job runs that job into a new warehouse in the shared scratch space
 stored there, which makes it a safe trial run. Where plain SQL can say what a query returns,
 ``sql/`` holds that statement for DuckDB under the query's name.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from celltide.queries import (
+    counters,
+    dashboards,
+    events,
+    features,
+    history,
+    inventory,
+    live,
+    models,
+    neighbors,
+    streams,
+)
+
+_TOPICS = (
+    inventory,
+    counters,
+    history,
+    features,
+    events,
+    dashboards,
+    neighbors,
+    live,
+    streams,
+    models,
+)
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every query by name."""
+    return {
+        name: member
+        for topic in _TOPICS
+        for name, member in vars(topic).items()
+        if inspect.isfunction(member) and member.__module__ == topic.__name__ and name[0] != "_"
+    }

@@ -1,28 +1,16 @@
 """Raw counter files: curating them, auditing them and exporting measurements again."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from celltide.functions.parsing import read_text
+from celltide.jobs import exports
 from celltide.jobs.curation import curate_files
-from celltide.jobs.rebuild import rebuild, rebuild_summary
+from celltide.jobs.rebuild import rebuild_from_files, rebuild_summary
 from celltide.plans import capacity, feed_audits
 from celltide.plans.network import Network
 from celltide.queries.inputs import counter_files
-from celltide.schemas import (
-    CORE_PROBES,
-    HISTORY,
-    QUARANTINE,
-    STRING,
-    TIME,
-    TIMESTAMP,
-    TOPOLOGY,
-    extend,
-)
+from celltide.schemas import CORE_PROBES, HISTORY, QUARANTINE, TOPOLOGY
 from celltide.sinks.counter_xml import export_counter_files
-from celltide.sinks.csv_files import export_monthly_csv
 from celltide.sources.counter_xml import parse_counter_files
-from celltide.sources.files import read_csv
 from celltide.storage.scratch import scratch_folder
 from celltide.storage.warehouse import Tables, Warehouse, open_tables
 
@@ -40,7 +28,7 @@ def quarantine_counters(spark: SparkSession, source: str) -> DataFrame:
 def rebuild_from_raw_counters(spark: SparkSession, source: str) -> DataFrame:
     """What a rebuild of the fact table and the feature store holds per cell and date."""
     data, warehouse = open_tables(spark, source), Warehouse.scratch(spark)
-    rebuild(counter_files(data), Network.read(data), warehouse)
+    rebuild_from_files(counter_files(data), Network.read(data), warehouse)
     return rebuild_summary(warehouse)
 
 
@@ -68,14 +56,27 @@ def export_counter_xml(spark: SparkSession, source: str, folder: str | None = No
     return export_counter_files(history, folder or scratch_folder(spark, "counter-export"))
 
 
+def counter_export_reconciliation(
+    spark: SparkSession, source: str, folder: str | None = None
+) -> DataFrame:
+    """Per cell and month, whether the XML exchange files read back as exactly the stored rows.
+
+    Without a ``folder`` of earlier exports, the fact table is first exported to scratch space.
+    """
+    history = open_tables(spark, source).read(HISTORY)
+    if folder is None:
+        folder = scratch_folder(spark, "counter-export")
+        export_counter_files(history, folder)
+    return exports.reconcile_counter_export(history, folder)
+
+
 def export_core_probes_monthly(
     spark: SparkSession, source: str, folder: str | None = None
 ) -> DataFrame:
     """The core-network probes as they read back from an export into monthly gzip CSV folders."""
     folder = folder or scratch_folder(spark, "probe-export")
-    probes = open_tables(spark, source).read(CORE_PROBES)
-    export_monthly_csv(probes, read_text(F.col(TIME), TIMESTAMP), folder)
-    return read_csv(spark, folder, extend(CORE_PROBES.schema, month=STRING))
+    exports.export_probes(open_tables(spark, source).read(CORE_PROBES), folder)
+    return exports.read_exported_probes(spark, folder)
 
 
 def _curated(data: Tables) -> Warehouse:

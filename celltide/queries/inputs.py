@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from celltide.operators.layout import spread
-from celltide.schemas import COUNTER_FILES, TOWER_MESSAGES, TableSpec
+from celltide.plans.windows import live_windows
+from celltide.schemas import COUNTER_FILES, LIVE_WINDOWS, TOWER_MESSAGES, TableSpec
 from celltide.sources.tower_csv import parse_timed_readings
 from celltide.storage.warehouse import Tables, Warehouse
 
@@ -17,6 +18,11 @@ def timed_readings(data: Tables) -> DataFrame:
     return parse_timed_readings(spread(data.read(TOWER_MESSAGES)), keep=["arrived_at"])
 
 
+def recorded_windows(data: Tables) -> DataFrame:
+    """The live table, or where there is none, the windows of the recorded tower readings."""
+    return data.read(LIVE_WINDOWS) if data.has(LIVE_WINDOWS) else live_windows(timed_readings(data))
+
+
 def working_copy(data: Tables, spec: TableSpec) -> Warehouse:
     """A scratch warehouse that holds a copy of one table, for a job that changes it in place."""
     warehouse = Warehouse.scratch(data.spark)

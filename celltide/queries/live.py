@@ -9,7 +9,7 @@ from celltide.plans import operations
 from celltide.plans.feed_audits import lateness_audit
 from celltide.plans.windows import ended_by, live_windows
 from celltide.queries.defaults import NOW, OPERATIONS_ZONE, STADIUM_CELL
-from celltide.queries.inputs import timed_readings
+from celltide.queries.inputs import recorded_windows, timed_readings
 from celltide.schemas import CALENDAR, HISTORY, LIVE_WINDOWS, SCORE_REQUESTS, TOPOLOGY
 from celltide.storage.warehouse import Warehouse, open_tables
 
@@ -18,21 +18,21 @@ def latest_live_windows(
     spark: SparkSession, source: str, now: datetime = NOW, zone: str = OPERATIONS_ZONE
 ) -> DataFrame:
     """Every cell's three most recent live windows, with their start in local time."""
-    windows = live_windows(timed_readings(open_tables(spark, source)))
+    windows = recorded_windows(open_tables(spark, source))
     return operations.latest_windows(windows, now, zone)
 
 
 def live_event_report(spark: SparkSession, source: str, now: datetime = NOW) -> DataFrame:
     """The five newest, most loaded live windows at venues with an event under way."""
     data = open_tables(spark, source)
-    windows = live_windows(timed_readings(data))
+    windows = recorded_windows(data)
     return operations.event_report(windows, data.read(TOPOLOGY), data.read(CALENDAR), now)
 
 
 def request_context_lookup(spark: SparkSession, source: str) -> DataFrame:
     """Each scoring request with its cell's latest window and active event as of that moment."""
     data = open_tables(spark, source)
-    requests, windows = data.read(SCORE_REQUESTS), live_windows(timed_readings(data))
+    requests, windows = data.read(SCORE_REQUESTS), recorded_windows(data)
     return operations.request_context(requests, windows, data.read(TOPOLOGY), data.read(CALENDAR))
 
 
@@ -41,7 +41,7 @@ def live_windows_override(
 ) -> DataFrame:
     """The live table after one cell's windows have been replaced by a hand-made spike."""
     warehouse = Warehouse.scratch(spark)
-    windows = live_windows(timed_readings(open_tables(spark, source)))
+    windows = recorded_windows(open_tables(spark, source))
     warehouse.table(LIVE_WINDOWS).replace(ended_by(windows, now))
     override_live_cell(warehouse, cell_id, now)
     return warehouse.read(LIVE_WINDOWS).drop("readings", "window_date")

@@ -94,8 +94,7 @@ def stream_meltdown_scoring(spark: SparkSession, source: str) -> DataFrame:
     """Every live window as scored by the stream, under a freshly trained and saved model."""
     data = open_tables(spark, source)
     runner = StreamRunner(_with_meltdown_model(data), drain=True)
-    messages = replay(data, TOWER_MESSAGES)
-    await_all(start_meltdown_scoring(runner, messages, data.read(TOPOLOGY), data.read(CALENDAR)))
+    await_all(start_meltdown_scoring(runner, replay(data, TOWER_MESSAGES), data))
     return runner.warehouse.read(MELTDOWN_SCORES).drop("window_date")
 
 
@@ -122,7 +121,8 @@ def per_cell_load_forecast(
 
 
 def _normal_examples(data: Tables) -> DataFrame:
-    return meltdown.normal_examples(data.read(HISTORY), data.read(TOPOLOGY), data.read(CALENDAR))
+    tables = map(data.read, (HISTORY, TOPOLOGY, CALENDAR))
+    return meltdown.normal_examples(meltdown.needed_features(*tables))
 
 
 def _with_meltdown_model(data: Tables) -> Warehouse:

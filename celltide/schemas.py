@@ -359,3 +359,12 @@ MODEL_METRICS = TableSpec(
     "model_metrics",
     columns(model=STRING, trained_at=TIMESTAMP, settings=STRING, metric=STRING, value=DOUBLE),
 )
+
+
+def table_named(name: str) -> TableSpec:
+    """The declaration of a table, given the name that it has in a warehouse."""
+    declared = [value for value in globals().values() if isinstance(value, TableSpec)]
+    for spec in declared:
+        if spec.name == name:
+            return spec
+    raise ValueError(f"no table {name!r}; there are {sorted({spec.name for spec in declared})}")

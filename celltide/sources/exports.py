@@ -1,21 +1,32 @@
 """Exports of the planning systems: CSV inventories and JSON event lists."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from celltide.functions.parsing import looks_like, read_text, split_csv, split_lines
 from celltide.functions.strict_json import element_fields, parse_array, parsed_array, read_field
 from celltide.operators.layout import evaluate_once
-from celltide.schemas import DOUBLE, INT, STRING
+from celltide.schemas import DOUBLE, INT, STRING, columns
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
+def read_csv_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """One typed row per non-empty data line of the CSV files in a folder, however large they are.
+
+    Empty, missing and unreadable fields are null, and surplus fields are ignored. The job fails on
+    a header that names other columns, since the values below it would be misplaced.
+    """
+    as_text = columns(**dict.fromkeys(schema.names, STRING))
+    lines = spark.read.csv(folder, as_text, header=True, enforceSchema=False, escape='"')
+    return lines.select(*(read_text(F.col(f.name), f.dataType).alias(f.name) for f in schema))
+
+
 def parse_csv_files(files: DataFrame, schema: StructType) -> DataFrame:
-    """One typed row per non-empty data line. Each file's own header says which field is which.
+    """Like :func:`read_csv_folder`, for small files that have been packed into a table.
 
-    Empty, missing and unreadable fields are null, and surplus fields are ignored.
+    Each file's own header says which field is which.
     """
 
     def value(field: StructField) -> Column:

@@ -24,6 +24,8 @@ def read_text_files(
     """
     reader = spark.readStream if streaming else spark.read
     settings = {"wholetext": "true", "recursiveFileLookup": "true", "pathGlobFilter": pattern}
+    # By default a stream skips files stamped a week before the newest, as late copies may be.
+    settings["maxFileAge"] = "36500d"
     texts = reader.format("text").options(**{**settings, **options}).load(folder)
     escaped = F.parse_url(F.col("_metadata.file_path"), F.lit("PATH"))
     path = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))

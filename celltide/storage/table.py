@@ -134,9 +134,11 @@ class Table:
     def replace(self, rows: DataFrame, rows_per_file: int | None = None) -> None:
         """Create or replace the whole table. ``rows`` may be read from the table itself.
 
-        They fill a second table, which takes over the name only once it is complete.
+        They fill a second table, which takes over the name only once it is complete. The replaced
+        one stays available as ``<name>__previous``, and its rules on nulls carry over.
         """
-        self._swap_in(self.declared, _prepare(rows, self.declared, rows_per_file))
+        spec = self.declared.requiring(self.spec.required) if self.exists() else self.declared
+        self._swap_in(spec, _prepare(rows, spec, rows_per_file))
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Add rows. With a ``load_id`` they are added once, however often the call is repeated.
@@ -148,8 +150,8 @@ class Table:
         if load_id is None:
             _insert(_prepare(rows, spec), self.name)
             return
-        staging = Folder(self.spark, f"{self._home}/loads/{load_id}")
-        if not staging.exists("_SUCCESS"):
+        staging = self._staging(load_id)
+        if not self.has_load(load_id):
             (
                 _prepare(rows, spec)
                 .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
@@ -163,7 +165,13 @@ class Table:
                 staging.move(name, data)
             self.spark.catalog.refreshTable(self.name)
 
-    def overwrite_partitions(self, scope: Column, rows: DataFrame) -> None:
+    def has_load(self, load_id: str) -> bool:
+        """Whether the rows of a named load have been written, so that a repeat won't read them."""
+        return self._staging(load_id).exists("_SUCCESS")
+
+    def overwrite_partitions(
+        self, scope: Column, rows: DataFrame, rows_per_file: int | None = None
+    ) -> None:
         """Make ``rows`` the content of the partitions that ``scope`` selects.
 
         ``scope`` is a condition on partition columns, and every row must satisfy it.
@@ -174,9 +182,9 @@ class Table:
         before = {row[0] for row in stored.select(partition).distinct().collect()}
 
         rows = insist(rows, scope, f"a row lies outside the replaced part of {spec.name}")
-        written = Observation()
-        observed = _prepare(rows, spec).observe(written, F.collect_set(partition).alias("to"))
-        _insert(observed, self.name, overwrite=True)
+        prepared, written = _prepare(rows, spec, rows_per_file), Observation()
+        prepared = prepared.observe(written, F.collect_set(partition).alias("to"))
+        _insert(prepared, self.name, overwrite=True)
 
         # Spark leaves a partition alone when it gets no new row, so those are emptied one by one.
         nulls = ", ".join("NULL" for name in spec.schema.names if name not in spec.partition_by)
@@ -204,6 +212,9 @@ class Table:
         kept = stored.where(scope).join(rows.select(key), key, "left_anti")
         self._rewrite(scope, kept.unionByName(rows))
 
+    def _staging(self, load_id: str) -> Folder:
+        return Folder(self.spark, f"{self._home}/loads/{load_id}")
+
     def _scope_of(self, rows: DataFrame) -> Column:
         """A condition that selects the top-level partitions in which ``rows`` lie."""
         partition_by = self.spec.partition_by

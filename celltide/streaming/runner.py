@@ -63,7 +63,14 @@ class StreamRunner:
         Spark's file sink would claim the folder for itself and hide every other writer's files.
         """
         table = self.warehouse.table(spec).create()
-        return self.start(name, rows, lambda batch: table.append(batch.rows, batch.load_id))
+
+        def store(batch: MicroBatch) -> None:
+            if table.has_load(batch.load_id):
+                # Spark saves a stream's state only while the micro-batch's rows are computed.
+                batch.rows.write.format("noop").mode("append").save()
+            table.append(batch.rows, batch.load_id)
+
+        return self.start(name, rows, store)
 
 
 def await_all(*queries: StreamingQuery) -> None:

@@ -5,25 +5,31 @@ from pyspark.sql.streaming import StreamingQuery
 
 from celltide.ml import meltdown
 from celltide.ml.registry import load_model
+from celltide.operators.layout import cached
 from celltide.plans.windows import LIVE_LATENESS
-from celltide.schemas import MELTDOWN_SCORES
+from celltide.schemas import CALENDAR, MELTDOWN_SCORES, TOPOLOGY
 from celltide.sources.tower_csv import parse_timed_readings
-from celltide.streaming.runner import StreamRunner
+from celltide.storage.warehouse import Tables
+from celltide.streaming.runner import MicroBatch, StreamRunner
 
 
 def start_meltdown_scoring(
-    runner: StreamRunner,
-    messages: DataFrame,
-    topology: DataFrame,
-    calendar: DataFrame,
-    lateness: str = LIVE_LATENESS,
+    runner: StreamRunner, messages: DataFrame, tables: Tables, lateness: str = LIVE_LATENESS
 ) -> StreamingQuery:
     """Append each closed window with its meltdown probability under the saved model.
 
     The plan is the one that batch scoring uses. Earlier loads are part of each open window's
-    state, so they survive a restart with it.
+    state, so they survive a restart with it. Inventory and calendar are read from ``tables``
+    whenever windows close, so an event that is added while the stream runs counts at once.
     """
     model = load_model(runner.warehouse, meltdown.MODEL)
+    scores = runner.warehouse.table(MELTDOWN_SCORES).create()
+
+    def store(batch: MicroBatch) -> None:
+        with cached(batch.rows) as closed:
+            if closed.count():
+                context = tables.read(TOPOLOGY), tables.read(CALENDAR)
+                scores.append(meltdown.score_windows(closed, *context, model), batch.load_id)
+
     windows = meltdown.scoring_windows(parse_timed_readings(messages), lateness)
-    scores = meltdown.score_windows(windows, topology, calendar, model)
-    return runner.append("meltdown_scoring", scores, MELTDOWN_SCORES)
+    return runner.start("meltdown_scoring", windows, store)

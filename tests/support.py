@@ -1,6 +1,8 @@
 """Building small inputs and comparing results."""
 
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -53,7 +55,7 @@ def topology_of(spark: SparkSession, **venue_by_cell: str | None) -> DataFrame:
     return frame(spark, TOPOLOGY.schema, cells)
 
 
-def event(event_id: str, venue: str | None, start, end, surge=None, attendance=None, **more) -> dict:
+def event(event_id, venue, start, end, surge=None, attendance=None, **more) -> dict:
     return {
         "event_id": event_id,
         "venue_id": venue,
@@ -69,6 +71,11 @@ def calendar_of(spark: SparkSession, *events: dict) -> DataFrame:
     return frame(spark, CALENDAR.schema, list(events))
 
 
+def reading(cell: str, time: datetime, uplink: float, load: float = 50) -> str:
+    """One line of a tower payload in the standard layout."""
+    return f"{cell},{time.isoformat()},LTE,{load},{uplink},100,20,10,100"
+
+
 def messages_of(spark: SparkSession, *payloads: str | bytes | None) -> DataFrame:
     encoded = (p.encode() if isinstance(p, str) else p for p in payloads)
     return frame(spark, MESSAGE, [(number, at(number), p) for number, p in enumerate(encoded)])
@@ -84,6 +91,18 @@ def in_order(rows) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The text that ``explain`` prints."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+def data_files(location: str) -> set[Path]:
+    """The Parquet files below a local folder."""
+    return set(Path(location.removeprefix("file:")).rglob("*.parquet"))
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view on each Parquet table of the folder."""
     connection = duckdb.connect()
