@@ -13,6 +13,7 @@ from celltide.cli import batch, streams
 from celltide.cli.arguments import add_command, call_command
 from celltide.queries import all_queries
 from celltide.session import build_session
+from celltide.storage.scratch import temporary_intermediates
 from celltide.storage.warehouse import Warehouse
 from celltide.streaming.runner import TRIGGER_SECONDS, StreamRunner
 
@@ -23,7 +24,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("celltide").setLevel(logging.INFO)
     with_metastore = {"spark.sql.catalogImplementation": "hive"}
-    arguments.run(spark or build_session(f"celltide {arguments.name}", with_metastore), arguments)
+    spark = spark or build_session(f"celltide {arguments.name}", with_metastore)
+    with temporary_intermediates(spark):
+        arguments.run(spark, arguments)
 
 
 def build_parser() -> ArgumentParser:

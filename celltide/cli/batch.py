@@ -16,6 +16,7 @@ from celltide.operators.sampling import with_stored_row_id
 from celltide.plans.history import filed_on
 from celltide.plans.neighbors import NEIGHBORS_PER_CELL
 from celltide.plans.network import Network
+from celltide.plans.windows import KPI_WINDOW
 from celltide.schemas import CALENDAR, HISTORY, TOPOLOGY, TableSpec
 from celltide.sinks.counter_xml import export_counter_files
 from celltide.sinks.messages import MessageSink
@@ -84,9 +85,14 @@ def add_feature_day(warehouse: Warehouse, day: date) -> None:
     features.add_feature_day(warehouse.read(HISTORY), Network.read(warehouse), warehouse, day)
 
 
-def add_kpi_day(warehouse: Warehouse, day: date) -> None:
-    """Add one day's five-minute windows to the KPI table."""
-    kpis.add_kpi_day(warehouse.read(HISTORY), warehouse, day)
+def add_kpi_day(
+    warehouse: Warehouse,
+    day: date,
+    window_seconds: int = KPI_WINDOW,
+    anomaly_above: float | None = None,
+) -> None:
+    """Add one day's windows to the KPI table, optionally flagging those with a high load."""
+    kpis.add_kpi_day(warehouse.read(HISTORY), warehouse, day, window_seconds, anomaly_above)
 
 
 def ingest_events(warehouse: Warehouse, day: date, publish_to: str | None = None) -> None:

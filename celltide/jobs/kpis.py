@@ -7,18 +7,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celltide.plans.history import filed_on
-from celltide.plans.windows import kpi_windows
+from celltide.plans.windows import KPI_WINDOW, kpi_windows
 from celltide.schemas import KPI_WINDOWS
 from celltide.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 
-def add_kpi_day(history: DataFrame, warehouse: Warehouse, day: date) -> None:
+def add_kpi_day(
+    history: DataFrame,
+    warehouse: Warehouse,
+    day: date,
+    window_seconds: int = KPI_WINDOW,
+    anomaly_above: float | None = None,
+) -> None:
     """Add the KPI windows of the rows filed under ``day``, in place of any earlier run for it."""
     rows = filed_on(history, day)
     if rows.isEmpty():
         logger.warning("No measurements are filed under %s; no KPI windows written", day)
         return
-    windows = kpi_windows(rows).withColumn("run_date", F.lit(day))
+    windows = kpi_windows(rows, window_seconds, anomaly_above).withColumn("run_date", F.lit(day))
     warehouse.table(KPI_WINDOWS).create().overwrite_partitions(F.col("run_date") == day, windows)

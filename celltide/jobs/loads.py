@@ -35,7 +35,7 @@ def load_calendar(files: DataFrame, warehouse: Warehouse) -> None:
 
     A damaged file does not fail the load; it is listed in the ``unreadable_files`` table.
     """
-    warehouse.table(CALENDAR).replace(parse_json_files(files, CALENDAR.schema))
+    warehouse.table(CALENDAR).replace(parse_json_files(spread(files), CALENDAR.schema))
     report = warehouse.table(UNREADABLE_FILES)
     report.replace(unreadable_json_files(files))
     if skipped := report.read().count():

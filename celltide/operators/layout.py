@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from celltide.functions.clock import moment
-from celltide.operators.joins import estimated_bytes
+from celltide.operators.joins import estimated_bytes, join_dimension
+from celltide.storage.scratch import materialize
 
 # Input per core below which a scan may have too few splits to keep the cluster busy.
 _BYTES_PER_CORE = 32 * 2**20
@@ -72,12 +73,12 @@ def size_files(
     """
     if rows_per_file is None:
         return rows.hint("rebalance", *partition_by)
-    # The struct lets partitions with a null value match their own count.
-    keyed = rows.withColumn("_folder", F.struct(*partition_by))
+    # Hashing lets partitions with a null value match their own count.
+    keyed = rows.withColumn("_folder", F.xxhash64(*partition_by, *map(F.isnull, partition_by)))
     files = keyed.groupBy("_folder").agg(F.ceil(F.count("*") / rows_per_file).alias("_files"))
+    drawn = keyed.withColumn("_draw", F.xxhash64(F.spark_partition_id(), *rows.columns))
     return (
-        keyed.withColumn("_draw", F.xxhash64(F.spark_partition_id(), *rows.columns))
-        .join(files, "_folder")
+        join_dimension(drawn, materialize(files, "file-counts"), ["_folder"], salt_by="_draw")
         .repartition("_folder", F.pmod("_draw", "_files"))
         .select(rows.columns)
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from celltide.functions.geo import great_circle_km, unit_vector
 from celltide.operators.joins import join_dimension
 from celltide.operators.ranking import top_per_key
+from celltide.operators.skew import shuffle_partitions
 from celltide.storage.scratch import materialize, materialize_and_measure
 
 LEAF_POINTS = 64
@@ -44,6 +45,8 @@ def nearest_neighbors(points: DataFrame, count: int, leaf_points: int = LEAF_POI
     leaf_level = min((crowded.level or 0) + 1, _DEEPEST_LEVEL)
 
     searches = targets.where(F.col("_nth") == 1).select(*_PLACE, *_AXES, _cube(0).alias("_cube"))
+    # Searches are few but fan out, which adaptive execution cannot foresee.
+    searches = searches.repartition(shuffle_partitions(searches), *_PLACE)
     for level in range(1, leaf_level + 1):
         searches = _descend(searches, cubes.where(F.col("_level") == level), listed)
     leaves = targets.select(

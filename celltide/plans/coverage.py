@@ -12,6 +12,7 @@ from celltide.operators.quality import all_present
 from celltide.operators.timeseries import periods_between
 from celltide.plans.history import SLOT, slot_of, slot_start
 from celltide.schemas import CELL, LOAD, TIME
+from celltide.storage.scratch import materialize
 
 
 def reporting_grid(
@@ -53,22 +54,25 @@ def gaps(history: DataFrame) -> DataFrame:
 def outages(history: DataFrame) -> DataFrame:
     """One row per incident: when a cell went down and when it was next seen working.
 
-    The reports of one incident are exactly those that share their next working report.
+    Every report is first filed under the last time at which its cell was down, which leaves one
+    row per such time. The times of one incident are those that share their next working report.
     """
-    states = (
-        history.where(all_present(CELL, TIME, "is_outage"))
-        .groupBy(CELL, TIME)
-        .agg(F.bool_or("is_outage").alias("down"))
+    reports = history.select(CELL, TIME, "is_outage").dropna()
+    last_down = {"down_at": (F.max, F.when(F.col("is_outage"), F.col(TIME)))}
+    down_times = (
+        with_running(reports, CELL, [TIME, F.desc("is_outage")], last_down)
+        .where(F.isnotnull("down_at"))
+        .groupBy(CELL, "down_at")
+        .agg(F.min(F.nullif(TIME, "down_at")).alias("up_at"))
     )
-    next_working = {"recovered_at": (F.min, F.when(~F.col("down"), F.col(TIME)))}
+    next_working = {"recovered_at": (F.min, F.col("up_at"))}
     duration = minutes_between(F.col("first_down"), F.col("recovered_at")).alias("outage_minutes")
     return (
-        with_running(states, CELL, [F.desc(TIME)], next_working)
-        .where("down")
+        with_running(materialize(down_times, "down-times"), CELL, [F.desc("down_at")], next_working)
         .groupBy(CELL, "recovered_at")
         .agg(
-            F.min(TIME).alias("first_down"),
-            F.max(TIME).alias("last_down"),
+            F.min("down_at").alias("first_down"),
+            F.max("down_at").alias("last_down"),
             F.count("*").alias("down_reports"),
         )
         .select(CELL, "first_down", "last_down", "down_reports", "recovered_at", duration)

@@ -14,7 +14,7 @@ from celltide.operators.quality import first_broken_rule
 from celltide.plans.curation import quality_rules
 from celltide.plans.network import with_topology
 from celltide.plans.windows import LIVE_SLIDE, LIVE_WINDOW
-from celltide.schemas import CELL, DAY_FILED, TIME
+from celltide.schemas import CELL, DAY_FILED, READING, TIME
 from celltide.sources.counter_xml import is_complete_document, parse_counter_files
 from celltide.storage.scratch import materialize
 
@@ -75,6 +75,30 @@ def file_audit(files: DataFrame) -> DataFrame:
     )
 
 
+def layout_audit(readings: DataFrame) -> DataFrame:
+    """Per ``layout`` of the tower payloads: who sends it, and how it departs from the standard.
+
+    ``moved_fields`` counts the standard fields that a reader going by position would misplace.
+    """
+    standard = F.lit(READING.names)
+    has_moved = (
+        (~F.array_position("layout", name).isin(0, place)).cast("int")
+        for place, name in enumerate(READING.names, start=1)
+    )
+    senders = readings.groupBy("layout", CELL).count()
+    layouts = senders.groupBy("layout").agg(
+        F.count("*").alias("cells"), F.sum("count").alias("readings")
+    )
+    return layouts.select(
+        F.array_join("layout", ",").alias("layout"),
+        "cells",
+        "readings",
+        F.array_join(F.array_except(standard, "layout"), ",").alias("missing_fields"),
+        F.array_join(F.array_except("layout", standard), ",").alias("extra_fields"),
+        sum(has_moved).alias("moved_fields"),
+    )
+
+
 def lateness_audit(
     readings: DataFrame, delays: Sequence[int] = (1, 10), trigger_seconds: int = 30
 ) -> DataFrame:

@@ -49,8 +49,9 @@ def slot_loads(history: DataFrame) -> DataFrame:
 
     However often a cell reports, it has at most 96 of these rows a day, so no cell is hot here.
     """
-    measured = on_air(history).where(F.isnotnull(LOAD))
-    return measured.groupBy(CELL, slot_of()).agg(F.avg(LOAD).alias(SLOT_LOAD))
+    # A join would add the check on the slot to one side only, and both could not share a shuffle.
+    measured = on_air(history).withColumn(SLOT, slot_of()).where(all_present(LOAD, SLOT))
+    return measured.groupBy(CELL, SLOT).agg(F.avg(LOAD).alias(SLOT_LOAD))
 
 
 def slot_load_before(seconds: int) -> Column:

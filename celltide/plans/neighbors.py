@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from celltide.functions.clock import DAY, QUARTER_HOUR
 from celltide.functions.geo import great_circle_km
 from celltide.functions.numeric import clamp
 from celltide.functions.radio import SATURATED_LOAD
 from celltide.operators.graph import nearest_source, with_component_totals
 from celltide.operators.joins import join_dimension
+from celltide.operators.layout import evaluate_once
 from celltide.operators.nearest import nearest_neighbors
+from celltide.operators.quality import all_present
 from celltide.plans.history import SLOT, SLOT_LOAD, slot_loads, slot_start
 from celltide.plans.network import VENUE
 from celltide.schemas import CELL, NEIGHBOR
@@ -71,7 +74,7 @@ def congestion_areas(history: DataFrame, neighbors: DataFrame) -> DataFrame:
     """Per quarter hour, the saturated cells grouped into areas that links hold together."""
     congested = materialize(_congested(slot_loads(history)), "congested")
     ends = congested.select(CELL, SLOT)
-    edges = join_dimension(ends, proper_links(neighbors), [CELL], salt_by=SLOT).join(
+    edges = join_dimension(ends, proper_links(neighbors), [CELL], salt_by=None).join(
         ends.toDF(NEIGHBOR, SLOT), [NEIGHBOR, SLOT], "left_semi"
     )
     areas = with_component_totals(
@@ -92,7 +95,7 @@ def offload_options(history: DataFrame, neighbors: DataFrame) -> DataFrame:
     is_free = theirs < SATURATED_LOAD
     best = F.min(F.when(is_free, F.struct(theirs, NEIGHBOR)))
     return (
-        join_dimension(_congested(loads), proper_links(neighbors), [CELL], "left", salt_by=SLOT)
+        join_dimension(_congested(loads), proper_links(neighbors), [CELL], "left", salt_by=None)
         .join(loads.toDF(NEIGHBOR, SLOT, "neighbor_load"), [NEIGHBOR, SLOT], "left")
         .groupBy(CELL, slot_start(), SLOT_LOAD)
         .agg(
@@ -105,22 +108,39 @@ def offload_options(history: DataFrame, neighbors: DataFrame) -> DataFrame:
 
 
 def lagged_correlation(history: DataFrame, neighbors: DataFrame) -> DataFrame:
-    """Per link: how well the neighbor's load a quarter hour earlier tracks the cell's load."""
+    """Per link: how well the neighbor's load a quarter hour earlier tracks the cell's load.
+
+    Loads travel along the links as one array per cell and day, not as one row per quarter hour.
+    """
     links, loads = proper_links(neighbors), slot_loads(history)
-    earlier = loads.select(CELL, F.col(SLOT) + 1, SLOT_LOAD).toDF(NEIGHBOR, SLOT, "earlier")
-    sides = (SLOT_LOAD, "earlier")
+    own = _day_series(loads).toDF(CELL, "day", "own")
+    earlier = _day_series(loads.withColumn(SLOT, F.col(SLOT) + 1)).toDF(NEIGHBOR, "day", "earlier")
+    sides = ["own", "earlier"]
     # ``corr`` itself fails with a division by zero when one side is constant.
     own_spread, their_spread = (F.when(F.min(s) < F.max(s), F.stddev_pop(s)) for s in sides)
     correlation = F.try_divide(F.covar_pop(*sides), own_spread * their_spread)
     measured = (
-        join_dimension(loads, links, [CELL], salt_by=SLOT)
-        .join(earlier, [NEIGHBOR, SLOT])
+        join_dimension(own, links, [CELL], salt_by=None)
+        .join(earlier, [NEIGHBOR, "day"])
+        .select(*LINK, F.inline(F.arrays_zip(*sides)))
+        .where(all_present(*sides))
         .groupBy(LINK)
         .agg(F.count("*").alias("points"), clamp(correlation, -1.0, 1.0).alias("correlation"))
     )
     return links.join(measured, LINK, "left").fillna({"points": 0})
 
 
+def _day_series(loads: DataFrame) -> DataFrame:
+    """Per cell and day, the load of each of its quarter hours in order, null where unknown."""
+    slots = DAY // QUARTER_HOUR
+    entries = F.collect_list(F.struct(F.pmod(SLOT, F.lit(slots)), SLOT_LOAD))
+    days = loads.groupBy(CELL, F.floor(F.col(SLOT) / slots).alias("day")).agg(
+        F.map_from_entries(entries).alias("known")
+    )
+    series = F.transform(F.sequence(F.lit(0), F.lit(slots - 1)), lambda slot: F.col("known")[slot])
+    return evaluate_once(days, series=series).drop("known")
+
+
 def _congested(loads: DataFrame) -> DataFrame:
     return loads.where(F.col(SLOT_LOAD) >= SATURATED_LOAD)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from celltide.jobs.loads import load_csv_table
+from celltide.operators.layout import spread
 from celltide.plans import inventory
 from celltide.plans.calendar import EVENT
 from celltide.plans.history import GRAIN
@@ -26,7 +27,7 @@ def load_neighbors(spark: SparkSession, source: str) -> DataFrame:
 def csv_schema_inference(spark: SparkSession, source: str) -> DataFrame:
     """The type that each exported CSV column would get, and the values that decide it."""
     files = open_tables(spark, source).read(EXPORT_FILES)
-    return infer_csv_types(in_folders(files, "topology", "neighbors"))
+    return infer_csv_types(spread(in_folders(files, "topology", "neighbors")))
 
 
 def load_check_report(spark: SparkSession, source: str) -> DataFrame:

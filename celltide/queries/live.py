@@ -5,12 +5,21 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from celltide.jobs.maintenance import override_live_cell
+from celltide.operators.layout import spread
 from celltide.plans import operations
-from celltide.plans.feed_audits import lateness_audit
+from celltide.plans.feed_audits import lateness_audit, layout_audit
 from celltide.plans.windows import ended_by, live_windows
 from celltide.queries.defaults import NOW, OPERATIONS_ZONE, STADIUM_CELL
 from celltide.queries.inputs import recorded_windows, timed_readings
-from celltide.schemas import CALENDAR, HISTORY, LIVE_WINDOWS, SCORE_REQUESTS, TOPOLOGY
+from celltide.schemas import (
+    CALENDAR,
+    HISTORY,
+    LIVE_WINDOWS,
+    SCORE_REQUESTS,
+    TOPOLOGY,
+    TOWER_MESSAGES,
+)
+from celltide.sources.tower_csv import parse_readings
 from celltide.storage.warehouse import Warehouse, open_tables
 
 
@@ -55,3 +64,9 @@ def rolling_windows_replay(spark: SparkSession, source: str) -> DataFrame:
 def late_reading_audit(spark: SparkSession, source: str) -> DataFrame:
     """Per cell, the readings that the live windows lose at one and at ten minutes of lateness."""
     return lateness_audit(timed_readings(open_tables(spark, source)))
+
+
+def tower_layout_audit(spark: SparkSession, source: str) -> DataFrame:
+    """The field layouts in which towers send their readings, and how each differs from the norm."""
+    messages = spread(open_tables(spark, source).read(TOWER_MESSAGES))
+    return layout_audit(parse_readings(messages, keep=["layout"]))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from celltide.ml import baselines, datasets, forecast, meltdown, per_cell, saturation
 from celltide.ml.boosting import SEED
 from celltide.ml.datasets import POSITION, TimeSplit
+from celltide.ml.registry import load_model
 from celltide.operators.sampling import ROW_ID, with_stored_row_id
 from celltide.plans.event_effects import with_active_events
 from celltide.plans.features import with_load_history
@@ -21,6 +22,7 @@ from celltide.schemas import (
     LOAD,
     MELTDOWN_ALERTS,
     MELTDOWN_SCORES,
+    SCORE_REQUESTS,
     TIME,
     TOPOLOGY,
     TOWER_MESSAGES,
@@ -90,6 +92,14 @@ def meltdown_score_latest(spark: SparkSession, source: str, now: datetime = NOW)
     return warehouse.read(MELTDOWN_ALERTS)
 
 
+def meltdown_score_requests(spark: SparkSession, source: str) -> DataFrame:
+    """The answer to every operator's request, as of its own moment, from a fresh saved model."""
+    data = open_tables(spark, source)
+    model = load_model(_with_meltdown_model(data), meltdown.MODEL)
+    requests, topology, calendar = map(data.read, (SCORE_REQUESTS, TOPOLOGY, CALENDAR))
+    return meltdown.answer_requests(requests, timed_readings(data), topology, calendar, model)
+
+
 def stream_meltdown_scoring(spark: SparkSession, source: str) -> DataFrame:
     """Every live window as scored by the stream, under a freshly trained and saved model."""
     data = open_tables(spark, source)

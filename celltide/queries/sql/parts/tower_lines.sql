@@ -5,9 +5,7 @@ WITH payloads AS (
 ), numbered AS (
     SELECT message_id, arrived_at,
            CASE WHEN split_part(lines[1], ',', 1) = 'cell_id' THEN string_split(lines[1], ',')
-                ELSE ['cell_id', 'collection_timestamp', 'technology', 'dl_prb_utilization_pct',
-                      'ul_prb_utilization_pct', 'dl_throughput_mbps', 'active_ue_count',
-                      'rrc_connected_avg', 'availability_pct'] END AS names,
+                ELSE {{standard_layout}} END AS names,
            unnest(lines) AS line,
            generate_subscripts(lines, 1) AS line_number
     FROM payloads

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -31,5 +32,6 @@ def build_session(
 def run_side_by_side(spark: SparkSession, tasks: Sequence[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark jobs together, wait for all and raise the first failure."""
     with ThreadPoolExecutor(len(tasks)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        in_session = (inheritable_thread_target(spark)(task) for task in tasks)
+        running = [pool.submit(copy_context().run, task) for task in in_session]
     return [task.result() for task in running]

@@ -33,7 +33,7 @@ def parse_csv_files(files: DataFrame, schema: StructType) -> DataFrame:
         text = F.get("fields", (F.array_position("names", field.name) - 1).cast("int"))
         return read_text(text, field.dataType).alias(field.name)
 
-    return _csv_lines(files).select(*map(value, schema))
+    return _csv_lines(files).where("is_data").select(*map(value, schema))
 
 
 def infer_csv_types(files: DataFrame) -> DataFrame:
@@ -45,6 +45,7 @@ def infer_csv_types(files: DataFrame) -> DataFrame:
         F.substring_index("file_path", "/", 1).alias("folder"),
         F.posexplode("names").alias("position", "column_name"),
         "fields",
+        "is_data",
     )
     text = read_text(F.get("fields", F.col("position")), STRING)
     is_whole, is_number = read_text(text, INT).isNotNull(), looks_like(text, DOUBLE)
@@ -62,7 +63,7 @@ def infer_csv_types(files: DataFrame) -> DataFrame:
     )
     return (
         cells.groupBy("folder", "column_name")
-        .agg(*(F.count_if(condition).alias(name) for name, condition in counts.items()))
+        .agg(*(F.count_if(F.col("is_data") & found).alias(name) for name, found in counts.items()))
         .select("folder", "column_name", inferred.alias("inferred_type"), *counts)
     )
 
@@ -95,11 +96,12 @@ def _with_elements(files: DataFrame) -> DataFrame:
 
 
 def _csv_lines(files: DataFrame) -> DataFrame:
-    """``fields`` of every non-empty data line, beside the ``names`` in its file's header."""
+    """``fields`` of each non-empty line, whether it ``is_data``, and its header's ``names``."""
     lines = (
         files.select("file_path", split_lines(_text()).alias("lines"))
         .withColumn("names", split_csv(F.col("lines")[0]))
         .select("file_path", "names", F.posexplode("lines").alias("number", "line"))
-        .where((F.col("number") > 0) & (F.col("line") != ""))
+        .where(F.col("line") != "")
+        .withColumn("is_data", F.col("number") > 0)
     )
     return evaluate_once(lines, fields=split_csv(F.col("line")))

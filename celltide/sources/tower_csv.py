@@ -19,10 +19,10 @@ def parse_readings(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per line that has as many fields as its payload's layout and names a cell.
 
     Absent, empty and unreadable values are null. ``keep`` names columns of ``messages`` to carry
-    along.
+    along, or ``layout`` for the field names that the reading was sent under.
     """
     return (
-        _data_lines(messages, keep)
+        _data_lines(messages)
         .where(_reject_reason().isNull())
         .select(
             *keep,
@@ -41,7 +41,7 @@ def parse_timed_readings(messages: DataFrame, keep: Sequence[str] = ()) -> DataF
 
 def rejected_tower_lines(messages: DataFrame) -> DataFrame:
     """Empty messages, and the lines that are neither blank, header nor reading, with the reason."""
-    rejects = _data_lines(messages, ["message_id"]).select(
+    rejects = _data_lines(messages).select(
         "message_id",
         F.coalesce(F.col("index") + 1, F.lit(0)).alias("line_number"),
         _reject_reason().alias("reason"),
@@ -50,20 +50,20 @@ def rejected_tower_lines(messages: DataFrame) -> DataFrame:
     return rejects.where(F.isnotnull("reason"))
 
 
-def _data_lines(messages: DataFrame, keep: Sequence[str]) -> DataFrame:
+def _data_lines(messages: DataFrame) -> DataFrame:
     """The ``fields`` of each line that is not blank or a header; one null line if it is empty.
 
-    ``width`` and ``positions`` describe the payload's layout and are worked out once per message.
+    The ``layout``, and the ``positions`` of the standard fields in it, are found once per message.
     """
     text = F.nullif(payload_text(F.col("payload")), F.lit(""))
     first = F.col("lines")[0]
-    names = F.when(_is_header(first), F.split(first, ",")).otherwise(F.lit(READING.names))
-    positions = F.array(*(F.array_position("names", name) - 1 for name in READING.names))
+    layout = F.when(_is_header(first), F.split(first, ",")).otherwise(F.lit(READING.names))
+    positions = F.array(*(F.array_position("layout", name) - 1 for name in READING.names))
     lines = (
-        messages.select(*keep, split_lines(text).alias("lines"))
-        .withColumn("names", names)
-        .withColumns({"width": F.size("names"), "positions": positions.cast("array<int>")})
-        .select(*keep, "width", "positions", F.posexplode_outer("lines").alias("index", "line"))
+        messages.withColumn("lines", split_lines(text))
+        .withColumn("layout", layout)
+        .withColumn("positions", positions.cast("array<int>"))
+        .select("*", F.posexplode_outer("lines").alias("index", "line"))
     )
     line = F.col("line")
     data = lines.where(line.isNull() | ((line != "") & ~_is_header(line)))
@@ -78,7 +78,7 @@ def _reject_reason() -> Column:
     return first_broken_rule(
         {
             "empty": F.isnull("line"),
-            "field_count": F.size("fields") != F.col("width"),
+            "field_count": F.size("fields") != F.size("layout"),
             "no_cell_id": F.col("fields")[0] == "",
         }
     )

@@ -42,5 +42,8 @@ class Folder:
         if not self._files.rename(self._path(name), destination):
             raise OSError(f"could not move {name} from {self.location} to {target.location}")
 
+    def remove(self) -> None:
+        self._files.delete(self._path(), True)
+
     def _path(self, name: str = ""):
         return self._hadoop_path(f"{self.location}/{name}")

@@ -2,9 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
+from celltide.storage.filesystem import Folder
+
+_intermediates: ContextVar[list[str]] = ContextVar("intermediates")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -26,6 +33,22 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_intermediates(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the folders that :func:`materialize` has created in it.
+
+    Frames that were built in the block must not be used after it.
+    """
+    created: list[str] = []
+    outer = _intermediates.set(created)
+    try:
+        yield
+    finally:
+        _intermediates.reset(outer)
+        for location in created:
+            Folder(spark, location).remove()
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to scratch space and read them back.
 
@@ -34,7 +57,8 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     location = scratch_folder(spark, purpose)
-    rows.write.parquet(location)
+    rows.write.parquet(location, mode="errorifexists")
+    _intermediates.get([]).append(location)
     return spark.read.schema(rows.schema).parquet(location)
 
 

@@ -61,10 +61,10 @@ class Table:
         """Columns, rules and partitioning as the catalog has them now."""
         details, stored = self._details(), self.spark.table(self.name).schema
         properties = details.get("table_properties", {})
-        order = dict.fromkeys([*properties.get(_ORDER, "").split(), *stored.names])
+        order = dict.fromkeys([*json.loads(properties.get(_ORDER, "[]")), *stored.names])
         schema = StructType([stored[name] for name in order])
         spec = TableSpec(self.declared.name, schema, tuple(details.get("partition_columns", ())))
-        return spec.requiring(properties.get(_REQUIRED, "").split())
+        return spec.requiring(json.loads(properties.get(_REQUIRED, "[]")))
 
     @property
     def location(self) -> str:
@@ -125,7 +125,7 @@ class Table:
         unknown = [name for name in names if name not in spec.schema.names]
         for name in unknown:
             logger.warning("Cannot relax %s.%s: no such column", spec.name, name)
-        required = " ".join(name for name in spec.required if name not in names)
+        required = json.dumps([name for name in spec.required if name not in names])
         self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{_REQUIRED}' = ?)", [required])
         return unknown
 
@@ -177,14 +177,11 @@ class Table:
         ``scope`` is a condition on partition columns, and every row must satisfy it.
         """
         spec = self.spec
-        partition = F.struct(*spec.partition_by)
-        stored = _swap_partition_text(self.read().where(scope), spec, "", _EMPTY_TEXT)
-        before = {row[0] for row in stored.select(partition).distinct().collect()}
-
+        before = _partitions_of(self.read().where(scope), spec)
         rows = insist(rows, scope, f"a row lies outside the replaced part of {spec.name}")
         prepared, written = _prepare(rows, spec, rows_per_file), Observation()
-        prepared = prepared.observe(written, F.collect_set(partition).alias("to"))
-        _insert(prepared, self.name, overwrite=True)
+        destinations = F.collect_set(F.struct(*spec.partition_by)).alias("to")
+        _insert(prepared.observe(written, destinations), self.name, overwrite=True)
 
         # Spark leaves a partition alone when it gets no new row, so those are emptied one by one.
         nulls = ", ".join("NULL" for name in spec.schema.names if name not in spec.partition_by)
@@ -241,7 +238,7 @@ class Table:
         partition_by = ", ".join(spec.partition_by)
         self.spark.sql(
             f"""
-            CREATE TABLE {name} ({_column_list(spec.schema)})
+            CREATE TABLE IF NOT EXISTS {name} ({_column_list(spec.schema)})
             USING parquet OPTIONS (partitionOverwriteMode 'dynamic')
             {f"PARTITIONED BY ({partition_by})" if partition_by else ""}
             LOCATION :location
@@ -249,8 +246,8 @@ class Table:
             """,
             {
                 "location": f"{self._home}/data-{uuid.uuid4().hex}",
-                "names": " ".join(spec.schema.names),
-                "required": " ".join(spec.required),
+                "names": json.dumps(spec.schema.names),
+                "required": json.dumps(spec.required),
             },
         )
 
@@ -274,6 +271,14 @@ def _column_list(fields: Iterable[StructField]) -> str:
     return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in fields)
 
 
+def _partitions_of(stored: DataFrame, spec: TableSpec) -> set[tuple]:
+    """The partitions that hold some of a table's rows, as the catalog names them."""
+    if not stored.inputFiles():
+        return set()
+    named = _swap_partition_text(stored, spec, "", _EMPTY_TEXT)
+    return set(named.select(*spec.partition_by).distinct().collect())
+
+
 def _partition_values(folder: str) -> list[str | None]:
     """The values that a folder such as ``day=2025-11-04/market=North`` stands for."""
     texts = (part.partition("=")[2] for part in folder.split("/"))

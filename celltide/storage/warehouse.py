@@ -27,10 +27,9 @@ class Warehouse:
             raise ValueError(f"{database!r} is not a plain database name")
         self.spark = spark
         self.database = database
-        if location is None:
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-        else:
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION ?", [str(location)])
+        if not spark.catalog.databaseExists(database):
+            place, values = ("LOCATION ?", [str(location)]) if location else ("", None)
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} {place}", values)
         self.root = unquote(spark.catalog.getDatabase(database).locationUri).rstrip("/")
 
     @classmethod

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from celltide.operators.joins import join_dimension
 from celltide.operators.layout import cached, no_rows
 from celltide.operators.ordered import with_preceding, with_running
 from celltide.schemas import ALERT_TRANSITIONS, CELL, LONG, STRING, TIME, TIMESTAMP, UPLINK, columns
@@ -62,10 +63,9 @@ def start_uplink_alerts(
 
 def _unseen(readings: DataFrame, state: DataFrame) -> DataFrame:
     """The greatest uplink of each new cell and time, with the cell's transitions so far."""
+    uplinks = readings.groupBy(CELL, TIME).agg(F.max(UPLINK).alias("uplink"))
     return (
-        readings.groupBy(CELL, TIME)
-        .agg(F.max(UPLINK).alias("uplink"))
-        .join(state, CELL, "left")
+        join_dimension(uplinks, state, [CELL], "left", salt_by=TIME)
         .where(F.isnull("seen_until") | (F.col(TIME) > F.col("seen_until")))
         .select(CELL, TIME, "uplink", F.coalesce("transitions", F.lit(0)).alias("earlier"))
     )

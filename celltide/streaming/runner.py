@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from celltide.schemas import TableSpec
+from celltide.storage.scratch import temporary_intermediates
 from celltide.storage.warehouse import Warehouse
 
 TRIGGER_SECONDS = 30
@@ -46,7 +47,8 @@ class StreamRunner:
         def handle(batch: DataFrame, number: int) -> None:
             # The id is kept with the progress, so a stream that starts afresh gets a new one.
             stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            store(MicroBatch(batch, number, f"{name}-{stream_id}/{number}"))
+            with temporary_intermediates(batch.sparkSession):
+                store(MicroBatch(batch, number, f"{name}-{stream_id}/{number}"))
 
         periodic = {"processingTime": f"{self.trigger_seconds} seconds"}
         return (

@@ -84,6 +84,22 @@ def test_stream_and_batch_scoring_agree_on_exact_features(trained, data, duck):
     assert tuples(calm.select("alert").distinct()) == [(False,)]
 
 
+def test_requests_are_answered_as_of_their_own_moment(trained, data, duck):
+    requests, topology, calendar = map(data.read, (schemas.SCORE_REQUESTS, TOPOLOGY, CALENDAR))
+    model = load_model(trained[0], meltdown.MODEL)
+    answers = meltdown.answer_requests(requests, timed_readings(data), topology, calendar, model)
+    expected = duck.sql(
+        f"""SELECT r.*, window_end, uplink, velocity, acceleration,
+                   coalesce(active_event_flag, 0) AS active_event_flag,
+                   coalesce(active_surge_multiplier, 1) AS active_surge_multiplier
+            FROM score_requests AS r ASOF LEFT JOIN ({statement("scoring_features")}) AS w
+              ON w.cell_id = r.cell_id AND requested_at >= window_end"""
+    )
+    found = answers.toArrow()
+    assert_same_rows(found.drop(["probability", "alert"]), expected.to_arrow_table())
+    assert pc.is_null(found["probability"]) == pc.is_null(found["acceleration"])
+
+
 def test_saturation_is_foreseen_on_later_days(data, warehouse, duck):
     history, network = data.read(HISTORY), Network.read(data)
     scored = saturation.train(history, network, warehouse, SPLIT.validation_from).toArrow()

@@ -37,12 +37,14 @@ def test_a_header_in_another_order_never_misplaces_values(spark, tmp_path):
 
 
 def test_one_stray_value_decides_the_inferred_type(spark):
-    files = frame(spark, EXPORT_FILES.schema, [("d/1.csv", "a,b,c,d\n1,1,1\n2,2147483648,n/a,\n")])
+    texts = {"used/1.csv": "a,b,c,d\n1,1,1\n2,2147483648,n/a,\n", "unused/1.csv": "e\n"}
+    files = frame(spark, EXPORT_FILES.schema, list(texts.items()))
     assert tuples(exports.infer_csv_types(files).drop("folder")) == [
         ("a", "int", 0, 2, 0, 0),
         ("b", "double", 0, 1, 1, 0),
         ("c", "string", 0, 1, 0, 1),
         ("d", "string", 2, 0, 0, 0),
+        ("e", "string", 0, 0, 0, 0),
     ]
 
 

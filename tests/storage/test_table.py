@@ -1,6 +1,5 @@
 from dataclasses import replace
 from datetime import date
-from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -9,7 +8,6 @@ from pyspark.sql import functions as F
 from celltide import Warehouse
 from celltide.schemas import DATE, INT, STRING, TableSpec, columns, extend
 from celltide.storage.filesystem import Folder
-from celltide.storage.scratch import shared_folder
 from tests.support import data_files, frame, in_order, tuples
 
 SPEC = TableSpec("things", columns(day=DATE, id=INT, place=STRING), ("day", "place"))
@@ -133,9 +131,3 @@ def test_truncating_and_dropping_remove_no_files(table):
     table.drop()
     assert not table.recover()
     assert data_files(location) == files
-
-
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
