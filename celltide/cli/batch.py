@@ -48,7 +48,7 @@ def import_table(warehouse: Warehouse, table: TableSpec, folder: str) -> None:
 
 
 def derive_neighbors(warehouse: Warehouse, folder: str, count: int = NEIGHBORS_PER_CELL) -> None:
-    """Export each cell's nearest cells to <folder>/neighbors, ready for load-neighbors."""
+    """Export each cell's nearest cells to a new <folder>/neighbors, ready for load-neighbors."""
     loads.derive_neighbor_lists(warehouse.read(TOPOLOGY), folder, count)
 
 

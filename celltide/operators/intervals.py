@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from celltide.functions.clock import HOUR, microsecond, period_index, period_start
 from celltide.operators.joins import join_dimension
+from celltide.operators.ordered import Total
 from celltide.storage.scratch import materialize
 
 DIAL_HOURS = 1024
@@ -34,22 +35,27 @@ class Intervals:
         """One row per point and interval that covers it. ``points`` may be a stream."""
         return self._match(points, time, self._pieces(), "inner").drop("_from", "_hour")
 
-    def annotate(self, points: DataFrame, time: str, **aggregates: Column) -> DataFrame:
-        """Add to each point aggregates over the intervals that cover it, null if none does.
+    def annotate(self, points: DataFrame, time: str, **totals: Total) -> DataFrame:
+        """Add to each point totals over the intervals that cover it, null if none does.
 
-        The aggregates are worked out once per stretch of time in which no interval starts or
-        ends. A point then matches one stretch at most, so overlaps never multiply rows and
-        ``points`` may be a stream.
+        Equal pieces are merged, and the totals are worked out once per stretch of time in which no
+        interval starts or ends. A point matches one stretch at most, so overlaps never multiply
+        rows.
         """
-        stretch = [self.key, "_hour", "_from", "_until"]
-        pieces = self._pieces().withColumnsRenamed({"_from": "_opens", "_until": "_closes"})
+        hour = [self.key, "_hour"]
+        pieces = (
+            self._pieces()
+            .groupBy(*hour, "_from", "_until")
+            .agg(*(combine(value).alias(name) for name, (combine, value) in totals.items()))
+            .repartition(*hour)
+        )
         covers = (F.col("_opens") <= F.col("_from")) & (F.col("_from") < F.col("_closes"))
         timeline = (
-            self._stretches()
-            .join(pieces, [self.key, "_hour"])
+            self._stretches(pieces)
+            .join(pieces.withColumnsRenamed({"_from": "_opens", "_until": "_closes"}), hour)
             .where(covers)
-            .groupBy(stretch)
-            .agg(*(value.alias(name) for name, value in aggregates.items()))
+            .groupBy(*hour, "_from", "_until")
+            .agg(*(combine(name).alias(name) for name, (combine, _) in totals.items()))
         )
         return self._match(points, time, timeline, "left").drop("_from", "_hour")
 
@@ -60,7 +66,7 @@ class Intervals:
         each is handled once however many intervals overlap.
         """
         parts = (
-            self._match(points, time, self._stretches(), "inner")
+            self._match(points, time, self._stretches(self._pieces()), "inner")
             .groupBy(self.key, "_hour", "_from")
             .agg(
                 F.min(time).alias("_sample_time"),
@@ -103,9 +109,9 @@ class Intervals:
             )
         )
 
-    def _stretches(self) -> DataFrame:
+    def _stretches(self, pieces: DataFrame) -> DataFrame:
         """The disjoint spans between consecutive piece borders of each key and hour."""
-        borders = self._pieces().select(
+        borders = pieces.select(
             self.key, "_hour", F.explode(F.array("_from", "_until")).alias("_from")
         )
         next_border = F.lead("_from").over(Window.partitionBy(self.key, "_hour").orderBy("_from"))

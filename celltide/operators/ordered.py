@@ -15,7 +15,8 @@ from celltide.operators.skew import block_rows, heavy_keys
 from celltide.storage.scratch import materialize
 
 Ordering = Sequence[Column | str]
-Aggregate = Callable[[str], Column]
+# An aggregate that also combines its own results (F.sum, F.min or F.max), and the value for it.
+Total = tuple[Callable[[Column | str], Column], Column]
 
 
 def with_preceding(
@@ -57,12 +58,9 @@ def with_preceding(
 
 
 def with_running(
-    rows: DataFrame, key: str, order_by: Ordering, totals: Mapping[str, tuple[Aggregate, Column]]
+    rows: DataFrame, key: str, order_by: Ordering, totals: Mapping[str, Total]
 ) -> DataFrame:
-    """Add running aggregates over each key's rows up to and including the current one.
-
-    ``totals`` maps a new column to ``F.sum``, ``F.min`` or ``F.max`` and the value to aggregate.
-    """
+    """Add named running ``totals`` over each key's rows up to and including the current one."""
 
     def over(window: WindowSpec, last: int = Window.currentRow) -> dict[str, Column]:
         frame = window.rowsBetween(Window.unboundedPreceding, last)

@@ -1,5 +1,7 @@
 """What venue events mean for the measurements taken around them."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from celltide.plans.network import VENUE, by_venue, with_venue
 from celltide.schemas import CELL, DEVICES, LOAD, TIME, UPLINK
 
 NO_EVENT_AHEAD = -1.0
+WITHOUT_EVENT = {"active_event_flag": 0, "active_surge_multiplier": 1.0, "active_attendance": 0}
 
 
 def with_active_events(
@@ -23,17 +26,13 @@ def with_active_events(
     Without an event they are 0, 1 and 0. Overlapping events never multiply rows.
     """
     features = {
-        "active_event_flag": (F.max(F.lit(1)), 0),
-        "active_surge_multiplier": (F.max(SURGE).cast("double"), 1.0),
-        "active_attendance": (F.sum(ATTENDANCE), 0),
+        "active_event_flag": (F.max, F.lit(1)),
+        "active_surge_multiplier": (F.max, F.col(SURGE).cast("double")),
+        "active_attendance": (F.sum, F.col(ATTENDANCE)),
     }
-    aggregates = {name: aggregate for name, (aggregate, _) in features.items()}
-
-    def look_up(located: DataFrame) -> DataFrame:
-        return event_intervals(calendar.distinct()).annotate(located, time, **aggregates)
-
+    look_up = partial(event_intervals(calendar.distinct()).annotate, time=time, **features)
     rows = rows.drop(*features)
-    filled = (F.coalesce(name, F.lit(idle)).alias(name) for name, (_, idle) in features.items())
+    filled = (F.coalesce(name, F.lit(idle)).alias(name) for name, idle in WITHOUT_EVENT.items())
     return by_venue(rows, topology, calendar, time, look_up).select(*rows.columns, *filled)
 
 
@@ -58,8 +57,9 @@ def with_hours_to_next_event(
 def zero_surge_rows(history: DataFrame, topology: DataFrame, calendar: DataFrame) -> DataFrame:
     """Measurements whose surge multiplier is an impossible zero, with the event to blame."""
     located = with_venue(on_air(history), topology)
+    culprit = F.when(F.col(SURGE) == 0, F.col(EVENT))
     annotated = event_intervals(calendar).annotate(
-        located, TIME, surge=F.max(SURGE), blamed=F.min(F.when(F.col(SURGE) == 0, F.col(EVENT)))
+        located, TIME, surge=(F.max, F.col(SURGE)), blamed=(F.min, culprit)
     )
     zeroes = annotated.where(F.col("surge") == 0)
     return zeroes.select(CELL, TIME, "market", LOAD, F.col("blamed").alias(EVENT))

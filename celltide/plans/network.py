@@ -54,12 +54,16 @@ def by_venue(
     Small tables are looked up in passing. With large ones every step is a shuffle, so only the
     distinct times of venue cells take those steps, and the wide rows are joined to them once.
     """
-    if fits_broadcast(_venue_cells(topology)) and fits_broadcast(calendar):
+    if venues_fit_broadcast(topology, calendar):
         return look_up(with_venue(rows, topology, "left", time)).drop(VENUE)
     moments = with_venue(rows.select(CELL, time), topology, time=time).distinct()
     found = look_up(materialize(moments, "venue-moments")).drop(VENUE)
     return rows.join(found, [CELL, time], "left")
 
 
+def venues_fit_broadcast(topology: DataFrame, calendar: DataFrame) -> bool:
+    return fits_broadcast(_venue_cells(topology)) and fits_broadcast(calendar)
+
+
 def _venue_cells(topology: DataFrame) -> DataFrame:
     return topology.select(CELL, F.col("special_venue_id").alias(VENUE)).where(F.isnotnull(VENUE))

@@ -57,10 +57,12 @@ def request_context(
 ) -> DataFrame:
     """Each request with its cell's latest finished window and strongest event at that moment."""
     asked = "requested_at"
-    strongest_first = F.struct(F.isnull(SURGE), -F.col(SURGE), F.isnull("event_name"), "event_name")
-    strongest = F.min_by(F.struct("event_name", SURGE), strongest_first)
-    look_up = partial(event_intervals(calendar).annotate, time=asked, event=strongest)
+    strongest_first = F.struct(
+        F.isnull(SURGE), -F.col(SURGE), F.isnull("event_name"), "event_name", SURGE
+    )
+    look_up = partial(event_intervals(calendar).annotate, time=asked, top=(F.min, strongest_first))
     with_event = by_venue(requests, topology, calendar, asked, look_up)
     state = windows.select(CELL, "window_end", "window_start", *ROLLING_MEANS)
     with_state = with_latest_row(with_event, state, CELL, asked, "window_end")
-    return with_state.select(*requests.columns, "window_start", *ROLLING_MEANS, "event.*")
+    shown = ["window_start", *ROLLING_MEANS, "top.event_name", f"top.{SURGE}"]
+    return with_state.select(*requests.columns, *shown)

@@ -10,8 +10,8 @@ UNKNOWN_MONTH = "unknown"
 
 
 def export_csv(rows: DataFrame, folder: str, name: str) -> None:
-    """Make ``rows`` the content of ``folder/name``, as CSV files with headers."""
-    _csv_writer(size_files(rows, [])).mode("overwrite").save(f"{folder}/{name}")
+    """Write CSV files with headers into ``folder/name``, which must not exist yet."""
+    _csv_writer(size_files(rows, [])).save(f"{folder}/{name}")
 
 
 def export_monthly_csv(rows: DataFrame, time: Column, folder: str) -> None:

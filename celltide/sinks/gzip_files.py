@@ -34,8 +34,10 @@ def write_gzip_files(
     ``path`` derives the file's name below ``folder`` from the key. A file appears whole or not at
     all and replaces one of the same name, so tasks may be retried.
     """
-    location = Folder(rows.sparkSession, folder).qualified()
-    uri = quote(location, safe=":/@").replace("s3a://", "s3://", 1)  # Arrow's name for the scheme.
+    destination = Folder(rows.sparkSession, folder)
+    destination.create()
+    # Arrow calls the S3 scheme by its plain name.
+    uri = quote(destination.qualified(), safe=":/@").replace("s3a://", "s3://", 1)
 
     # Both functions are nested so that they reach the executors without this package.
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

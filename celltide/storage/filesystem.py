@@ -10,6 +10,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = location.rstrip("/")
+        self._spark = spark
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._path().getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -24,6 +25,14 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._path(name))
 
+    def child(self, name: str) -> "Folder":
+        return Folder(self._spark, f"{self.location}/{name}")
+
+    def children(self) -> list["Folder"]:
+        """The folders directly inside this one, which need not exist."""
+        found = self._files.listStatus(self._path()) if self.exists() else []
+        return [self.child(status.getPath().getName()) for status in found if status.isDirectory()]
+
     def files(self, below: str = "") -> Iterator[str]:
         """The files at any depth, without those that Spark's readers ignore."""
         for status in self._files.listStatus(self._path(below)):
@@ -42,6 +51,9 @@ class Folder:
         if not self._files.rename(self._path(name), destination):
             raise OSError(f"could not move {name} from {self.location} to {target.location}")
 
+    def create(self) -> None:
+        self._files.mkdirs(self._path())
+
     def remove(self) -> None:
         self._files.delete(self._path(), True)
 

@@ -11,9 +11,9 @@ partitions that it touches.
 import json
 import logging
 import posixpath
+import re
 import uuid
 from collections.abc import Collection, Iterable, Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ from pyspark.sql.types import StructField, StructType
 from celltide.operators.layout import conform, literal_rows, size_files
 from celltide.operators.quality import all_present, insist
 from celltide.schemas import BOOLEAN, INT, STRING, TableSpec, columns
+from celltide.storage import partitions
 from celltide.storage.filesystem import Folder
 
 logger = logging.getLogger(__name__)
@@ -31,10 +32,7 @@ logger = logging.getLogger(__name__)
 _ORDER = "celltide.columnOrder"
 _REQUIRED = "celltide.requiredColumns"
 
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-# Spark files empty text under the same partition as null, so it is stored under this name.
-_EMPTY_TEXT = "__EMPTY_TEXT__"
-
+_LOAD_ID = re.compile(r"[\w/-]+")
 _DESCRIPTION = columns(
     column_name=STRING, ordinal=INT, data_type=STRING, required=BOOLEAN, is_partition=BOOLEAN
 )
@@ -76,7 +74,7 @@ class Table:
         self.spark.catalog.refreshTable(self.name)
         spec = self.spec
         ordered = self.spark.table(self.name).select(spec.schema.names)
-        return _swap_partition_text(ordered, spec, _EMPTY_TEXT, "")
+        return partitions.restore_empty_text(ordered, spec)
 
     def describe(self) -> DataFrame:
         """One row per column: its position, its type and whether it needs a value."""
@@ -131,14 +129,18 @@ class Table:
 
     # Changing rows
 
-    def replace(self, rows: DataFrame, rows_per_file: int | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, rows_per_file: int | None = None, keep_layout: bool = False
+    ) -> None:
         """Create or replace the whole table. ``rows`` may be read from the table itself.
 
         They fill a second table, which takes over the name only once it is complete. The replaced
         one stays available as ``<name>__previous``, and its rules on nulls carry over.
+        ``keep_layout`` saves the shuffle for rows that still lie as they were read from the table.
         """
         spec = self.declared.requiring(self.spec.required) if self.exists() else self.declared
-        self._swap_in(spec, _prepare(rows, spec, rows_per_file))
+        prepared = _as_stored(rows, spec) if keep_layout else _prepare(rows, spec, rows_per_file)
+        self._swap_in(spec, prepared)
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Add rows. With a ``load_id`` they are added once, however often the call is repeated.
@@ -150,13 +152,13 @@ class Table:
         if load_id is None:
             _insert(_prepare(rows, spec), self.name)
             return
-        staging = self._staging(load_id)
-        if not self.has_load(load_id):
+        staging = self._staged(load_id)
+        if staging is None:
+            staging = self._attempts(load_id).child(uuid.uuid4().hex)
             (
                 _prepare(rows, spec)
                 .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-                .option("partitionOverwriteMode", "static")
-                .parquet(staging.location, "overwrite", spec.partition_by)
+                .parquet(staging.location, partitionBy=spec.partition_by)
             )
         if files := list(staging.files()):
             self._add_partitions(spec, {posixpath.dirname(name) for name in files})
@@ -167,7 +169,7 @@ class Table:
 
     def has_load(self, load_id: str) -> bool:
         """Whether the rows of a named load have been written, so that a repeat won't read them."""
-        return self._staging(load_id).exists("_SUCCESS")
+        return self._staged(load_id) is not None
 
     def overwrite_partitions(
         self, scope: Column, rows: DataFrame, rows_per_file: int | None = None
@@ -177,7 +179,7 @@ class Table:
         ``scope`` is a condition on partition columns, and every row must satisfy it.
         """
         spec = self.spec
-        before = _partitions_of(self.read().where(scope), spec)
+        before = partitions.partitions_of(self.read().where(scope), spec)
         rows = insist(rows, scope, f"a row lies outside the replaced part of {spec.name}")
         prepared, written = _prepare(rows, spec, rows_per_file), Observation()
         destinations = F.collect_set(F.struct(*spec.partition_by)).alias("to")
@@ -186,7 +188,7 @@ class Table:
         # Spark leaves a partition alone when it gets no new row, so those are emptied one by one.
         nulls = ", ".join("NULL" for name in spec.schema.names if name not in spec.partition_by)
         for emptied in before.difference(written.get["to"]):
-            which, values = _partition_clauses(spec, [emptied])
+            which, values = partitions.clauses(spec, [emptied])
             statement = f"INSERT OVERWRITE {self.name} {which} SELECT {nulls} WHERE false"
             self.spark.sql(statement, values)
 
@@ -209,9 +211,16 @@ class Table:
         kept = stored.where(scope).join(rows.select(key), key, "left_anti")
         self._rewrite(scope, kept.unionByName(rows))
 
-    def _staging(self, load_id: str) -> Folder:
+    def _attempts(self, load_id: str) -> Folder:
+        if not _LOAD_ID.fullmatch(load_id):
+            raise ValueError(f"a load id holds only letters, digits, -, _ and /, not {load_id!r}")
         return Folder(self.spark, f"{self._home}/loads/{load_id}")
 
+    def _staged(self, load_id: str) -> Folder | None:
+        """The folder of the attempt that wrote all rows of a named load, if one did."""
+        attempts = self._attempts(load_id).children()
+        return next((attempt for attempt in attempts if attempt.exists("_SUCCESS")), None)
+
     def _scope_of(self, rows: DataFrame) -> Column:
         """A condition that selects the top-level partitions in which ``rows`` lie."""
         partition_by = self.spec.partition_by
@@ -263,7 +272,7 @@ class Table:
 
     def _add_partitions(self, spec: TableSpec, folders: Collection[str]) -> None:
         if spec.partition_by:
-            which, values = _partition_clauses(spec, map(_partition_values, folders))
+            which, values = partitions.clauses(spec, map(partitions.folder_values, folders))
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {which}", values)
 
 
@@ -271,47 +280,22 @@ def _column_list(fields: Iterable[StructField]) -> str:
     return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in fields)
 
 
-def _partitions_of(stored: DataFrame, spec: TableSpec) -> set[tuple]:
-    """The partitions that hold some of a table's rows, as the catalog names them."""
-    if not stored.inputFiles():
-        return set()
-    named = _swap_partition_text(stored, spec, "", _EMPTY_TEXT)
-    return set(named.select(*spec.partition_by).distinct().collect())
-
-
-def _partition_values(folder: str) -> list[str | None]:
-    """The values that a folder such as ``day=2025-11-04/market=North`` stands for."""
-    texts = (part.partition("=")[2] for part in folder.split("/"))
-    return [None if text == _NULL_FOLDER else unquote(text) for text in texts]
-
-
-def _partition_clauses(spec: TableSpec, partitions: Iterable[Sequence]) -> tuple[str, dict]:
-    """SQL that names the partitions through parameter markers, and the values of the markers."""
-    clauses, values = [], {}
-    for number, partition in enumerate(partitions):
-        markers = {name: f"{name}_{number}" for name in spec.partition_by}
-        clauses.append(", ".join(f"{name} = :{marker}" for name, marker in markers.items()))
-        values.update(zip(markers.values(), partition, strict=True))
-    return " ".join(f"PARTITION ({clause})" for clause in clauses), values
+def _prepare(rows: DataFrame, spec: TableSpec, rows_per_file: int | None = None) -> DataFrame:
+    """Rows ready to be inserted, arranged so that they give few files."""
+    return size_files(_as_stored(rows, spec), spec.partition_by, rows_per_file)
 
 
-def _prepare(rows: DataFrame, spec: TableSpec, rows_per_file: int | None = None) -> DataFrame:
-    """Rows as the catalog expects them, checked against the rules and arranged into few files."""
+def _as_stored(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Rows with the columns that the catalog expects, checked against the table's rules."""
     data_fields = [field for field in spec.schema if field.name not in spec.partition_by]
     rows = conform(rows, StructType(data_fields + [spec.schema[n] for n in spec.partition_by]))
     if spec.required:
         complaint = f"{spec.name} requires a value in each of {', '.join(spec.required)}"
         rows = insist(rows, all_present(*spec.required), complaint)
-    rows = _swap_partition_text(rows, spec, "", _EMPTY_TEXT)
-    return size_files(rows, spec.partition_by, rows_per_file)
+    return partitions.name_empty_text(rows, spec)
 
 
 def _insert(prepared: DataFrame, name: str, overwrite: bool = False) -> None:
     # A stream writes through a session of its own, which may still know a replaced table.
     prepared.sparkSession.catalog.refreshTable(name)
     prepared.write.insertInto(name, overwrite)
-
-
-def _swap_partition_text(rows: DataFrame, spec: TableSpec, old: str, new: str) -> DataFrame:
-    names = [name for name in spec.partition_by if spec.schema[name].dataType == STRING]
-    return rows.replace(old, new, names) if names else rows

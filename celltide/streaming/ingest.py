@@ -47,9 +47,11 @@ def start_tower_archive(
     history = runner.warehouse.table(HISTORY).create()
 
     def store(batch: MicroBatch) -> None:
-        history.append(batch.rows.withColumn("load_ts", utc_now()), batch.load_id)
+        # Joined here rather than in the stream's plan, where heavy cells could not be counted.
+        curated = curate_readings(batch.rows, topology)
+        history.append(curated.withColumn("load_ts", utc_now()), batch.load_id)
 
-    return runner.start("tower_archive", curate_readings(parse_readings(messages), topology), store)
+    return runner.start("tower_archive", parse_readings(messages), store)
 
 
 def start_json_rejects(runner: StreamRunner, messages: DataFrame) -> StreamingQuery:

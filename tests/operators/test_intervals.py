@@ -54,7 +54,7 @@ def test_points_pair_with_exactly_the_intervals_that_cover_them(intervals, point
 
 
 def test_annotating_keeps_one_row_per_point(intervals, points, any_size):
-    annotated = intervals.annotate(points, "time", n=F.count("*"), top=F.max("owner"))
+    annotated = intervals.annotate(points, "time", n=(F.sum, F.lit(1)), top=(F.max, F.col("owner")))
     expected = [(*p, len(covering(*p)) or None, max(covering(*p), default=None)) for p in POINTS]
     assert tuples(annotated) == in_order(expected)
 

@@ -73,6 +73,11 @@ def test_a_named_load_is_added_once_even_if_it_broke_off(table, rows, monkeypatc
         assert tuples(table.read()) == in_order(ROWS + added)
 
 
+def test_a_load_id_cannot_point_outside_the_table(table, rows):
+    with pytest.raises(ValueError, match="load id"):
+        table.append(rows(*ROWS), "../..")
+
+
 def test_overwriting_a_day_also_empties_its_partitions_without_new_rows(table, rows):
     table.overwrite_partitions(F.col("day") == MONDAY, rows((MONDAY, 9, "b")))
     assert tuples(table.read()) == in_order([(MONDAY, 9, "b"), *ROWS[2:]])

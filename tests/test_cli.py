@@ -2,6 +2,7 @@
 
 import gzip
 import json
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ from celltide import Warehouse, schemas
 from celltide.cli import build_parser, main
 from celltide.cli.endpoints import OPTION_PREFIX, kafka_options, servers_and_topic
 from celltide.schemas import CELL, HISTORY, LOAD, TIME, TOPOLOGY
-from tests.support import at, data_files, messages_of, reading, tuples
+from tests.support import at, data_files, frame, messages_of, reading, tuples
 
 DATABASE = "walkthrough"
 STADIUM, STREET = "CELL1", "CELL2"
@@ -115,6 +116,21 @@ def test_landing_files_are_loaded_once_and_compacted_later(spark, warehouse, lan
     assert len(data_files(warehouse.table(HISTORY).location)) == 1
 
 
+def test_a_night_runs_on_imported_tables(spark, run, site, tmp_path):
+    announced = [{"event_id": "fair", "venue_id": "arena", "feed_date": date(2025, 11, 1)}]
+    feed = frame(spark, schemas.EVENT_FEED.schema, announced)
+    feed.write.parquet(str(tmp_path / "event_feed.parquet"))
+    run("import-table", "event_feed", tmp_path)
+    run("query", "events-stream-upsert", "--output", tmp_path / "trial")
+    assert ("fair",) not in tuples(site.read(schemas.CALENDAR), "event_id")
+
+    run("nightly", "2025-11-01")
+    trial = spark.read.parquet(str(tmp_path / "trial"))
+    assert tuples(site.read(schemas.CALENDAR)) == tuples(trial)
+    assert site.read(schemas.FEATURES).count() == 9 * 95
+    assert site.read(schemas.KPI_WINDOWS).count() == 8 * 95
+
+
 def test_relaxing_reports_unknown_columns_and_describes_the_table(run, site, capsys, caplog):
     run("relax", "live_windows", "window_end", "typo")
     assert "live_windows.typo" in caplog.text
