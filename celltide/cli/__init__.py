@@ -23,8 +23,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("celltide").setLevel(logging.INFO)
-    with_metastore = {"spark.sql.catalogImplementation": "hive"}
-    spark = spark or build_session(f"celltide {arguments.name}", with_metastore)
+    if spark is None:
+        # A query on an extract needs no metastore, and should leave nothing behind in one.
+        catalog = "in-memory" if arguments.source else "hive"
+        settings = {"spark.sql.catalogImplementation": catalog}
+        spark = build_session(f"celltide {arguments.name}", settings)
     with temporary_intermediates(spark):
         arguments.run(spark, arguments)
 
@@ -33,6 +36,7 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser("celltide", description="Jobs and reports on mobile-network telemetry.")
     parser.add_argument("--warehouse", default="telemetry", help="database that holds the tables")
     parser.add_argument("--location", help="folder for that database, if it has to be created")
+    parser.set_defaults(source=None)
     commands = parser.add_subparsers(metavar="command", required=True)
     for job in batch.COMMANDS:
         add_command(commands, job, given=1).set_defaults(run=_run_job)

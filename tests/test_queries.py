@@ -12,7 +12,7 @@ from tests.support import assert_same_rows, tuples
 QUERIES = all_queries()
 
 
-@pytest.mark.parametrize("name", filter(has_statement, QUERIES))
+@pytest.mark.parametrize("name", [name for name in QUERIES if has_statement(name)])
 def test_query_returns_what_its_statement_says(spark, tables, duck, name):
     expected = duck.sql(statement(name)).to_arrow_table()
     assert expected.num_rows > 0
