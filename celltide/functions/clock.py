@@ -43,7 +43,7 @@ def epoch_seconds(time: Column | str) -> Column:
     return F.unix_timestamp(F.when(time < moment(_EPOCH), time - almost_a_second).otherwise(time))
 
 
-def from_epoch_seconds(seconds: Column) -> Column:
+def from_epoch_seconds(seconds: Column | int) -> Column:
     """The inverse of :func:`epoch_seconds`."""
     return add_seconds(moment(_EPOCH), seconds)
 

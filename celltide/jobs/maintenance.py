@@ -6,13 +6,14 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from celltide.functions.clock import epoch_seconds, from_epoch_seconds
 from celltide.operators.layout import literal_rows
 from celltide.operators.quality import all_present
 from celltide.plans.history import GRAIN, filed_on, latest_records, latest_versions
 from celltide.plans.windows import live_windows
-from celltide.schemas import CELL, DAY_FILED, DEVICES, HISTORY, LATEST_HISTORY, LIVE_WINDOWS
+from celltide.schemas import CELL, DAY_FILED, DEVICES, HISTORY, LATEST_HISTORY, LIVE_WINDOWS, TIME
 from celltide.sources.json_records import parse_json_records
-from celltide.storage.scratch import materialize
+from celltide.storage.scratch import materialize, materialize_and_measure
 from celltide.storage.table import Table
 from celltide.storage.warehouse import Warehouse
 
@@ -69,16 +70,17 @@ def merge_corrections(messages: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     table = warehouse.table(HISTORY)
     records = parse_json_records(messages, keep=["arrived_at", "message_id"])
-    winners = materialize(latest_records(records), "corrections")
-    known = table.read().select(GRAIN).join(winners, GRAIN, "left_semi").distinct()
-    actions = (
-        winners.select(GRAIN)
-        .join(known.withColumn("merge_action", F.lit("updated")), GRAIN, "left")
-        .fillna({"merge_action": "inserted"})
+    second = epoch_seconds(TIME)
+    winners, span = materialize_and_measure(
+        latest_records(records), "corrections", first=F.min(second), end=F.max(second) + 1
     )
-    actions = materialize(actions, "merge-actions")
-    table.upsert(winners, GRAIN)
-    return actions
+    # The bounds let the scan skip all files that hold other times.
+    in_span = F.col(TIME).between(from_epoch_seconds(span.first), from_epoch_seconds(span.end))
+    stored = table.read().where(in_span).select(*GRAIN, DAY_FILED)
+    matches = materialize(stored.join(winners, GRAIN, "left_semi").distinct(), "matches")
+    table.upsert(winners, GRAIN, matches)
+    updated = matches.select(*GRAIN, F.lit("updated").alias("merge_action")).distinct()
+    return winners.select(GRAIN).join(updated, GRAIN, "left").fillna({"merge_action": "inserted"})
 
 
 def override_live_cell(

@@ -27,6 +27,7 @@ from celltide.plans.history import (
 )
 from celltide.plans.network import Network
 from celltide.schemas import CELL, LOAD, NEIGHBOR, TIME
+from celltide.storage.scratch import materialize
 
 # At one row per quarter hour these reach back 15 minutes, 1 hour, 2 hours, a day and a week.
 LAG_ROWS = (1, 4, 8, 96, 672)
@@ -116,19 +117,25 @@ def neighbor_load(
 ) -> DataFrame:
     """The ``mean`` and ``peak`` of ``value`` over listed neighbors, to be joined back to ``rows``.
 
-    Rows are summed up per cell and ``time`` before they fan out to the cells that list them.
+    Rows are summed up per cell and ``time`` before they fan out to the cells that list them. A
+    cell that reports alone at an odd time does not fan out, however many cells list it.
     """
     own = rows.groupBy(F.col(CELL).alias(NEIGHBOR), time).agg(
         F.sum(value).alias("total"), F.count(value).alias("n"), F.max(value).alias("peak")
     )
-    links, has_reader = neighbors.dropna().distinct(), None
+    listed = neighbors.dropna().distinct()
+    links = listed.withColumn("alone", F.lit(False)).unionByName(
+        listed.where(F.col(CELL) == F.col(NEIGHBOR)).withColumn("alone", F.lit(True))
+    )
     if fits_broadcast(links):
-        # Then a time has few enough cells for one task, where the copies are summed up without
-        # another shuffle. A cell that reports alone at an odd time needs no copies at all.
-        own = own.withColumn("cells", F.count("*").over(Window.partitionBy(time)))
-        has_reader = (F.col("cells") > 1) | (F.col(CELL) == F.col(NEIGHBOR))
+        # Then a time has few enough cells for one task, which also sums up their copies.
+        own = own.withColumn("alone", F.count("*").over(Window.partitionBy(time)) == 1)
+    else:
+        shared = materialize(own.groupBy(time).count().where(F.col("count") > 1), "shared-times")
+        own = join_dimension(own, shared, [time], "left", salt_by=NEIGHBOR)
+        own = own.withColumn("alone", F.isnull("count"))
     return (
-        join_dimension(own, links, [NEIGHBOR], salt_by=time, condition=has_reader)
+        join_dimension(own, links, [NEIGHBOR, "alone"], salt_by=time)
         .groupBy(CELL, time)
         .agg(
             denoise(F.try_divide(F.sum("total"), F.sum("n"))).alias(mean),

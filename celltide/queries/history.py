@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from celltide.jobs import maintenance
+from celltide.operators.joins import join_dimension
 from celltide.operators.layout import spread
 from celltide.operators.quality import null_profile
 from celltide.plans import coverage
@@ -21,6 +22,7 @@ from celltide.schemas import (
     STRICT_HISTORY,
     TOPOLOGY,
 )
+from celltide.storage.scratch import materialize
 from celltide.storage.warehouse import Warehouse, open_tables
 
 
@@ -44,8 +46,9 @@ def merge_feed_into_history(spark: SparkSession, source: str) -> DataFrame:
     data = open_tables(spark, source)
     warehouse = working_copy(data, HISTORY)
     actions = maintenance.merge_corrections(spread(data.read(JSON_MESSAGES)), warehouse)
-    marked = warehouse.read(HISTORY).join(actions, GRAIN, "left").fillna({"merge_action": "kept"})
-    return marked.select(*MEASUREMENT.names, "merge_action")
+    actions = materialize(actions, "merge-actions")
+    marked = join_dimension(warehouse.read(HISTORY), actions, GRAIN, "left", salt_by="load_ts")
+    return marked.select(*MEASUREMENT.names, "merge_action").fillna({"merge_action": "kept"})
 
 
 def relax_curated_constraints(

@@ -198,15 +198,20 @@ class Table:
         scope = self._scope_of(stored.where(condition))
         self._rewrite(scope, stored.where(scope & ~F.coalesce(condition, F.lit(False))))
 
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
+    def upsert(
+        self, rows: DataFrame, key: Sequence[str], matches: DataFrame | None = None
+    ) -> None:
         """Replace all stored rows that share a key with ``rows``, and add the rest of ``rows``.
 
-        Only the top-level partitions, such as dates, that lose or gain a row are rewritten.
+        Only the top-level partitions, such as dates, that lose or gain a row are rewritten. A
+        caller that has already found those stored rows passes them as ``matches`` to save a scan.
         """
         spec, stored, key = self.spec, self.read(), list(key)
         touched = rows = conform(rows, spec.schema)
         if not set(spec.partition_by[:1]) <= set(key):
-            touched = rows.unionByName(stored.join(rows.select(key), key, "left_semi"))
+            if matches is None:
+                matches = stored.join(rows.select(key), key, "left_semi")
+            touched = rows.unionByName(matches, allowMissingColumns=True)
         scope = self._scope_of(touched)
         kept = stored.where(scope).join(rows.select(key), key, "left_anti")
         self._rewrite(scope, kept.unionByName(rows))
