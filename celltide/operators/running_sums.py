@@ -1,0 +1,78 @@
+"""Mean and standard deviation over sliding frames, at a cost that does not grow with the frame.
+
+Spark aggregates a sliding frame anew for every row. The difference of two running sums is far
+cheaper, but in floating point it would lose a small spread to rounding. Values are therefore
+counted in whole units of 2 ** -30, which hold any 32-bit float from 0.01 up exactly, and are cut
+into a high and a low half whose products still add up in 64 bits.
+"""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import functions as F
+
+from celltide.functions.numeric import denoise
+
+MAX_FRAME_ROWS = 2**11
+
+_HALF_BITS = 20
+_UNITS = 2**30
+_HIGH, _LOW = f"shiftright(_units, {_HALF_BITS})", f"(_units & {2**_HALF_BITS - 1})"
+_ADDENDS = {
+    "n": "int(_units IS NOT NULL)",
+    "h": _HIGH,
+    "l": _LOW,
+    "hh": f"{_HIGH} * {_HIGH}",
+    "hl": f"{_HIGH} * {_LOW}",
+    "ll": f"{_LOW} * {_LOW}",
+}
+
+
+def is_too_large(value: str) -> Column:
+    """Whether a value does not fit the two halves, which is from 1024 on."""
+    return F.abs(value) >= 2 ** (2 * _HALF_BITS) / _UNITS
+
+
+def with_stats_between(
+    rows: DataFrame, value: str, past: WindowSpec, skipped: Mapping[str, WindowSpec]
+) -> DataFrame:
+    """Add ``samples``, ``mean`` and ``std`` over the ``past`` without each named ``skipped`` part.
+
+    All frames start at their partition's first row. What remains of the past must be at most
+    ``MAX_FRAME_ROWS`` rows, and no value may be too large. Nulls are left out.
+    """
+    totals = {
+        f"_{part}_{name}": F.sum(f"_{part}").over(frame)
+        for name, frame in {"past": past, **skipped}.items()
+        for part in _ADDENDS
+    }
+    differences = {
+        f"_{part}_{name}": F.expr(f"coalesce(_{part}_past, 0) - coalesce(_{part}_{name}, 0)")
+        for name in skipped
+        for part in _ADDENDS
+    }
+    return (
+        rows.withColumn("_units", F.rint(F.col(value).cast("double") * _UNITS).cast("long"))
+        .withColumns({f"_{part}": F.expr(addend) for part, addend in _ADDENDS.items()})
+        .withColumns(totals)
+        .withColumns(differences)
+        .select(*rows.columns, *(column for name in skipped for column in _statistics(name)))
+    )
+
+
+def _statistics(name: str) -> list[Column]:
+    n, high, low, high_high, high_low, low_low = (f"_{part}_{name}" for part in _ADDENDS)
+    half = f"{2**_HALF_BITS}D"
+    mean = f"try_divide({high} * {half} + {low}, {n})"
+    # n * sum(x * x) - sum(x) ** 2 for x = high * half + low, with every subtraction on integers.
+    spread = (
+        f"(({n} * {high_high} - {high} * {high}) * {half}"
+        f" + ({n} * {high_low} - {high} * {low}) * 2D) * {half}"
+        f" + ({n} * {low_low} - {low} * {low})"
+    )
+    deviation = f"sqrt(try_divide(greatest({spread}, 0D), {n} * ({n} - 1)))"
+    return [
+        F.expr(n).alias(f"samples_{name}"),
+        denoise(F.expr(mean) / _UNITS).alias(f"mean_{name}"),
+        denoise(F.expr(deviation) / _UNITS).alias(f"std_{name}"),
+    ]
