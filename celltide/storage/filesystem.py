@@ -51,6 +51,14 @@ class Folder:
         if not self._files.rename(self._path(name), destination):
             raise OSError(f"could not move {name} from {self.location} to {target.location}")
 
+    def write(self, name: str, content: bytes) -> None:
+        """Write a new file; it is an error if it exists."""
+        stream = self._files.create(self._path(name), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def create(self) -> None:
         self._files.mkdirs(self._path())
 
