@@ -18,7 +18,6 @@ labels never scan each other, so a huge group of near copies does not cost its s
 """
 
 from dataclasses import dataclass
-from math import comb
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -187,7 +186,7 @@ def _candidates(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     prefixes = store(sets.select("set_id", "label", "size", "n_shared", "prefix"), "prefixes")
     # If a shingle is one of the first two that a pair has in common, it limits their overlap.
     reach = (F.col("n_shared") - F.col("place") + SUBSET_SIZE - 1).alias("reach")
-    posting = ["set_id", "label", "size", F.size("prefix").alias("length"), reach]
+    posting = ["set_id", "label", "size", F.size("prefix").alias("length"), "place", reach]
     pair = ["set_id", "label", "other_set_id", "other_label"]
 
     shingles = prefixes.select("*", F.posexplode("prefix").alias("place", "shingle"))
@@ -228,20 +227,13 @@ def _costs(postings: DataFrame) -> list[tuple[int, int, int]]:
     """Per prefix length, the rows that its sets would write and read if light and if heavy.
 
     A heavy set reads the lists of its shingles. A light one writes its subsets and reads their
-    lists, each taken to be as long as the shortest list of its shingles.
+    lists. Shingles overlap and tend to occur together, so a subset's list is taken to be as long
+    as it can be: as long as that of its rarer shingle.
     """
-    to_read = F.col("minority") + F.when(F.col("in_majority"), 0).otherwise(F.col("majority"))
-    per_length = (
-        postings.where(F.col("length") <= LARGEST_BOUNDARY)
-        .groupBy("length", "set_id")
-        .agg(F.min(to_read).alias("shortest"), F.sum(1 + to_read).alias("scan"))
-        .groupBy("length")
-        .agg(F.sum(1 + F.col("shortest")), F.sum("scan"))
-    )
-    return [
-        (length, comb(length, SUBSET_SIZE) * per_subset, scan)
-        for length, per_subset, scan in per_length.collect()
-    ]
+    work = 1 + F.col("minority") + F.when(F.col("in_majority"), 0).otherwise(F.col("majority"))
+    subsets_begun = F.col("length") - 1 - F.col("place")
+    per_length = postings.where(F.col("length") <= LARGEST_BOUNDARY).groupBy("length")
+    return per_length.agg(F.sum(work * subsets_begun), F.sum(work)).collect()
 
 
 def _scan(scanning: DataFrame, postings: DataFrame, settings: JoinSettings) -> DataFrame:
