@@ -16,7 +16,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from celltide.llm.arrays import (
@@ -34,7 +34,7 @@ from celltide.llm.frames import DOC_KEY, Columns, arrow_schema, doc_key, whole_t
 from celltide.operators.skew import shuffle_partitions
 
 _HASHED_AT_ONCE = 2**18
-_PACKET = "block long, bucket long, tags binary, counts binary"
+_PACKET = "block int, bucket int, tags binary, counts binary"
 _PROFILE = (
     f"{DOC_KEY}, n_shingles long, digest binary, shared array<long>, holders long, "
     "typicality double"
@@ -66,10 +66,11 @@ def shingle_profiles(docs: DataFrame, width: int, percent: int, block_bytes: int
     def profile_block(block: pa.Table, answers: pa.Table) -> pa.Table:
         return pa.table(_profile_block(block, answers, width, percent, parts), schema=profile)
 
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_key"), parts)).groupBy("block")
+    block = F.pmod(F.xxhash64("doc_key"), parts).cast("int")
+    blocks = _dealt_in_turn(texts.withColumn("block", block), "block")
     counts = blocks.applyInArrow(count_block, _PACKET)
-    answers = counts.groupBy("bucket").applyInArrow(sum_bucket, _PACKET)
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(profile_block, _PROFILE)
+    answers = _dealt_in_turn(counts, "bucket").applyInArrow(sum_bucket, _PACKET)
+    return blocks.cogroup(_dealt_in_turn(answers, "block")).applyInArrow(profile_block, _PROFILE)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -92,6 +93,11 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return sets
 
 
+def _dealt_in_turn(rows: DataFrame, number: str) -> GroupedData:
+    """Group by a number from 0 up. Hashing would give some tasks several times their share."""
+    return rows.repartitionById(shuffle_partitions(rows), number).groupBy(number)
+
+
 def _word_hashes(words: pa.Array) -> np.ndarray:
     """The sum of a random number for each byte and its place in the word."""
     data, offsets = raw_bytes(words)
@@ -115,7 +121,7 @@ def _count_block(block: pa.Table, width: int, buckets: int) -> Columns:
     used, sizes = np.unique(counters >> 32, return_counts=True)
     return {
         "block": pa.repeat(block["block"][0], len(used)),
-        "bucket": used.astype(np.int64),
+        "bucket": used.astype(np.int32),
         "tags": binary_array(counters.astype(np.uint32), sizes),
         "counts": binary_array(counts.astype(np.uint32), sizes),
     }
