@@ -6,6 +6,7 @@ numbered on a dial that wraps around, so an interval that stays open for decades
 the dial and no more; the exact comparison sorts out hours that share a number.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -38,26 +39,11 @@ class Intervals:
     def annotate(self, points: DataFrame, time: str, **totals: Total) -> DataFrame:
         """Add to each point totals over the intervals that cover it, null if none does.
 
-        Equal pieces are merged, and the totals are worked out once per stretch of time in which no
-        interval starts or ends. A point matches one stretch at most, so overlaps never multiply
-        rows.
+        The totals are worked out once per stretch of time in which no interval starts or ends. A
+        point matches one stretch at most, so overlaps never multiply rows.
         """
-        hour = [self.key, "_hour"]
-        pieces = (
-            self._pieces()
-            .groupBy(*hour, "_from", "_until")
-            .agg(*(combine(value).alias(name) for name, (combine, value) in totals.items()))
-            .repartition(*hour)
-        )
-        covers = (F.col("_opens") <= F.col("_from")) & (F.col("_from") < F.col("_closes"))
-        timeline = (
-            self._stretches(pieces)
-            .join(pieces.withColumnsRenamed({"_from": "_opens", "_until": "_closes"}), hour)
-            .where(covers)
-            .groupBy(*hour, "_from", "_until")
-            .agg(*(combine(name).alias(name) for name, (combine, _) in totals.items()))
-        )
-        return self._match(points, time, timeline, "left").drop("_from", "_hour")
+        pieces = replace(self, rows=self._timeline(totals))._pieces().drop(self.start, self.end)
+        return self._match(points, time, pieces, "left").drop("_from", "_hour")
 
     def partial_aggregates(self, points: DataFrame, time: str, **aggregates: Column) -> DataFrame:
         """Interval rows with aggregates over disjoint parts of the points that they cover.
@@ -89,6 +75,48 @@ class Intervals:
     def _proper(self) -> DataFrame:
         return self.rows.where(F.isnotnull(self.key) & (F.col(self.start) <= F.col(self.end)))
 
+    def _timeline(self, totals: Mapping[str, Total]) -> DataFrame:
+        """The disjoint stretches that the intervals of each key cover, with their totals.
+
+        The stretches between sorted borders are the leaves of a binary tree. Each interval adds its
+        values to the few nodes that span it, and each stretch takes those of its ancestors. So n
+        intervals cost n log n, however they overlap.
+        """
+        key, values = self.key, {name: value for name, (_, value) in totals.items()}
+        combined = [combine(name).alias(name) for name, (combine, _) in totals.items()]
+        ends = F.array(self.start, F.col(self.end) + microsecond()).alias("_ends")
+        intervals = self._proper().withColumns(values).groupBy(key, ends).agg(*combined)
+        in_order = Window.partitionBy(key).orderBy("_border")
+        borders = intervals.withColumn("_border", F.explode("_ends")).withColumns(
+            {"_leaf": F.dense_rank().over(in_order), "_next": F.lead("_border").over(in_order)}
+        )
+        both_ends = Window.partitionBy(key, "_ends")
+        borders = borders.withColumn("_end_leaf", F.max("_leaf").over(both_ends))
+
+        # A tree node spans the leaves whose number, shifted right by its level, is its own.
+        levels = F.explode(F.sequence(F.lit(0), F.length(F.bin("_end_leaf"))))
+        first, end = F.expr("shiftright(_leaf - 1, _level) + 1"), F.expr("_end_leaf >> _level")
+        # On each level: the ancestor of the stretch that begins here, and the outermost nodes of
+        # the interval that begins here, where their parents reach beyond it.
+        roles = F.array(
+            F.when(F.col("_border") < F.col("_next"), F.expr("_leaf >> _level")),
+            F.when((first < end) & (first % 2 == 1), first),
+            F.when((first < end) & (end % 2 == 1), end - 1),
+        )
+        nodes = (
+            borders.withColumn("_level", levels)
+            .select("*", F.posexplode(roles).alias("_role", "_node"))
+            .dropna(subset="_node")
+        )
+
+        gives, same_node = F.col("_role") > 0, Window.partitionBy(key, "_level", "_node")
+        given = {name: combine(F.when(gives, F.col(name))) for name, (combine, _) in totals.items()}
+        given["_covered"] = F.max(gives)
+        nodes = nodes.withColumns({name: total.over(same_node) for name, total in given.items()})
+        last_instant = (F.col("_next") - microsecond()).alias(self.end)
+        taken = nodes.where(~gives & F.col("_covered"))
+        return taken.groupBy(key, F.col("_border").alias(self.start), last_instant).agg(*combined)
+
     def _pieces(self) -> DataFrame:
         """Each interval once per hour of the dial, valid from ``_from`` to before ``_until``."""
         first, last = period_index(self.start, HOUR), period_index(self.end, HOUR)

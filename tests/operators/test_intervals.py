@@ -59,6 +59,15 @@ def test_annotating_keeps_one_row_per_point(intervals, points, any_size):
     assert tuples(annotated) == in_order(expected)
 
 
+def test_thousands_of_open_ended_intervals_are_not_compared_in_pairs(spark):
+    spans = [("open", at(number), datetime(2099, 1, 1)) for number in range(5000)]
+    rows = frame(spark, "key string, start timestamp_ntz, end timestamp_ntz", spans)
+    times = [("open", at(minutes)) for minutes in (0, 4095, 1e6)]
+    points = frame(spark, "key string, time timestamp_ntz", times)
+    annotated = Intervals(rows, "key", "start", "end").annotate(points, "time", n=(F.sum, F.lit(1)))
+    assert tuples(annotated, "n") == [(1,), (4096,), (5000,)]
+
+
 def test_partial_aggregates_add_up_to_all_covered_points(intervals, points):
     parts = intervals.partial_aggregates(points, "time", n=F.count("*"))
     expected = Counter(owner for point in POINTS for owner in covering(*point))
