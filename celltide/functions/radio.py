@@ -46,8 +46,9 @@ def is_cell_id(text: Column) -> Column:
 
 def controller_id(cell_id: Column) -> Column:
     """The site controller implied by the first number in a cell id; null without digits."""
-    number = F.regexp_extract(cell_id, "[0-9]+", 0).try_cast("decimal(32, 0)")
-    site = F.floor(number / SECTORS_PER_SITE).cast("string")
+    digits = F.nullif(F.regexp_extract(cell_id, "[0-9]+", 0), F.lit(""))
+    site = F.floor(digits.try_cast("decimal(32, 0)") / SECTORS_PER_SITE).cast("string")
+    site = F.coalesce(site, _long_division(digits, SECTORS_PER_SITE))
     return F.concat(F.lit("ENB"), F.repeat(F.lit("0"), 5 - F.length(site)), site)
 
 
@@ -77,3 +78,15 @@ def kinematics(current: Column, recent: Column, older: Column) -> dict[str, Colu
 def _look_up(key: Column, values: Mapping[object, float], default: float) -> Column:
     matches = (F.when(key == name, value) for name, value in values.items())
     return F.coalesce(*matches, F.lit(default))
+
+
+def _long_division(digits: Column, divisor: int) -> Column:
+    """The whole quotient, as text, of a number that has too many digits for a decimal."""
+
+    def bring_down(so_far: Column, digit: Column) -> Column:
+        part = 10 * so_far.rest + digit.cast("int")
+        quotient = F.concat(so_far.quotient, F.floor(part / divisor).cast("string"))
+        return F.struct(quotient.alias("quotient"), (part % divisor).alias("rest"))
+
+    start = F.struct(F.lit("").alias("quotient"), F.lit(0).alias("rest"))
+    return F.ltrim(F.aggregate(F.split(digits, ""), start, bring_down).quotient, F.lit("0"))

@@ -28,6 +28,8 @@ def test_controller_id_is_padded_but_never_cut(spark):
         "CELL000003": "ENB00001",
         "cell7-99": "ENB00002",
         "CELL99999999999999999998": "ENB33333333333333333332",
+        f"CELL{10**40 + 7}": f"ENB{(10**40 + 7) // 3}",
+        f"CELL{'0' * 60}7": "ENB00002",
         "CELL": None,
         None: None,
     }
