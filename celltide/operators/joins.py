@@ -2,6 +2,7 @@
 
 import math
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,19 +35,21 @@ def join_dimension(
     *,
     salt_by: str | None,
     condition: Column | None = None,
+    heavy: Mapping[object, float] | None = None,
 ) -> DataFrame:
     """Inner or left join on ``key`` that stays balanced when one key holds most of ``facts``.
 
     A dimension of checked size is broadcast and ``facts`` are not shuffled at all. Of a larger
     one, the rows of heavy keys are copied, and their facts are dealt out over the copies by
-    ``salt_by``. Pass ``None`` where no key can be heavy. ``facts`` may be a stream.
+    ``salt_by``. Pass ``None`` where no key can be heavy. ``facts`` may be a stream. A caller that
+    has the ``heavy_keys`` of the first key column passes them as ``heavy`` to save a count.
 
     The size check trusts file statistics, so a dimension that comes out of a join or an explode
     should be materialized first.
     """
     if fits_broadcast(dimension):
         dimension = F.broadcast(dimension)
-    elif salt_by and (copies := _copies(facts, key)) is not None:
+    elif salt_by and (copies := _copies(facts, key, heavy)) is not None:
         # The source partition also splits a flood of identical rows.
         facts = facts.withColumn("_salt", F.pmod(F.hash(salt_by, F.spark_partition_id()), copies))
         dimension = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
@@ -60,12 +63,16 @@ def join_dimension(
     return joined.drop("_salt", *theirs.values())
 
 
-def _copies(facts: DataFrame, key: list[str]) -> Column | None:
+def _copies(
+    facts: DataFrame, key: list[str], heavy: Mapping[object, float] | None
+) -> Column | None:
     """Into how many parts each key's facts are cut, in proportion to them; None if none is cut."""
     if facts.isStreaming:
         return F.lit(STREAM_COPIES)
-    identity = F.xxhash64(*key)
-    heavy = heavy_keys(facts, identity)
+    identity = F.col(key[0])
+    if heavy is None:
+        identity = F.xxhash64(*key)
+        heavy = heavy_keys(facts, identity)
     if not heavy:
         return None
     parts = PARTS_PER_TASK * shuffle_partitions(facts)

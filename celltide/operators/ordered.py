@@ -6,7 +6,7 @@ cut into blocks, and each block is handed just enough of what precedes it to giv
 Keys must not be null.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -26,18 +26,20 @@ def with_preceding(
     add_columns: Callable[[DataFrame, WindowSpec], DataFrame],
     reach: int,
     position: str | None = None,
+    heavy: Collection[object] | None = None,
 ) -> DataFrame:
     """Add window columns that look at most ``reach`` rows back, such as lags.
 
     ``add_columns`` is given the rows and the window to use. ``position`` names an extra column for
-    the row's place within its key, from 1.
+    the row's place within its key, from 1. ``heavy`` are the heavy keys, if they are known.
     """
 
     def over(rows: DataFrame, window: WindowSpec, *known_place: str) -> DataFrame:
         place = F.coalesce(*known_place, F.row_number().over(window)).cast("long")
         return add_columns(rows.withColumn(position, place) if position else rows, window)
 
-    heavy = heavy_keys(rows, key)
+    if heavy is None:
+        heavy = heavy_keys(rows, key)
     if not heavy:
         return over(rows, Window.partitionBy(key).orderBy(*order_by))
 

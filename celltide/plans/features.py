@@ -3,17 +3,19 @@
 Every feature looks strictly backwards, except for the event calendar, which is known in advance.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from celltide.functions.clock import DAY, HOUR, QUARTER_HOUR, hour_angle, moment, weekday_angle
 from celltide.functions.numeric import denoise
-from celltide.operators.joins import fits_broadcast, join_dimension
+from celltide.operators.joins import join_dimension
 from celltide.operators.ordered import with_preceding
 from celltide.operators.rolling import with_rolling_stats
+from celltide.operators.skew import heavy_keys
 from celltide.operators.timeseries import trailing_stats
 from celltide.plans.event_effects import with_active_events, with_hours_to_next_event
 from celltide.plans.history import (
@@ -37,6 +39,13 @@ ROLLING_SECONDS = {"1hr": HOUR, "24hr": DAY}
 LOOK_BACK_DAYS = 8
 CONFIDENCE_TIER = "HIGH"
 
+_NEIGHBOR_FEATURES = ("neighbor_avg_prb_util_t1", "neighbor_max_prb_util_t1")
+LOAD_FEATURES = (
+    *(f"prb_lag_{rows}" for rows in LAG_ROWS),
+    *(f"prb_roll_{statistic}_{span}" for span in ROLLING_ROWS for statistic in ("mean", "std")),
+    *_NEIGHBOR_FEATURES,
+)
+
 
 def build_features(
     history: DataFrame,
@@ -48,19 +57,31 @@ def build_features(
 
     Measurements before ``since`` only serve as the past of the later ones.
     """
-    lagged = with_load_history(on_air(history), position=position, since=since)
-    around = neighbor_load(
-        lagged,
-        network.neighbors,
-        TIME,
-        "prb_lag_1",
-        mean="neighbor_avg_prb_util_t1",
-        peak="neighbor_max_prb_util_t1",
-    )
-    features = lagged.join(around, GRAIN, "left")
-    return with_hours_to_next_event(features, network.topology, network.calendar).withColumns(
-        {**clock_features(), "confidence_tier": F.lit(CONFIDENCE_TIER)}
+    upcoming = partial(
+        with_hours_to_next_event, topology=network.topology, calendar=network.calendar
     )
+    features = load_features(history, network.neighbors, position, since, upcoming)
+    return features.withColumns({**clock_features(), "confidence_tier": F.lit(CONFIDENCE_TIER)})
+
+
+def load_features(
+    history: DataFrame,
+    neighbors: DataFrame,
+    position: str | None = None,
+    since: datetime | None = None,
+    annotate: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """The measurements on air with their ``LOAD_FEATURES``, and the columns that ``annotate`` adds.
+
+    The fact table is read to count its cells and to sort them. Every later step, ``annotate`` too,
+    reads the stored result of that sort.
+    """
+    rows = on_air(history)
+    heavy = heavy_keys(rows, CELL)
+    lagged = with_load_history(rows, position=position, since=since, heavy=heavy)
+    lagged = materialize(lagged, "lagged-rows")
+    around = neighbor_load(lagged, neighbors, TIME, "prb_lag_1", *_NEIGHBOR_FEATURES, heavy)
+    return (annotate(lagged) if annotate else lagged).join(around, GRAIN, "left")
 
 
 def build_day_features(
@@ -89,6 +110,7 @@ def with_load_history(
     rolling: Mapping[str, int] = ROLLING_ROWS,
     position: str | None = None,
     since: datetime | None = None,
+    heavy: Mapping[str, float] | None = None,
 ) -> DataFrame:
     """Add the load of earlier rows of the same cell, and its mean and deviation over them.
 
@@ -108,34 +130,29 @@ def with_load_history(
 
     order_by = [TIME, *(name for name in rows.columns if name not in GRAIN)]
     reach = max([longest_frame, *lags])
-    result = with_preceding(rows, CELL, order_by, add_columns, reach, position)
+    result = with_preceding(rows, CELL, order_by, add_columns, reach, position, heavy)
     return result.where(F.col(TIME) >= moment(since)) if since else result
 
 
 def neighbor_load(
-    rows: DataFrame, neighbors: DataFrame, time: str, value: str, mean: str, peak: str
+    rows: DataFrame,
+    neighbors: DataFrame,
+    time: str,
+    value: str,
+    mean: str,
+    peak: str,
+    heavy: Mapping[str, float],
 ) -> DataFrame:
     """The ``mean`` and ``peak`` of ``value`` over listed neighbors, to be joined back to ``rows``.
 
-    Rows are summed up per cell and ``time`` before they fan out to the cells that list them. A
-    cell that reports alone at an odd time does not fan out, however many cells list it.
+    Rows are summed up per cell and ``time`` before they fan out to the cells that list them.
+    ``heavy`` has the share of each cell that is too heavy for one task.
     """
     own = rows.groupBy(F.col(CELL).alias(NEIGHBOR), time).agg(
         F.sum(value).alias("total"), F.count(value).alias("n"), F.max(value).alias("peak")
     )
-    listed = neighbors.dropna().distinct()
-    links = listed.withColumn("alone", F.lit(False)).unionByName(
-        listed.where(F.col(CELL) == F.col(NEIGHBOR)).withColumn("alone", F.lit(True))
-    )
-    if fits_broadcast(links):
-        # Then a time has few enough cells for one task, which also sums up their copies.
-        own = own.withColumn("alone", F.count("*").over(Window.partitionBy(time)) == 1)
-    else:
-        shared = materialize(own.groupBy(time).count().where(F.col("count") > 1), "shared-times")
-        own = join_dimension(own, shared, [time], "left", salt_by=NEIGHBOR)
-        own = own.withColumn("alone", F.isnull("count"))
     return (
-        join_dimension(own, links, [NEIGHBOR, "alone"], salt_by=time)
+        join_dimension(own, neighbors.dropna().distinct(), [NEIGHBOR], salt_by=time, heavy=heavy)
         .groupBy(CELL, time)
         .agg(
             denoise(F.try_divide(F.sum("total"), F.sum("n"))).alias(mean),

@@ -44,6 +44,10 @@ class TableSpec:
     name: str
     schema: T.StructType
     partition_by: tuple[str, ...] = ()
+    # Whether each append gets partitions of its own, so that a stream or job can repeat it.
+    takes_loads: bool = False
+    # A time column by which scans should be able to skip files.
+    timed_by: str | None = None
 
     @property
     def required(self) -> list[str]:
@@ -200,7 +204,11 @@ UNREADABLE_FILES = TableSpec("unreadable_files", columns(file_path=STRING))
 # Measurements
 
 HISTORY = TableSpec(
-    "pm_history", extend(MEASUREMENT, load_ts=TIMESTAMP), (DAY_FILED, "market")
+    "pm_history",
+    extend(MEASUREMENT, load_ts=TIMESTAMP),
+    (DAY_FILED, "market"),
+    takes_loads=True,
+    timed_by=TIME,
 ).requiring(["load_ts"])
 
 # The fact table as a site declares it when it accepts complete measurements only.
@@ -220,6 +228,7 @@ QUARANTINE = TableSpec(
         enb_id=STRING,
         dq_failure_reason=STRING,
     ),
+    takes_loads=True,
 )
 
 FILE_LEDGER = TableSpec(
@@ -231,11 +240,13 @@ FILE_LEDGER = TableSpec(
         quarantined_rows=LONG,
         unknown_cell_rows=LONG,
     ),
+    takes_loads=True,
 )
 
 REJECTS = TableSpec(
     "stream_rejects",
     columns(source_name=STRING, message_id=LONG, line_number=INT, reason=STRING, raw_text=STRING),
+    takes_loads=True,
 )
 
 DISTINCT_READINGS = TableSpec(
@@ -298,6 +309,7 @@ KPI_WINDOWS = TableSpec(
         run_date=DATE,
     ),
     ("window_date", "market", "run_date"),
+    takes_loads=True,
 )
 
 LIVE_WINDOWS = TableSpec(
@@ -313,6 +325,7 @@ LIVE_WINDOWS = TableSpec(
         window_date=DATE,
     ),
     ("window_date",),
+    takes_loads=True,
 ).requiring([CELL, "window_start", "window_end"])
 
 EVENT_LOAD = TableSpec(
@@ -324,9 +337,9 @@ EVENT_LOAD = TableSpec(
         mean_uplink=DOUBLE,
         peak_uplink=FLOAT,
         peak_devices=INT,
-        window_date=DATE,
+        window_hour=STRING,
     ),
-    ("window_date",),
+    ("window_hour",),
 )
 
 ALERT_TRANSITIONS = TableSpec(
@@ -334,6 +347,7 @@ ALERT_TRANSITIONS = TableSpec(
     columns(
         cell_id=STRING, changed_at=TIMESTAMP, transition=STRING, uplink=FLOAT, alert_number=INT
     ),
+    takes_loads=True,
 )
 
 MELTDOWN_ALERTS = TableSpec(
@@ -352,7 +366,25 @@ MELTDOWN_ALERTS = TableSpec(
 )
 
 MELTDOWN_SCORES = TableSpec(
-    "meltdown_scores", extend(MELTDOWN_ALERTS.schema, window_date=DATE), ("window_date",)
+    "meltdown_scores",
+    extend(MELTDOWN_ALERTS.schema, window_date=DATE),
+    ("window_date",),
+    takes_loads=True,
+)
+
+FORECASTS = TableSpec(
+    "load_forecasts",
+    columns(
+        cell_id=STRING,
+        collection_timestamp=TIMESTAMP,
+        market=STRING,
+        actual=FLOAT,
+        prb_lag_1=FLOAT,
+        prb_lag_672=FLOAT,
+        predicted=DOUBLE,
+        collection_date=DATE,
+    ),
+    (DAY_FILED,),
 )
 
 MODEL_METRICS = TableSpec(
