@@ -7,10 +7,18 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from celltide.operators.layout import cached, literal_rows
-from celltide.plans.calendar import END, FEED_DATE, START, merge_batches, screen_batches, type_feed
+from celltide.operators.layout import literal_rows
+from celltide.plans.calendar import (
+    END,
+    EVENT,
+    FEED_DATE,
+    START,
+    merge_batches,
+    screen_batches,
+    type_feed,
+)
 from celltide.schemas import CALENDAR, REFUSED_EVENTS
-from celltide.sinks.messages import MessageSink, archive_day, as_messages
+from celltide.sinks.messages import MessageSink, archive_day, archive_days, as_messages
 from celltide.storage.scratch import materialize_and_measure
 from celltide.storage.warehouse import Warehouse
 
@@ -42,10 +50,13 @@ def ingest_event_day(feed: DataFrame, warehouse: Warehouse, day: date, sink: Mes
 
 
 def publish_feed(feed: DataFrame, warehouse: Warehouse, sink: MessageSink) -> None:
-    """Archive and publish every batch of the feed, oldest first."""
-    with cached(feed):
-        for (day,) in sorted(feed.select(FEED_DATE).distinct().collect()):
-            publish_batch(typed_batch(feed, day), warehouse, day, sink)
+    """Archive and publish every batch of the feed, in two writes however many dates it has."""
+    events = type_feed(feed).select(*CALENDAR.schema.names, FEED_DATE)
+    archive_days(events, warehouse.path(ARCHIVE_FOLDER), FEED_DATE, warehouse.database)
+    # All versions of an event leave from one task, oldest first.
+    sender = F.coalesce(EVENT, F.xxhash64(*events.columns).cast("string"))
+    ordered = events.repartition(sender).sortWithinPartitions(FEED_DATE)
+    sink(as_messages(ordered, FEED_DATE), F.col(FEED_DATE).cast("string"))
 
 
 def insert_drill(warehouse: Warehouse, drill: Drill, now: datetime) -> None:

@@ -7,18 +7,19 @@ from celltide.functions.clock import month_label
 from celltide.functions.parsing import read_text
 from celltide.operators.quality import all_present
 from celltide.schemas import CELL, CORE_PROBES, COUNTERS, STRING, TIME, TIMESTAMP, extend
-from celltide.sinks.csv_files import export_monthly_csv
-from celltide.sources.counter_xml import parse_counter_files, read_counter_folder
+from celltide.sinks.csv_files import export_monthly_csv, exported_months
+from celltide.sources.counter_xml import parse_counter_files, read_exported_counters
 from celltide.sources.files import read_csv
 
 
-def export_probes(probes: DataFrame, folder: str) -> None:
+def export_probes(probes: DataFrame, folder: str, incremental: bool = False) -> None:
     """Write core-network probes as gzip CSV, filed under the month that their time text names."""
-    export_monthly_csv(probes, read_text(F.col(TIME), TIMESTAMP), folder)
+    export_monthly_csv(probes, read_text(F.col(TIME), TIMESTAMP), folder, incremental)
 
 
 def read_exported_probes(spark: SparkSession, folder: str) -> DataFrame:
-    return read_csv(spark, folder, extend(CORE_PROBES.schema, month=STRING))
+    rows = read_csv(spark, folder, extend(CORE_PROBES.schema, month=STRING))
+    return rows.where(F.col("month").isin(exported_months(spark, folder)))
 
 
 def reconcile_counter_export(measurements: DataFrame, folder: str) -> DataFrame:
@@ -28,7 +29,7 @@ def reconcile_counter_export(measurements: DataFrame, folder: str) -> DataFrame:
     order of the records nor the size of a file matters.
     """
     content = [CELL, TIME, *(name for name in COUNTERS.names if name in measurements.columns)]
-    exported = parse_counter_files(read_counter_folder(measurements.sparkSession, folder))
+    exported = parse_counter_files(read_exported_counters(measurements.sparkSession, folder))
     stored = measurements.where(all_present(CELL, TIME))
     # Hashing skips nulls, so their places are hashed as well.
     checksum = F.hash(*content, *map(F.isnull, content)).cast("long")

@@ -6,12 +6,22 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from celltide.functions.clock import epoch_seconds, from_epoch_seconds
+from celltide.functions.clock import epoch_seconds
 from celltide.operators.layout import literal_rows
 from celltide.operators.quality import all_present
-from celltide.plans.history import GRAIN, filed_on, latest_records, latest_versions
+from celltide.plans.history import GRAIN, latest_records, latest_versions
 from celltide.plans.windows import live_windows
-from celltide.schemas import CELL, DAY_FILED, DEVICES, HISTORY, LATEST_HISTORY, LIVE_WINDOWS, TIME
+from celltide.schemas import (
+    CELL,
+    DATE,
+    DAY_FILED,
+    DEVICES,
+    HISTORY,
+    LATEST_HISTORY,
+    LIVE_WINDOWS,
+    TIME,
+    TableSpec,
+)
 from celltide.sources.json_records import parse_json_records
 from celltide.storage.scratch import materialize, materialize_and_measure
 from celltide.storage.table import Table
@@ -44,13 +54,17 @@ def compact_history(
     )
 
 
-def compact_day(warehouse: Warehouse, day: date, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Merge the small files that the streams left in one day of the fact table.
+def compact_in_place(
+    warehouse: Warehouse, spec: TableSpec, day: date | None, rows_per_file: int = ROWS_PER_FILE
+) -> None:
+    """Merge the micro-batches that the streams left in a table, or in one day of it.
 
-    No stream may be appending to that day meanwhile.
+    No stream may be appending to those rows meanwhile, or be waiting for a restart after a crash.
     """
-    table = warehouse.table(HISTORY)
-    table.overwrite_partitions(F.col(DAY_FILED) == day, filed_on(table.read(), day), rows_per_file)
+    dates = [name for name in spec.partition_by if spec.schema[name].dataType == DATE]
+    if day and not dates:
+        raise ValueError(f"{spec.name} is not partitioned by day")
+    warehouse.table(spec).compact(rows_per_file, F.col(dates[0]) == day if day else None)
 
 
 def refill_live_windows(history: DataFrame, warehouse: Warehouse) -> None:
@@ -72,11 +86,9 @@ def merge_corrections(messages: DataFrame, warehouse: Warehouse) -> DataFrame:
     records = parse_json_records(messages, keep=["arrived_at", "message_id"])
     second = epoch_seconds(TIME)
     winners, span = materialize_and_measure(
-        latest_records(records), "corrections", first=F.min(second), end=F.max(second) + 1
+        latest_records(records), "corrections", first=F.min(second), last=F.max(second)
     )
-    # The bounds let the scan skip all files that hold other times.
-    in_span = F.col(TIME).between(from_epoch_seconds(span.first), from_epoch_seconds(span.end))
-    stored = table.read().where(in_span).select(*GRAIN, DAY_FILED)
+    stored = table.read_span(span.first, span.last).select(*GRAIN, DAY_FILED)
     matches = materialize(stored.join(winners, GRAIN, "left_semi").distinct(), "matches")
     table.upsert(winners, GRAIN, matches)
     updated = matches.select(*GRAIN, F.lit("updated").alias("merge_action")).distinct()

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from celltide.functions.clock import QUARTER_HOUR, minutes_between
+from celltide.functions.clock import QUARTER_HOUR, minutes_between, moment
 from celltide.operators.layout import spread
 from celltide.operators.ordered import with_running
 from celltide.operators.quality import all_present
@@ -21,7 +21,8 @@ def reporting_grid(
     """Every inventory cell in every quarter hour of a span, so that missing reports become rows."""
     slots = F.explode(periods_between(first, last, QUARTER_HOUR))
     grid = spread(topology.select(CELL, "market")).withColumn(SLOT, slots)
-    reported = history.groupBy(CELL, slot_of()).agg(
+    in_span = history.where(slot_of().between(slot_of(moment(first)), slot_of(moment(last))))
+    reported = in_span.groupBy(CELL, slot_of()).agg(
         F.count("*").alias("samples"), F.avg(LOAD).alias("mean_load")
     )
     return grid.join(reported, [CELL, SLOT], "left").select(

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from celltide.functions.clock import MINUTE, from_instant, moment, to_instant
+from celltide.functions.clock import DAY, MINUTE, add_seconds, from_instant, moment, to_instant
 from celltide.operators.quality import all_present
 from celltide.schemas import CELL, DEVICES, LOAD, THROUGHPUT, TIME, UPLINK
 
@@ -24,28 +24,38 @@ ROLLING_MEANS = {
     ROLLING_DEVICES: DEVICES,
 }
 
+# Spark's first watermark is the start of 1970, which would drop the readings of a tower whose clock
+# was reset. Event time therefore runs two thousand years ahead.
+_LEAD = 730_485 * DAY
+
+
+def with_event_time(rows: DataFrame, lateness: str) -> DataFrame:
+    """Add ``instant``, the time in the form that Spark keeps its watermark on."""
+    instant = to_instant(add_seconds(F.col(TIME), _LEAD))
+    return rows.withColumn("instant", instant).withWatermark("instant", lateness)
+
 
 def in_windows(rows: DataFrame, seconds: int, slide: int | None, lateness: str) -> DataFrame:
-    """Each row once per ``window`` that holds its time, which is also given as ``instant``.
+    """Each row once per ``window`` that holds its ``instant``.
 
     On a stream a window closes, and its state is released, once a row is seen that is timed
     ``lateness`` after its end. On a table ``lateness`` has no effect.
     """
-    watermarked = rows.withColumn("instant", to_instant(TIME)).withWatermark("instant", lateness)
-    window = F.window("instant", f"{seconds} seconds", f"{slide or seconds} seconds")
-    return watermarked.withColumn("window", window)
+    slide = slide or seconds
+    window = F.window("instant", *(f"{span} seconds" for span in (seconds, slide, _LEAD % slide)))
+    return with_event_time(rows, lateness).withColumn("window", window)
 
 
 def aggregate_windows(windowed: DataFrame, key: Sequence[str], **measures: Column) -> DataFrame:
     """One row per key and window, with ``window_start``, ``window_end`` and ``window_date``."""
-    start = from_instant("window.start")
+    start, end = (add_seconds(from_instant(f"window.{side}"), -_LEAD) for side in ("start", "end"))
     return (
         windowed.groupBy(*key, "window")
         .agg(*(measure.alias(name) for name, measure in measures.items()))
         .select(
             *key,
             start.alias("window_start"),
-            from_instant("window.end").alias("window_end"),
+            end.alias("window_end"),
             *measures,
             start.cast("date").alias("window_date"),
         )

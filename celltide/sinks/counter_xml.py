@@ -2,6 +2,7 @@
 
 import logging
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,10 +36,13 @@ _ESCAPES = {"&": "&amp;", "<": "&lt;", '"': "&quot;", "\t": "&#9;", "\n": "&#10;
 _BEYOND_ANY_TIME = 2**62
 
 
-def export_counter_files(measurements: DataFrame, folder: str) -> DataFrame:
+def export_counter_files(
+    measurements: DataFrame, folder: str, filesystem: FileSystem | None = None
+) -> DataFrame:
     """Write ``yyyy-MM/<cell>-<month>.xml.gz`` for each cell and month, records in time order.
 
     Rows without a cell or a time are left out. Returns the manifest, with one row per file.
+    Other files in ``folder`` are left alone. For ``filesystem`` see :func:`write_gzip_files`.
     """
     month = F.trunc(F.col(TIME).cast("date"), "month")
     rows = measurements.where(all_present(CELL, TIME)).withColumn("month", month)
@@ -60,7 +64,7 @@ def export_counter_files(measurements: DataFrame, folder: str) -> DataFrame:
     lines = rows.withColumn("position", epoch_micros(F.col(TIME))).unionByName(
         manifest.withColumn("position", head_and_tail), allowMissingColumns=True
     )
-    write_gzip_files(lines, folder, [CELL, "month"], _file_path(), "position", text)
+    write_gzip_files(lines, folder, [CELL, "month"], _file_path(), "position", text, filesystem)
     logger.info("Exported %d records to %s", total.records or 0, folder)
     return manifest.withColumn("month", month_label(F.col("month")))
 

@@ -1,12 +1,18 @@
 """CSV exports that read back exactly as they were written."""
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+import logging
+
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from celltide.functions.clock import month_label
 from celltide.operators.layout import size_files
+from celltide.storage.filesystem import Folder
+
+logger = logging.getLogger(__name__)
 
 UNKNOWN_MONTH = "unknown"
+MONTH_LIST = "_months.txt"
 
 
 def export_csv(rows: DataFrame, folder: str, name: str) -> None:
@@ -14,20 +20,37 @@ def export_csv(rows: DataFrame, folder: str, name: str) -> None:
     _csv_writer(size_files(rows, [])).save(f"{folder}/{name}")
 
 
-def export_monthly_csv(rows: DataFrame, time: Column, folder: str) -> None:
+def export_monthly_csv(
+    rows: DataFrame, time: Column, folder: str, incremental: bool = False
+) -> None:
     """Write gzip CSV files into one ``month=yyyy-MM`` folder per month of ``time``.
 
-    The folders of the months in ``rows`` are replaced and all others stay. Rows without a time go
-    to ``month=unknown``.
+    Rows without a time go to ``month=unknown``. The folders of the months in ``rows`` are replaced,
+    and ``_months.txt`` lists them as the whole export, or if ``incremental``, beside the earlier
+    months. The folder of a month that drops out of the list is reported but not removed.
     """
     dated = rows.withColumn("month", F.coalesce(month_label(time), F.lit(UNKNOWN_MONTH)))
+    written = Observation()
+    sized = size_files(dated, ["month"]).observe(written, F.collect_set("month").alias("to"))
     (
-        _csv_writer(size_files(dated, ["month"]))
+        _csv_writer(sized)
         .partitionBy("month")
         .options(compression="gzip", partitionOverwriteMode="dynamic")
         .mode("overwrite")
         .save(folder)
     )
+    spark = rows.sparkSession
+    months = {*written.get["to"], *(exported_months(spark, folder) if incremental else ())}
+    export = Folder(spark, folder)
+    export.write(MONTH_LIST, "\n".join(sorted(months)).encode(), replace=True)
+    if left_over := export.count("month=*") - len(months):
+        logger.warning("%d month folders in %s are no longer part of the export", left_over, folder)
+
+
+def exported_months(spark: SparkSession, folder: str) -> list[str]:
+    """The months that make up the export in ``folder``."""
+    export = Folder(spark, folder)
+    return export.read(MONTH_LIST).decode().split() if export.exists(MONTH_LIST) else []
 
 
 def _csv_writer(rows: DataFrame) -> DataFrameWriter:

@@ -27,17 +27,26 @@ COMPRESSION_LEVEL = 3
 
 
 def write_gzip_files(
-    rows: DataFrame, folder: str, key: list[str], path: Column, position: str, text: Column
+    rows: DataFrame,
+    folder: str,
+    key: list[str],
+    path: Column,
+    position: str,
+    text: Column,
+    filesystem: FileSystem | None = None,
 ) -> None:
     """Write one file per ``key`` with the ``text`` of its rows, ordered by the long ``position``.
 
     ``path`` derives the file's name below ``folder`` from the key. A file appears whole or not at
     all and replaces one of the same name, so tasks may be retried.
+
+    Executors write through Arrow, which does not read Spark's Hadoop settings. For a store that
+    needs its own endpoint or credentials, pass a ``filesystem``; ``folder`` is then a path in it.
     """
-    destination = Folder(rows.sparkSession, folder)
-    destination.create()
-    # Arrow calls the S3 scheme by its plain name.
-    uri = quote(destination.qualified(), safe=":/@").replace("s3a://", "s3://", 1)
+    if filesystem is None:
+        # Arrow calls the S3 scheme by its plain name.
+        qualified = Folder(rows.sparkSession, folder).qualified()
+        folder = quote(qualified, safe=":/@").replace("s3a://", "s3://", 1)
 
     # Both functions are nested so that they reach the executors without this package.
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,16 +68,21 @@ def write_gzip_files(
             )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = FileSystem.from_uri(uri)
+        files, root = FileSystem.from_uri(folder) if filesystem is None else (filesystem, folder)
         members = (row for batch in batches for row in batch.to_pylist())
         for name, parts in groupby(members, itemgetter("path")):
             target = posixpath.join(root, name)
             draft = posixpath.join(posixpath.dirname(target), f".draft-{uuid.uuid4().hex}")
             files.create_dir(posixpath.dirname(target))
-            with files.open_output_stream(draft, compression=None) as stream:
-                for part in parts:
-                    stream.write(part["member"])
-            files.move(draft, target)
+            stream = files.open_output_stream(draft, compression=None)
+            try:
+                with stream:
+                    for part in parts:
+                        stream.write(part["member"])
+                files.move(draft, target)
+            except BaseException:
+                files.delete_file(draft)
+                raise
         yield from ()
 
     (

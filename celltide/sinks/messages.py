@@ -1,15 +1,16 @@
 """Publishing rows as JSON messages and archiving them by day."""
 
+import uuid
 from collections.abc import Callable, Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltide.storage.filesystem import Folder
 
-# Takes the messages, as one text column named ``value``, and a name for this batch of them.
-MessageSink = Callable[[DataFrame, str], None]
+# Takes the messages, in a text column named ``value``, and the name of the batch of all or of each.
+MessageSink = Callable[[DataFrame, str | Column], None]
 
 # Spark's default format would cut times to milliseconds.
 JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -19,8 +20,8 @@ def kafka_sink(servers: str, topic: str, options: Mapping[str, str] | None = Non
     """Sends each message to a topic at least once. Needs Spark's Kafka connector."""
     settings = {"kafka.bootstrap.servers": servers, "topic": topic, **(options or {})}
 
-    def send(messages: DataFrame, batch_name: str) -> None:
-        messages.write.format("kafka").options(**settings).save()
+    def send(messages: DataFrame, batch_name: str | Column) -> None:
+        messages.select("value").write.format("kafka").options(**settings).save()
 
     return send
 
@@ -28,8 +29,9 @@ def kafka_sink(servers: str, topic: str, options: Mapping[str, str] | None = Non
 def folder_sink(folder: str) -> MessageSink:
     """Writes each batch as text lines into its own subfolder, replacing an earlier attempt."""
 
-    def send(messages: DataFrame, batch_name: str) -> None:
-        messages.write.mode("overwrite").text(f"{folder}/batch={batch_name}")
+    def send(messages: DataFrame, batch_name: str | Column) -> None:
+        writer = messages.select("value", F.lit(batch_name).alias("batch")).write.mode("overwrite")
+        writer.partitionBy("batch").option("partitionOverwriteMode", "dynamic").text(folder)
 
     return send
 
@@ -42,11 +44,39 @@ def read_sent(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schema).text(folder)
 
 
-def as_messages(rows: DataFrame) -> DataFrame:
-    """Each row as one line of JSON in the column ``value``."""
-    return rows.select(F.to_json(F.struct("*"), JSON_OPTIONS).alias("value"))
+def as_messages(rows: DataFrame, *beside: str) -> DataFrame:
+    """Each row as one line of JSON in ``value``, apart from the columns that stay ``beside`` it."""
+    fields = F.struct(*(name for name in rows.columns if name not in beside))
+    return rows.select(F.to_json(fields, JSON_OPTIONS).alias("value"), *beside)
 
 
 def archive_day(rows: DataFrame, folder: str, day: date) -> None:
     """Make ``rows`` the JSON content of ``folder/yyyy/MM/dd``."""
     rows.write.mode("overwrite").options(**JSON_OPTIONS).json(f"{folder}/{day:%Y/%m/%d}")
+
+
+def archive_days(rows: DataFrame, folder: str, day: str, database: str) -> None:
+    """:func:`archive_day` for every date in the column ``day``, in one write.
+
+    Spark names partition folders ``column=value`` unless a catalog tells it their locations, so an
+    external table in ``database`` does that for the length of the write.
+    """
+    spark, table = rows.sparkSession, f"{database}.archive_{uuid.uuid4().hex}"
+    days = [value for (value,) in rows.select(day).distinct().collect()]
+    if not days:
+        return
+    ordered = rows.select(*rows.drop(day).columns, day)
+    options = {"partitionOverwriteMode": "dynamic", **JSON_OPTIONS}
+    settings = ", ".join(f'{name} "{value}"' for name, value in options.items())
+    root = Folder(spark, folder).qualified()
+    spark.sql(
+        f"CREATE TABLE {table} ({ordered.schema.toDDL()}) USING json OPTIONS ({settings}) "
+        f"PARTITIONED BY ({day}) LOCATION ?",
+        [root],
+    )
+    try:
+        located = " ".join(f"PARTITION ({day} = '{value}') LOCATION ?" for value in days)
+        spark.sql(f"ALTER TABLE {table} ADD {located}", [f"{root}/{d:%Y/%m/%d}" for d in days])
+        ordered.hint("rebalance", day).write.insertInto(table, overwrite=True)
+    finally:
+        spark.sql(f"DROP TABLE {table}")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from celltide.functions.parsing import read_text
 from celltide.operators.layout import evaluate_once
+from celltide.operators.quality import insist
 from celltide.schemas import CELL, COUNTERS, TIME, TIMESTAMP
 from celltide.sources.files import read_text_files
 
@@ -21,6 +22,8 @@ CELL_MARKER = "CellID="
 _RECORD_SCHEMA = "_measObjLdn string, measResults string, suspectFlag string"
 _OPENING = "<measValue"
 _CLOSING = r"</measValue\s*>"
+# A comment, which a cut may have left open, or character data, in which none can start.
+_COMMENT = r"(?s)(<!\[CDATA\[.*?]]>)|<!--.*?(?:-->|\z)"
 # The patterns below match from just after the opening, which the text is cut at.
 _ATTRIBUTES = r"""(?:\s++[^\s=<>/]++\s*+=\s*+(?:"[^<"]*+"|'[^<']*+'))*+\s*+"""
 _RECORD = rf"(?s)\A{_ATTRIBUTES}(?:/>|>.*?{_CLOSING})"
@@ -33,20 +36,26 @@ _PLAIN_RECORD = (
 
 
 def read_counter_folder(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """The XML files below ``folder`` in pieces of one record, so that no file is held whole."""
-    pieces = read_text_files(
-        spark, folder, FILE_PATTERN, streaming=streaming, wholetext="false", lineSep=_OPENING
-    )
-    return pieces.withColumn("file_text", F.concat(F.lit(_OPENING), "file_text"))
+    """The XML files below ``folder``, each whole, since a comment may span many records."""
+    return read_text_files(spark, folder, FILE_PATTERN, streaming=streaming)
+
+
+def read_exported_counters(spark: SparkSession, folder: str) -> DataFrame:
+    """Files without comments, such as our exports, record by record. They may be of any size."""
+    pieces = read_text_files(spark, folder, FILE_PATTERN, wholetext="false", lineSep=_OPENING)
+    plain = insist(pieces, ~F.col("file_text").contains("<!--"), f"a file in {folder} has comments")
+    return plain.withColumn("file_text", F.concat(F.lit(_OPENING), "file_text"))
 
 
 def parse_counter_files(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per record: its cell id, its time and the ten counters, null where unreadable.
 
     The cell id is null without the naming attribute, and empty if that lacks the cell marker.
-    ``keep`` names columns of ``files`` to carry along.
+    Comments hold no records. ``keep`` names columns of ``files`` to carry along.
     """
-    pieces = files.select(*keep, F.posexplode(F.split("file_text", _OPENING)).alias("nth", "piece"))
+    text = F.col("file_text")
+    text = F.when(text.contains("<!--"), F.regexp_replace(text, _COMMENT, "$1")).otherwise(text)
+    pieces = files.select(*keep, F.posexplode(F.split(text, _OPENING)).alias("nth", "piece"))
     parsed = evaluate_once(pieces.where(F.col("nth") > 0), record=_parse(F.col("piece")))
     records = evaluate_once(
         parsed.where(F.isnotnull("record")), tokens=F.split("record.measResults", " ")

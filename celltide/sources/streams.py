@@ -1,6 +1,7 @@
 """Where streams come from: Kafka in production, Parquet files for replays."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +12,26 @@ from celltide.functions.clock import from_instant
 _OFFSET_BITS = 48
 
 
+@dataclass(frozen=True)
+class Subscription:
+    """Where a new stream starts, and whether it may skip messages that expired unread.
+
+    A stream that has progress of its own resumes from there, whatever ``start`` says.
+    """
+
+    start: str = "earliest"
+    tolerate_expired: bool = False
+
+    def __post_init__(self) -> None:
+        if self.start not in ("earliest", "latest"):
+            raise ValueError(f"a stream starts at earliest or latest, not at {self.start!r}")
+
+
 def read_kafka(
     spark: SparkSession,
     servers: str,
     topic: str,
-    starting_offsets: str = "earliest",
+    subscription: Subscription = Subscription(),
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """A topic as a stream of messages. Needs Spark's Kafka connector on the class path.
@@ -25,7 +41,8 @@ def read_kafka(
     settings = {
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
-        "startingOffsets": starting_offsets,
+        "startingOffsets": subscription.start,
+        "failOnDataLoss": "false" if subscription.tolerate_expired else "true",
         **(options or {}),
     }
     return kafka_records_as_messages(spark.readStream.format("kafka").options(**settings).load())

@@ -1,7 +1,5 @@
 """The few file operations that Spark has no statement for, through its Hadoop file system."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import SparkSession
 
 
@@ -10,7 +8,6 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = location.rstrip("/")
-        self._spark = spark
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._path().getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -25,40 +22,26 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._path(name))
 
-    def child(self, name: str) -> "Folder":
-        return Folder(self._spark, f"{self.location}/{name}")
-
-    def children(self) -> list["Folder"]:
-        """The folders directly inside this one, which need not exist."""
-        found = self._files.listStatus(self._path()) if self.exists() else []
-        return [self.child(status.getPath().getName()) for status in found if status.isDirectory()]
-
-    def files(self, below: str = "") -> Iterator[str]:
-        """The files at any depth, without those that Spark's readers ignore."""
-        for status in self._files.listStatus(self._path(below)):
-            name = status.getPath().getName()
-            if name.startswith(("_", ".")):
-                continue
-            if status.isDirectory():
-                yield from self.files(f"{below}{name}/")
-            else:
-                yield f"{below}{name}"
-
-    def move(self, name: str, target: "Folder") -> None:
-        """Move a file to the same name in ``target``."""
-        destination = target._path(name)
-        self._files.mkdirs(destination.getParent())
-        if not self._files.rename(self._path(name), destination):
-            raise OSError(f"could not move {name} from {self.location} to {target.location}")
+    def count(self, pattern: str) -> int:
+        """How many files and folders match a glob pattern."""
+        return len(self._files.globStatus(self._path(pattern)) or [])
 
-    def write(self, name: str, content: bytes) -> None:
-        """Write a new file; it is an error if it exists."""
-        stream = self._files.create(self._path(name), False)
+    def write(self, name: str, content: bytes, replace: bool = False) -> None:
+        """Write a small file. Without ``replace`` it is an error if it exists."""
+        stream = self._files.create(self._path(name), replace)
         try:
             stream.write(content)
         finally:
             stream.close()
 
+    def read(self, name: str) -> bytes:
+        """The content of a small file."""
+        stream = self._files.open(self._path(name))
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def create(self) -> None:
         self._files.mkdirs(self._path())
 

@@ -1,13 +1,11 @@
-"""How partition values appear in folder names and in catalog statements."""
+"""How partition values appear in the catalog and its statements."""
 
 from collections.abc import Iterable, Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
 from celltide.schemas import STRING, TableSpec
 
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _EMPTY_TEXT = "__EMPTY_TEXT__"
 
 
@@ -27,20 +25,14 @@ def partitions_of(stored: DataFrame, spec: TableSpec) -> set[tuple]:
     return set(name_empty_text(stored, spec).select(*spec.partition_by).distinct().collect())
 
 
-def folder_values(folder: str) -> list[str | None]:
-    """The values that a folder such as ``day=2025-11-04/market=North`` stands for."""
-    texts = (part.partition("=")[2] for part in folder.split("/"))
-    return [None if text == _NULL_FOLDER else unquote(text) for text in texts]
-
-
-def clauses(spec: TableSpec, partitions: Iterable[Sequence]) -> tuple[str, dict]:
-    """SQL that names the partitions through parameter markers, and the values of the markers."""
+def clauses(spec: TableSpec, partitions: Iterable[Sequence]) -> tuple[list[str], dict]:
+    """SQL that names each partition through parameter markers, and the values of the markers."""
     named, values = [], {}
     for number, partition in enumerate(partitions):
         markers = {name: f"{name}_{number}" for name in spec.partition_by}
         named.append(", ".join(f"{name} = :{marker}" for name, marker in markers.items()))
         values.update(zip(markers.values(), partition, strict=True))
-    return " ".join(f"PARTITION ({assignments})" for assignments in named), values
+    return [f"PARTITION ({assignments})" for assignments in named], values
 
 
 def _replace_text(rows: DataFrame, spec: TableSpec, old: str, new: str) -> DataFrame:

@@ -2,15 +2,15 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
 from celltide.storage.filesystem import Folder
 
-_intermediates: ContextVar[list[str]] = ContextVar("intermediates")
+_cleanups: ContextVar[ExitStack] = ContextVar("cleanups")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,18 +35,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def temporary_intermediates(spark: SparkSession) -> Iterator[None]:
-    """When the block ends, remove the folders that :func:`materialize` has created in it.
+    """When the block ends, remove the intermediate results and trial warehouses created in it.
 
     Frames that were built in the block must not be used after it.
     """
-    created: list[str] = []
-    outer = _intermediates.set(created)
-    try:
+    with ExitStack() as cleanups:
+        cleanups.callback(_cleanups.reset, _cleanups.set(cleanups))
         yield
-    finally:
-        _intermediates.reset(outer)
-        for location in created:
-            Folder(spark, location).remove()
+
+
+def remove_later(removal: Callable[[], object]) -> None:
+    """Run ``removal`` when the enclosing :func:`temporary_intermediates` ends, if there is one."""
+    _cleanups.get(ExitStack()).callback(removal)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -58,7 +58,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     spark = rows.sparkSession
     location = scratch_folder(spark, purpose)
     rows.write.parquet(location, mode="errorifexists")
-    _intermediates.get([]).append(location)
+    remove_later(lambda: Folder(spark, location).remove())
     return spark.read.schema(rows.schema).parquet(location)
 
 

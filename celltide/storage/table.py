@@ -1,11 +1,11 @@
 """A partitioned Parquet table in the session's catalog, which jobs can safely rerun against.
 
 Parquet tables have no ``MERGE``, ``DELETE`` or ``REPLACE``, so these are written here as joins,
-partition overwrites and a rename. Tables are external: dropping or replacing one leaves its files
-to the storage's retention policy, and readers that are still busy with them can finish.
+partition overwrites and a rename. Spark commits every file. Tables are external: dropping or
+replacing one removes no file, so readers that are still busy with it can finish.
 
-Named appends may run side by side. Any other change expects to be the only writer of the
-partitions that it touches.
+Appends to a table that takes loads may run side by side. Any other change expects to be the only
+writer of the partitions that it touches.
 """
 
 import json
@@ -14,25 +14,31 @@ import posixpath
 import re
 import uuid
 from collections.abc import Collection, Iterable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from celltide.functions.clock import epoch_seconds
 from celltide.operators.layout import conform, literal_rows, size_files
 from celltide.operators.quality import all_present, insist
-from celltide.schemas import BOOLEAN, INT, STRING, TableSpec, columns
+from celltide.schemas import BOOLEAN, INT, LONG, STRING, TableSpec, columns, extend
 from celltide.storage import partitions
 from celltide.storage.filesystem import Folder
 
 logger = logging.getLogger(__name__)
 
+# Stored columns that readers of a Table don't get. The first is the innermost partition level.
+LOAD_ID, EPOCH_SECOND = "load_id", "epoch_second"
+_NO_LOAD, _NO_TIME = "none", -(2**62)
+
 # The catalog moves partition columns to the end and forgets NOT NULL on Parquet tables, so the
 # declared order and rules are kept as table properties.
 _ORDER = "celltide.columnOrder"
 _REQUIRED = "celltide.requiredColumns"
 
-_LOAD_ID = re.compile(r"[\w/-]+")
+_LOAD_ID_PATTERN = re.compile(r"[\w/-]+")
 _DESCRIPTION = columns(
     column_name=STRING, ordinal=INT, data_type=STRING, required=BOOLEAN, is_partition=BOOLEAN
 )
@@ -52,16 +58,22 @@ class Table:
     # Reading
 
     def exists(self) -> bool:
-        return self.spark.catalog.tableExists(self.name)
+        return any(map(self.spark.catalog.tableExists, (self.name, self._previous)))
 
     @property
     def spec(self) -> TableSpec:
         """Columns, rules and partitioning as the catalog has them now."""
-        details, stored = self._details(), self.spark.table(self.name).schema
+        details, stored = self._details(), self.spark.table(self._current()).schema
         properties = details.get("table_properties", {})
+        levels = details.get("partition_columns", [])
         order = dict.fromkeys([*json.loads(properties.get(_ORDER, "[]")), *stored.names])
-        schema = StructType([stored[name] for name in order])
-        spec = TableSpec(self.declared.name, schema, tuple(details.get("partition_columns", ())))
+        spec = TableSpec(
+            self.declared.name,
+            StructType([stored[name] for name in order if name not in (LOAD_ID, EPOCH_SECOND)]),
+            tuple(name for name in levels if name != LOAD_ID),
+            takes_loads=LOAD_ID in levels,
+            timed_by=self.declared.timed_by if EPOCH_SECOND in order else None,
+        )
         return spec.requiring(json.loads(properties.get(_REQUIRED, "[]")))
 
     @property
@@ -71,10 +83,22 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows, including those that other sessions and streams have just written."""
-        self.spark.catalog.refreshTable(self.name)
         spec = self.spec
-        ordered = self.spark.table(self.name).select(spec.schema.names)
-        return partitions.restore_empty_text(ordered, spec)
+        return self._stored(spec).select(spec.schema.names)
+
+    def read_span(self, first_second: int | None, last_second: int | None) -> DataFrame:
+        """The rows timed within these seconds since 1970, wherever they are filed.
+
+        Parquet statistics cannot skip by a zone-less time, but they can by the stored second.
+        """
+        spec = self.spec
+        rows = self._stored(spec)
+        if spec.timed_by:
+            second = F.col(EPOCH_SECOND)
+            # A row that was inserted by hand may lack it.
+            rows = rows.where(second.between(first_second, last_second) | second.isNull())
+        in_span = epoch_seconds(self.declared.timed_by).between(first_second, last_second)
+        return rows.where(in_span).select(spec.schema.names)
 
     def describe(self) -> DataFrame:
         """One row per column: its position, its type and whether it needs a value."""
@@ -91,6 +115,21 @@ class Table:
         ]
         return literal_rows(self.spark, _DESCRIPTION, rows)
 
+    def superseded_folders(self) -> list[str]:
+        """The table's folders of data that the catalog no longer points to.
+
+        They are left by replacements and compactions, and may be removed while nothing writes.
+        """
+        if not Folder(self.spark, self._home).exists():
+            return []
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        folders = set(map(posixpath.dirname, listing.load(self._home).inputFiles()))
+        catalog = self.spark.catalog
+        for name in filter(catalog.tableExists, (self.name, self._draft, self._previous)):
+            catalog.refreshTable(name)
+            folders -= set(map(posixpath.dirname, self.spark.table(name).inputFiles()))
+        return sorted(folders)
+
     # Changing the definition
 
     def create(self) -> "Table":
@@ -104,8 +143,8 @@ class Table:
         return self
 
     def recover(self) -> bool:
-        """Undo a replacement that was stopped half way. Returns whether the table now exists."""
-        if not self.exists() and self.spark.catalog.tableExists(self._previous):
+        """Undo a replacement that was stopped half way. Returns whether the table exists."""
+        if self._current() != self.name:
             self.spark.sql(f"ALTER TABLE {self._previous} RENAME TO {self.name}")
         return self.exists()
 
@@ -114,7 +153,7 @@ class Table:
         self._swap_in(self.spec, None)
 
     def drop(self) -> None:
-        for name in (self._previous, self.name):
+        for name in (self._draft, self._previous, self.name):
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
     def relax(self, names: Iterable[str]) -> list[str]:
@@ -124,7 +163,8 @@ class Table:
         for name in unknown:
             logger.warning("Cannot relax %s.%s: no such column", spec.name, name)
         required = json.dumps([name for name in spec.required if name not in names])
-        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{_REQUIRED}' = ?)", [required])
+        statement = f"ALTER TABLE {self._current()} SET TBLPROPERTIES ('{_REQUIRED}' = ?)"
+        self.spark.sql(statement, [required])
         return unknown
 
     # Changing rows
@@ -143,33 +183,23 @@ class Table:
         self._swap_in(spec, prepared)
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
-        """Add rows. With a ``load_id`` they are added once, however often the call is repeated.
+        """Add rows. With a ``load_id`` they take the place of what that load brought before.
 
-        A named load is written to a staging folder and then moved in, as Hive's ``LOAD DATA``
-        does. A repeat skips the write and moves whatever an interrupted attempt left behind.
+        Each load overwrites partitions of its own, so repeating it adds nothing twice, and nothing
+        but its rows records that it happened. Ids with a slash are for small loads, such as
+        micro-batches, which lose their identity in :meth:`compact`.
         """
         spec = self.spec
         if load_id is None:
-            _insert(_prepare(rows, spec), self.name)
-            return
-        staging = self._staged(load_id)
-        if staging is None:
-            staging = self._attempts(load_id).child(uuid.uuid4().hex)
-            (
-                _prepare(rows, spec)
-                .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-                .parquet(staging.location, partitionBy=spec.partition_by)
-            )
-        if files := list(staging.files()):
-            self._add_partitions(spec, {posixpath.dirname(name) for name in files})
-            data = Folder(self.spark, self.location)
-            for name in files:
-                staging.move(name, data)
-            self.spark.catalog.refreshTable(self.name)
-
-    def has_load(self, load_id: str) -> bool:
-        """Whether the rows of a named load have been written, so that a repeat won't read them."""
-        return self._staged(load_id) is not None
+            named = rows.withColumn(LOAD_ID, F.lit(f"append/{uuid.uuid4().hex}"))
+            _insert(_prepare(named, spec), self._current(), overwrite=spec.takes_loads)
+        elif not spec.takes_loads:
+            raise ValueError(f"{self.name} has no partitions for named loads")
+        elif load_id == _NO_LOAD or not _LOAD_ID_PATTERN.fullmatch(load_id):
+            raise ValueError(f"{load_id!r} is no load id: use letters, digits, -, _ and /")
+        else:
+            named = rows.withColumn(LOAD_ID, F.lit(load_id))
+            self.overwrite_partitions(F.col(LOAD_ID) == load_id, named)
 
     def overwrite_partitions(
         self, scope: Column, rows: DataFrame, rows_per_file: int | None = None
@@ -179,34 +209,47 @@ class Table:
         ``scope`` is a condition on partition columns, and every row must satisfy it.
         """
         spec = self.spec
-        before = partitions.partitions_of(self.read().where(scope), spec)
+        layout = _layout(spec)
+        before = partitions.partitions_of(self._stored(spec).where(scope), layout)
         rows = insist(rows, scope, f"a row lies outside the replaced part of {spec.name}")
         prepared, written = _prepare(rows, spec, rows_per_file), Observation()
-        destinations = F.collect_set(F.struct(*spec.partition_by)).alias("to")
-        _insert(prepared.observe(written, destinations), self.name, overwrite=True)
-
-        # Spark leaves a partition alone when it gets no new row, so those are emptied one by one.
-        nulls = ", ".join("NULL" for name in spec.schema.names if name not in spec.partition_by)
-        for emptied in before.difference(written.get["to"]):
-            which, values = partitions.clauses(spec, [emptied])
-            statement = f"INSERT OVERWRITE {self.name} {which} SELECT {nulls} WHERE false"
-            self.spark.sql(statement, values)
+        if before:
+            destinations = F.collect_set(F.struct(*layout.partition_by)).alias("to")
+            prepared = prepared.observe(written, destinations)
+        _insert(prepared, self._current(), overwrite=True)
+        # Spark leaves a partition alone when it gets no new row.
+        if before and (left_over := before.difference(written.get["to"])):
+            self._clear(spec, left_over)
+
+    def compact(self, rows_per_file: int, scope: Column | None = None) -> None:
+        """Rewrite all partitions, or those that ``scope`` selects, into few files.
+
+        Small loads are merged, so no stream may still have to repeat a micro-batch among them.
+        """
+        spec = self.spec
+        rows = self._stored(spec)
+        if spec.takes_loads:
+            load = F.col(LOAD_ID)
+            rows = rows.withColumn(LOAD_ID, F.when(~load.contains("/"), load))
+        if scope is None:
+            self.replace(rows, rows_per_file)
+        else:
+            self.overwrite_partitions(scope, rows.where(scope), rows_per_file)
 
     def delete_where(self, condition: Column) -> None:
         """Remove the rows for which ``condition`` is true, rewriting only their partitions."""
-        stored = self.read()
+        stored = self._stored(self.spec)
         scope = self._scope_of(stored.where(condition))
         self._rewrite(scope, stored.where(scope & ~F.coalesce(condition, F.lit(False))))
 
-    def upsert(
-        self, rows: DataFrame, key: Sequence[str], matches: DataFrame | None = None
-    ) -> None:
+    def upsert(self, rows: DataFrame, key: Sequence[str], matches: DataFrame | None = None) -> None:
         """Replace all stored rows that share a key with ``rows``, and add the rest of ``rows``.
 
         Only the top-level partitions, such as dates, that lose or gain a row are rewritten. A
         caller that has already found those stored rows passes them as ``matches`` to save a scan.
         """
-        spec, stored, key = self.spec, self.read(), list(key)
+        spec, key = self.spec, list(key)
+        stored = self._stored(spec)
         touched = rows = conform(rows, spec.schema)
         if not set(spec.partition_by[:1]) <= set(key):
             if matches is None:
@@ -214,17 +257,12 @@ class Table:
             touched = rows.unionByName(matches, allowMissingColumns=True)
         scope = self._scope_of(touched)
         kept = stored.where(scope).join(rows.select(key), key, "left_anti")
-        self._rewrite(scope, kept.unionByName(rows))
-
-    def _attempts(self, load_id: str) -> Folder:
-        if not _LOAD_ID.fullmatch(load_id):
-            raise ValueError(f"a load id holds only letters, digits, -, _ and /, not {load_id!r}")
-        return Folder(self.spark, f"{self._home}/loads/{load_id}")
+        self._rewrite(scope, kept.unionByName(rows, allowMissingColumns=True))
 
-    def _staged(self, load_id: str) -> Folder | None:
-        """The folder of the attempt that wrote all rows of a named load, if one did."""
-        attempts = self._attempts(load_id).children()
-        return next((attempt for attempt in attempts if attempt.exists("_SUCCESS")), None)
+    def _stored(self, spec: TableSpec) -> DataFrame:
+        name = self._current()
+        self.spark.catalog.refreshTable(name)
+        return partitions.restore_empty_text(self.spark.table(name), spec)
 
     def _scope_of(self, rows: DataFrame) -> Column:
         """A condition that selects the top-level partitions in which ``rows`` lie."""
@@ -245,14 +283,21 @@ class Table:
 
     # Catalog statements
 
+    def _current(self) -> str:
+        """The catalog entry with the rows. Between the renames of a replacement, the old one."""
+        known = self.spark.catalog.tableExists
+        return self._previous if not known(self.name) and known(self._previous) else self.name
+
     def _details(self) -> dict:
-        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").collect()[0][0])
+        description = self.spark.sql(f"DESCRIBE EXTENDED {self._current()} AS JSON")
+        return json.loads(description.collect()[0][0])
 
     def _create(self, name: str, spec: TableSpec) -> None:
-        partition_by = ", ".join(spec.partition_by)
+        layout = _layout(spec)
+        partition_by = ", ".join(layout.partition_by)
         self.spark.sql(
             f"""
-            CREATE TABLE IF NOT EXISTS {name} ({_column_list(spec.schema)})
+            CREATE TABLE IF NOT EXISTS {name} ({_column_list(layout.schema)})
             USING parquet OPTIONS (partitionOverwriteMode 'dynamic')
             {f"PARTITIONED BY ({partition_by})" if partition_by else ""}
             LOCATION :location
@@ -270,15 +315,33 @@ class Table:
         self._create(self._draft, spec)
         if prepared is not None:
             _insert(prepared, self._draft)
-        if self.exists():
+        if self.spark.catalog.tableExists(self.name):
             self.spark.sql(f"DROP TABLE IF EXISTS {self._previous}")
             self.spark.sql(f"ALTER TABLE {self.name} RENAME TO {self._previous}")
         self.spark.sql(f"ALTER TABLE {self._draft} RENAME TO {self.name}")
 
-    def _add_partitions(self, spec: TableSpec, folders: Collection[str]) -> None:
-        if spec.partition_by:
-            which, values = partitions.clauses(spec, map(partitions.folder_values, folders))
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {which}", values)
+    def _clear(self, spec: TableSpec, emptied: Collection[Sequence]) -> None:
+        """Take the rows of whole partitions out of the table."""
+        layout, table = _layout(spec), self._current()
+        if spec.takes_loads:
+            # Such a partition is only ever overwritten, so its files cannot come back into use.
+            clauses, values = partitions.clauses(layout, emptied)
+            self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(clauses)}", values)
+            return
+        nulls = ", ".join("NULL" for name in layout.schema.names if name not in spec.partition_by)
+        for partition in emptied:
+            (clause,), values = partitions.clauses(layout, [partition])
+            self.spark.sql(f"INSERT OVERWRITE {table} {clause} SELECT {nulls} WHERE false", values)
+
+
+def _layout(spec: TableSpec) -> TableSpec:
+    """The table with the columns that are stored beside the declared ones."""
+    if spec.timed_by:
+        spec = replace(spec, schema=extend(spec.schema, **{EPOCH_SECOND: LONG}))
+    if spec.takes_loads:
+        schema = extend(spec.schema, **{LOAD_ID: STRING})
+        spec = replace(spec, schema=schema, partition_by=(*spec.partition_by, LOAD_ID))
+    return spec
 
 
 def _column_list(fields: Iterable[StructField]) -> str:
@@ -292,8 +355,15 @@ def _prepare(rows: DataFrame, spec: TableSpec, rows_per_file: int | None = None)
 
 def _as_stored(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Rows with the columns that the catalog expects, checked against the table's rules."""
-    data_fields = [field for field in spec.schema if field.name not in spec.partition_by]
-    rows = conform(rows, StructType(data_fields + [spec.schema[n] for n in spec.partition_by]))
+    if spec.timed_by:
+        second = F.ifnull(epoch_seconds(spec.timed_by), F.lit(_NO_TIME))
+        rows = rows.withColumn(EPOCH_SECOND, second)
+    if spec.takes_loads:
+        load = F.col(LOAD_ID) if LOAD_ID in rows.columns else F.lit(None)
+        rows = rows.withColumn(LOAD_ID, F.ifnull(load, F.lit(_NO_LOAD)))
+    layout = _layout(spec)
+    data_fields = [field for field in layout.schema if field.name not in layout.partition_by]
+    rows = conform(rows, StructType(data_fields + [layout.schema[n] for n in layout.partition_by]))
     if spec.required:
         complaint = f"{spec.name} requires a value in each of {', '.join(spec.required)}"
         rows = insist(rows, all_present(*spec.required), complaint)

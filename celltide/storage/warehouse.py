@@ -10,16 +10,18 @@ from celltide.operators.layout import no_rows
 from celltide.schemas import TableSpec
 from celltide.sources.streams import stream_parquet
 from celltide.storage.filesystem import Folder
-from celltide.storage.scratch import scratch_folder
+from celltide.storage.scratch import remove_later, scratch_folder
 from celltide.storage.table import Table
 
 _DATABASE_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
+_TABLE_FOLDERS = "*/data-*"
 
 
 class Warehouse:
     """A database of the session's catalog, with the models and stream progress that belong to it.
 
     The database is created if it is missing, at ``location`` or else in Spark's warehouse folder.
+    That folder must not hold tables already: their streams would resume into empty ones.
     """
 
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
@@ -28,6 +30,12 @@ class Warehouse:
         self.spark = spark
         self.database = database
         if not spark.catalog.databaseExists(database):
+            usual = f"{spark.conf.get('spark.sql.warehouse.dir')}/{database.lower()}.db"
+            if Folder(spark, str(location or usual)).count(_TABLE_FOLDERS):
+                raise RuntimeError(
+                    f"{location or usual} holds tables that this session's catalog does not know; "
+                    "connect to the metastore that they were created in, or choose another folder"
+                )
             place, values = ("LOCATION ?", [str(location)]) if location else ("", None)
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} {place}", values)
         self.root = unquote(spark.catalog.getDatabase(database).locationUri).rstrip("/")
@@ -35,7 +43,10 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """A new, empty warehouse in the cluster's shared scratch space, for a trial run."""
-        return cls(spark, f"trial_{uuid.uuid4().hex}", scratch_folder(spark, "warehouse"))
+        trial = cls(spark, f"trial_{uuid.uuid4().hex}", scratch_folder(spark, "warehouse"))
+        remove_later(Folder(spark, trial.root).remove)
+        remove_later(lambda: spark.sql(f"DROP DATABASE {trial.database} CASCADE"))
+        return trial
 
     def table(self, spec: TableSpec) -> Table:
         return Table(self.spark, self.database, self.root, spec)

@@ -8,19 +8,35 @@ busiest cell through one task.
 from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from celltide.functions.clock import add_seconds
 from celltide.operators.joins import join_dimension
 from celltide.operators.layout import cached, no_rows
 from celltide.operators.ordered import with_preceding, with_running
-from celltide.schemas import ALERT_TRANSITIONS, CELL, LONG, STRING, TIME, TIMESTAMP, UPLINK, columns
+from celltide.schemas import (
+    ALERT_TRANSITIONS,
+    CELL,
+    FLOAT,
+    LONG,
+    REJECTS,
+    STRING,
+    TIME,
+    TIMESTAMP,
+    TOWER_MESSAGES,
+    UPLINK,
+    columns,
+)
 from celltide.sources.tower_csv import parse_timed_readings
 from celltide.streaming.runner import MicroBatch, StreamRunner
 
 RAISE_AT = 90.0
 CLEAR_AT = 65.0
+TOO_LATE = "too_late_for_alerts"
 
 # Transitions alternate, so their number says both whether a cell is on alert and how often it was.
 _STATE = columns(cell_id=STRING, seen_until=TIMESTAMP, transitions=LONG)
+_WAITING = columns(**{CELL: STRING, TIME: TIMESTAMP, UPLINK: FLOAT})
 
 
 def start_uplink_alerts(
@@ -28,46 +44,67 @@ def start_uplink_alerts(
     messages: DataFrame,
     raise_at: float = RAISE_AT,
     clear_at: float = CLEAR_AT,
+    lateness_seconds: int = 0,
 ) -> StreamingQuery:
     """Append a row whenever a cell goes on alert or recovers.
 
-    Within a micro-batch the order of arrival doesn't matter. A reading that is no newer than what
-    earlier micro-batches brought for its cell is a replay or too late, and changes nothing.
+    A reading waits until its cell has one that is ``lateness_seconds`` newer, so within that span,
+    as within a micro-batch, the order of arrival doesn't matter. A reading that is no newer than
+    one already judged is a replay or too late. It changes nothing and goes to the rejects.
     """
     if clear_at >= raise_at:
         raise ValueError("an alert must clear below the uplink that raises it")
     name = "uplink_alerts"
     table = runner.warehouse.table(ALERT_TRANSITIONS).create()
+    rejects = runner.warehouse.table(REJECTS).create()
 
-    def state_folder(batch_number: int) -> str:
+    def folder(part: str, batch_number: int) -> str:
         # Two folders take turns, so a repeated micro-batch still finds the state it started from.
-        return f"{runner.progress_folder(name)}/cells/{batch_number % 2}"
+        return f"{runner.progress_folder(name)}/{part}/{batch_number % 2}"
 
-    def store(batch: MicroBatch) -> None:
+    def recall(part: str, schema: StructType, batch: MicroBatch) -> DataFrame:
         spark = batch.rows.sparkSession
-        if batch.number:
-            state = spark.read.schema(_STATE).parquet(state_folder(batch.number))
-        else:
-            state = no_rows(spark, _STATE)
+        if not batch.number:
+            return no_rows(spark, schema)
+        return spark.read.schema(schema).parquet(folder(part, batch.number))
+
+    def store(batch: MicroBatch) -> None:
+        state, waiting = recall("cells", _STATE, batch), recall("waiting", _WAITING, batch)
+        arrived = batch.rows.unionByName(waiting, allowMissingColumns=True)
+        late = F.coalesce(F.col(TIME) <= F.col("seen_until"), F.lit(False))
         with (
-            cached(_unseen(batch.rows, state)) as unseen,
-            cached(_transitions(unseen, raise_at, clear_at)) as transitions,
+            cached(join_dimension(arrived, state, [CELL], "left", salt_by=TIME)) as known,
+            cached(_uplinks(known.where(~late), lateness_seconds)) as unseen,
+            cached(_transitions(unseen.where("due"), raise_at, clear_at)) as transitions,
         ):
             table.append(transitions, batch.load_id)
-            advanced = _advance(state, unseen, transitions)
-            advanced.write.mode("overwrite").parquet(state_folder(batch.number + 1))
-
-    readings = parse_timed_readings(messages).select(CELL, TIME, UPLINK).dropna()
-    return runner.start(name, readings, store)
-
-
-def _unseen(readings: DataFrame, state: DataFrame) -> DataFrame:
-    """The greatest uplink of each new cell and time, with the cell's transitions so far."""
-    uplinks = readings.groupBy(CELL, TIME).agg(F.max(UPLINK).alias("uplink"))
-    return (
-        join_dimension(uplinks, state, [CELL], "left", salt_by=TIME)
-        .where(F.isnull("seen_until") | (F.col(TIME) > F.col("seen_until")))
-        .select(CELL, TIME, "uplink", F.coalesce("transitions", F.lit(0)).alias("earlier"))
+            rejects.append(_as_rejects(known.where(late)), batch.load_id)
+            advanced = _advance(state, unseen.where("due"), transitions)
+            held_back = unseen.where("NOT due").select(CELL, TIME, F.col("uplink").alias(UPLINK))
+            for part, rows in (("cells", advanced), ("waiting", held_back)):
+                rows.write.mode("overwrite").parquet(folder(part, batch.number + 1))
+
+    origin = ["message_id", "index", "line"]
+    readings = parse_timed_readings(messages, origin).select(*origin, CELL, TIME, UPLINK)
+    return runner.start(name, readings.dropna(subset=UPLINK), store)
+
+
+def _uplinks(readings: DataFrame, lateness_seconds: int) -> DataFrame:
+    """Per cell and time: the greatest uplink, the transitions so far and whether it is ``due``."""
+    earlier = F.zeroifnull("transitions").alias("earlier")
+    uplinks = readings.groupBy(CELL, TIME, earlier).agg(F.max(UPLINK).alias("uplink"))
+    limits = readings.groupBy(CELL).agg(add_seconds(F.max(TIME), -lateness_seconds).alias("limit"))
+    limited = join_dimension(uplinks, limits, [CELL], salt_by=TIME)
+    return limited.withColumn("due", F.col(TIME) <= F.col("limit"))
+
+
+def _as_rejects(readings: DataFrame) -> DataFrame:
+    return readings.select(
+        F.lit(TOWER_MESSAGES.name).alias("source_name"),
+        "message_id",
+        (F.col("index") + 1).alias("line_number"),
+        F.lit(TOO_LATE).alias("reason"),
+        F.col("line").alias("raw_text"),
     )
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from celltide.functions.clock import iso_text
 from celltide.jobs.events import merge_into_calendar
 from celltide.operators.layout import cached
 from celltide.plans.calendar import EVENT, event_intervals, type_feed
@@ -38,8 +39,9 @@ def start_event_load(
     table = runner.warehouse.table(EVENT_LOAD).create()
 
     def store(batch: MicroBatch) -> None:
-        with cached(batch.rows) as changed:
-            table.upsert(changed, ["window_date", EVENT, "window_start"])
+        hour = F.substring_index(iso_text(F.col("window_start")), ":", 1)
+        with cached(batch.rows.withColumn("window_hour", hour)) as changed:
+            table.upsert(changed, ["window_hour", EVENT, "window_start"])
 
     return runner.start("event_load", figures, store, mode="update")
 

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from celltide.functions.clock import to_instant, utc_now
+from celltide.functions.clock import utc_now
 from celltide.jobs.curation import store_records
 from celltide.operators.layout import cached
 from celltide.plans.curation import curate_readings, file_outcomes, validate_records
+from celltide.plans.windows import with_event_time
 from celltide.schemas import (
     DAY_FILED,
     DISTINCT_READINGS,
@@ -73,14 +74,9 @@ def start_reading_dedup(
     A reading is remembered until one timed ``horizon`` later is seen. Older ones are dropped, as
     they can no longer be told from replays.
     """
-    distinct = (
-        parse_timed_readings(messages)
-        .withColumn("instant", to_instant(TIME))
-        .withWatermark("instant", horizon)
-        .dropDuplicates()
-        .withColumn(DAY_FILED, F.col(TIME).cast("date"))
-    )
-    return runner.append("reading_dedup", distinct, DISTINCT_READINGS)
+    distinct = with_event_time(parse_timed_readings(messages), horizon).dropDuplicates()
+    dated = distinct.withColumn(DAY_FILED, F.col(TIME).cast("date"))
+    return runner.append("reading_dedup", dated, DISTINCT_READINGS)
 
 
 def start_counter_load(
@@ -91,7 +87,8 @@ def start_counter_load(
     The ledger is written last, so a file that is listed there is fully in both tables.
     """
     ledger = runner.warehouse.table(FILE_LEDGER).create()
-    run_number = (ledger.read().agg(F.max("run_number")).first()[0] or 0) + 1
+    name = "counter_load"
+    run_number = runner.count_run(name)
 
     def store(batch: MicroBatch) -> None:
         records = parse_counter_files(batch.rows, keep=["file_path"])
@@ -100,7 +97,7 @@ def start_counter_load(
             outcomes = file_outcomes(batch.rows, validated)
             ledger.append(outcomes.withColumn("run_number", F.lit(run_number)), batch.load_id)
 
-    return runner.start("counter_load", files, store)
+    return runner.start(name, files, store)
 
 
 def _json_rejects(screened: DataFrame) -> DataFrame:

@@ -1,12 +1,15 @@
 """Starting streams so that they resume where they stopped and store each row once."""
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from celltide.operators.layout import conform
 from celltide.schemas import TableSpec
+from celltide.storage.filesystem import Folder
 from celltide.storage.scratch import temporary_intermediates
 from celltide.storage.warehouse import Warehouse
 
@@ -39,6 +42,13 @@ class StreamRunner:
         """Where a stream keeps its offsets and state."""
         return self.warehouse.path("stream_progress", name)
 
+    def count_run(self, name: str) -> int:
+        """Note with a stream's progress that it is starting; returns the number of this run."""
+        runs = Folder(self.warehouse.spark, f"{self.progress_folder(name)}/runs")
+        number = runs.count("run-*") + 1
+        runs.write(f"run-{number}", b"")
+        return number
+
     def start(
         self, name: str, rows: DataFrame, store: Callable[[MicroBatch], None], mode: str = "append"
     ) -> StreamingQuery:
@@ -50,29 +60,24 @@ class StreamRunner:
             with temporary_intermediates(batch.sparkSession):
                 store(MicroBatch(batch, number, f"{name}-{stream_id}/{number}"))
 
-        periodic = {"processingTime": f"{self.trigger_seconds} seconds"}
-        return (
-            rows.writeStream.outputMode(mode)
-            .option("checkpointLocation", self.progress_folder(name))
-            .trigger(**({"availableNow": True} if self.drain else periodic))
-            .foreachBatch(handle)
-            .start()
-        )
+        return self._writer(name, rows).outputMode(mode).foreachBatch(handle).start()
 
     def append(self, name: str, rows: DataFrame, spec: TableSpec) -> StreamingQuery:
-        """Append each row once to a table, which batch jobs and other streams may also write.
+        """Append each row once to a table.
 
-        Spark's file sink would claim the folder for itself and hide every other writer's files.
+        A table that only this stream writes gets Spark's file sink. That sink would hide every
+        other writer's files, so in a table that takes loads each micro-batch is a load.
         """
         table = self.warehouse.table(spec).create()
+        if spec.takes_loads:
+            return self.start(name, rows, lambda batch: table.append(batch.rows, batch.load_id))
+        writer = self._writer(name, conform(rows, spec.schema))
+        return writer.partitionBy(*spec.partition_by).toTable(table.name, "parquet")
 
-        def store(batch: MicroBatch) -> None:
-            if table.has_load(batch.load_id):
-                # Spark saves a stream's state only while the micro-batch's rows are computed.
-                batch.rows.write.format("noop").mode("append").save()
-            table.append(batch.rows, batch.load_id)
-
-        return self.start(name, rows, store)
+    def _writer(self, name: str, rows: DataFrame) -> DataStreamWriter:
+        periodic = {"processingTime": f"{self.trigger_seconds} seconds"}
+        writer = rows.writeStream.trigger(**({"availableNow": True} if self.drain else periodic))
+        return writer.option("checkpointLocation", self.progress_folder(name))
 
 
 def await_all(*queries: StreamingQuery) -> None:
@@ -84,3 +89,13 @@ def await_all(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
+
+
+def run_together(*starts: Callable[[], StreamingQuery]) -> None:
+    """Start streams and wait for them. If one cannot start, the others are stopped."""
+    queries = []
+    with ExitStack() as started:
+        for start in starts:
+            queries.append(start())
+            started.callback(queries[-1].stop)
+        await_all(*queries)

@@ -9,7 +9,7 @@ from celltide.schemas import KPI_WINDOWS, LIVE_WINDOWS
 from celltide.sources.json_records import parse_json_records
 from celltide.sources.tower_csv import parse_timed_readings
 from celltide.streaming.ingest import start_tower_archive
-from celltide.streaming.runner import StreamRunner, await_all
+from celltide.streaming.runner import StreamRunner, run_together
 
 ANOMALOUS_LOAD = 85.0
 
@@ -39,8 +39,7 @@ def run_speed_layer(
     They are separate streams with their own progress: the archive takes every reading, while the
     windows ignore those that come too late.
     """
-    archive = start_tower_archive(runner, messages, topology)
-    try:
-        await_all(archive, start_live_windows(runner, messages, lateness))
-    finally:
-        archive.stop()
+    run_together(
+        lambda: start_tower_archive(runner, messages, topology),
+        lambda: start_live_windows(runner, messages, lateness),
+    )

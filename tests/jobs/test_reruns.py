@@ -8,12 +8,19 @@ import pytest
 
 from celltide import schemas
 from celltide.jobs import maintenance, nightly
-from celltide.jobs.events import ARCHIVE_FOLDER, ingest_event_day, merge_into_calendar, typed_batch
+from celltide.jobs.events import (
+    ARCHIVE_FOLDER,
+    ingest_event_day,
+    merge_into_calendar,
+    publish_feed,
+    typed_batch,
+)
 from celltide.jobs.features import add_feature_day, backfill_events, build_feature_store
 from celltide.jobs.kpis import add_kpi_day
 from celltide.plans.calendar import type_feed
 from celltide.plans.network import Network
 from celltide.schemas import CALENDAR, CELL, EVENT_FEED, FEATURES, HISTORY, KPI_WINDOWS, LOAD, TIME
+from celltide.sinks.messages import folder_sink
 from tests.support import (
     at,
     calendar_of,
@@ -158,3 +165,32 @@ def test_the_last_correction_wins_even_in_another_partition(spark, stocked):
     assert tuples(actions) == [("A", at(5), "inserted"), ("A", last, "updated")]
     maintenance.merge_corrections(messages, stocked)
     assert tuples(stocked.read(HISTORY), LOAD) == [(1,), (3,), (10,), (20,), (30,)]
+
+
+def test_corrections_find_rows_that_are_misfiled_or_undated(spark, warehouse):
+    dates = {"A": date(2020, 1, 1), "B": None}
+    stored = (measurement(cell, at(0), 1, collection_date=day) for cell, day in dates.items())
+    warehouse.table(HISTORY).replace(history_of(spark, *stored, measurement("C", None, 1)))
+    payloads = (json.dumps({CELL: cell, TIME: at(0).isoformat(), LOAD: 2}) for cell in dates)
+    maintenance.merge_corrections(messages_of(spark, *payloads), warehouse)
+    assert tuples(warehouse.read(HISTORY), CELL, LOAD) == [("A", 2), ("B", 2), ("C", 1)]
+
+
+def test_publishing_takes_as_many_jobs_for_many_dates_as_for_few(spark, warehouse):
+    outbox = folder_sink(warehouse.path("outbox"))
+
+    def jobs_for(days):
+        feed = [announcement(date(2025, 11, day), "fair", days) for day in range(1, days + 1)]
+        group = f"{warehouse.database}-{days}"
+        spark.sparkContext.setJobGroup(group, "publishing")
+        publish_feed(frame(spark, EVENT_FEED.schema, feed), warehouse, outbox)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs_for(2) == jobs_for(12)
+    archive = Path(warehouse.path(ARCHIVE_FOLDER).removeprefix("file:"))
+    archived = [
+        (str(path.parent.relative_to(archive)), json.loads(line)["expected_attendance"])
+        for path in sorted(archive.rglob("*.json"))
+        for line in path.read_text().splitlines()
+    ]
+    assert archived == [(f"2025/11/{day:02}", 12) for day in range(1, 13)]

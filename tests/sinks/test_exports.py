@@ -1,6 +1,8 @@
 import gzip
 from xml.etree import ElementTree
 
+from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
+
 from celltide.jobs.exports import export_probes, read_exported_probes, reconcile_counter_export
 from celltide.schemas import CELL, CORE_PROBES, DEVICES, LOAD, TIME, UPLINK
 from celltide.sinks.counter_xml import export_counter_files
@@ -69,3 +71,20 @@ def test_probes_read_back_unchanged_and_a_rerun_replaces_them(spark, tmp_path):
     assert tuples(exported.drop("month")) == tuples(probes)
     months = {path.parent.name for path in tmp_path.glob("*/*.csv.gz")}
     assert months == {"month=2025-10", "month=2025-11", "month=unknown"}
+
+
+def test_a_repaired_time_is_exported_once_unless_the_export_is_incremental(spark, tmp_path):
+    def months_after(time, **mode):
+        export_probes(frame(spark, CORE_PROBES.schema, [{TIME: time}]), str(tmp_path), **mode)
+        return [month for (month,) in tuples(read_exported_probes(spark, str(tmp_path)), "month")]
+
+    assert months_after("yesterday") == ["unknown"]
+    assert months_after("2025-11-01 00:00:00") == ["2025-11"]
+    assert months_after("2025-12-01 00:00:00", incremental=True) == ["2025-11", "2025-12"]
+
+
+def test_exchange_files_go_to_the_file_system_that_is_given(spark, tmp_path):
+    store = SubTreeFileSystem(str(tmp_path), LocalFileSystem())
+    export_counter_files(history_of(spark, measurement("A", at(0), 1)), "bucket/out", store)
+    written = [str(path.relative_to(tmp_path)) for path in tmp_path.rglob("*") if path.is_file()]
+    assert written == ["bucket/out/2025-11/A-2025-11.xml.gz"]

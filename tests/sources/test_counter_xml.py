@@ -18,7 +18,8 @@ RECORDS = {
     '<measValue measObjLdn="CellID=C3"><measResults> 1 2 3 4 5 6 7 8 9 10</measResults>'
     "<suspectFlag>true</suspectFlag></measValue>": ("C3", None, None, 9),
 }
-CUT_SHORT = f'<measInfo><measValues>{"".join(RECORDS)}<measValue measObjLdn="CellID=C9">{TIME}'
+BODY = f"<!-- {''.join(RECORDS)} --><note><![CDATA[<!--]]></note>{''.join(RECORDS)}"
+CUT_SHORT = f'<measInfo><measValues>{BODY}<measValue measObjLdn="CellID=C9">{TIME}'
 
 
 def test_complete_records_survive_odd_layouts_and_a_cut_file(spark):

@@ -1,5 +1,7 @@
+import re
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -7,10 +9,10 @@ from pyspark.sql import functions as F
 
 from celltide import Warehouse
 from celltide.schemas import DATE, INT, STRING, TableSpec, columns, extend
-from celltide.storage.filesystem import Folder
 from tests.support import data_files, frame, in_order, tuples
 
 SPEC = TableSpec("things", columns(day=DATE, id=INT, place=STRING), ("day", "place"))
+LOADED = replace(SPEC, name="loaded_things", takes_loads=True)
 MONDAY, TUESDAY = date(2025, 11, 3), date(2025, 11, 4)
 ROWS = [(MONDAY, 1, "a"), (MONDAY, 2, None), (TUESDAY, 3, "a"), (None, None, "")]
 ODD_PLACES = [None, "", "St. Anne's", "st. anne's ", "a/b=c%20+", "007", "${x}"]
@@ -28,11 +30,20 @@ def table(warehouse, rows):
     return stored
 
 
-@pytest.mark.parametrize("load_id", [None, "load-1"])
-def test_odd_partition_values_read_back_unchanged(warehouse, rows, load_id):
+@pytest.fixture
+def loaded(warehouse, rows):
+    stored = warehouse.table(LOADED)
+    stored.replace(rows(*ROWS))
+    return stored
+
+
+@pytest.mark.parametrize(("spec", "load_id"), [(SPEC, None), (LOADED, None), (LOADED, "load-1")])
+def test_odd_partition_values_read_back_and_can_be_deleted(warehouse, rows, spec, load_id):
     odd = [(day, 1, place) for day in (MONDAY, None) for place in ODD_PLACES]
-    warehouse.table(SPEC).create().append(rows(*odd), load_id)
-    assert tuples(warehouse.read(SPEC)) == in_order(odd)
+    warehouse.table(spec).create().append(rows(*odd), load_id)
+    assert tuples(warehouse.read(spec)) == in_order(odd)
+    warehouse.table(spec).delete_where(F.isnull("day"))
+    assert tuples(warehouse.read(spec)) == in_order(odd[: len(ODD_PLACES)])
 
 
 def test_other_sessions_query_the_table_by_name(spark, table):
@@ -51,31 +62,74 @@ def test_a_failed_replacement_leaves_the_old_table(table):
     assert tuples(table.read()) == in_order(ROWS)
 
 
-def test_a_replacement_stopped_between_its_renames_is_undone(spark, table):
-    spark.sql(f"ALTER TABLE {table.name} RENAME TO {table.name}__previous")
-    assert tuples(table.create().read()) == in_order(ROWS)
+@pytest.mark.parametrize(
+    "step", ["DROP.*draft", "CREATE", "DROP.*previous", "RENAME TO.*previous", "draft RENAME"]
+)
+def test_a_replacement_stopped_at_any_step_leaves_the_old_rows_readable(
+    spark, warehouse, table, rows, monkeypatch, step
+):
+    run = spark.sql
 
+    def fail_at_the_step(statement, *arguments):
+        if re.search(step, statement):
+            raise OSError("power cut")
+        return run(statement, *arguments)
 
-def test_a_named_load_is_added_once_even_if_it_broke_off(table, rows, monkeypatch):
-    move, moved = Folder.move, []
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(spark, "sql", fail_at_the_step)
+        table.replace(rows(ROWS[0]))
+    assert warehouse.has(SPEC) and tuples(warehouse.read_or_empty(SPEC)) == in_order(ROWS)
+    table.replace(rows(ROWS[0]))
+    assert tuples(spark.table(table.name), "id") == [(1,)]
 
-    def move_one_file(folder, name, target):
-        if moved:
-            raise OSError("connection lost")
-        moved.append(move(folder, name, target))
 
+def test_a_named_load_is_added_once_even_if_it_broke_off(loaded, rows):
     added = [(MONDAY, 7, "a"), (TUESDAY, 8, "b")]
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="connection lost"):
-        patch.setattr(Folder, "move", move_one_file)
-        table.append(rows(*added), "load-1")
+    with pytest.raises(SparkRuntimeException, match="broken"):
+        loaded.append(rows(*added).where(F.assert_true(F.col("id") < 8, "broken").isNull()), "x")
+    loaded.append(rows(added[0], (TUESDAY, 8, "misplaced")), "x")
     for _ in range(2):
-        table.append(rows(*added), "load-1")
-        assert tuples(table.read()) == in_order(ROWS + added)
+        loaded.append(rows(*added), "x")
+        assert tuples(loaded.read()) == in_order(ROWS + added)
+
+
+def test_a_load_can_be_made_again_once_its_rows_are_gone(loaded, rows):
+    for empty in (loaded.truncate, loaded.drop):
+        loaded.append(rows(*ROWS), "x")
+        empty()
+        loaded.create().append(rows(*ROWS), "x")
+        assert tuples(loaded.read()) == in_order(ROWS)
+
+
+def test_compaction_merges_small_loads_and_keeps_named_ones_repeatable(loaded, rows):
+    for number, load_id in enumerate(["stream/0", "stream/1", None, "x"]):
+        loaded.append(rows((MONDAY, 10 + number, "a")), load_id)
+    before = tuples(loaded.read())
+    loaded.compact(100, F.col("day") == MONDAY)
+    loaded.append(rows((MONDAY, 13, "a")), "x")
+    assert tuples(loaded.read()) == before
+    assert len(loaded.read().where(f"day = '{MONDAY}' AND place = 'a'").inputFiles()) == 2
+    assert len(loaded.superseded_folders()) == 3
+
+
+def test_only_folders_out_of_use_are_reported_as_superseded(warehouse, rows):
+    table, locations = warehouse.table(replace(SPEC, partition_by=())), []
+    assert table.superseded_folders() == []
+    for _ in range(3):
+        table.replace(rows(*ROWS))
+        locations.append(table.location)
+    assert [Path(folder).name for folder in table.superseded_folders()] == [Path(locations[0]).name]
+
+
+def test_a_folder_whose_catalog_is_lost_is_refused(spark, warehouse, table):
+    with pytest.raises(RuntimeError, match="catalog does not know"):
+        Warehouse(spark, "reopened", warehouse.root)
+    assert tuples(table.read()) == in_order(ROWS)
 
 
-def test_a_load_id_cannot_point_outside_the_table(table, rows):
+def test_a_load_id_cannot_point_outside_the_table(loaded, rows):
     with pytest.raises(ValueError, match="load id"):
-        table.append(rows(*ROWS), "../..")
+        loaded.append(rows(*ROWS), "../..")
 
 
 def test_overwriting_a_day_also_empties_its_partitions_without_new_rows(table, rows):

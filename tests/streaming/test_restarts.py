@@ -1,6 +1,7 @@
 """Streams that are stopped, crash and resume. All payloads are made up for these tests."""
 
 import json
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,9 +9,11 @@ from pyspark.sql import functions as F
 
 from celltide import schemas
 from celltide.schemas import CELL, HISTORY, LIVE_WINDOWS, LOAD, TIME, UPLINK
+from celltide.sources.streams import stream_parquet
 from celltide.streaming import alerts, events, ingest, windows
+from celltide.streaming.replay import replay_with_pause
 from celltide.streaming.runner import StreamRunner, await_all
-from tests.support import at, calendar_of, event, reading, topology_of, tuples
+from tests.support import at, calendar_of, event, frame, reading, topology_of, tuples
 
 
 def record(minutes, load):
@@ -109,3 +112,54 @@ def test_the_speed_layer_ends_when_either_stream_fails(spark, warehouse, deliver
     with pytest.raises(StreamingQueryException, match="inventory unreadable"):
         windows.run_speed_layer(endless, deliver(reading("A", at(0), 1)), broken)
     assert not spark.streams.active
+
+
+def test_readings_of_a_tower_with_a_reset_clock_are_not_late(runner, deliver):
+    times = datetime(1969, 12, 31, 16), datetime(1970, 1, 1), at(0)
+    messages = deliver(*(reading("A", time, 1) for time in times))
+    await_all(ingest.start_reading_dedup(runner, messages))
+    await_all(windows.start_live_windows(runner, messages))
+    assert tuples(runner.warehouse.read(schemas.DISTINCT_READINGS), TIME) == [(t,) for t in times]
+    starts = [start for (start,) in tuples(runner.warehouse.read(LIVE_WINDOWS), "window_start")]
+    assert len(starts) == 6 and starts[2::3] == list(times[:2])
+
+
+def test_alerts_wait_for_latecomers_and_reject_those_that_are_later_still(runner, deliver):
+    too_late = reading("A", at(-5), 99)
+    first = [reading("A", at(0), 10), reading("A", at(10), 10)]
+    for payloads in (first, [reading("A", at(5), 95), too_late, reading("A", at(20), 99)]):
+        await_all(alerts.start_uplink_alerts(runner, deliver(*payloads), lateness_seconds=600))
+    changes = runner.warehouse.read(schemas.ALERT_TRANSITIONS)
+    assert tuples(changes, "changed_at", "transition") == [(at(5), "alert"), (at(10), "recovery")]
+    rejects = runner.warehouse.read(schemas.REJECTS)
+    assert tuples(rejects, "reason", "raw_text") == [(alerts.TOO_LATE, too_late)]
+
+
+def test_tower_rejects_are_stored_once_across_a_crash(runner, deliver, crash_after_writing):
+    with crash_after_writing():
+        await_all(ingest.start_tower_rejects(runner, deliver("a,b", "a,b")))
+    await_all(ingest.start_tower_rejects(runner, deliver(None)))
+    reasons = tuples(runner.warehouse.read(schemas.REJECTS), "reason")
+    assert reasons == [("empty",), ("field_count",), ("field_count",)]
+
+
+def test_calendar_updates_resume_without_merging_a_batch_again(spark, runner, tmp_path):
+    def land(day, event_id, attendance):
+        row = event(event_id, "arena", None, None, None, attendance, feed_date=date(2025, 11, day))
+        frame(spark, schemas.EVENT_FEED.schema, [row]).write.mode("append").parquet(str(tmp_path))
+        feed = stream_parquet(spark, str(tmp_path), schemas.EVENT_FEED.schema)
+        await_all(events.start_calendar_updates(runner, feed))
+
+    land(1, "withdrawn", 5)
+    runner.warehouse.table(schemas.CALENDAR).truncate()
+    land(2, "fair", 10)
+    land(3, "fair", 20)
+    calendar = runner.warehouse.read(schemas.CALENDAR)
+    assert tuples(calendar, "event_id", "expected_attendance") == [("fair", 20)]
+
+
+def test_a_run_that_finds_no_file_still_counts(spark, runner):
+    recorded = frame(spark, schemas.COUNTER_FILES.schema, [("a.xml", at(5), "<measCollecFile/>")])
+    for files in replay_with_pause(recorded, at(0)):
+        await_all(ingest.start_counter_load(runner, files, topology_of(spark, A=None)))
+    assert tuples(runner.warehouse.read(schemas.FILE_LEDGER), "run_number") == [(2,)]
