@@ -24,6 +24,7 @@ def table_name(text: str) -> TableSpec:
 
 
 _READERS = {
+    bool: None,
     str: str,
     int: int,
     float: float,
@@ -51,6 +52,8 @@ def add_command(commands: Any, function: Callable, given: int) -> ArgumentParser
         if kind not in _READERS:
             continue
         reading = {"type": _READERS[kind], "nargs": "+" if kind == Sequence[str] else None}
+        if kind is bool:
+            reading = {"action": "store_true"}
         if parameter.default is parameter.empty:
             command.add_argument(parameter.name, **reading)
         else:

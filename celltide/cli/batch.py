@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import UTC, date, datetime, timedelta
 
 from celltide import schemas
-from celltide.cli.endpoints import message_sink
+from celltide.cli.endpoints import event_sink
 from celltide.jobs import curation, events, exports, features, kpis, loads, maintenance
 from celltide.jobs.events import Drill
 from celltide.jobs.nightly import RETRY_DELAY_SECONDS, run_night
@@ -12,14 +12,14 @@ from celltide.jobs.rebuild import rebuild_from_files
 from celltide.ml import forecast, meltdown, saturation
 from celltide.ml.boosting import SEED
 from celltide.ml.datasets import TimeSplit
+from celltide.ml.registry import load_model
 from celltide.operators.sampling import with_stored_row_id
 from celltide.plans.history import filed_on
-from celltide.plans.neighbors import NEIGHBORS_PER_CELL
+from celltide.plans.neighbors import NEIGHBORS_PER_CELL, nearest_cells
 from celltide.plans.network import Network
 from celltide.plans.windows import KPI_WINDOW
 from celltide.schemas import CALENDAR, HISTORY, TOPOLOGY, TableSpec
 from celltide.sinks.counter_xml import export_counter_files
-from celltide.sinks.messages import MessageSink
 from celltide.sources.counter_xml import read_counter_folder
 from celltide.sources.files import read_text_files
 from celltide.storage.warehouse import Extract, Warehouse
@@ -47,9 +47,18 @@ def import_table(warehouse: Warehouse, table: TableSpec, folder: str) -> None:
     warehouse.table(table).replace(Extract(warehouse.spark, folder).read(table))
 
 
-def derive_neighbors(warehouse: Warehouse, folder: str, count: int = NEIGHBORS_PER_CELL) -> None:
-    """Export each cell's nearest cells to a new <folder>/neighbors, ready for load-neighbors."""
-    loads.derive_neighbor_lists(warehouse.read(TOPOLOGY), folder, count)
+def derive_neighbors(
+    warehouse: Warehouse, count: int = NEIGHBORS_PER_CELL, export_to: str | None = None
+) -> None:
+    """Replace the neighbor lists with each cell's nearest cells.
+
+    With a folder to export to, write them to a new <folder>/neighbors for load-neighbors instead.
+    """
+    topology = warehouse.read(TOPOLOGY)
+    if export_to:
+        loads.derive_neighbor_lists(topology, export_to, count)
+    else:
+        warehouse.table(schemas.NEIGHBORS).replace(nearest_cells(topology, count))
 
 
 def curate(warehouse: Warehouse, folder: str, load_id: str | None = None) -> None:
@@ -98,7 +107,7 @@ def add_kpi_day(
 def ingest_events(warehouse: Warehouse, day: date, publish_to: str | None = None) -> None:
     """Archive and publish one day's batch of the event feed, and merge it into the calendar."""
     feed = warehouse.read(schemas.EVENT_FEED)
-    events.ingest_event_day(feed, warehouse, day, _event_sink(warehouse, publish_to))
+    events.ingest_event_day(feed, warehouse, day, event_sink(warehouse, publish_to))
 
 
 def nightly(
@@ -108,7 +117,7 @@ def nightly(
     retry_delay_seconds: float = RETRY_DELAY_SECONDS,
 ) -> None:
     """Run ingest-events, and then add-feature-day and add-kpi-day, for one day."""
-    run_night(warehouse, warehouse, day, _event_sink(warehouse, publish_to), retry_delay_seconds)
+    run_night(warehouse, warehouse, day, event_sink(warehouse, publish_to), retry_delay_seconds)
 
 
 # Models
@@ -120,12 +129,18 @@ def train_meltdown(warehouse: Warehouse, seed: int = SEED) -> None:
     meltdown.train(meltdown.normal_examples(stored), warehouse, seed)
 
 
-def score_meltdown(warehouse: Warehouse, now: datetime | None = None) -> None:
-    """Replace the alert table with a verdict on each cell that reported today or yesterday."""
-    now = now or _present()
-    recent = filed_on(warehouse.read(HISTORY), now.date(), days_before=1)
+def score_meltdown(
+    warehouse: Warehouse, now: datetime | None = None, days_back: int | None = None
+) -> None:
+    """Replace the alert table with a verdict on each cell's latest window, however old.
+
+    With days back, only so many earlier days are read, and cells silent for longer are left out.
+    """
+    now, history = now or _present(), warehouse.read(HISTORY)
+    if days_back is not None:
+        history = filed_on(history, now.date(), days_back)
     topology, calendar = warehouse.read(TOPOLOGY), warehouse.read(CALENDAR)
-    meltdown.score_latest(recent, topology, calendar, warehouse, now)
+    meltdown.score_latest(history, topology, calendar, warehouse, now)
 
 
 def train_saturation(warehouse: Warehouse, held_out_from: datetime) -> None:
@@ -134,10 +149,15 @@ def train_saturation(warehouse: Warehouse, held_out_from: datetime) -> None:
 
 
 def train_forecast(warehouse: Warehouse, validation_from: datetime, test_from: datetime) -> None:
-    """Tune, fit and save the load forecaster."""
-    split = TimeSplit(validation_from, test_from)
-    examples = forecast.examples(warehouse.read(HISTORY), Network.read(warehouse), split)
-    forecast.train(examples, warehouse)
+    """Tune, fit and save the load forecaster on the feature store, after backfill-events."""
+    stored, split = warehouse.read(schemas.EVENT_FEATURES), TimeSplit(validation_from, test_from)
+    forecast.train(forecast.stored_examples(stored, split), warehouse)
+
+
+def score_forecast(warehouse: Warehouse, day: date) -> None:
+    """Add the saved forecaster's predictions for one day of the feature store to load_forecasts."""
+    model = load_model(warehouse, forecast.MODEL)
+    forecast.score_day(warehouse.read(schemas.EVENT_FEATURES), model, warehouse, day)
 
 
 # Maintenance and drills
@@ -156,13 +176,19 @@ def relax(warehouse: Warehouse, table: TableSpec, columns: Sequence[str]) -> Non
 
 
 def compact(
-    warehouse: Warehouse, day: date | None = None, rows_per_file: int = maintenance.ROWS_PER_FILE
+    warehouse: Warehouse,
+    table: TableSpec | None = None,
+    day: date | None = None,
+    rows_per_file: int = maintenance.ROWS_PER_FILE,
 ) -> None:
-    """Rewrite the fact table, or one day of it, into few large files."""
-    if day:
-        maintenance.compact_day(warehouse, day, rows_per_file)
-    else:
-        maintenance.compact_history(warehouse.read(HISTORY), warehouse, rows_per_file)
+    """Rewrite a table, by default the fact table, or one day of it, into few large files."""
+    maintenance.compact_in_place(warehouse, table or HISTORY, day, rows_per_file)
+
+
+def list_superseded(warehouse: Warehouse, table: TableSpec) -> None:
+    """Print the folders of a table that are no longer in use and may be removed."""
+    for folder in warehouse.table(table).superseded_folders():
+        print(folder)
 
 
 def keep_latest(warehouse: Warehouse) -> None:
@@ -211,13 +237,9 @@ def export_counters(warehouse: Warehouse, folder: str) -> None:
     export_counter_files(warehouse.read(HISTORY), folder)
 
 
-def export_probes(warehouse: Warehouse, folder: str) -> None:
+def export_probes(warehouse: Warehouse, folder: str, incremental: bool = False) -> None:
     """Write the core-network probes as gzip CSV, in one folder per month."""
-    exports.export_probes(warehouse.read(schemas.CORE_PROBES), folder)
-
-
-def _event_sink(warehouse: Warehouse, address: str | None) -> MessageSink:
-    return message_sink(warehouse.spark, address or warehouse.path(events.OUTBOX_FOLDER))
+    exports.export_probes(warehouse.read(schemas.CORE_PROBES), folder, incremental)
 
 
 def _present() -> datetime:
@@ -242,9 +264,11 @@ COMMANDS = (
     score_meltdown,
     train_saturation,
     train_forecast,
+    score_forecast,
     describe,
     relax,
     compact,
+    list_superseded,
     keep_latest,
     merge_corrections,
     refill_live_windows,

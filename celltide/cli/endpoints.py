@@ -1,14 +1,21 @@
 """Where messages come from and go to: ``kafka://host:port,host:port/topic`` or a folder.
 
+A source may end in ``?start=latest&expired=skip``. By default a new stream starts at ``earliest``,
+and messages that expired before they were read make it ``fail``.
+
 Security and other Kafka options stay off the command line. They are read from the Spark settings
 that start with ``spark.celltide.kafkaOption.``, which a properties file can hold.
 """
 
+from urllib.parse import parse_qsl
+
 from pyspark.sql import DataFrame, SparkSession
 
+from celltide.jobs.events import OUTBOX_FOLDER
 from celltide.schemas import MESSAGE
 from celltide.sinks.messages import MessageSink, folder_sink, kafka_sink
-from celltide.sources.streams import read_kafka, stream_parquet
+from celltide.sources.streams import Subscription, read_kafka, stream_parquet
+from celltide.storage.warehouse import Warehouse
 
 KAFKA_SCHEME = "kafka://"
 OPTION_PREFIX = "spark.celltide.kafkaOption."
@@ -16,14 +23,21 @@ OPTION_PREFIX = "spark.celltide.kafkaOption."
 
 def message_source(spark: SparkSession, address: str) -> DataFrame:
     """A topic, or a folder in which Parquet files of messages arrive, as a stream."""
+    address, _, query = address.partition("?")
+    subscription = _subscription(query)
     if address.startswith(KAFKA_SCHEME):
-        return read_kafka(spark, *servers_and_topic(address), options=kafka_options(spark))
-    return stream_parquet(spark, address, MESSAGE)
+        return read_kafka(spark, *servers_and_topic(address), subscription, kafka_options(spark))
+    if subscription.start != "earliest":
+        raise ValueError("a folder of messages is always read from its earliest file")
+    tolerant = str(subscription.tolerate_expired)
+    return stream_parquet(spark, address, MESSAGE, ignoreMissingFiles=tolerant)
 
 
-def message_sink(spark: SparkSession, address: str) -> MessageSink:
+def event_sink(warehouse: Warehouse, address: str | None) -> MessageSink:
+    """A topic or a folder, by default the warehouse's own outbox."""
+    address = address or warehouse.path(OUTBOX_FOLDER)
     if address.startswith(KAFKA_SCHEME):
-        return kafka_sink(*servers_and_topic(address), options=kafka_options(spark))
+        return kafka_sink(*servers_and_topic(address), options=kafka_options(warehouse.spark))
     return folder_sink(address)
 
 
@@ -40,3 +54,11 @@ def kafka_options(spark: SparkSession) -> dict[str, str]:
         for name, value in spark.conf.getAll.items()
         if name.startswith(OPTION_PREFIX)
     }
+
+
+def _subscription(query: str) -> Subscription:
+    settings = dict(parse_qsl(query, strict_parsing=True))
+    start, expired = settings.pop("start", "earliest"), settings.pop("expired", "fail")
+    if settings or expired not in ("fail", "skip"):
+        raise ValueError(f"expected start=earliest|latest and expired=fail|skip, not {query}")
+    return Subscription(start, tolerate_expired=expired == "skip")

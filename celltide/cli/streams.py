@@ -1,13 +1,15 @@
 """The streams as commands. ``messages`` is a Kafka topic or a folder, see ``endpoints``."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
-from celltide.cli.endpoints import message_source
+from celltide.cli.endpoints import event_sink, message_source
 from celltide.plans.windows import KPI_LATENESS, LIVE_LATENESS
 from celltide.schemas import CALENDAR, EVENT_FEED, TOPOLOGY
 from celltide.sources.counter_xml import read_counter_folder
 from celltide.sources.streams import stream_parquet
-from celltide.streaming import alerts, events, ingest, scoring, windows
+from celltide.streaming import alerts, day_close, events, ingest, scoring, windows
 from celltide.streaming.runner import StreamRunner, await_all
 
 
@@ -44,9 +46,11 @@ def uplink_alerts(
     messages: str,
     raise_at: float = alerts.RAISE_AT,
     clear_at: float = alerts.CLEAR_AT,
+    lateness_seconds: int = 0,
 ) -> None:
     """Record when a cell's uplink raises an alert and when it recovers."""
-    await_all(alerts.start_uplink_alerts(runner, _source(runner, messages), raise_at, clear_at))
+    source = _source(runner, messages)
+    await_all(alerts.start_uplink_alerts(runner, source, raise_at, clear_at, lateness_seconds))
 
 
 def event_load(runner: StreamRunner, messages: str, lateness: str = KPI_LATENESS) -> None:
@@ -73,6 +77,14 @@ def counter_files(runner: StreamRunner, folder: str) -> None:
     await_all(ingest.start_counter_load(runner, files, runner.warehouse.read(TOPOLOGY)))
 
 
+def close_day(
+    runner: StreamRunner, records: str, readings: str, day: date, publish_to: str | None = None
+) -> None:
+    """Drain the JSON records and the tower readings into the fact table, then run the night."""
+    feeds = _source(runner, records), _source(runner, readings)
+    day_close.close_day(runner, *feeds, day, event_sink(runner.warehouse, publish_to))
+
+
 def _source(runner: StreamRunner, address: str) -> DataFrame:
     return message_source(runner.warehouse.spark, address)
 
@@ -88,4 +100,5 @@ COMMANDS = (
     meltdown_scoring,
     calendar_updates,
     counter_files,
+    close_day,
 )

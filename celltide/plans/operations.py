@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from celltide.functions.clock import to_local
 from celltide.operators.asof import with_latest_row
 from celltide.operators.joins import join_dimension
+from celltide.operators.layout import literal_rows
 from celltide.operators.ranking import top, top_per_key
 from celltide.plans.calendar import ATTENDANCE, SURGE, event_intervals, under_way
 from celltide.plans.network import VENUE, by_venue
 from celltide.plans.windows import ROLLING_DEVICES, ROLLING_MEANS, ROLLING_UPLINK, ended_by
-from celltide.schemas import CELL
+from celltide.schemas import CELL, STRING, columns
 
 
 def latest_windows(windows: DataFrame, now: datetime, zone: str, count: int = 3) -> DataFrame:
@@ -23,6 +24,30 @@ def latest_windows(windows: DataFrame, now: datetime, zone: str, count: int = 3)
     return latest.select(CELL, "recency", "window_start", local_start, *ROLLING_MEANS)
 
 
+def cell_status(
+    windows: DataFrame,
+    topology: DataFrame,
+    calendar: DataFrame,
+    cell_id: str,
+    now: datetime,
+    count: int = 3,
+) -> DataFrame:
+    """One cell's latest finished windows, its venue and the strongest event under way there.
+
+    A cell without a window gets one row with ``recency`` 0. Where ``windows`` are still to be
+    computed, the filter on the cell moves below their aggregation.
+    """
+    asked, venue = F.col(CELL) == cell_id, "special_venue_id"
+    latest = top(ended_by(windows.where(asked), now), [F.desc("window_start")], count, "recency")
+    events = under_way(calendar, now).withColumnRenamed(VENUE, venue)
+    at_venue = topology.where(asked).select(CELL, venue).join(events, venue, "left")
+    strongest = at_venue.orderBy(F.desc_nulls_last(SURGE), F.asc_nulls_last("event_name")).limit(1)
+    cell = literal_rows(windows.sparkSession, columns(cell_id=STRING), [{CELL: cell_id}])
+    status = cell.join(latest, CELL, "left").join(strongest, CELL, "left").fillna(0, "recency")
+    context = venue, "event_name", SURGE
+    return status.select(CELL, "recency", "window_start", *ROLLING_MEANS, *context)
+
+
 def event_report(
     windows: DataFrame, topology: DataFrame, calendar: DataFrame, now: datetime, count: int = 5
 ) -> DataFrame:

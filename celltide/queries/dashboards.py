@@ -8,10 +8,11 @@ from celltide.jobs.events import OUTBOX_FOLDER
 from celltide.jobs.kpis import add_kpi_day
 from celltide.jobs.nightly import night_summary, run_night
 from celltide.plans import capacity, dashboards
+from celltide.plans.core_network import daily_node_health
 from celltide.plans.windows import kpi_windows
 from celltide.queries.defaults import RUN_DATE
 from celltide.queries.inputs import working_copy
-from celltide.schemas import CALENDAR, HISTORY, KPI_WINDOWS, TOPOLOGY
+from celltide.schemas import CALENDAR, CORE_PROBES, HISTORY, KPI_WINDOWS, TOPOLOGY
 from celltide.sinks.messages import folder_sink
 from celltide.storage.warehouse import Warehouse, open_tables
 
@@ -67,3 +68,8 @@ def expected_load_deviation(spark: SparkSession, source: str) -> DataFrame:
     """Each measurement's load as a multiple of the load planned for its place and time."""
     data = open_tables(spark, source)
     return capacity.deviation_from_plan(data.read(HISTORY), data.read(TOPOLOGY))
+
+
+def core_node_daily_health(spark: SparkSession, source: str) -> DataFrame:
+    """Daily load, packet loss and latency of each core node, and how completely it reported."""
+    return daily_node_health(open_tables(spark, source).read(CORE_PROBES))

@@ -5,6 +5,7 @@ from datetime import date, datetime
 from celltide.ml.datasets import TimeSplit
 
 RUN_DATE = date(2025, 11, 2)
+STREAMED_DATE = date(2025, 11, 4)
 NOW = datetime(2025, 11, 4, 19, 30)
 FIRST_SLOT = datetime(2025, 10, 23)
 LAST_SLOT = datetime(2025, 11, 3, 23, 45)

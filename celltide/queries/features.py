@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from celltide.jobs.features import add_feature_day, backfill_events, build_feature_store
 from celltide.ml.datasets import market_extract
 from celltide.plans import features
+from celltide.plans.feature_drift import increment_drift
 from celltide.plans.history import columns_through, filed_on, on_air
 from celltide.plans.network import Network
 from celltide.queries.defaults import MARKET, RUN_DATE
-from celltide.schemas import CALENDAR, CELL, FEATURES, HISTORY, LOAD, TIME, TOPOLOGY
+from celltide.schemas import CALENDAR, CELL, FEATURES, HISTORY, LOAD, NEIGHBORS, TIME, TOPOLOGY
 from celltide.storage.warehouse import Warehouse, open_tables
 
 
@@ -40,10 +41,25 @@ def feature_store_event_backfill(spark: SparkSession, source: str) -> DataFrame:
     return warehouse.read(FEATURES)
 
 
+def feature_increment_drift(spark: SparkSession, source: str, day: date = RUN_DATE) -> DataFrame:
+    """What late loads and the short look-back change in a day's features, per cell and feature."""
+    data = open_tables(spark, source)
+    return increment_drift(data.read(HISTORY), data.read(NEIGHBORS), day)
+
+
 def market_feature_extract(
-    spark: SparkSession, source: str, market: str = MARKET, tier: str = features.CONFIDENCE_TIER
+    spark: SparkSession,
+    source: str,
+    market: str = MARKET,
+    tier: str = features.CONFIDENCE_TIER,
+    stored: bool = False,
 ) -> DataFrame:
-    """One market's lag and rolling features, read from a feature table stored by market."""
+    """One market's lag and rolling features, read from a feature table stored by market.
+
+    With ``stored`` that is the source's own feature store. Otherwise one is built first.
+    """
+    if stored:
+        return market_extract(open_tables(spark, source).read(FEATURES), market, tier)
     rows = columns_through(on_air(open_tables(spark, source).read(HISTORY)), LOAD)
     lagged = features.with_load_history(rows)
     tiered = lagged.withColumn("confidence_tier", F.lit(features.CONFIDENCE_TIER))

@@ -18,13 +18,21 @@ def timed_readings(data: Tables) -> DataFrame:
     return parse_timed_readings(spread(data.read(TOWER_MESSAGES)), keep=["arrived_at"])
 
 
-def recorded_windows(data: Tables) -> DataFrame:
-    """The live table, or where there is none, the windows of the recorded tower readings."""
-    return data.read(LIVE_WINDOWS) if data.has(LIVE_WINDOWS) else live_windows(timed_readings(data))
+def recorded_windows(data: Tables, windows_from: str) -> DataFrame:
+    """Live windows from the table named ``windows_from``.
 
+    Those of ``tower_messages`` hold every reading. ``live_windows`` is what the stream has stored,
+    which lacks late readings and the windows that are still open.
+    """
+    if windows_from not in (TOWER_MESSAGES.name, LIVE_WINDOWS.name):
+        raise ValueError(f"windows come from {TOWER_MESSAGES.name} or {LIVE_WINDOWS.name}")
+    stored = windows_from == LIVE_WINDOWS.name
+    return data.read(LIVE_WINDOWS) if stored else live_windows(timed_readings(data))
 
-def working_copy(data: Tables, spec: TableSpec) -> Warehouse:
-    """A scratch warehouse that holds a copy of one table, for a job that changes it in place."""
+
+def working_copy(data: Tables, *specs: TableSpec) -> Warehouse:
+    """A scratch warehouse with a copy of some tables, for a job that changes them in place."""
     warehouse = Warehouse.scratch(data.spark)
-    warehouse.table(spec).replace(data.read(spec))
+    for spec in specs:
+        warehouse.table(spec).replace(data.read(spec))
     return warehouse

@@ -1,4 +1,7 @@
-"""Batch questions about the live windows."""
+"""Batch questions about the live windows.
+
+``windows_from`` names the table to take them from; see :func:`.inputs.recorded_windows`.
+"""
 
 from datetime import datetime
 
@@ -24,33 +27,58 @@ from celltide.storage.warehouse import Warehouse, open_tables
 
 
 def latest_live_windows(
-    spark: SparkSession, source: str, now: datetime = NOW, zone: str = OPERATIONS_ZONE
+    spark: SparkSession,
+    source: str,
+    now: datetime = NOW,
+    zone: str = OPERATIONS_ZONE,
+    windows_from: str = TOWER_MESSAGES.name,
 ) -> DataFrame:
     """Every cell's three most recent live windows, with their start in local time."""
-    windows = recorded_windows(open_tables(spark, source))
+    windows = recorded_windows(open_tables(spark, source), windows_from)
     return operations.latest_windows(windows, now, zone)
 
 
-def live_event_report(spark: SparkSession, source: str, now: datetime = NOW) -> DataFrame:
+def cell_live_status(
+    spark: SparkSession,
+    source: str,
+    cell_id: str = STADIUM_CELL,
+    now: datetime = NOW,
+    windows_from: str = TOWER_MESSAGES.name,
+) -> DataFrame:
+    """One cell's three most recent live windows, its venue and the event under way there."""
+    data = open_tables(spark, source)
+    windows = recorded_windows(data, windows_from)
+    return operations.cell_status(windows, data.read(TOPOLOGY), data.read(CALENDAR), cell_id, now)
+
+
+def live_event_report(
+    spark: SparkSession, source: str, now: datetime = NOW, windows_from: str = TOWER_MESSAGES.name
+) -> DataFrame:
     """The five newest, most loaded live windows at venues with an event under way."""
     data = open_tables(spark, source)
-    windows = recorded_windows(data)
+    windows = recorded_windows(data, windows_from)
     return operations.event_report(windows, data.read(TOPOLOGY), data.read(CALENDAR), now)
 
 
-def request_context_lookup(spark: SparkSession, source: str) -> DataFrame:
+def request_context_lookup(
+    spark: SparkSession, source: str, windows_from: str = TOWER_MESSAGES.name
+) -> DataFrame:
     """Each scoring request with its cell's latest window and active event as of that moment."""
     data = open_tables(spark, source)
-    requests, windows = data.read(SCORE_REQUESTS), recorded_windows(data)
+    requests, windows = data.read(SCORE_REQUESTS), recorded_windows(data, windows_from)
     return operations.request_context(requests, windows, data.read(TOPOLOGY), data.read(CALENDAR))
 
 
 def live_windows_override(
-    spark: SparkSession, source: str, now: datetime = NOW, cell_id: str = STADIUM_CELL
+    spark: SparkSession,
+    source: str,
+    now: datetime = NOW,
+    cell_id: str = STADIUM_CELL,
+    windows_from: str = TOWER_MESSAGES.name,
 ) -> DataFrame:
     """The live table after one cell's windows have been replaced by a hand-made spike."""
     warehouse = Warehouse.scratch(spark)
-    windows = recorded_windows(open_tables(spark, source))
+    windows = recorded_windows(open_tables(spark, source), windows_from)
     warehouse.table(LIVE_WINDOWS).replace(ended_by(windows, now))
     override_live_cell(warehouse, cell_id, now)
     return warehouse.read(LIVE_WINDOWS).drop("readings", "window_date")

@@ -1,9 +1,11 @@
 """Training data, baselines, model training and scoring."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from celltide.jobs.events import Drill
+from celltide.jobs.features import backfill_events, build_feature_store
 from celltide.ml import baselines, datasets, forecast, meltdown, per_cell, saturation
 from celltide.ml.boosting import SEED
 from celltide.ml.datasets import POSITION, TimeSplit
@@ -11,13 +13,16 @@ from celltide.ml.registry import load_model
 from celltide.operators.sampling import ROW_ID, with_stored_row_id
 from celltide.plans.event_effects import with_active_events
 from celltide.plans.features import with_load_history
-from celltide.plans.history import columns_through, on_air
+from celltide.plans.history import columns_through, filed_on, on_air
 from celltide.plans.network import Network
 from celltide.queries.defaults import NOW, SPLIT
-from celltide.queries.inputs import timed_readings
+from celltide.queries.inputs import timed_readings, working_copy
 from celltide.schemas import (
     CALENDAR,
     CELL,
+    DAY_FILED,
+    EVENT_FEATURES,
+    FORECASTS,
     HISTORY,
     LOAD,
     MELTDOWN_ALERTS,
@@ -29,6 +34,7 @@ from celltide.schemas import (
     UPLINK,
 )
 from celltide.storage.warehouse import Tables, Warehouse, open_tables
+from celltide.streaming.drill import run_drill, surge_report
 from celltide.streaming.replay import replay
 from celltide.streaming.runner import StreamRunner, await_all
 from celltide.streaming.scoring import start_meltdown_scoring
@@ -108,6 +114,16 @@ def stream_meltdown_scoring(spark: SparkSession, source: str) -> DataFrame:
     return runner.warehouse.read(MELTDOWN_SCORES).drop("window_date")
 
 
+def meltdown_drill(
+    spark: SparkSession, source: str, now: datetime = NOW, drill: Drill = Drill()
+) -> DataFrame:
+    """Every uplink surge of a readiness drill, and whether an alert fired and cleared."""
+    data = open_tables(spark, source)
+    runner = StreamRunner(working_copy(data, TOPOLOGY, CALENDAR), drain=True)
+    run_drill(runner, _normal_examples(data), replay(data, TOWER_MESSAGES), drill, now)
+    return surge_report(*map(runner.warehouse.read, (MELTDOWN_SCORES, TOPOLOGY)), drill, now)
+
+
 def saturation_classifier_train(
     spark: SparkSession, source: str, held_out_from: datetime = SPLIT.validation_from
 ) -> DataFrame:
@@ -123,6 +139,20 @@ def load_forecast_tuned(spark: SparkSession, source: str, split: TimeSplit = SPL
     return forecast.train(examples, Warehouse.scratch(spark))
 
 
+def nightly_forecast_scoring(
+    spark: SparkSession, source: str, day: date = SPLIT.test_from.date(), split: TimeSplit = SPLIT
+) -> DataFrame:
+    """One day's stored forecasts and their error per market, from a fresh store and saved model."""
+    data, warehouse = open_tables(spark, source), Warehouse.scratch(spark)
+    network = Network.read(data)
+    build_feature_store(data.read(HISTORY), network, warehouse)
+    backfill_events(network.topology, network.calendar, warehouse)
+    features = warehouse.read(EVENT_FEATURES)
+    forecast.train(forecast.stored_examples(features, split), warehouse)
+    forecast.score_day(features, load_model(warehouse, forecast.MODEL), warehouse, day)
+    return forecast.with_market_errors(filed_on(warehouse.read(FORECASTS), day).drop(DAY_FILED))
+
+
 def per_cell_load_forecast(
     spark: SparkSession, source: str, forecast_from: datetime = SPLIT.test_from
 ) -> DataFrame:

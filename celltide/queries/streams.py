@@ -1,11 +1,12 @@
 """The streams, run over recorded deliveries until nothing is left."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from celltide.jobs.events import OUTBOX_FOLDER
 from celltide.plans.windows import ROLLING_MEANS, live_windows
-from celltide.queries.defaults import COUNTER_PAUSE, TOWER_PAUSE
+from celltide.queries.defaults import COUNTER_PAUSE, STREAMED_DATE, TOWER_PAUSE
 from celltide.queries.inputs import working_copy
 from celltide.schemas import (
     ALERT_TRANSITIONS,
@@ -21,12 +22,15 @@ from celltide.schemas import (
     JSON_MESSAGES,
     KPI_WINDOWS,
     LIVE_WINDOWS,
+    NEIGHBORS,
     REJECTS,
     TOPOLOGY,
     TOWER_MESSAGES,
 )
+from celltide.sinks.messages import folder_sink
 from celltide.storage.warehouse import Warehouse, open_tables
 from celltide.streaming import alerts, events, ingest, windows
+from celltide.streaming.day_close import close_day, day_summary
 from celltide.streaming.replay import replay, replay_with_pause
 from celltide.streaming.runner import StreamRunner, await_all
 
@@ -103,7 +107,7 @@ def stream_event_load(spark: SparkSession, source: str) -> DataFrame:
     data, runner = _setup(spark, source)
     messages = replay(data, TOWER_MESSAGES)
     await_all(events.start_event_load(runner, messages, data.read(TOPOLOGY), data.read(CALENDAR)))
-    return runner.warehouse.read(EVENT_LOAD).drop("window_date")
+    return runner.warehouse.read(EVENT_LOAD).drop("window_hour")
 
 
 def events_stream_upsert(spark: SparkSession, source: str) -> DataFrame:
@@ -124,5 +128,14 @@ def counter_files_incremental_load(
     return runner.warehouse.read(FILE_LEDGER)
 
 
+def streamed_day_close(spark: SparkSession, source: str, day: date = STREAMED_DATE) -> DataFrame:
+    """Per cell, what both ingest streams and the following night leave in the shared tables."""
+    data = open_tables(spark, source)
+    warehouse = working_copy(data, HISTORY, TOPOLOGY, NEIGHBORS, CALENDAR, EVENT_FEED)
+    feeds = replay(data, JSON_MESSAGES), replay(data, TOWER_MESSAGES)
+    close_day(StreamRunner(warehouse), *feeds, day, folder_sink(warehouse.path(OUTBOX_FOLDER)))
+    return day_summary(warehouse, day)
+
+
 def _setup(spark: SparkSession, source: str) -> tuple[Warehouse, StreamRunner]:
     return open_tables(spark, source), StreamRunner(Warehouse.scratch(spark), drain=True)

@@ -11,6 +11,10 @@ from celltide.operators.skew import BLOCK_ROWS_SETTING
 from tests.support import connect
 
 
+def pytest_addoption(parser: pytest.Parser) -> None:
+    parser.addoption("--tables", default="sf0.01", help="folder below TEST_DATA_DIR to test on")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
@@ -36,9 +40,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def tables() -> str:
+def tables(pytestconfig: pytest.Config) -> str:
     """The folder of recorded tables that whole queries are tested on."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / pytestconfig.getoption("--tables"))
 
 
 @pytest.fixture(scope="session")

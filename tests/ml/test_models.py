@@ -1,22 +1,21 @@
 """The models, judged on rows that they were not fitted on."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
 from celltide import Extract, Warehouse, schemas
-from celltide.ml import forecast, meltdown, per_cell, saturation
-from celltide.ml.boosting import with_probability
+from celltide.ml import forecast, meltdown, per_cell
+from celltide.ml.boosting import adding, with_probability
 from celltide.ml.registry import load_model
 from celltide.plans.network import Network
+from celltide.queries import models
 from celltide.queries.defaults import NOW, SPLIT
-from celltide.queries.inputs import timed_readings
 from celltide.queries.statements import statement
-from celltide.schemas import CALENDAR, CELL, HISTORY, TOPOLOGY
-from celltide.streaming.replay import replay
-from celltide.streaming.runner import StreamRunner, await_all
-from celltide.streaming.scoring import start_meltdown_scoring
+from celltide.schemas import CELL, HISTORY
 from tests.support import assert_same_rows, at, history_of, measurement, tuples
 
 
@@ -30,12 +29,24 @@ def data(spark, tables):
     return Extract(spark, tables)
 
 
+def run_in_known_warehouse(query, spark, tables):
+    """The warehouse in which a query kept its model, and the query's result."""
+    warehouse = Warehouse.scratch(spark)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Warehouse, "scratch", lambda session: warehouse)
+        return warehouse, query(spark, tables)
+
+
 @pytest.fixture(scope="module")
-def trained(spark, data):
+def trained(spark, tables):
     """A warehouse with a saved meltdown model, and the pool that it was fitted and tested on."""
-    warehouse = Warehouse.scratch(spark)
-    features = meltdown.needed_features(*map(data.read, (HISTORY, TOPOLOGY, CALENDAR)))
-    return warehouse, meltdown.train(meltdown.normal_examples(features), warehouse)
+    return run_in_known_warehouse(models.meltdown_classifier_train, spark, tables)
+
+
+@pytest.fixture
+def without_refitting(trained, monkeypatch):
+    """Lets the scoring queries use the model that has already been fitted."""
+    monkeypatch.setattr(models, "_with_meltdown_model", lambda data: trained[0])
 
 
 def test_meltdown_pool_has_the_planned_shares_and_is_told_apart(trained, duck):
@@ -57,14 +68,9 @@ def test_the_reloaded_meltdown_model_gives_the_same_probabilities(trained):
     assert saved.stages[-1].getNumTrees == 25
 
 
-def test_stream_and_batch_scoring_agree_on_exact_features(trained, data, duck):
-    warehouse, _ = trained
-    messages = replay(data, schemas.TOWER_MESSAGES)
-    await_all(start_meltdown_scoring(StreamRunner(warehouse, drain=True), messages, data))
-    context = data.read(TOPOLOGY), data.read(CALENDAR)
-    meltdown.score_latest(timed_readings(data), *context, warehouse, NOW)
-    streamed = warehouse.read(schemas.MELTDOWN_SCORES).drop("window_date")
-    latest = warehouse.read(schemas.MELTDOWN_ALERTS)
+def test_stream_and_batch_scoring_agree_on_exact_features(spark, tables, duck, without_refitting):
+    streamed = models.stream_meltdown_scoring(spark, tables)
+    latest = models.meltdown_score_latest(spark, tables)
 
     features, closed = statement("scoring_features"), statement("tower_stream_rolling_windows")
     selections = {
@@ -84,10 +90,8 @@ def test_stream_and_batch_scoring_agree_on_exact_features(trained, data, duck):
     assert tuples(calm.select("alert").distinct()) == [(False,)]
 
 
-def test_requests_are_answered_as_of_their_own_moment(trained, data, duck):
-    requests, topology, calendar = map(data.read, (schemas.SCORE_REQUESTS, TOPOLOGY, CALENDAR))
-    model = load_model(trained[0], meltdown.MODEL)
-    answers = meltdown.answer_requests(requests, timed_readings(data), topology, calendar, model)
+def test_requests_are_answered_as_of_their_own_moment(spark, tables, duck, without_refitting):
+    answers = models.meltdown_score_requests(spark, tables)
     expected = duck.sql(
         f"""SELECT r.*, window_end, uplink, velocity, acceleration,
                    coalesce(active_event_flag, 0) AS active_event_flag,
@@ -100,9 +104,20 @@ def test_requests_are_answered_as_of_their_own_moment(trained, data, duck):
     assert pc.is_null(found["probability"]) == pc.is_null(found["acceleration"])
 
 
-def test_saturation_is_foreseen_on_later_days(data, warehouse, duck):
-    history, network = data.read(HISTORY), Network.read(data)
-    scored = saturation.train(history, network, warehouse, SPLIT.validation_from).toArrow()
+def test_a_drill_reports_every_surging_window_once(spark, tables, duck):
+    warehouse, report = run_in_known_warehouse(models.meltdown_drill, spark, tables)
+    surges = report.collect()
+    closed = duck.sql(statement("tower_stream_rolling_windows"))
+    assert warehouse.read(schemas.LIVE_WINDOWS).count() == len(closed)
+    surging = closed.filter("rolling_ul_utilization_pct >= 90")
+    assert sum(row.surge_windows for row in surges) == len(surging)
+    assert all(row.drill_windows <= row.event_windows for row in surges)
+    assert any(row.drill_windows for row in surges) and any(row.alert_windows for row in surges)
+
+
+def test_saturation_is_foreseen_on_later_days(spark, tables, duck):
+    warehouse, scored = run_in_known_warehouse(models.saturation_classifier_train, spark, tables)
+    scored = scored.toArrow()
     expected = duck.sql(
         f"""WITH loads AS ({statement("slot_loads")})
             SELECT now.*, (next.slot_load >= 80)::INT AS label
@@ -116,9 +131,9 @@ def test_saturation_is_foreseen_on_later_days(data, warehouse, duck):
     assert tuples(warehouse.read(schemas.MODEL_METRICS), "value") == [(pytest.approx(area),)]
 
 
-def test_the_tuned_forecaster_beats_repeating_the_last_load(data, warehouse):
-    examples = forecast.examples(data.read(HISTORY), Network.read(data), SPLIT)
-    found = forecast.train(examples, warehouse).toPandas()
+def test_the_tuned_forecaster_beats_repeating_the_last_load(spark, tables, data):
+    warehouse, found = run_in_known_warehouse(models.load_forecast_tuned, spark, tables)
+    found = found.toPandas()
     errors = (found.actual - found.predicted).abs()
     assert found.collection_timestamp.min() >= SPLIT.test_from
     assert errors.mean() < (found.actual - found.prb_lag_1).abs().mean()
@@ -127,12 +142,45 @@ def test_the_tuned_forecaster_beats_repeating_the_last_load(data, warehouse):
     trials = warehouse.read(schemas.MODEL_METRICS).where("metric = 'validation_mape'").collect()
     assert len({trial.settings for trial in trials}) == 10
     assert found.validation_mape[0] == min(trial.value for trial in trials)
+    examples = forecast.examples(data.read(HISTORY), Network.read(data), SPLIT)
     again = load_model(warehouse, forecast.MODEL).transform(examples.where("split_name = 'test'"))
     assert again.agg(F.sum("predicted")).first()[0] == pytest.approx(found.predicted.sum())
 
 
-def test_per_cell_forecasts_beat_repeating_the_last_load(data):
-    found = per_cell.forecast_cells(data.read(HISTORY), SPLIT.test_from).toPandas()
+def test_the_forecaster_sees_every_feature_unrounded(spark):
+    offered = set(schemas.EVENT_FEATURES.schema.names) - {*HISTORY.schema.names, "confidence_tier"}
+    assert set(forecast.INPUTS) == offered
+    row = spark.range(1).withColumns({name: F.lit(0.123456) for name in offered})
+    seen = adding(forecast.FEATURES).transform(row)
+    assert tuples(seen, *forecast.FEATURES) == [(0.123456,) * 19]
+
+
+def test_tuning_without_validation_rows_is_refused(spark, warehouse):
+    rows = spark.sql("SELECT 1D AS actual, 1D AS prb_lag_1, 'train' AS split_name")
+    with pytest.raises(ValueError, match="both periods"):
+        forecast.train(rows, warehouse)
+
+
+def test_a_stored_day_is_forecast_once_and_rated_per_market(spark, tables, duck, monkeypatch):
+    monkeypatch.setattr(forecast, "train", partial(forecast.train, trials=[{"maxIter": 3}]))
+    warehouse, report = run_in_known_warehouse(models.nightly_forecast_scoring, spark, tables)
+    found, day = report.toPandas(), SPLIT.test_from.date()
+    on_air = duck.sql(statement("on_air_rows"))
+    assert len(found) == len(on_air.filter(f"collection_date = '{day}'"))
+    assert (np.isfinite(found.predicted) == found.prb_lag_1.notna()).all()
+    rated = found[found.predicted.notna() & (found.actual > 0) & (found.actual <= 100)]
+    for _, rows in rated.groupby("market", dropna=False):
+        for error, guess in (("market_mape", "predicted"), ("market_naive_mape", "prb_lag_1")):
+            expected = 100 * ((rows.actual - rows[guess]).abs() / rows.actual).mean()
+            assert rows[error].to_numpy() == pytest.approx(expected, rel=1e-5)
+
+    model = load_model(warehouse, forecast.MODEL)
+    forecast.score_day(warehouse.read(schemas.EVENT_FEATURES), model, warehouse, day)
+    assert warehouse.read(schemas.FORECASTS).count() == len(found)
+
+
+def test_per_cell_forecasts_beat_repeating_the_last_load(spark, tables):
+    found = models.per_cell_load_forecast(spark, tables).toPandas()
     assert len(found) > 1000 and np.isfinite(found.predicted).all()
     error, naive = ((found.actual - found[name]).abs() for name in ("predicted", "previous_load"))
     assert error.mean() < naive.mean()

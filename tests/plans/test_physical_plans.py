@@ -4,15 +4,18 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from celltide import Extract
+from celltide.plans.coverage import reporting_grid
 from celltide.plans.event_effects import with_active_events, with_hours_to_next_event
 from celltide.plans.features import build_features, with_load_history
 from celltide.plans.history import filed_on, on_air, slot_loads
 from celltide.plans.network import Network
 from celltide.plans.windows import kpi_windows, live_windows
-from celltide.schemas import COUNTER_FILES, HISTORY, JSON_MESSAGES
+from celltide.queries.live import cell_live_status
+from celltide.schemas import COUNTER_FILES, HISTORY, JSON_MESSAGES, TOPOLOGY
 from celltide.sources.counter_xml import parse_counter_files
 from celltide.sources.json_records import parse_json_records
 from tests.support import at, history_of, measurement, physical_plan
@@ -72,3 +75,45 @@ def test_text_is_parsed_once_however_its_fields_are_filtered(data):
     assert physical_plan(kpi_windows(records)).count("from_json(") == 1
     counters = parse_counter_files(data.read(COUNTER_FILES)).dropna()
     assert physical_plan(counters).count("from_xml(") == 1
+
+
+@pytest.mark.parametrize("broadcast_bytes", [2**24, -1])
+def test_the_feature_build_sorts_once_and_scans_the_fact_table_twice(
+    data, configure, monkeypatch, broadcast_bytes
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    history, plans = data.read(HISTORY), []
+
+    def record(owner, action, rows_of):
+        run = getattr(owner, action)
+
+        def recorded(self, *arguments, **options):
+            plans.append(physical_plan(rows_of(self)))
+            return run(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, action, recorded)
+
+    record(type(history), "collect", lambda rows: rows)
+    record(DataFrameWriter, "parquet", lambda writer: writer._df)
+    plans.append(physical_plan(build_features(history, Network.read(data))))
+    assert "".join(plans).count("pm_history.parquet") == 2
+    assert len(re.findall(r"Sort \[.*load_ts", "".join(plans))) == 1
+
+
+def test_a_span_of_time_is_pushed_down_to_the_files(spark, warehouse):
+    table = warehouse.table(HISTORY)
+    table.replace(history_of(spark, measurement("A", at(0), 1), measurement("A", None, 1)))
+    nothing = table.read_span(0, 10)
+    assert nothing.collect() == []
+    scan = nothing._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 0
+
+
+def test_the_grid_aggregates_only_its_span(data):
+    plan = physical_plan(reporting_grid(data.read(HISTORY), data.read(TOPOLOGY), at(0), at(60)))
+    assert re.search(r"Filter .* >= \d+.* <= \d+", plan.partition("partial_avg")[2])
+
+
+def test_one_cell_is_picked_before_any_window_is_computed(spark, tables):
+    plan = physical_plan(cell_live_status(spark, tables, "CELL000007"))
+    assert "CELL000007" in plan.partition("partial_avg")[2].partition("FileScan")[0]

@@ -11,7 +11,7 @@ from celltide import Warehouse, schemas
 from celltide.cli import build_parser, main
 from celltide.cli.endpoints import OPTION_PREFIX, kafka_options, servers_and_topic
 from celltide.schemas import CELL, HISTORY, LOAD, TIME, TOPOLOGY
-from tests.support import at, data_files, frame, messages_of, reading, tuples
+from tests.support import at, frame, messages_of, reading, tuples
 
 DATABASE = "walkthrough"
 STADIUM, STREET = "CELL1", "CELL2"
@@ -52,7 +52,7 @@ def run(spark):
 @pytest.fixture(scope="module")
 def site(spark, run, landing) -> Warehouse:
     run("load-topology", landing / "topology")
-    run("derive-neighbors", landing, "--count", 2)
+    run("derive-neighbors", "--export-to", landing, "--count", 2)
     run("load-neighbors", landing / "neighbors")
     run("load-events", landing / "events")
     run("curate", landing / "counters")
@@ -65,6 +65,24 @@ def test_a_rebuild_starts_from_empty_tables(spark, site):
     assert {name: spark.table(f"{DATABASE}.{name}").count() for name in sizes} == sizes
 
 
+def test_neighbors_can_be_derived_again(run, site):
+    before = tuples(site.read(schemas.NEIGHBORS))
+    run("derive-neighbors", "--count", 2)
+    assert tuples(site.read(schemas.NEIGHBORS)) == before
+
+
+def test_the_market_extract_can_read_the_stored_features(spark, run, site, tmp_path):
+    options = "--market", "North", "--stored"
+    run("query", "market-feature-extract", *options, "--output", tmp_path / "x")
+    assert spark.read.parquet(str(tmp_path / "x")).count() == 8 * 95
+
+
+def test_a_trial_run_leaves_no_database_behind(spark, run, site):
+    before = spark.sql("SHOW DATABASES").count()
+    run("query", "inject-event")
+    assert spark.sql("SHOW DATABASES").count() == before
+
+
 def test_a_drill_raises_an_alert_that_clears_on_recovery(spark, run, site, tmp_path):
     def stream(minutes, uplink):
         payloads = [reading(STADIUM, at(m), uplink(m), load=uplink(m)) for m in minutes]
@@ -84,13 +102,16 @@ def test_a_drill_raises_an_alert_that_clears_on_recovery(spark, run, site, tmp_p
     run("score-meltdown", "--now", at(100))
     verdicts = tuples(site.read(schemas.MELTDOWN_ALERTS), CELL, "alert")
     assert [cell for cell, raised in verdicts if raised] == [STADIUM]
+    run("score-meltdown", "--now", at(days=30))
+    assert site.read(schemas.MELTDOWN_ALERTS).count() == 9
 
 
 def test_an_injected_spike_tops_the_live_report(spark, run, site, tmp_path):
     run("refill-live-windows")
     run("inject-event", "arena", "--event-name", "Rehearsal", "--now", at(days=5))
     run("inject-spike", STADIUM, "--now", at(days=5))
-    run("query", "live-event-report", "--now", at(5, days=5), "--output", tmp_path / "report")
+    options = "--now", at(5, days=5), "--windows-from", "live_windows"
+    run("query", "live-event-report", *options, "--output", tmp_path / "report")
     report = spark.read.parquet(str(tmp_path / "report"))
     shown = tuples(report, CELL, "event_name", "rolling_ul_utilization_pct")
     assert shown == [(STADIUM, "Rehearsal", 98.75)]
@@ -113,7 +134,8 @@ def test_landing_files_are_loaded_once_and_compacted_later(spark, warehouse, lan
     before = tuples(warehouse.read(HISTORY), CELL, TIME, LOAD)
     run("compact", "--day", "2025-11-01")
     assert tuples(warehouse.read(HISTORY), CELL, TIME, LOAD) == before
-    assert len(data_files(warehouse.table(HISTORY).location)) == 1
+    assert len(warehouse.read(HISTORY).inputFiles()) == 1
+    assert len(warehouse.table(HISTORY).superseded_folders()) == 2
 
 
 def test_a_night_runs_on_imported_tables(spark, run, site, tmp_path):
