@@ -92,10 +92,12 @@ def _combine(rows: DataFrame, salts: int) -> DataFrame:
 
 def _with_kept(members: DataFrame, salts: int) -> DataFrame:
     """Mark one of the rows that bear their group's id: first one per salt, then one of those."""
-    tied = Window.partitionBy("digest", "variant", "doc_id", "salt").orderBy("doc_key")
-    first = F.row_number().over(tied) == 1
+    tied = ["digest", "variant", "doc_id", "salt"]
+    first = F.row_number().over(Window.partitionBy(tied).orderBy("doc_key")) == 1
     return (
         members.withColumn("salt", F.spark_partition_id() % salts)
+        # The window would otherwise settle for the join's partitions, one group to a task.
+        .repartition(*tied)
         .withColumn("salt", F.when(~first, F.col("salt")))
         .withColumn("kept", first & F.isnull("salt") & F.equal_null("doc_id", "keep_id"))
     )
