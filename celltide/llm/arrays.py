@@ -95,6 +95,12 @@ def distinct(strings: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return encoded.dictionary, np.asarray(encoded.indices, np.int64)
 
 
+def interleave(takes_first: np.ndarray, first: pa.Array, second: pa.Array) -> pa.Array:
+    """The items of ``first`` where ``takes_first`` is true, and of ``second`` elsewhere."""
+    places = np.where(takes_first, takes_first.cumsum(), len(first) + (~takes_first).cumsum())
+    return pa.concat_arrays([first, second]).take(places - 1)
+
+
 def slices(rows: Rows, strings: pa.Array, limit: int) -> Iterator[Rows]:
     """Cut ``rows`` so that each slice has at most ``limit`` bytes of ``strings``, plus one row."""
     window = offsets_of(np.asarray(pc.binary_length(strings)))[:-1] // limit

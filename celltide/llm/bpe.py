@@ -11,7 +11,14 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from celltide.llm.arrays import distinct, list_array, list_lengths, offsets_of, owners_of
+from celltide.llm.arrays import (
+    distinct,
+    interleave,
+    list_array,
+    list_lengths,
+    offsets_of,
+    owners_of,
+)
 from celltide.llm.frames import Columns, doc_id, map_slices, store, top_rows, whole_text
 from celltide.llm.lexicon import Lexicon, compile_lexicon
 from celltide.llm.word_bpe import WordBpe
@@ -33,12 +40,9 @@ class BpeCodec:
         tokens, n_words = _words(self.rules, texts)
         words, places = distinct(tokens)
         known = Lexicon(SparkFiles.get(self.lexicon_file)).look_up(words)
-        unseen = np.flatnonzero(list_lengths(known) == 0)
-        merged = pa.array(map(self.rules.merge, words.take(unseen).to_pylist()), known.type)
-
-        entry = np.arange(len(words))
-        entry[unseen] = len(words) + np.arange(len(unseen))
-        per_word = pa.concat_arrays([known, merged]).take(entry[places])
+        unseen = list_lengths(known) == 0
+        merged = self.rules.merge_all(words.filter(unseen))
+        per_word = interleave(unseen, merged, known.filter(~unseen)).take(places)
         ends = np.asarray(per_word.offsets)[offsets_of(n_words)]
         return list_array(per_word.flatten(), np.diff(ends))
 
@@ -57,8 +61,9 @@ def build_codec(docs: DataFrame, rules: WordBpe, max_words: int = 100_000) -> Bp
     counts = map_slices(docs.select(whole_text()), count_words, "word string, uses long")
     counts = counts.where(F.octet_length("word") <= LONGEST_LEXICON_WORD)
     counts = store(counts.groupBy("word").agg(F.sum("uses").alias("uses")), "word-counts")
-    frequent = top_rows(counts, F.col("uses"), max_words, "word").toArrow()["word"].to_pylist()
-    image = compile_lexicon({word.encode(): rules.merge(word) for word in frequent})
+    frequent = top_rows(counts, F.col("uses"), max_words, "word").toArrow()["word"].combine_chunks()
+    spellings, ids = frequent.cast(pa.binary()).to_pylist(), rules.merge_all(frequent).to_pylist()
+    image = compile_lexicon(dict(zip(spellings, ids, strict=True)))
 
     spark = docs.sparkSession
     folder = Folder(spark, scratch_folder(spark, "lexicon"))

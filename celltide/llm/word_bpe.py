@@ -7,10 +7,14 @@ from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Regex, normalizers, pre_tokenizers
 
+from celltide.llm.arrays import interleave, list_array, raw_bytes
+
 _NORMALIZER = [
     {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
@@ -19,6 +23,8 @@ _NORMALIZER = [
 # Latin, Greek, Cyrillic and general punctuation: blocks whose letters, case and composition are
 # the same in the Unicode tables of Python and of the tokenizers library.
 SETTLED_CHARACTERS = "".join(map(chr, [*range(0x0530), *range(0x1E00, 0x2070)])) + "€™"
+# Words of up to so many bytes are merged side by side, which takes a pass per merge.
+SHORT_WORD_BYTES = 32
 
 
 class WordBpe:
@@ -38,6 +44,9 @@ class WordBpe:
         self._final = [ids[letter + word_end] for letter in _byte_letters()]
         self._ranks = {(ids[a], ids[b]): rank for rank, (a, b) in enumerate(model["merges"])}
         self._merged = [ids[a + b] for a, b in model["merges"]]
+        pairs = np.array([a << 32 | b for a, b in self._ranks])
+        self._pair_order = np.argsort(pairs)
+        self._sorted_pairs = pairs[self._pair_order]
 
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self._markers = re.compile(f"({'|'.join(map(re.escape, self._special)) or '(?!)'})")
@@ -61,6 +70,14 @@ class WordBpe:
                 words.extend(self._settled_words.findall(lowered))
         return words
 
+    def merge_all(self, words: pa.Array) -> pa.ListArray:
+        """What :meth:`merge` gives for each of the words."""
+        is_special = np.asarray(pc.is_in(words, pa.array(list(self._special), pa.string())))
+        singly = is_special | (np.asarray(pc.binary_length(words)) > SHORT_WORD_BYTES)
+        short = self._merge_side_by_side(words.filter(~singly))
+        others = pa.array(map(self.merge, words.filter(singly).to_pylist()), short.type)
+        return interleave(singly, others, short)
+
     def merge(self, word: str) -> list[int]:
         """A word's ids: the pair of lowest rank is merged, leftmost first, until none is left.
 
@@ -90,6 +107,33 @@ class WordBpe:
                 heappush(pairs, (rank, left))
         return [symbol for symbol in symbols if symbol is not None]
 
+    def _merge_side_by_side(self, words: pa.Array) -> pa.ListArray:
+        """Lay the words end to end, and in each pass merge the best pair of every one."""
+        data, offsets = raw_bytes(words)
+        symbols, merged, gap = np.take(self._inner, data), np.array(self._merged), len(self.tokens)
+        symbols[offsets[1:] - 1] = np.take(self._final, data[offsets[1:] - 1])
+        symbols = np.insert(symbols, offsets, gap)
+        ranks = self._rank_pairs(symbols, np.roll(symbols, -1))
+        while True:
+            gaps = np.flatnonzero(symbols == gap)
+            best = np.minimum.reduceat(ranks << 32 | np.arange(len(ranks)), gaps)
+            left = best[best >> 32 < len(merged)] & 0xFFFFFFFF
+            if not len(left):
+                return list_array(symbols[symbols != gap].astype(np.int32), np.diff(gaps) - 1)
+            symbols[left] = merged[ranks[left]]
+            symbols, ranks = np.delete(symbols, left + 1), np.delete(ranks, left + 1)
+            left -= np.arange(len(left))
+            for changed in (left - 1, left):
+                ranks[changed] = self._rank_pairs(symbols[changed], symbols[changed + 1])
+
+    def _rank_pairs(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Pairs that do not merge get the first rank beyond the vocabulary's."""
+        pairs = pa.array(left << 32 | right).dictionary_encode()
+        wanted = np.asarray(pairs.dictionary)
+        place = np.searchsorted(self._sorted_pairs, wanted).clip(max=len(self._merged) - 1)
+        found = self._sorted_pairs[place] == wanted
+        return np.where(found, self._pair_order[place], len(self._merged))[pairs.indices]
+
 
 def _byte_letters() -> list[str]:
     """How vocabularies spell each byte: as itself if visible, else as a letter from U+0100 on."""

@@ -24,8 +24,9 @@ def library(vocabularies):
 
 
 def assert_same_ids(rules, library, text):
-    ours = [token for word in rules.words(text) for token in rules.merge(word)]
-    assert ours == library.encode(text, add_special_tokens=False).ids, ascii(text)
+    words, expected = rules.words(text), library.encode(text, add_special_tokens=False).ids
+    assert [token for word in words for token in rules.merge(word)] == expected, ascii(text)
+    assert rules.merge_all(pa.array(words, pa.string())).flatten().to_pylist() == expected
 
 
 def mapped(folder, entries):
@@ -34,12 +35,14 @@ def mapped(folder, entries):
 
 
 WORDS = st.text("abé", min_size=1, max_size=5)
+TRICKY = st.sampled_from(["<|endoftext|>", "<|startoftext|>", "'LL", "ΑΣ ", "aaa"])
 
 
 @settings(deadline=None)
 @given(st.dictionaries(WORDS, st.lists(st.integers(0, 2), min_size=1, max_size=3)), st.lists(WORDS))
 def test_the_transducer_is_the_dictionary(tmp_path_factory, entries, others):
-    lexicon = mapped(tmp_path_factory.mktemp("lexicon"), {w.encode(): v for w, v in entries.items()})
+    encoded = {word.encode(): ids for word, ids in entries.items()}
+    lexicon = mapped(tmp_path_factory.mktemp("lexicon"), encoded)
     words = [*others, *entries]
     found = lexicon.look_up(pa.array(words, pa.string()))
     assert found.to_pylist() == [entries.get(word, []) for word in words]
@@ -61,7 +64,7 @@ def test_every_character_of_the_fast_path_is_treated_as_by_the_library(rules, li
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.text() | st.sampled_from(["<|endoftext|>", "<|startoftext|>", "'LL", "ΑΣ ", "aaa"])))
+@given(st.lists(st.text() | TRICKY))
 def test_any_text_is_encoded_as_by_the_library(rules, library, parts):
     assert_same_ids(rules, library, "".join(parts))
 
