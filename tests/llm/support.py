@@ -1,7 +1,7 @@
 """Small corpora. All texts in these tests are made up."""
 
 import random
-import string
+from string import ascii_lowercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +28,9 @@ def labels_of(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
     return frame(spark, f"doc_id long, {name} int", rows)
 
 
-def random_words(rng: random.Random, count: int, letters: str = string.ascii_lowercase) -> list[str]:
+def random_words(rng: random.Random, count: int, letters: str = ascii_lowercase) -> list[str]:
     return ["".join(rng.choices(letters, k=rng.randint(2, 8))) for _ in range(count)]
 
 
-def prose(rng: random.Random, words: int, letters: str = string.ascii_lowercase) -> str:
+def prose(rng: random.Random, words: int, letters: str = ascii_lowercase) -> str:
     return " ".join(random_words(rng, words, letters))

@@ -65,7 +65,8 @@ def test_odd_turns(spark):
 def test_long_dialogues_are_cut_in_order_without_loss(spark, any_size):
     numbered = [(1, 50_000 * n, "ab"[n % 2], f"t{n}") for n in range(95)]
     all_tied = [(2, 7, "a", f"t{n}") for n in range(200)]
-    found = rotate_perspectives(turns(spark, [*numbered, *all_tied, (3, 9, "a", "t0")]), max_turns=10)
+    rows = [*numbered, *all_tied, (3, 9, "a", "t0")]
+    found = rotate_perspectives(turns(spark, rows), max_turns=10)
     parts = {1: [], 2: [], 3: []}
     for number, _, text in tuples(found.where("speaker = 'a'"), "conv_id", "part", "text"):
         parts[number].append([int(n) for n in re.findall(r"\nt(\d+)", text)])

@@ -108,7 +108,8 @@ def test_odd_rows_and_the_exact_threshold(spark):
         (12, long + " end"),
         (13, long[: len(long) // 2]),
     ]
-    found = tuples(near_duplicate_groups(documents(spark, rows)), "doc_id", "n_shingles", "component_id")
+    groups = near_duplicate_groups(documents(spark, rows))
+    found = tuples(groups, "doc_id", "n_shingles", "component_id")
     assert found == brute_force_groups(rows)
     assert {(5, 5, 4), (7, 4, 7), (2, 0, 2), (None, 1, 10), (None, 1, None)} <= set(found)
 

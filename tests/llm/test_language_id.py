@@ -27,7 +27,8 @@ def brute_force(training, text):
 
     totals = dict.fromkeys(training, 0.0)
     for word in text.split():
-        for tables, features in [(words, [word]), *((pieces, grams(word, n)) for n in range(5, 0, -1))]:
+        backoff = [(pieces, grams(word, n)) for n in range(5, 0, -1)]
+        for tables, features in [(words, [word]), *backoff]:
             if known := [f for f in features if any(f in table for table in tables.values())]:
                 penalty = min(min(table.values()) for table in tables.values()) / 10
                 for lang, table in tables.items():
@@ -39,7 +40,8 @@ def brute_force(training, text):
 
 def test_scores_equal_brute_force(spark):
     rng = random.Random(0)
-    training = {"aa": prose(rng, 80, "abcé"), "bb": prose(rng, 60, "bcdß"), "cc": prose(rng, 9, "cd")}
+    training = {"aa": prose(rng, 80, "abcé"), "bb": prose(rng, 60, "bcdß")}
+    training["cc"] = prose(rng, 9, "cd")
     model = fit_languages(documents(spark, [(0, text, lang) for lang, text in training.items()]))
     texts = [prose(rng, rng.randint(1, 3), "abcdéßxy") for _ in range(100)]
     texts += training["bb"].split()[:20]
@@ -52,15 +54,17 @@ def test_scores_equal_brute_force(spark):
 def test_odd_rows_with_a_model_that_keeps_few_words(spark):
     rng = random.Random(1)
     training = [(n, prose(rng, 50, "abcde"), "first") for n in range(9)]
-    training += [(9, prose(rng, 50, "vwxyz"), "second"), (10, "vwx " * 99, None), (11, None, "first")]
+    training += [(9, prose(rng, 50, "vwxyz"), "second")]
+    training += [(10, "vwx " * 99, None), (11, None, "first")]
     model = fit_languages(documents(spark, training), max_words=20)
     assert model.languages == ("first", "second") and len(model.words.features) == 20
 
     long = f"{prose(rng, 1000, 'abcde')} {prose(rng, 400_000, 'vwxyz')}"
-    rows = [(1, None), (2, ""), (3, "12 + 3?"), (4, "ZYXW!"), (4, "ZYXW!"), (None, "bead"), (5, long)]
+    rows = [(1, None), (2, ""), (3, "12 + 3?"), (4, "ZYXW!"), (4, "ZYXW!")]
+    rows += [(None, "bead"), (5, long)]
     found = tuples(identify_languages(documents(spark, rows), model))
     assert [row[1] for row in found] == ["first", "und", "und", "und", "second", "second", "second"]
-    assert all(score == 0 if language == "und" else 0.5 < score <= 1 for _, language, score in found)
+    assert all(score == 0 if lang == "und" else 0.5 < score <= 1 for _, lang, score in found)
 
 
 def test_empty_tables(spark):

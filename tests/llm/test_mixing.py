@@ -21,7 +21,8 @@ def test_a_shortage_goes_to_siblings_before_ancestors(spark):
         source_weights={"muted": 0},
         total_tokens=400,
     )
-    plan = plan_mixture(documents(spark, [(n, "word", *leaf) for n, leaf in enumerate(leaves)]), recipe)
+    docs = documents(spark, [(n, "word", *leaf) for n, leaf in enumerate(leaves)])
+    plan = plan_mixture(docs, recipe)
     # Books can give 70 of their 100, so the web gives 330, two thirds in English. There, source a
     # can give 20 of its 110, and source b makes up for it while German stays at a third.
     assert Counter(tuples(plan, "lang", "source")) == {
@@ -56,7 +57,8 @@ def test_a_leaf_takes_the_shortest_prefix_of_its_seeded_epochs(spark, configure)
 
 
 def test_odd_rows_and_a_budget_beyond_the_corpus(spark):
-    usable = [(1, "a b", None, None), (2, "c", "en", None), (2, "c", None, "en"), (None, "d " * 10**6)]
+    usable = [(1, "a b", None, None), (2, "c", "en", None), (2, "c", None, "en")]
+    usable += [(None, "d " * 10**6)]
     docs = documents(spark, [*usable, (3, "e"), (3, "e"), (4, None), (5, " ")])
     mixed = mix_documents(docs, Recipe(total_tokens=10**12))
     assert mixed.columns == docs.columns

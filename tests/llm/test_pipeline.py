@@ -11,7 +11,8 @@ from tests.support import tuples
 
 @pytest.fixture
 def folder(spark, tmp_path):
-    labels_of(spark, "toxic", [(None, 1), (1, None)]).write.parquet(str(tmp_path / "labels.parquet"))
+    labels = labels_of(spark, "toxic", [(None, 1), (1, None)])
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
     return str(tmp_path)
 
 

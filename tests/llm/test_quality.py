@@ -52,7 +52,8 @@ def test_unlabelled_junk_is_dropped_and_prose_kept(spark):
         for n in range(400)
     ]
     labels = [(n, int(n % 5 != 0)) for n in range(200)] + [(0, 1), (1, None), (None, 0)]
-    found = judge_quality(documents(spark, list(enumerate(texts))), labels_of(spark, "quality", labels))
+    docs = documents(spark, list(enumerate(texts)))
+    found = judge_quality(docs, labels_of(spark, "quality", labels))
     assert tuples(found, "doc_id", "kept") == [(n, n % 5 != 0) for n in range(400)]
 
 

@@ -47,7 +47,9 @@ def test_duplicates_match_their_statements(spark, tables, duck, query, statement
 
 def test_repeated_passages_equal_brute_force(spark, tables, docs):
     results = brute_force_passages([(row["doc_id"], row["text"]) for row in docs], 200)
-    expected = [(n, size, size - len(kept), len(cuts), sha256(kept)) for n, size, cuts, kept in results]
+    expected = [
+        (n, size, size - len(kept), len(cuts), sha256(kept)) for n, size, cuts, kept in results
+    ]
     assert tuples(queries.suffix_array_dedup(spark, tables)) == expected
 
 
@@ -68,7 +70,8 @@ def test_quality_counts_equal_brute_force_and_verdicts_follow_labels(spark, tabl
 def test_languages_are_right_on_held_out_documents(spark, tables, docs):
     found = tuples(queries.language_id(spark, tables), "doc_id", "held_out", "lang_pred")
     assert all(held_out == (zlib.crc32(b"%d" % n) % 4 == 2) for n, held_out, _ in found)
-    assert share(row[2] == doc["lang"] for row, doc in zip(found, docs, strict=True) if row[1]) > 0.98
+    pairs = zip(found, docs, strict=True)
+    assert share(guess == doc["lang"] for (_, held_out, guess), doc in pairs if held_out) > 0.98
 
 
 def test_every_spoken_turn_is_trained_on_exactly_once(spark, tables, duck):

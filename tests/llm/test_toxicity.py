@@ -69,7 +69,7 @@ def test_labels_teach_new_insults_but_not_the_words_of_a_much_copied_text(spark)
 
 def test_odd_rows_are_scored_and_filtered_without_labels(spark):
     long = "calm words. " * 300_000
-    rows = [(1, None), (2, ""), (3, "you idiot"), (3, "you idiot"), (None, "hello"), (None, "hello")]
+    rows = [(1, None), (2, ""), *[(3, "you idiot"), (None, "hello")] * 2]
     docs = documents(spark, [*rows, (4, long), (5, long + "You utter moron.")])
     model = fit_toxicity(docs, labels_of(spark, "toxic", []))
     verdicts = [(number, value >= 0.5) for number, value in tuples(score_toxicity(docs, model))]
@@ -81,4 +81,5 @@ def test_odd_rows_are_scored_and_filtered_without_labels(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     docs = documents(spark, [])
-    assert score_toxicity(docs, fit_toxicity(docs, labels_of(spark, "toxic", [(1, 1)]))).count() == 0
+    model = fit_toxicity(docs, labels_of(spark, "toxic", [(1, 1)]))
+    assert score_toxicity(docs, model).count() == 0
