@@ -18,6 +18,7 @@ Columns = Mapping[str, object]
 SLICE_BYTES = 2 * 2**20
 DOC_KEY = "doc_key struct<unnamed: boolean, doc_id: long, content: long>"
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Once a result is stored, its shuffle files are not needed even if executors are lost.
 _WHILE_STORING = (
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
@@ -75,6 +76,15 @@ def arrow_schema(columns: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(columns))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python about a slice at a time, unless the session has chosen a size.
+
+    A batch is held several times over outside the heap, and no task gains from a larger one.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+
+
 def map_slices(
     rows: DataFrame,
     work: Callable[[pa.RecordBatch], Iterator[Columns]],
@@ -83,6 +93,7 @@ def map_slices(
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """``mapInArrow`` over slices that hold about ``slice_bytes`` of the column ``sized_by``."""
+    use_small_batches(rows.sparkSession)
     schema = arrow_schema(columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
