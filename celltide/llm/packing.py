@@ -19,13 +19,14 @@ from celltide.llm.frames import Columns, arrow_schema, doc_id, whole_text
 END_OF_TEXT = "<|endoftext|>"
 # How the GPT-2 family of vocabularies splits a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Before a look-ahead, the matcher keeps a stack entry per repetition and fails at a million. Taking
+# white space in strides matches exactly the same, so no text has to be cut.
+_IN_STRIDES = SPLIT_PATTERN.replace(r"\s+(?!\S)", r"\s(?:(?:\s{64}){64})*\s{0,4095}(?!\S)")
 
 _SEQUENCE = (
     "id_bytes int, n_tokens int, input_ids binary, position_ids binary, cu_seqlens array<int>, "
     "doc_ids array<long>, doc_offsets array<long>"
 )
-# The tokenizer's pattern matcher fails on runs of a million like characters.
-_CHARS_AT_ONCE = 2**16
 
 
 class Segment(NamedTuple):
@@ -42,7 +43,7 @@ def load_ranks(path: str | Path) -> tiktoken.Encoding:
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
     special = {END_OF_TEXT: max(ranks.values()) + 1}
     return tiktoken.Encoding(
-        Path(path).stem, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special
+        Path(path).stem, pat_str=_IN_STRIDES, mergeable_ranks=ranks, special_tokens=special
     )
 
 
@@ -51,9 +52,10 @@ def pack_sequences(
 ) -> DataFrame:
     """Tokenize all documents and pack them into sequences of ``length`` by best fit decreasing.
 
-    Each document ends with the end-of-text id. Only one that is longer than a sequence is split,
-    into full sequences and a rest, and no token is lost. Each task packs ``pool_tokens`` at a time,
-    so nothing is shuffled; which documents share a sequence depends on the input's partitions.
+    Each document is tokenized whole and ends with the end-of-text id. Only one that is longer than
+    a sequence is split, into full sequences and a rest, and no token is lost. Each task packs
+    ``pool_tokens`` at a time, so nothing is shuffled; which documents share a sequence depends on
+    the input's partitions.
 
     Returns a row per sequence:
 
@@ -105,23 +107,7 @@ def as_matrices(sequences: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _encode(tokenizer: tiktoken.Encoding, text: str) -> np.ndarray:
-    parts = [tokenizer.encode_to_numpy(part, disallowed_special=()) for part in _portions(text)]
-    return np.concatenate([*parts, [tokenizer.eot_token]])
-
-
-def _portions(text: str) -> Iterator[str]:
-    """Cut a long text at the ends of words, where the tokenizer would cut it anyway.
-
-    Only a stretch of ``_CHARS_AT_ONCE`` without such a place is cut where it reaches that length.
-    Its ids may then differ from those of the uncut text, but they decode to the same.
-    """
-    start = 0
-    while len(text) - start > _CHARS_AT_ONCE:
-        window = text[start : start + _CHARS_AT_ONCE]
-        portion = window[: max(window.rfind(" "), window.rfind("\n"), 0)].rstrip() or window
-        yield portion
-        start += len(portion)
-    yield text[start:]
+    return np.append(tokenizer.encode_to_numpy(text, disallowed_special=()), tokenizer.eot_token)
 
 
 def _pack_pool(pool: list[Segment], length: int, padding: int) -> Columns:

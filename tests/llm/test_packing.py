@@ -4,11 +4,18 @@ from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
+import tiktoken
 from hypothesis import given
 from hypothesis import strategies as st
 
 from celltide.llm.best_fit import best_fit_decreasing
-from celltide.llm.packing import as_matrices, load_ranks, pack_sequences, write_sequences
+from celltide.llm.packing import (
+    SPLIT_PATTERN,
+    as_matrices,
+    load_ranks,
+    pack_sequences,
+    write_sequences,
+)
 from tests.llm.support import documents, prose
 
 
@@ -61,8 +68,20 @@ def test_written_matrices_hold_every_token_once(spark, tokenizer, tmp_path):
     assert sum(table["n_tokens"].to_pylist()) > 0.99 * 64 * len(table)
 
 
+def test_long_texts_without_word_ends_get_the_ids_of_the_plain_pattern(spark, tokenizer):
+    ranks = {token: tokenizer.encode_single_token(token) for token in tokenizer.token_byte_values()}
+    plain = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    gaps = ["\n" * n + end for n in (1, 2, 4095, 4096, 4097, 4098, 8193) for end in ("a", " a", "")]
+    texts = ["information" * 20_000, "数据处理,東京。" * 20_000, *gaps]
+    table = pack_sequences(documents(spark, list(enumerate(texts))), tokenizer).toArrow()
+    found = [[] for _ in texts]
+    for number, _, part in sorted(segments(table, tokenizer.eot_token)):
+        found[number] += part
+    assert [ids[:-1] for ids in found] == list(map(plain.encode_ordinary, texts))
+
+
 def test_huge_runs_of_one_character_decode_to_themselves(spark, tokenizer):
-    text = " " * 1_100_000 + "a" * 1_100_000
+    text = "".join(character * 1_100_000 for character in " a7!\n")
     table = pack_sequences(documents(spark, [(1, text)]), tokenizer).toArrow()
     ids = [token for *_, part in sorted(segments(table, tokenizer.eot_token)) for token in part]
     assert tokenizer.decode(ids[:-1]) == text
