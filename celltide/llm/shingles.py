@@ -30,10 +30,12 @@ from celltide.llm.arrays import (
     slices,
     split_words,
 )
-from celltide.llm.frames import DOC_KEY, Columns, arrow_schema, doc_key, whole_text
+from celltide.llm.frames import DOC_KEY, Columns, arrow_schema, doc_key, store, whole_text
 from celltide.operators.skew import shuffle_partitions
 
 _HASHED_AT_ONCE = 2**18
+# What a row counts for beside its text, so that a block of empty texts is bounded too.
+_ROW_BYTES = 32
 _PACKET = "block int, bucket int, tags binary, counts binary"
 _PROFILE = (
     f"{DOC_KEY}, n_shingles long, digest binary, shared array<long>, holders long, "
@@ -52,9 +54,7 @@ def shingle_profiles(docs: DataFrame, width: int, percent: int, block_bytes: int
     - ``holders`` is the document count of the rarest among its most common ``percent`` of shingles.
     - ``typicality`` is the mean logarithm of its shingles' document counts.
     """
-    texts = docs.select(doc_key(), whole_text())
-    total_bytes = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
-    parts = max(math.ceil(total_bytes / block_bytes), shuffle_partitions(docs))
+    texts, parts = deal_blocks(docs, block_bytes)
     packet, profile = arrow_schema(_PACKET), arrow_schema(_PROFILE)
 
     def count_block(block: pa.Table) -> pa.Table:
@@ -66,13 +66,30 @@ def shingle_profiles(docs: DataFrame, width: int, percent: int, block_bytes: int
     def profile_block(block: pa.Table, answers: pa.Table) -> pa.Table:
         return pa.table(_profile_block(block, answers, width, percent, parts), schema=profile)
 
-    block = F.pmod(F.xxhash64("doc_key"), parts).cast("int")
-    blocks = _dealt_in_turn(texts.withColumn("block", block), "block")
+    blocks = _dealt_in_turn(texts, "block")
     counts = blocks.applyInArrow(count_block, _PACKET)
     answers = _dealt_in_turn(counts, "bucket").applyInArrow(sum_bucket, _PACKET)
     return blocks.cogroup(_dealt_in_turn(answers, "block")).applyInArrow(profile_block, _PROFILE)
 
 
+def deal_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """Each row's ``doc_key``, ``text`` and ``block``, and the number of blocks.
+
+    A retried task must deal its rows as before, so the block follows from the key. Where the
+    repeats of one row would overfill a block, it follows from a stored serial number instead.
+    """
+    texts, size = docs.select(doc_key(), whole_text()), F.octet_length("text") + _ROW_BYTES
+    keys = texts.groupBy("doc_key").agg(F.sum(size).alias("total"), F.max(size).alias("once"))
+    total, repeats = keys.agg(F.sum("total"), F.max(F.col("total") - F.col("once"))).first()
+    parts = max(math.ceil((total or 0) / block_bytes), shuffle_partitions(docs))
+
+    draw = F.xxhash64("doc_key")
+    if (repeats or 0) > block_bytes:
+        texts = store(texts.withColumn("serial", F.monotonically_increasing_id()), "numbered-texts")
+        draw = F.xxhash64("serial")
+    return texts.select("doc_key", "text", F.pmod(draw, parts).cast("int").alias("block")), parts
+
+
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """Each text's distinct shingle hashes. A text of fewer than ``width`` words is one shingle."""
     sets = []

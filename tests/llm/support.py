@@ -10,8 +10,9 @@ from tests.support import frame
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
 # Names that the operators use for results and intermediate columns.
-CLASHING = """anchor block bytes content count details digest doc_key domain epoch kept keep_id key
-    label leaf n_tokens n_words offset part quality rank row salt score speaker toxic""".split()
+CLASHING = """anchor block bytes content copy count details digest doc_key domain epoch kept keep_id
+    key label leaf n_tokens n_words offset part quality rank row salt score serial speaker total
+    toxic""".split()
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from celltide.llm.jaccard_join import (
     near_duplicate_groups,
     similar_pairs,
 )
+from celltide.llm.shingles import deal_blocks
 from tests.llm.support import documents, prose, random_words
 from tests.support import frame, in_order, tuples
 
@@ -114,6 +115,16 @@ def test_odd_rows_and_the_exact_threshold(spark):
     assert {(5, 5, 4), (7, 4, 7), (2, 0, 2), (None, 1, 10), (None, 1, None)} <= set(found)
 
 
+def test_a_flood_of_one_repeated_row_is_spread_over_blocks_and_still_links(spark):
+    text = prose(random.Random(2), 40)
+    rows = [(None, text)] * 300 + [(1, f"{text} more"), (2, "another text")] + [(3, None)] * 300
+    blocks, _ = deal_blocks(documents(spark, rows), block_bytes=4000)
+    assert max(count for _, count in blocks.groupBy("block").count().collect()) < 60
+
+    groups = near_duplicate_groups(documents(spark, rows), JoinSettings(block_bytes=4000))
+    assert tuples(groups, "doc_id", "n_shingles", "component_id") == brute_force_groups(rows)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
 
