@@ -10,6 +10,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from celltide.llm.arrays import slices
+from celltide.operators.joins import join_dimension
+from celltide.operators.skew import block_rows, heavy_keys
 from celltide.storage.scratch import materialize, materialize_and_measure
 
 Columns = Mapping[str, object]
@@ -52,12 +54,16 @@ def fold(folds: int) -> Column:
 
 def select_documents(docs: DataFrame, chosen: DataFrame, key: Column) -> DataFrame:
     """One row of ``docs``, with all its columns, for each ``doc_key`` row of ``chosen``."""
-    details = F.to_json(F.struct("*").dropFields("text"))
-    keyed = docs.select(key, details.alias("details"), F.struct("*").alias("row"))
-    # Spark applies this top-1 before the shuffle too, and the join reuses the same shuffle.
-    rank = F.row_number().over(Window.partitionBy("doc_key").orderBy("details"))
-    once = keyed.withColumn("rank", rank).where(F.col("rank") == 1)
-    return once.join(chosen.select("doc_key"), "doc_key").select("row.*")
+    return _one_row_per_key(docs, key).join(chosen.select("doc_key"), "doc_key").select("row.*")
+
+
+def repeat_documents(docs: DataFrame, chosen: DataFrame, key: Column) -> DataFrame:
+    """Like :func:`select_documents`, but many tasks share a key that is chosen very often."""
+    uses = store(chosen.select("doc_key", F.monotonically_increasing_id().alias("serial")), "uses")
+    if not heavy_keys(uses, F.xxhash64("doc_key")):
+        return select_documents(docs, uses, key)
+    once = store(_one_row_per_key(docs, key), "distinct-rows")
+    return join_dimension(uses, once, ["doc_key"], salt_by="serial").select("row.*")
 
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
@@ -147,6 +153,28 @@ def with_offset(
     )
 
 
+def with_copy_number(rows: DataFrame) -> DataFrame:
+    """Add ``copy``, which tells equal rows apart: null for one, and from 1 up for the others.
+
+    No column may be null. ``rows`` are read twice.
+    """
+    names = rows.columns
+    if rows.groupBy(names).count().where(F.col("count") > 1).isEmpty():
+        return rows.withColumn("copy", F.lit(None).cast("long"))
+    rows = store(rows.withColumn("serial", F.monotonically_increasing_id()), "numbered-rows")
+    block = F.expr(f"serial div {block_rows(rows)}")
+    counted = with_offset(rows.withColumn("one", F.lit(1)), names, block, ["serial"], "one")
+    return store(counted.select(*names, F.nullifzero("offset").alias("copy")), "copy-numbers")
+
+
+def _one_row_per_key(docs: DataFrame, key: Column) -> DataFrame:
+    details = F.to_json(F.struct("*").dropFields("text"))
+    keyed = docs.select(key, details.alias("details"), F.struct("*").alias("row"))
+    # Spark applies this top-1 before the shuffle too, and a join by key reuses the same shuffle.
+    rank = F.row_number().over(Window.partitionBy("doc_key").orderBy("details"))
+    return keyed.withColumn("rank", rank).where(F.col("rank") == 1).select("doc_key", "row")
+
+
 @contextmanager
 def _switched_on(spark: SparkSession, settings: Sequence[str]) -> Iterator[None]:
     """Turn on those of the settings that the session has left at their default."""

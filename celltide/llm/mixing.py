@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from celltide.llm.frames import (
     doc_key,
-    select_documents,
+    repeat_documents,
     store,
     store_and_measure,
     whole_text,
+    with_copy_number,
     with_offset,
 )
 from celltide.operators.joins import join_dimension
@@ -65,7 +66,8 @@ def plan_mixture(docs: DataFrame, recipe: Recipe, n_tokens: Column | None = None
 
     A null language or source is a branch of its own. Documents without tokens, such as null and
     empty texts, are never chosen. Repeated rows and rows without an id are documents like any
-    other. The result does not depend on partitioning. An empty table gives no rows.
+    other, each with its own place in the order. The result does not depend on partitioning. An
+    empty table gives no rows.
     """
     if n_tokens is None:
         n_tokens = F.regexp_count(whole_text(), F.lit(r"[^\x20\x09-\x0D]+"))
@@ -75,13 +77,15 @@ def plan_mixture(docs: DataFrame, recipe: Recipe, n_tokens: Column | None = None
     sizes = store(docs.select(_row_key(), leaf, n_tokens.cast("long").alias("n_tokens")), "sizes")
     sizes = sizes.where(F.col("n_tokens") > 0)
 
-    budgeted = join_dimension(sizes, _leaf_budgets(sizes, recipe), ["leaf"], salt_by="doc_key")
+    budgets = _leaf_budgets(sizes, recipe)
+    budgeted = join_dimension(with_copy_number(sizes), budgets, ["leaf"], salt_by="doc_key")
     last_epoch = F.expr("(leaf_budget - 1) div leaf_tokens").cast("int")
     uses = budgeted.withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
-    uses = uses.withColumn("draw", F.xxhash64(F.lit(recipe.seed), "epoch", "doc_key"))
+    uses = uses.withColumn("draw", F.xxhash64(F.lit(recipe.seed), "epoch", "doc_key", "copy"))
     # As many blocks as there are documents in each, so that neither level of the sum is large.
     block = F.floor((F.col("draw") / 2.0**64 + 0.5) * F.sqrt("leaf_documents"))
-    ordered = with_offset(uses, ["leaf", "epoch"], block, ["draw", "doc_key"], "n_tokens")
+    order = ["draw", "doc_key", "n_tokens"]
+    ordered = with_offset(uses, ["leaf", "epoch"], block, order, "n_tokens")
 
     token_offset = F.col("epoch") * F.col("leaf_tokens") + F.col("offset")
     return ordered.where(token_offset < F.col("leaf_budget")).select(
@@ -97,7 +101,7 @@ def plan_mixture(docs: DataFrame, recipe: Recipe, n_tokens: Column | None = None
 
 def mix_documents(docs: DataFrame, recipe: Recipe, n_tokens: Column | None = None) -> DataFrame:
     """The rows that :func:`plan_mixture` chooses, with all their columns, once per use."""
-    return select_documents(docs, plan_mixture(docs, recipe, n_tokens), _row_key())
+    return repeat_documents(docs, plan_mixture(docs, recipe, n_tokens), _row_key())
 
 
 def _row_key() -> Column:
@@ -129,28 +133,31 @@ def _leaf_budgets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
         parent, node = (F.slice(F.array(*names), 1, length) for length in (depth, depth + 1))
         nodes = leaves.groupBy(parent.alias("parent"), node.alias("node"))
         nodes = nodes.agg(capacity, F.max(weight).alias("weight"))
+        # Siblings that run dry together count as one, so a parent's window stays small: it takes
+        # some n * n / 2 tokens to give n different capacities.
+        tiers = nodes.groupBy("parent", (F.col("capacity") / F.col("weight")).alias("dry_at"))
+        tiers = tiers.agg(F.sum("capacity").alias("capacity"), F.sum("weight").alias("weight"))
         if above is None:
-            nodes = nodes.withColumn("budget", F.lit(total))
+            tiers = tiers.withColumn("budget", F.lit(total))
         else:
-            nodes = nodes.join(above.toDF("parent", "budget"), "parent")
-        above = _share_among_siblings(nodes)
+            tiers = tiers.join(above.toDF("parent", "budget"), "parent")
+        share = F.least(F.col("capacity"), F.col("weight") * F.col("rate")).alias("share")
+        above = nodes.join(_rates(tiers), "parent").select("node", share)
 
     budgets = leaves.withColumn("node", F.array(*names)).join(above, "node")
     budgets = budgets.withColumn("leaf_budget", F.round("share").cast("long"))
     return store(budgets.where(F.col("leaf_budget") > 0).drop("node", "share"), "leaf-budgets")
 
 
-def _share_among_siblings(nodes: DataFrame) -> DataFrame:
-    """Each ``node``'s ``share`` of its parent's ``budget``: by weight, but within its capacity.
+def _rates(tiers: DataFrame) -> DataFrame:
+    """Each ``parent``'s ``rate``: the tokens per weight for those children that do not run dry.
 
-    Siblings run dry in the order of capacity per weight. If all before a node are dry, the others
+    Siblings run dry in the order of capacity per weight. If all before a tier are dry, the others
     get the rest at some rate per weight, and the highest such rate spends the budget exactly.
     """
-    siblings = Window.partitionBy("parent").orderBy(F.col("capacity") / F.col("weight"), "node")
-    dry = F.sum("capacity").over(siblings.rowsBetween(Window.unboundedPreceding, -1))
-    passed = F.sum("weight").over(siblings.rowsBetween(Window.unboundedPreceding, -1))
     everyone = Window.partitionBy("parent")
-    others = F.greatest(F.sum("weight").over(everyone) - F.zeroifnull(passed), F.col("weight"))
-    rated = nodes.withColumn("rate", (F.col("budget") - F.zeroifnull(dry)) / others)
-    share = F.least(F.col("capacity"), F.col("weight") * F.max("rate").over(everyone))
-    return rated.select("node", share.alias("share"))
+    earlier = everyone.orderBy("dry_at").rowsBetween(Window.unboundedPreceding, -1)
+    dry, passed = (F.zeroifnull(F.sum(name).over(earlier)) for name in ("capacity", "weight"))
+    others = F.greatest(F.sum("weight").over(everyone) - passed, F.col("weight"))
+    rated = tiers.withColumn("rate", (F.col("budget") - dry) / others)
+    return rated.groupBy("parent").agg(F.max("rate").alias("rate"))

@@ -71,6 +71,21 @@ def test_odd_rows_and_a_budget_beyond_the_corpus(spark):
     }
 
 
+def test_the_repeats_of_a_row_are_shuffled_like_other_documents(spark, any_size):
+    docs = documents(spark, [(None, "flood")] * 300 + [(n, "word") for n in range(300)])
+    mixed = tuples(mix_documents(docs, Recipe(total_tokens=300)), "text", "doc_id")
+    assert len(mixed) == 300 and 120 < mixed.count(("flood", None)) < 180
+    plan = plan_mixture(docs.repartition(7), Recipe(total_tokens=300))
+    assert tuples(plan, "doc_id") == [(number,) for _, number in mixed]
+
+
+def test_many_equal_sources_run_dry_together(spark):
+    small = [(n, "word", "en", f"small {n}") for n in range(50)]
+    large = [(n, "word", "en", f"large {n % 2}") for n in range(50, 450)]
+    plan = plan_mixture(documents(spark, small + large), Recipe(total_tokens=400))
+    assert Counter(tuples(plan, "leaf_budget")) == {(2,): 100, (150,): 300}
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert plan_mixture(documents(spark, []), Recipe()).count() == 0
 
