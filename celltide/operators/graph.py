@@ -1,17 +1,19 @@
 """Connectivity on undirected graphs, as joins and aggregations over an edge table.
 
 Edges are rows of ``node`` and ``other``, listed in either direction. Every pass stores its result
-in shared scratch space, so plans stay short and a lost executor costs at most one pass.
+in shared scratch space, so plans stay short and a lost executor costs at most one pass. The links
+of a hub, and the nodes of a giant component, are dealt out over many tasks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from celltide.operators.joins import join_dimension
+from celltide.operators.joins import join_dimension, parts_per_key
+from celltide.operators.skew import heavy_keys
 from celltide.storage.scratch import materialize, materialize_and_measure
 
 HOPS_PER_PASS = 5
@@ -43,22 +45,24 @@ def with_component(nodes: DataFrame, edges: DataFrame, scope: Sequence[str] = ()
             break
         lowest = F.min(F.least(_hashed("node", attempt), _hashed("other", attempt)))
         merged_into = edges.groupBy(node).agg(lowest["node"].alias("component"))
-        merges.append(merged_into)
+        merges.append(materialize(merged_into, "merges"))
         # Renaming one end and swapping the ends, done twice, renames both.
         for _ in range(2):
-            edges = edges.join(merged_into, node).select(
+            edges = join_dimension(edges, merges[-1], node, salt_by="other").select(
                 *scope, F.col("other").alias("node"), F.col("component").alias("other")
             )
 
-    def follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    def follow(later: DataFrame, earlier: DataFrame, salt_by: str | None = "node") -> DataFrame:
         onward = later.select(
             *scope, F.col("node").alias("component"), F.col("component").alias("_onward")
         )
-        followed = earlier.join(onward, [*scope, "component"], "left")
+        followed = join_dimension(earlier, onward, [*scope, "component"], "left", salt_by=salt_by)
         return followed.withColumn("component", F.coalesce("_onward", "component")).drop("_onward")
 
-    alone = nodes.withColumn("component", F.col("node"))
-    return materialize(reduce(follow, [*reversed(merges), alone]), "components")
+    labelled = nodes.withColumn("component", F.col("node"))
+    if merges:
+        labelled = follow(reduce(follow, reversed(merges)), labelled, salt_by=None)
+    return materialize(labelled, "components")
 
 
 def with_component_totals(
@@ -79,12 +83,13 @@ def nearest_source(sources: DataFrame, edges: DataFrame) -> DataFrame:
     so each pass needs only the two outermost levels of the one before it.
     """
     links = materialize(both_directions(edges), "edges")
+    hubs = heavy_keys(links, "node")
     known = sources.select("node", F.lit(0).alias("hops"), "label")
     found, depth = [], 0
     while True:
         first_new = depth + 1 if found else 0
         for _ in range(HOPS_PER_PASS):
-            known = _advance(known, links, depth)
+            known = _advance(known, links, hubs, depth)
             depth += 1
         on_rim = F.count_if(F.col("hops") == depth)
         known, reached = materialize_and_measure(known, "hops", on_rim=on_rim)
@@ -94,13 +99,19 @@ def nearest_source(sources: DataFrame, edges: DataFrame) -> DataFrame:
         known = known.where(F.col("hops") >= depth - 1)
 
 
-def _advance(known: DataFrame, links: DataFrame, depth: int) -> DataFrame:
+def _advance(
+    known: DataFrame, links: DataFrame, hubs: Mapping[object, float], depth: int
+) -> DataFrame:
     """``known`` together with the nodes one link beyond those at ``depth``."""
     stay = F.struct("node", "hops")
     step = F.struct(F.col("other").alias("node"), F.lit(depth + 1).alias("hops"))
-    linked = join_dimension(
-        known, links, ["node"], "left", salt_by=None, condition=F.col("hops") == depth
-    )
+    key, on_rim = ["node"], F.col("hops") == depth
+    if hubs:
+        parts = parts_per_key(links, F.col("node"), hubs)
+        known = known.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+        links = links.withColumn("_part", F.pmod(F.hash("other"), parts))
+        key.append("_part")
+    linked = join_dimension(known, links, key, "left", salt_by=None, condition=on_rim)
     return (
         linked.select(F.inline(F.array(stay, step)), "label")
         .dropna(subset="node")

@@ -63,6 +63,14 @@ def join_dimension(
     return joined.drop("_salt", *theirs.values())
 
 
+def parts_per_key(rows: DataFrame, key: Column, heavy: Mapping[object, float]) -> Column:
+    """Into how many parts to cut a key's rows: in proportion to its share if ``heavy``, else 1."""
+    parts = PARTS_PER_TASK * shuffle_partitions(rows)
+    counts = [math.ceil(share * parts) for share in heavy.values()]
+    by_key = F.map_from_arrays(F.lit(list(heavy)), F.lit(counts))
+    return F.when(key.isin(*heavy), by_key[key]).otherwise(1)
+
+
 def _copies(
     facts: DataFrame, key: list[str], heavy: Mapping[object, float] | None
 ) -> Column | None:
@@ -73,9 +81,4 @@ def _copies(
     if heavy is None:
         identity = F.xxhash64(*key)
         heavy = heavy_keys(facts, identity)
-    if not heavy:
-        return None
-    parts = PARTS_PER_TASK * shuffle_partitions(facts)
-    counts = [math.ceil(share * parts) for share in heavy.values()]
-    by_key = F.map_from_arrays(F.lit(list(heavy)), F.lit(counts))
-    return F.when(identity.isin(*heavy), by_key[identity]).otherwise(1)
+    return parts_per_key(facts, identity, heavy) if heavy else None

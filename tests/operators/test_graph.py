@@ -21,7 +21,7 @@ def distances(start, edges):
     return found
 
 
-def test_components_are_found_separately_in_each_scope(spark):
+def test_components_are_found_separately_in_each_scope(spark, any_size):
     graphs = {1: EDGES, 2: EDGES[::2], 3: []}
     nodes = [(scope, node) for scope in graphs for node in NODES]
     edges = [(scope, *edge) for scope, links in graphs.items() for edge in links]
@@ -37,7 +37,7 @@ def test_components_are_found_separately_in_each_scope(spark):
     assert tuples(labelled, "scope", "node", "first", "size") == in_order(expected)
 
 
-def test_the_nearest_source_wins_and_ties_go_to_the_smaller_label(spark):
+def test_the_nearest_source_wins_and_ties_go_to_the_smaller_label(spark, any_size):
     sources = {CHAIN[0]: "Z", CHAIN[14]: "A", "s3": "M"}
     reached = nearest_source(
         frame(spark, "node string, label string", list(sources.items())),
