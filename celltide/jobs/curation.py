@@ -17,8 +17,8 @@ def curate_files(
 
     With a ``load_id`` the job may be repeated without adding any record twice.
     """
-    with cached(validate_records(parse_counter_files(files), topology)) as records:
-        store_records(records, warehouse, load_id)
+    with cached(parse_counter_files(files)) as records:
+        store_records(validate_records(records, topology), warehouse, load_id)
 
 
 def store_records(validated: DataFrame, warehouse: Warehouse, load_id: str | None = None) -> None:

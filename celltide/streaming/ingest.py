@@ -91,8 +91,8 @@ def start_counter_load(
     run_number = runner.count_run(name)
 
     def store(batch: MicroBatch) -> None:
-        records = parse_counter_files(batch.rows, keep=["file_path"])
-        with cached(validate_records(records, topology)) as validated:
+        with cached(parse_counter_files(batch.rows, keep=["file_path"])) as records:
+            validated = validate_records(records, topology)
             store_records(validated, runner.warehouse, batch.load_id)
             outcomes = file_outcomes(batch.rows, validated)
             ledger.append(outcomes.withColumn("run_number", F.lit(run_number)), batch.load_id)
