@@ -3,27 +3,37 @@
 A word that any language's model knows is scored by its log frequency in each language. Any other
 word is scored by the mean log frequency of its known character n-grams, using the longest length at
 which it has one. A language that lacks a known word or n-gram pays a fixed penalty for it.
+
+The model holds every word and n-gram of its training texts, in two stored tables. Tasks carry a
+cache of the most used words. Only the other words of a text are shuffled, to be joined with the
+tables, and each different one of them is scored once.
 """
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from celltide.llm.arrays import (
     binary_array,
     distinct,
+    list_array,
+    list_lengths,
     offsets_of,
     owners_of,
     ranges,
     raw_bytes,
     split_words,
 )
-from celltide.llm.frames import Columns, doc_id, map_slices, store, top_rows, whole_text
+from celltide.llm.frames import Columns, doc_id, map_slices, store, store_and_measure, whole_text
+from celltide.operators.joins import join_dimension
 
 UNDETERMINED = "und"
 GRAM_LENGTHS = (5, 4, 3, 2, 1)
@@ -31,99 +41,60 @@ MAX_LANGUAGES = 500
 # What a language lacks counts as this many times rarer than the rarest entry of the table.
 ABSENCE_PENALTY = 10
 
+# Logarithms are whole numbers of these steps, so their sums do not depend on the order of adding.
+_STEPS_PER_UNIT = 2**26
+_LONGEST_CACHED_WORD = 64
 _WORD_BYTES_AT_ONCE = 2**18
+_READING = (
+    "doc_id long, has_letter boolean, totals array<long>, "
+    "uncached array<struct<feature: string, uses: long>>"
+)
 
 
 @dataclass(frozen=True)
-class FrequencyTable:
-    """For each feature, the languages that have it and its log frequency above the penalty."""
-
-    features: pa.Array
-    offsets: np.ndarray
-    languages: np.ndarray
-    gains: np.ndarray
-
-    @classmethod
-    def of(cls, entries: pa.Table, languages: Sequence[str]) -> "FrequencyTable":
-        """From rows of ``feature``, ``lang`` and ``frequency``."""
-        entries = entries.sort_by([("feature", "ascending"), ("lang", "ascending")])
-        features, places = distinct(entries["feature"].combine_chunks())
-        numbers = pc.index_in(entries["lang"], pa.array(languages, pa.string()))
-        frequencies = np.asarray(entries["frequency"])
-        gains = np.log(frequencies * ABSENCE_PENALTY / frequencies.min(initial=1))
-        return cls(features, offsets_of(np.bincount(places)), np.asarray(numbers), gains)
-
-    def score(self, features: pa.Array, words: np.ndarray, scores: np.ndarray) -> np.ndarray:
-        """Add to each word's row of ``scores`` the mean gain of its known features.
-
-        ``words`` has the row of each feature. Returns which rows had a known one.
-        """
-        found = np.asarray(pc.index_in(features, self.features).fill_null(-1))
-        words, found = words[found >= 0], found[found >= 0]
-        n_known = np.bincount(words, minlength=len(scores))
-        sizes = self.offsets[found + 1] - self.offsets[found]
-        entries, rows = ranges(self.offsets[found], sizes), np.repeat(words, sizes)
-        np.add.at(scores, (rows, self.languages[entries]), self.gains[entries] / n_known[rows])
-        return n_known > 0
+class LanguageModel:
+    """The languages, their numbers of training documents, and the tables of words and n-grams.
 
+    A table has a row per ``feature``. Its ``gains`` list each ``language`` that has it, by number,
+    with the ``gain`` of its log frequency over the penalty. ``cache`` repeats rows of ``words``.
+    """
 
-@dataclass(frozen=True)
-class LanguageModel:
     languages: tuple[str, ...]
     documents: tuple[int, ...]
-    words: FrequencyTable
-    grams: FrequencyTable
-
-    def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The likeliest language of each text, and its posterior probability."""
-        if not self.languages:
-            return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
-        tokens, owners = _words(texts)
-        words, places = distinct(tokens)
-        sums = [np.bincount(owners, column[places], len(texts)) for column in self._score(words).T]
-        totals = np.column_stack(sums) + np.log(self.documents)
-        chance = 1 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)
-        has_letter = np.asarray(pc.match_substring_regex(texts, r"\pL"))
-        best = np.array(self.languages, object)[totals.argmax(axis=1)]
-        return np.where(has_letter, best, UNDETERMINED), chance * has_letter
-
-    def _score(self, words: pa.Array) -> np.ndarray:
-        scores = np.zeros((len(words), len(self.languages)))
-        unseen = np.flatnonzero(~self.words.score(words, np.arange(len(words)), scores))
-        for length in GRAM_LENGTHS:
-            if len(unseen):
-                grams, owners = _character_grams(words.take(unseen), length)
-                unseen = unseen[~self.grams.score(grams, unseen[owners], scores)[unseen]]
-        return scores
-
-
-def fit_languages(
-    docs: DataFrame, max_words: int = 200_000, max_grams: int = 100_000
-) -> LanguageModel:
-    """Count the words and n-grams of all documents that have a ``lang``.
-
-    The model keeps the ``max_words`` words and ``max_grams`` n-grams that are most frequent within
-    their language, so a small language is not crowded out by a large one. Repeated rows each count.
-    More than ``MAX_LANGUAGES`` different values of ``lang`` are an error.
+    words: DataFrame
+    grams: DataFrame
+    cache: pa.Table
+
+
+def fit_languages(docs: DataFrame, cached_gains: int = 500_000) -> LanguageModel:
+    """Count and keep all words and n-grams of all documents that have a ``lang``.
+
+    ``cached_gains`` bounds the cache, in pairs of a word and a language. It changes no result.
+    Repeated rows each count, and a null text counts as a document without words. More than
+    ``MAX_LANGUAGES`` different values of ``lang`` are an error.
     """
     labelled = docs.select(F.col("lang").cast("string"), whole_text()).dropna(subset="lang")
     sizes = dict(sorted(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()))
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
+    number = F.array_position(_names(tuple(sizes)), F.col("lang")).cast("int") - 1
+    texts = labelled.select(number.alias("language"), "text")
 
     def summed(counts: DataFrame, purpose: str) -> DataFrame:
-        return store(counts.groupBy("lang", "feature").agg(F.sum("uses").alias("uses")), purpose)
+        totals = counts.groupBy("language", "feature").agg(F.sum("uses").alias("uses"))
+        return store(totals, purpose)
 
-    counted = "lang string, feature string, uses long"
-    words = summed(map_slices(labelled, _count_words, counted), "word-counts")
+    counted = "language int, feature string, uses long"
+    words = summed(map_slices(texts, _count_words, counted), "word-counts")
     grams = summed(
         map_slices(words, _count_grams, counted, "feature", _WORD_BYTES_AT_ONCE), "gram-counts"
     )
-    top_words = _most_frequent(words, ["lang"], max_words)
-    top_grams = _most_frequent(grams.withColumn("n", F.length("feature")), ["lang", "n"], max_grams)
-    languages = tuple(sizes)
-    tables = FrequencyTable.of(top_words, languages), FrequencyTable.of(top_grams, languages)
-    return LanguageModel(languages, tuple(sizes.values()), *tables)
+    words = _gain_table(words, ["language"])
+    grams = _gain_table(grams.withColumn("n", F.length("feature")), ["language", "n"])
+    cache = _most_used(words, cached_gains)
+    return LanguageModel(
+        tuple(sizes), tuple(sizes.values()), words.drop("uses"), grams.drop("uses"), cache
+    )
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -134,21 +105,134 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Ties go to the first language in code-point order. Ids are only carried along and may be null or
     repeat. An empty table gives no rows.
     """
+    if not model.languages:
+        unknown = {"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)}
+        return docs.select(doc_id()).withColumns(unknown)
+    cache = model.cache
+    priors = [round(math.log(documents) * _STEPS_PER_UNIT) for documents in model.documents]
+
+    def read_texts(batch: pa.RecordBatch) -> Iterator[Columns]:
+        yield {"doc_id": batch["doc_id"], **_read(batch["text"], cache, priors)}
+
+    readings = map_slices(docs.select(doc_id(), whole_text()), read_texts, _READING)
+    readings = store(readings.withColumn("row", F.monotonically_increasing_id()), "readings")
+    uses = readings.select("row", F.inline("uncached"))
+    words = _word_gains(uses.select("feature").distinct(), model)
+    added = store(_sum_gains(uses, words, "row").drop("n_known"), "uncached-gains")
+
+    scored = readings.join(added.withColumn("gains", F.map_from_entries("gains")), "row", "left")
+    totals = F.transform("totals", lambda total, n: total + F.zeroifnull(F.col("gains")[n]))
+    scored = scored.withColumn("totals", totals).withColumn("best", F.array_max("totals"))
+    best, has_letter = F.col("best"), F.col("has_letter")
+    winner = F.element_at(_names(model.languages), F.array_position("totals", best).cast("int"))
+    odds = F.transform("totals", lambda total: F.exp((total - best) / _STEPS_PER_UNIT))
+    chance = 1 / F.aggregate(odds, F.lit(0.0), lambda so_far, more: so_far + more)
+    return scored.select(
+        "doc_id",
+        F.when(has_letter, winner).otherwise(UNDETERMINED).alias("lang_pred"),
+        F.when(has_letter, chance).otherwise(0.0).alias("score"),
+    )
 
-    def identify(batch: pa.RecordBatch) -> Iterator[Columns]:
-        languages, scores = model.predict(batch["text"])
-        yield {"doc_id": batch["doc_id"], "lang_pred": languages, "score": scores}
 
-    texts = docs.select(doc_id(), whole_text())
-    return map_slices(texts, identify, "doc_id long, lang_pred string, score double")
+def _names(languages: tuple[str, ...]) -> Column:
+    return F.lit(list(languages)).cast("array<string>")
 
 
-def _most_frequent(counts: DataFrame, within: list[str], size: int) -> pa.Table:
+def _gain_table(counts: DataFrame, within: list[str]) -> DataFrame:
+    """Each ``feature`` with its ``gains`` and its ``uses`` in all languages."""
+    totals = counts.groupBy(within).agg(F.sum("uses").alias("total"), F.min("uses").alias("least"))
+    totals, found = store_and_measure(totals, "totals", rarest=F.min(F.expr("least / total")))
+    gain = F.log(F.col("uses") / F.col("total") * ABSENCE_PENALTY / (found.rarest or 1))
+    entry = F.struct("language", F.rint(gain * _STEPS_PER_UNIT).cast("long").alias("gain"))
     # There is one total per language and n-gram length, and the languages have been counted.
-    totals = F.broadcast(counts.groupBy(within).agg(F.sum("uses").alias("total")))
-    frequency = (F.col("uses") / F.col("total")).alias("frequency")
-    entries = counts.join(totals, within).select("feature", "lang", frequency)
-    return top_rows(entries, F.col("frequency"), size, "feature", "lang").toArrow()
+    features = counts.join(F.broadcast(totals), within).groupBy("feature")
+    table = features.agg(F.collect_list(entry).alias("gains"), F.sum("uses").alias("uses"))
+    return store(table, "gains")
+
+
+def _most_used(words: DataFrame, max_gains: int) -> pa.Table:
+    """The short words with the most uses per gain, in whole bands of a logarithmic scale."""
+    words = words.where(F.octet_length("feature") <= _LONGEST_CACHED_WORD)
+    band = F.floor(8 * F.log2(F.col("uses") / F.size("gains")))
+    sizes = dict(sorted(words.groupBy(band).agg(F.sum(F.size("gains"))).collect(), reverse=True))
+    filled = zip(sizes, accumulate(sizes.values()), strict=True)
+    fitting = [number for number, gains in filled if gains <= max_gains]
+    return words.where(band.isin(fitting)).select("feature", "gains").toArrow().combine_chunks()
+
+
+def _read(texts: pa.Array, cache: pa.Table, priors: list[int]) -> Columns:
+    """Each text's ``totals`` of priors and cached words, and its ``uncached`` words."""
+    tokens, owners = _words(texts)
+    words, places = distinct(tokens)
+    found = np.asarray(pc.index_in(cache["feature"], words).fill_null(-1))
+    cached, gains = found[found >= 0], cache["gains"].filter(found >= 0).combine_chunks()
+    word = np.repeat(cached, list_lengths(gains))
+    language, gain = map(np.asarray, gains.flatten().flatten())
+
+    borders = offsets_of(np.bincount(owners, minlength=len(texts)))
+    totals = np.tile(np.array(priors, np.int64), (len(texts), 1))
+    for number in np.unique(language):
+        per_word = np.zeros(len(words), np.int64)
+        per_word[word[language == number]] = gain[language == number]
+        totals[:, number] += np.diff(offsets_of(per_word[places])[borders])
+
+    missed = ~np.isin(np.arange(len(words)), cached)[places]
+    pairs, uses = np.unique(owners[missed] * len(words) + places[missed], return_counts=True)
+    rows, uncached = np.divmod(pairs, len(words))
+    counted = pa.StructArray.from_arrays([words.take(uncached), uses], ["feature", "uses"])
+    return {
+        "has_letter": pc.match_substring_regex(texts, r"\pL"),
+        "totals": list_array(totals.ravel(), np.full(len(texts), len(priors))),
+        "uncached": list_array(counted, np.bincount(rows, minlength=len(texts))),
+    }
+
+
+def _word_gains(words: DataFrame, model: LanguageModel) -> DataFrame:
+    """The ``gains`` of each ``feature``: its own, or else those of its longest known n-grams."""
+    unscored = F.isnull("gains")
+
+    def stored(tried: DataFrame) -> tuple[DataFrame, int]:
+        tried, found = store_and_measure(tried, "word-gains", left=F.count_if(unscored))
+        return tried, found.left
+
+    numbered = words.join(model.words, "feature", "left")
+    tried, left = stored(numbered.withColumn("word", F.monotonically_increasing_id()))
+    attempts = [tried]
+    for length in GRAM_LENGTHS:
+        if not left:
+            break
+        unseen = tried.where(unscored).drop("gains")
+        tried, left = stored(unseen.join(_gram_gains(unseen, model.grams, length), "word", "left"))
+        attempts.append(tried)
+    return reduce(DataFrame.unionByName, attempts).where(~unscored).drop("word")
+
+
+def _gram_gains(words: DataFrame, grams: DataFrame, length: int) -> DataFrame:
+    """The mean ``gains`` of each ``word``'s known n-grams of one length, if it has any."""
+
+    def cut_grams(batch: pa.RecordBatch) -> Iterator[Columns]:
+        pieces, owners = _character_grams(batch["feature"], length)
+        yield {"word": batch["word"].take(owners), "feature": pieces}
+
+    uses = map_slices(words, cut_grams, "word long, feature string", "feature", _WORD_BYTES_AT_ONCE)
+    table = grams.where(F.length("feature") == length)
+    sums = _sum_gains(uses.withColumn("uses", F.lit(1)), table, "word")
+    mean = "struct(entry.language AS language, entry.gain div n_known AS gain)"
+    return sums.selectExpr("word", f"transform(gains, entry -> {mean}) AS gains")
+
+
+def _sum_gains(uses: DataFrame, table: DataFrame, owner: str) -> DataFrame:
+    """Per ``owner``, the summed ``gains`` of its ``uses`` of known features, and ``n_known``."""
+    known = join_dimension(uses, table, ["feature"], salt_by=owner)
+    entries = known.select(owner, "uses", F.posexplode("gains").alias("place", "entry"))
+    per_language = entries.groupBy(owner, "entry.language").agg(
+        F.sum(F.col("uses") * F.col("entry.gain")).alias("gain"),
+        F.sum(F.when(F.col("place") == 0, F.col("uses"))).alias("n_known"),
+    )
+    return per_language.groupBy(owner).agg(
+        F.collect_list(F.struct("language", "gain")).alias("gains"),
+        F.sum("n_known").alias("n_known"),
+    )
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -169,13 +253,13 @@ def _character_grams(words: pa.Array, length: int) -> tuple[pa.Array, np.ndarray
 
 
 def _count_words(batch: pa.RecordBatch) -> Iterator[Columns]:
-    yield _tally(batch["lang"], *_words(batch["text"]), np.ones(len(batch), np.int64))
+    yield _tally(batch["language"], *_words(batch["text"]), np.ones(len(batch), np.int64))
 
 
 def _count_grams(batch: pa.RecordBatch) -> Iterator[Columns]:
     for length in GRAM_LENGTHS:
         grams, owners = _character_grams(batch["feature"], length)
-        yield _tally(batch["lang"], grams, owners, np.asarray(batch["uses"]))
+        yield _tally(batch["language"], grams, owners, np.asarray(batch["uses"]))
 
 
 def _tally(langs: pa.Array, features: pa.Array, owners: np.ndarray, uses: np.ndarray) -> Columns:
@@ -183,7 +267,7 @@ def _tally(langs: pa.Array, features: pa.Array, owners: np.ndarray, uses: np.nda
     (languages, language), (names, name) = distinct(langs), distinct(features)
     pairs, pair = np.unique(name * len(languages) + language[owners], return_inverse=True)
     return {
-        "lang": languages.take(pairs % len(languages)),
+        "language": languages.take(pairs % len(languages)),
         "feature": names.take(pairs // len(languages)),
         "uses": np.bincount(pair, uses[owners]).astype(np.int64),
     }

@@ -2,7 +2,6 @@ import math
 import random
 from collections import Counter
 
-import pyarrow as pa
 import pytest
 
 from celltide.llm.language_id import fit_languages, identify_languages
@@ -38,26 +37,47 @@ def brute_force(training, text):
     return best, 1 / sum(math.exp(total - totals[best]) for total in totals.values())
 
 
-def test_scores_equal_brute_force(spark):
+def test_scores_equal_brute_force_whatever_is_cached(spark, any_size):
     rng = random.Random(0)
     training = {"aa": prose(rng, 80, "abcé"), "bb": prose(rng, 60, "bcdß")}
     training["cc"] = prose(rng, 9, "cd")
-    model = fit_languages(documents(spark, [(0, text, lang) for lang, text in training.items()]))
+    known = documents(spark, [(0, text, lang) for lang, text in training.items()])
     texts = [prose(rng, rng.randint(1, 3), "abcdéßxy") for _ in range(100)]
     texts += training["bb"].split()[:20]
-    languages, scores = model.predict(pa.array(texts))
+    texts += [f"{word} xaby {word} xaby" for word in training["aa"].split()[:10]]
+    docs = documents(spark, list(enumerate(texts)))
+
+    model = fit_languages(known)
+    assert len(model.cache) == len(set(" ".join(training.values()).split()))
+    found = tuples(identify_languages(docs, model))
     expected = [brute_force(training, text) for text in texts]
-    assert languages.tolist() == [language for language, _ in expected]
-    assert scores.tolist() == pytest.approx([score for _, score in expected])
+    assert [row[1] for row in found] == [language for language, _ in expected]
+    assert [row[2] for row in found] == pytest.approx([score for _, score in expected])
+    assert tuples(identify_languages(docs, fit_languages(known, cached_gains=0))) == found
+
+
+def test_a_word_outside_the_cache_is_scored_as_a_word(spark):
+    # By its letters, "abab" would belong to the first language.
+    training = [(0, "ababab babab ababa " * 9, "first"), (1, "xyz " * 30 + "abab", "second")]
+    model = fit_languages(documents(spark, training), cached_gains=4)
+    assert sorted(model.cache["feature"].to_pylist()) == ["ababa", "ababab", "babab", "xyz"]
+    found = identify_languages(documents(spark, [(0, "abab"), (1, "bababab")]), model)
+    assert tuples(found, "doc_id", "lang_pred") == [(0, "second"), (1, "first")]
 
 
-def test_odd_rows_with_a_model_that_keeps_few_words(spark):
+def test_ties_go_to_the_first_language(spark):
+    model = fit_languages(documents(spark, [(0, "same words", "bb"), (1, "same words", "aa")]))
+    found = identify_languages(documents(spark, [(0, "same sword")]), model)
+    assert tuples(found) == [(0, "aa", 0.5)]
+
+
+def test_odd_rows_with_a_model_that_caches_few_words(spark):
     rng = random.Random(1)
     training = [(n, prose(rng, 50, "abcde"), "first") for n in range(9)]
     training += [(9, prose(rng, 50, "vwxyz"), "second")]
     training += [(10, "vwx " * 99, None), (11, None, "first")]
-    model = fit_languages(documents(spark, training), max_words=20)
-    assert model.languages == ("first", "second") and len(model.words.features) == 20
+    model = fit_languages(documents(spark, training), cached_gains=20)
+    assert model.languages == ("first", "second") and 0 < len(model.cache) <= 20
 
     long = f"{prose(rng, 1000, 'abcde')} {prose(rng, 400_000, 'vwxyz')}"
     rows = [(1, None), (2, ""), (3, "12 + 3?"), (4, "ZYXW!"), (4, "ZYXW!")]
@@ -65,6 +85,7 @@ def test_odd_rows_with_a_model_that_keeps_few_words(spark):
     found = tuples(identify_languages(documents(spark, rows), model))
     assert [row[1] for row in found] == ["first", "und", "und", "und", "second", "second", "second"]
     assert all(score == 0 if lang == "und" else 0.5 < score <= 1 for _, lang, score in found)
+    assert identify_languages(documents(spark, []), model).count() == 0
 
 
 def test_empty_tables(spark):
