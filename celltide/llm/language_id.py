@@ -34,6 +34,7 @@ from celltide.llm.arrays import (
 )
 from celltide.llm.frames import Columns, doc_id, map_slices, store, store_and_measure, whole_text
 from celltide.operators.joins import join_dimension
+from celltide.operators.skew import block_rows
 
 UNDETERMINED = "und"
 GRAM_LENGTHS = (5, 4, 3, 2, 1)
@@ -117,8 +118,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     readings = map_slices(docs.select(doc_id(), whole_text()), read_texts, _READING)
     readings = store(readings.withColumn("row", F.monotonically_increasing_id()), "readings")
     uses = readings.select("row", F.inline("uncached"))
-    words = _word_gains(uses.select("feature").distinct(), model)
-    added = store(_sum_gains(uses, words, "row").drop("n_known"), "uncached-gains")
+    words = _word_gains(uses.groupBy("feature").count(), model)
+    salt_by = None if words.where(F.col("count") > block_rows(uses)).isEmpty() else "row"
+    known = join_dimension(uses, words.drop("count"), ["feature"], salt_by=salt_by)
+    added = store(_sum_gains(known, "row").drop("n_known"), "uncached-gains")
 
     scored = readings.join(added.withColumn("gains", F.map_from_entries("gains")), "row", "left")
     totals = F.transform("totals", lambda total, n: total + F.zeroifnull(F.col("gains")[n]))
@@ -216,14 +219,15 @@ def _gram_gains(words: DataFrame, grams: DataFrame, length: int) -> DataFrame:
 
     uses = map_slices(words, cut_grams, "word long, feature string", "feature", _WORD_BYTES_AT_ONCE)
     table = grams.where(F.length("feature") == length)
-    sums = _sum_gains(uses.withColumn("uses", F.lit(1)), table, "word")
+    known = join_dimension(uses, table, ["feature"], salt_by="word")
+    # A word's few n-grams lie in different tasks, so combining before the shuffle saves nothing.
+    sums = _sum_gains(known.repartition("word").withColumn("uses", F.lit(1)), "word")
     mean = "struct(entry.language AS language, entry.gain div n_known AS gain)"
     return sums.selectExpr("word", f"transform(gains, entry -> {mean}) AS gains")
 
 
-def _sum_gains(uses: DataFrame, table: DataFrame, owner: str) -> DataFrame:
+def _sum_gains(known: DataFrame, owner: str) -> DataFrame:
     """Per ``owner``, the summed ``gains`` of its ``uses`` of known features, and ``n_known``."""
-    known = join_dimension(uses, table, ["feature"], salt_by=owner)
     entries = known.select(owner, "uses", F.posexplode("gains").alias("place", "entry"))
     per_language = entries.groupBy(owner, "entry.language").agg(
         F.sum(F.col("uses") * F.col("entry.gain")).alias("gain"),
