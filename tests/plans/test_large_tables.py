@@ -91,3 +91,10 @@ def test_joining_by_day_keeps_floods_and_null_keys(spark, any_size):
     lookup = frame(spark, "key string, time timestamp_ntz, x int", [(k, at(0), 1) for k in "ab"])
     found = join_by_day(facts, [lookup], "key", "time", len(rows))
     assert tuples(found) == tuples(facts.join(lookup, ["key", "time"], "left"))
+
+
+def test_rolling_stats_shuffle_ordinary_cells_once(spark, source, plans, configure):
+    checked_plan(spark, source, "time_true_rolling_stats")
+    configure(BLOCK_ROWS_SETTING, ROWS)
+    (tasks,) = task_counts(checked_plan(spark, source, "time_true_rolling_stats"))
+    assert tasks >= ROWS / TASK_ROWS
