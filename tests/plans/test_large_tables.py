@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from celltide.ml import forecast
 from celltide.operators.joins import join_by_day
 from celltide.operators.skew import BLOCK_ROWS_SETTING, TASK_ROWS_SETTING
 from celltide.queries import all_queries
@@ -98,3 +99,20 @@ def test_rolling_stats_shuffle_ordinary_cells_once(spark, source, plans, configu
     configure(BLOCK_ROWS_SETTING, ROWS)
     (tasks,) = task_counts(checked_plan(spark, source, "time_true_rolling_stats"))
     assert tasks >= ROWS / TASK_ROWS
+
+
+def test_large_trials_are_all_fitted_but_one_at_a_time(spark, warehouse, configure, monkeypatch):
+    configure(TASK_ROWS_SETTING, 1)
+    groups, run = [], forecast.run_side_by_side
+
+    def counted(session, fits):
+        groups.append(len(fits))
+        return run(session, fits)
+
+    monkeypatch.setattr(forecast, "run_side_by_side", counted)
+    names = ("cell_id", "collection_timestamp", "actual", *forecast.INPUTS)
+    period = "elt(int(id % 3) + 1, 'train', 'validation', 'test') AS split_name"
+    rows = spark.range(ROWS).selectExpr(period, *(f"id % 9 + 1D AS {name}" for name in names))
+    trials = [{"maxIter": 1, "maxDepth": depth} for depth in (1, 2)]
+    assert forecast.train(rows, warehouse, trials).count() == ROWS / 3
+    assert groups == [1, 1]
