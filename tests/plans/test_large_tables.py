@@ -6,12 +6,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from celltide.ml import forecast
+from celltide import Extract
+from celltide.jobs.features import backfill_events, build_feature_store
+from celltide.ml import datasets, forecast
 from celltide.operators.joins import join_by_day
 from celltide.operators.skew import BLOCK_ROWS_SETTING, TASK_ROWS_SETTING
+from celltide.plans.network import Network
 from celltide.queries import all_queries
+from celltide.queries.defaults import SPLIT
 from celltide.queries.statements import statement
-from celltide.schemas import NEIGHBORS
+from celltide.schemas import EVENT_FEATURES, HISTORY, NEIGHBORS
 from tests import support
 from tests.support import at, frame, measurement, physical_plan, tuples
 
@@ -116,3 +120,24 @@ def test_large_trials_are_all_fitted_but_one_at_a_time(spark, warehouse, configu
     trials = [{"maxIter": 1, "maxDepth": depth} for depth in (1, 2)]
     assert forecast.train(rows, warehouse, trials).count() == ROWS / 3
     assert groups == [1, 1]
+
+
+def test_a_backfill_shuffles_the_stored_rows_once(spark, source, plans):
+    checked_plan(spark, source, "feature_store_event_backfill")
+    (tasks,) = task_counts(plans[-1])
+    assert tasks >= ROWS / TASK_ROWS
+
+
+def test_examples_taken_from_the_store_in_instalments_are_complete(
+    spark, source, warehouse, configure, monkeypatch
+):
+    monkeypatch.setattr(datasets, "WARMUP_ROWS", 95)
+    data = Extract(spark, source)
+    history, network = data.read(HISTORY), Network.read(data)
+    expected = forecast.examples(history, network, SPLIT).toArrow()
+    build_feature_store(history, network, warehouse)
+    backfill_events(network.topology, network.calendar, warehouse)
+    configure(TASK_ROWS_SETTING, ROWS // (4 * spark.sparkContext.defaultParallelism))
+    stored = forecast.stored_examples(warehouse.read(EVENT_FEATURES), SPLIT)
+    assert task_counts(physical_plan(stored)) == []
+    support.assert_same_rows(stored.toArrow(), expected)
