@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from celltide import Extract
 from celltide.jobs.features import backfill_events, build_feature_store
-from celltide.ml import datasets, forecast
+from celltide.ml import datasets, forecast, saturation
 from celltide.operators.joins import join_by_day
 from celltide.operators.skew import BLOCK_ROWS_SETTING, TASK_ROWS_SETTING
 from celltide.plans.network import Network
@@ -141,3 +141,14 @@ def test_examples_taken_from_the_store_in_instalments_are_complete(
     stored = forecast.stored_examples(warehouse.read(EVENT_FEATURES), SPLIT)
     assert task_counts(physical_plan(stored)) == []
     support.assert_same_rows(stored.toArrow(), expected)
+
+
+def test_saturation_examples_are_built_in_small_tasks(spark, source, plans):
+    data = Extract(spark, source)
+    examples = saturation.examples(data.read(HISTORY), Network.read(data))
+    assert min(task_counts(physical_plan(examples))[:4]) >= 600 / TASK_ROWS
+    shown = ("neighbor_mean_load", "active_surge_multiplier", "next_surge")
+    found = {row[:2]: row[2:] for row in tuples(examples, "cell_id", "slot_start", *shown)}
+    assert len(found) == 3 * 199
+    assert [found["A", at(minutes)] for minutes in (0, 45)] == [(0, 1, 2), (18, 2, 1)]
+    assert found["C", at(15)] == (7, 1, 1)
