@@ -69,7 +69,7 @@ def compact_in_place(
 
 def refill_live_windows(history: DataFrame, warehouse: Warehouse) -> None:
     """Replace the live table with the windows of the fact table, late readings included."""
-    warehouse.table(LIVE_WINDOWS).replace(live_windows(history))
+    warehouse.table(LIVE_WINDOWS).replace(live_windows(history, size=history.count()))
 
 
 def keep_latest(history: DataFrame, warehouse: Warehouse) -> None:

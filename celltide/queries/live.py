@@ -86,7 +86,8 @@ def live_windows_override(
 
 def rolling_windows_replay(spark: SparkSession, source: str) -> DataFrame:
     """The speed layer's sliding windows, recomputed from the fact table."""
-    return live_windows(open_tables(spark, source).read(HISTORY)).drop("window_date")
+    history = open_tables(spark, source).read(HISTORY)
+    return live_windows(history, size=history.count()).drop("window_date")
 
 
 def late_reading_audit(spark: SparkSession, source: str) -> DataFrame:

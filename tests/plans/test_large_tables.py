@@ -152,3 +152,10 @@ def test_saturation_examples_are_built_in_small_tasks(spark, source, plans):
     assert len(found) == 3 * 199
     assert [found["A", at(minutes)] for minutes in (0, 45)] == [(0, 1, 2), (18, 2, 1)]
     assert found["C", at(15)] == (7, 1, 1)
+
+
+def test_replayed_windows_are_only_held_by_small_tasks(spark, source, plans):
+    plan = checked_plan(spark, source, "rolling_windows_replay")
+    (tasks,) = task_counts(plan)
+    assert tasks >= 3 * ROWS / TASK_ROWS
+    assert "Aggregate" not in plan.partition("Exchange ")[2]
