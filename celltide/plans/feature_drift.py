@@ -3,13 +3,14 @@
 from datetime import date, datetime, time, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from celltide.functions.clock import moment
 from celltide.operators.joins import join_dimension
+from celltide.operators.skew import heavy_keys, in_tasks
 from celltide.plans.features import LOAD_FEATURES, LOOK_BACK_DAYS, load_features
-from celltide.plans.history import filed_on, on_air
+from celltide.plans.history import GRAIN, filed_on, on_air
 from celltide.schemas import CELL, TIME
 from celltide.storage.scratch import materialize
 
@@ -62,17 +63,29 @@ def _side_by_side(history: DataFrame, neighbors: DataFrame, day: date) -> DataFr
     versions = (
         filed_on(load_features(rows, neighbors, "position", first), day).select(
             F.lit(name).alias("version"),
-            F.struct(*history.columns).alias("row"),
+            *GRAIN,
+            F.struct(*history.drop(*GRAIN).columns).alias("row"),
             "position",
             F.array(*LOAD_FEATURES).alias("features"),
         )
         for name, rows in inputs.items()
     )
-    versions, key = materialize(reduce(DataFrame.union, versions), "versions"), ["version", "row"]
-    firsts = versions.groupBy(key).agg(F.min("position").alias("first"))
+    numbered = _with_first_position(materialize(reduce(DataFrame.union, versions), "versions"))
     return (
-        join_dimension(versions, firsts, key, salt_by="position")
-        .groupBy("row", F.col("position") - F.col("first"))
+        numbered.groupBy(*GRAIN, "row", F.col("position") - F.col("first"))
         .agg(*(F.max(F.when(F.col("version") == v, F.col("features"))).alias(v) for v in inputs))
-        .select(f"row.{CELL}", *inputs)
+        .select(CELL, *inputs)
     )
+
+
+def _with_first_position(versions: DataFrame) -> DataFrame:
+    """Add the position of the ``first`` copy of each row in its version.
+
+    Unless one cell and time has too many rows for a task, this shares a shuffle with the pairing.
+    """
+    key, size = [*GRAIN, "version", "row"], versions.count()
+    if heavy_keys(versions, F.xxhash64(*GRAIN), size):
+        firsts = versions.groupBy(key).agg(F.min("position").alias("first"))
+        return join_dimension(versions, firsts, key, salt_by="position")
+    first = F.min("position").over(Window.partitionBy(key))
+    return in_tasks(versions, GRAIN, size).withColumn("first", first)

@@ -159,3 +159,13 @@ def test_replayed_windows_are_only_held_by_small_tasks(spark, source, plans):
     (tasks,) = task_counts(plan)
     assert tasks >= 3 * ROWS / TASK_ROWS
     assert "Aggregate" not in plan.partition("Exchange ")[2]
+
+
+def test_feature_versions_are_paired_in_one_shuffle(spark, source, plans, configure):
+    configure(BLOCK_ROWS_SETTING, ROWS)
+    drift = all_queries()["feature_increment_drift"](spark, source)
+    _, pairing = task_counts(physical_plan(drift))
+    assert pairing >= ROWS / TASK_ROWS
+    unchanged = drift.where("comparison = 'look_back'")
+    counts = tuples(unchanged, "cell_id", "paired_rows", "missing_rows", "value_changes")
+    assert set(counts) == {("A", 96 + 280 + 10, 0, 0), ("B", 96, 0, 0), ("C", 96, 0, 0)}
