@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celltide.functions.clock import epoch_seconds
+from celltide.operators.joins import join_dimension
 from celltide.operators.layout import literal_rows
 from celltide.operators.quality import all_present
 from celltide.plans.history import GRAIN, latest_records, latest_versions
@@ -95,6 +96,19 @@ def merge_corrections(messages: DataFrame, warehouse: Warehouse) -> DataFrame:
     return winners.select(GRAIN).join(updated, GRAIN, "left").fillna({"merge_action": "inserted"})
 
 
+def with_merge_actions(history: DataFrame, actions: DataFrame) -> DataFrame:
+    """Mark each row with its key's action from :func:`merge_corrections`, or else as ``kept``.
+
+    Only rows that are timed on the day of some action are joined; the others are not shuffled.
+    """
+    day = F.unix_date(F.col(TIME).cast("date"))
+    days = [row[0] for row in actions.select(day).distinct().collect()]
+    touched = F.coalesce(day.isin(days), F.lit(False))
+    marked = join_dimension(history.where(touched), actions, GRAIN, "left", salt_by="load_ts")
+    rows = marked.unionByName(history.where(~touched), allowMissingColumns=True)
+    return rows.fillna({"merge_action": "kept"})
+
+
 def override_live_cell(
     warehouse: Warehouse, cell_id: str, now: datetime, values: Mapping[str, float] = SPIKE
 ) -> None:

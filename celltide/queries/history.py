@@ -6,12 +6,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from celltide.jobs import maintenance
-from celltide.operators.joins import join_dimension
 from celltide.operators.layout import spread
 from celltide.operators.quality import null_profile
 from celltide.plans import coverage
 from celltide.plans.feed_audits import rule_comparison
-from celltide.plans.history import GRAIN, mask_device_counts
+from celltide.plans.history import mask_device_counts
 from celltide.queries.defaults import FIRST_SLOT, LAST_SLOT, RELAXED_COLUMNS
 from celltide.queries.inputs import working_copy
 from celltide.schemas import (
@@ -47,7 +46,7 @@ def merge_feed_into_history(spark: SparkSession, source: str) -> DataFrame:
     warehouse = working_copy(data, HISTORY)
     actions = maintenance.merge_corrections(spread(data.read(JSON_MESSAGES)), warehouse)
     actions = materialize(actions, "merge-actions")
-    marked = join_dimension(warehouse.read(HISTORY), actions, GRAIN, "left", salt_by="load_ts")
+    marked = maintenance.with_merge_actions(warehouse.read(HISTORY), actions)
     return marked.select(*MEASUREMENT.names, "merge_action").fillna({"merge_action": "kept"})
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from celltide import Extract
 from celltide.jobs.features import backfill_events, build_feature_store
+from celltide.jobs.maintenance import with_merge_actions
 from celltide.ml import datasets, forecast, saturation
 from celltide.operators.joins import join_by_day
 from celltide.operators.skew import BLOCK_ROWS_SETTING, TASK_ROWS_SETTING
@@ -169,3 +170,13 @@ def test_feature_versions_are_paired_in_one_shuffle(spark, source, plans, config
     unchanged = drift.where("comparison = 'look_back'")
     counts = tuples(unchanged, "cell_id", "paired_rows", "missing_rows", "value_changes")
     assert set(counts) == {("A", 96 + 280 + 10, 0, 0), ("B", 96, 0, 0), ("C", 96, 0, 0)}
+
+
+def test_days_without_a_correction_are_marked_without_a_join(spark, plans):
+    times = (None, at(days=-1), at(0), at(15))
+    history = support.history_of(spark, *(measurement("A", time, 1) for time in times))
+    schema = "cell_id string, collection_timestamp timestamp_ntz, merge_action string"
+    marked = with_merge_actions(history, frame(spark, schema, [("A", at(0), "updated")]))
+    assert "Union" in physical_plan(marked).partition("Join")[0]
+    found = tuples(marked, "collection_timestamp", "merge_action")
+    assert found == list(zip(times, ("kept", "kept", "updated", "kept"), strict=True))
