@@ -7,6 +7,7 @@ from celltide.functions.clock import DAY, HOUR, add_seconds, floor_time
 from celltide.operators.joins import join_dimension
 from celltide.operators.quality import all_present
 from celltide.operators.ranking import top
+from celltide.operators.skew import in_tasks
 from celltide.plans.windows import KPI_WINDOW
 from celltide.schemas import AVAILABILITY, CELL, DAY_FILED, LOAD, TIME
 
@@ -35,6 +36,7 @@ def restated_windows(history: DataFrame, run_hour: int = NIGHTLY_RUN_HOUR) -> Da
     rows = history.where(all_present(CELL, "market", DAY_FILED, TIME)).withColumn(
         "window_start", floor_time(TIME, KPI_WINDOW)
     )
+    rows = in_tasks(rows.select(*key, LOAD, "load_ts"), key, history.count())
     windows = rows.groupBy(key).agg(
         F.count_if(~late).alias("on_time_rows"),
         F.count_if(late).alias("late_rows"),

@@ -180,3 +180,10 @@ def test_days_without_a_correction_are_marked_without_a_join(spark, plans):
     assert "Union" in physical_plan(marked).partition("Join")[0]
     found = tuples(marked, "collection_timestamp", "merge_action")
     assert found == list(zip(times, ("kept", "kept", "updated", "kept"), strict=True))
+
+
+def test_restated_windows_are_only_held_by_small_tasks(spark, source, plans):
+    plan = checked_plan(spark, source, "late_kpi_restatement")
+    (tasks,) = task_counts(plan)
+    assert tasks >= ROWS / TASK_ROWS
+    assert "Aggregate" not in plan.partition("Exchange ")[2]
