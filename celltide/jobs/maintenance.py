@@ -75,7 +75,7 @@ def refill_live_windows(history: DataFrame, warehouse: Warehouse) -> None:
 
 def keep_latest(history: DataFrame, warehouse: Warehouse) -> None:
     """Store a copy of the fact table with one row per cell and time, as ``pm_history_latest``."""
-    warehouse.table(LATEST_HISTORY).replace(latest_versions(history))
+    warehouse.table(LATEST_HISTORY).replace(latest_versions(history), keep_layout=True)
 
 
 def merge_corrections(messages: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -187,3 +187,9 @@ def test_restated_windows_are_only_held_by_small_tasks(spark, source, plans):
     (tasks,) = task_counts(plan)
     assert tasks >= ROWS / TASK_ROWS
     assert "Aggregate" not in plan.partition("Exchange ")[2]
+
+
+def test_latest_versions_are_picked_and_filed_in_one_shuffle(spark, source, plans):
+    checked_plan(spark, source, "history_keep_latest")
+    (tasks,) = task_counts(plans[-1])
+    assert tasks >= ROWS / TASK_ROWS
