@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from celltide.functions.clock import DAY, QUARTER_HOUR, hour_angle, moment
 from celltide.operators.joins import join_dimension
-from celltide.plans.history import SLOT_LOAD, slot_load_before, slot_loads, slot_start
+from celltide.plans.history import SLOT_LOAD, slot_load_before, slot_series, slot_start
 from celltide.schemas import CELL
 
 MIN_EXAMPLES = 672  # One week of quarter hours.
@@ -30,7 +30,7 @@ def forecast_cells(
     previous = slot_load_before(QUARTER_HOUR)
     inputs = _inputs(previous)
     examples = (
-        slot_loads(history)
+        slot_series(history)
         .select(
             CELL,
             slot_start(),

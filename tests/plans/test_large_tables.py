@@ -193,3 +193,7 @@ def test_latest_versions_are_picked_and_filed_in_one_shuffle(spark, source, plan
     checked_plan(spark, source, "history_keep_latest")
     (tasks,) = task_counts(plans[-1])
     assert tasks >= ROWS / TASK_ROWS
+
+
+def test_slots_are_averaged_and_lagged_in_small_tasks(spark, source, plans):
+    assert min(task_counts(checked_plan(spark, source, "time_true_lags"))) >= ROWS / TASK_ROWS
