@@ -10,7 +10,7 @@ from celltide.functions.radio import SATURATED_LOAD
 from celltide.operators.layout import literal_rows
 from celltide.operators.metrics import mean_absolute_error, mean_percentage_error, roc_auc
 from celltide.plans.features import LAG_ROWS, with_load_history
-from celltide.plans.history import SLOT_LOAD, columns_through, on_air, slot_load_before, slot_loads
+from celltide.plans.history import SLOT_LOAD, columns_through, on_air, slot_load_before, slot_series
 from celltide.schemas import INT, LOAD, columns
 
 LEAD_MINUTES = (15, 60, 120, 1440)
@@ -38,7 +38,7 @@ def early_warning_auc(history: DataFrame, leads: Sequence[int] = LEAD_MINUTES) -
     scores = {f"score_{lead}": slot_load_before(lead * MINUTE) for lead in leads}
     by_lead = F.create_map(*(part for lead in leads for part in (F.lit(lead), f"score_{lead}")))
     examples = (
-        slot_loads(history)
+        slot_series(history)
         .withColumns(scores)
         .select(SLOT_LOAD, F.explode(by_lead).alias("lead_minutes", "score"))
         .where(F.isnotnull("score"))

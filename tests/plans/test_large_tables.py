@@ -197,3 +197,9 @@ def test_latest_versions_are_picked_and_filed_in_one_shuffle(spark, source, plan
 
 def test_slots_are_averaged_and_lagged_in_small_tasks(spark, source, plans):
     assert min(task_counts(checked_plan(spark, source, "time_true_lags"))) >= ROWS / TASK_ROWS
+
+
+def test_warning_scores_are_found_in_small_tasks(spark, source, plans):
+    checked_plan(spark, source, "saturation_score_auc")
+    _, by_cell, by_slot = task_counts(plans[0])
+    assert min(by_cell, by_slot) >= ROWS / TASK_ROWS
