rolling_windows_replay: copy readings into windows after the shuffle

Symptom: Replaying a large history spilled to disk.
Evidence: Every reading was copied into its three windows before the shuffle, so 6.4M readings became 19.2M shuffled rows. With over 200 partitions, each scan task buffers all that it shuffles.
Fix: Readings are shuffled by cell and hour and only then copied into their windows. Just the first ten minutes of an hour are sent twice. Streams keep their plan.
Effect: at 1 GB of input CPU 799 -> 656 s, shuffle 5.69 -> 1.81 GB, spill 5.69 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 973 -> 671 MB; at 6 GB of input CPU 3879 -> 3361 s, shuffle 36.04 -> 11.14 GB, spill 35.29 -> 0.00 GB, read 2.51 -> 2.51 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 1476 -> 671 MB; with hot keys, at 1 GB of input CPU 756 -> 532 s, shuffle 5.52 -> 1.79 GB, spill 4.99 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 1745 -> 638 MB.

@@ -6,9 +6,18 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from celltide.functions.clock import DAY, MINUTE, add_seconds, from_instant, moment, to_instant
+from celltide.functions.clock import (
+    DAY,
+    HOUR,
+    MINUTE,
+    add_seconds,
+    epoch_seconds,
+    from_instant,
+    moment,
+    to_instant,
+)
 from celltide.operators.quality import all_present
-from celltide.operators.skew import in_tasks
+from celltide.operators.skew import in_tasks, tasks_for
 from celltide.schemas import CELL, DEVICES, LOAD, THROUGHPUT, TIME, UPLINK
 
 KPI_WINDOW = 5 * MINUTE
@@ -72,9 +81,34 @@ def live_windows(
     """
     timed = measurements.where(all_present(CELL, TIME))
     means = {name: F.avg(measure) for name, measure in ROLLING_MEANS.items()}
-    windowed = in_windows(timed, LIVE_WINDOW, LIVE_SLIDE, lateness)
-    windowed = in_tasks(windowed, [CELL, "window"], size * LIVE_WINDOW // LIVE_SLIDE)
-    return aggregate_windows(windowed, [CELL], **means, readings=F.count("*"))
+    size = size * LIVE_WINDOW // LIVE_SLIDE
+    if tasks_for(timed, size) > 1:
+        windowed, key = _in_hourly_tasks(timed, lateness, size), [CELL, "_hour"]
+    else:
+        windowed, key = in_windows(timed, LIVE_WINDOW, LIVE_SLIDE, lateness), [CELL]
+    return aggregate_windows(windowed, key, **means, readings=F.count("*")).drop("_hour")
+
+
+def _in_hourly_tasks(rows: DataFrame, lateness: str, size: int) -> DataFrame:
+    """Each row once per live window, in tasks by cell and the ``_hour`` in which the window starts.
+
+    Rows are copied into their ``size`` windows only after the shuffle, whose writers would have to
+    buffer all the copies. Just those from the first minutes of an hour also go to the hour before.
+    """
+    overlap, second = LIVE_WINDOW - LIVE_SLIDE, epoch_seconds(TIME)
+    hours = F.sequence(F.floor((second - overlap) / HOUR), F.floor(second / HOUR))
+    rows = rows.withColumn("_hour", F.explode(hours))
+    rows = in_tasks(rows, [CELL, "_hour"], size * (HOUR + overlap) // HOUR)
+    # Spark's own sliding windows would forget the partitioning and be shuffled again.
+    start = F.unix_seconds("window.start") - F.col("_back")
+    bounds = {"start": start, "end": start + LIVE_WINDOW}
+    window = F.struct(*(F.timestamp_seconds(bound).alias(side) for side, bound in bounds.items()))
+    return (
+        in_windows(rows, LIVE_SLIDE, None, lateness)
+        .withColumn("_back", F.explode(F.lit(list(range(0, LIVE_WINDOW, LIVE_SLIDE)))))
+        .where(F.floor((start - _LEAD) / HOUR) == F.col("_hour"))
+        .withColumn("window", window)
+    )
 
 
 def ended_by(windows: DataFrame, now: datetime) -> DataFrame:

@@ -1,6 +1,7 @@
 """Jobs on tables that are too large for one task, which a tiny task size stands in for."""
 
 import re
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,6 +14,7 @@ from celltide.ml import datasets, forecast, saturation
 from celltide.operators.joins import join_by_day
 from celltide.operators.skew import BLOCK_ROWS_SETTING, TASK_ROWS_SETTING
 from celltide.plans.network import Network
+from celltide.plans.windows import live_windows
 from celltide.queries import all_queries
 from celltide.queries.defaults import SPLIT
 from celltide.queries.statements import statement
@@ -162,6 +164,34 @@ def test_replayed_windows_are_only_held_by_small_tasks(spark, source, plans):
     assert "Aggregate" not in plan.partition("Exchange ")[2]
 
 
+def test_readings_are_copied_into_their_windows_after_the_shuffle(spark, source, plans, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    windows = all_queries()["rolling_windows_replay"](spark, source)
+    assert sum(window.readings for window in windows.collect()) == 3 * ROWS
+    step = windows._jdf.queryExecution().executedPlan()
+    while step.nodeName() != "Exchange":
+        step = step.children().head()
+    assert step.metrics().apply("shuffleRecordsWritten").value() < 1.5 * ROWS
+
+
+def test_windows_across_full_hours_keep_odd_readings(spark, configure):
+    configure(TASK_ROWS_SETTING, TASK_ROWS)
+    # Made-up readings around a midnight, a change of the clocks, and the start of 1970.
+    hours = (at(0), at(hours=2), datetime(1970, 1, 1), datetime(1969, 12, 31, 23))
+    seconds = (-601, -600, -1e-6, 0, 0, 300, 599.999999, 600)
+    rows = [
+        measurement(cell, hour + timedelta(seconds=second), 1, active_ue_count=n % 3 or None)
+        for cell in ("A", "", None)
+        for hour in hours
+        for n, second in enumerate(seconds)
+    ]
+    history = support.history_of(spark, *rows, measurement("A", None, 1))
+    windows = live_windows(history, size=ROWS)
+    assert tuples(windows) == tuples(live_windows(history))
+    assert sum(n for (n,) in tuples(windows, "readings")) == 3 * 2 * len(hours) * len(seconds)
+    assert tuples(live_windows(support.history_of(spark), size=ROWS)) == []
+
+
 def test_feature_versions_are_paired_in_one_shuffle(spark, source, plans, configure):
     configure(BLOCK_ROWS_SETTING, ROWS)
     drift = all_queries()["feature_increment_drift"](spark, source)
